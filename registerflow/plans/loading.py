@@ -59,7 +59,8 @@ def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_register(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the register by a validated, dated and de-duplicated load of all extracted rows."""
-    return load.rebuild(Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "extracted_rows")).select(*LISTING)
+    register = load.rebuild(Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "extracted_rows"))
+    return register.select(*LISTING, "processed_date")
 
 
 def load_pdf_folder(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
