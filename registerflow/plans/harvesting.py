@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from registerflow.jobs.download import download
+from registerflow.jobs.fetch import land_new_files
 from registerflow.jobs.refresh import WeeklyRefresh
 from registerflow.operators import files, harvest, runs
 from registerflow.sources.tables import read_table, read_tables
 from registerflow.sources.warehouse import Warehouse
+from registerflow.sources.web import Fetcher
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -15,6 +17,14 @@ def weekly_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return WeeklyRefresh(Warehouse(spark, warehouse_dir)).run(*inputs)
 
 
+def fetch_live_sources(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, fetcher: Fetcher | None = None
+) -> DataFrame:
+    """Fetch every known publisher's page and its new lists over HTTP, and land the responses. Needs the network."""
+    publishers, held = read_tables(spark, data_dir, "listing_pages", "held_files")
+    return land_new_files(Warehouse(spark, warehouse_dir), publishers, held, fetcher or Fetcher())
+
+
 def download_new_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Save each linked list that is not held yet, once, and report what became of it."""
     inputs = read_tables(spark, data_dir, "listing_pages", "file_responses", "held_files")
