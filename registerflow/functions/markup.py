@@ -1,7 +1,7 @@
 """Finding link targets in HTML with regular expressions and array functions.
 
-Every repetition in the patterns is possessive and every unfinished construct runs to the end of
-the page, so matching takes linear time and constant stack however long or broken a page is.
+The patterns never give back what they have matched, and every unfinished construct runs to the end
+of the page. So matching takes linear time and constant stack however long or broken a page is.
 """
 
 import json
@@ -12,18 +12,17 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_TEXT = r"(?>[^<]*)"
 _NAME_END = r"(?=[\s/>])"
-_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
-_ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
-_ATTRIBUTES = rf"(?:[\s/]++|{_ATTRIBUTE})*+"
-_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
+_VALUE = r"""(?>"[^"]*"?|'[^']*'?|[^\s>]*)"""
+_REST_OF_TAG = rf"(?:[^>=]+|=\s*{_VALUE})*+"
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
 _TEXT_ELEMENT = "|".join(
-    rf"<{name}{_NAME_END}{_ATTRIBUTES}.*?(?=</{name}{_NAME_END}|\z)"
+    rf"{name}{_NAME_END}{_REST_OF_TAG}.*?(?=</{name}{_NAME_END}|\z)"
     for name in ("script", "style", "textarea", "title")
 )
-_TAG = rf"</?[a-z][^\s/>]*+{_ATTRIBUTES}>?+"
-_TOKEN = rf"(?>[^<]++|{_COMMENT}|{_TEXT_ELEMENT}|{_TAG}|<[!?/][^>]*+|<)"
-_ANCHOR_OR_DIV = rf"<(?:a|/?div){_NAME_END}"
+# Whatever a '<' opens; the empty choice is a '<' in running text.
+_MARKUP = rf"<(?>(?=[st])(?:{_TEXT_ELEMENT})|/?[a-z]{_REST_OF_TAG}|{_COMMENT}|[!?/][^>]*|)"
 
 # Inside an attribute, a name without its semicolon is no entity if '=' follows, as in '?a=1&copy=2'.
 _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++(?:;|(?!=)))"
@@ -32,29 +31,36 @@ _REPLACEMENT_CHARACTER = "\ufffd"
 _WINDOWS_CHARACTERS = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
 
 
-def tags_after_container(html: Column, container_class: str) -> Column:
-    """The `a` start tags and `div` tags that follow the start of the first `div` with this class token."""
+def outline_after_container(html: Column, container_class: str) -> Column:
+    """An outline of what follows the start of the first `div` with this class token.
+
+    It has '<div' or '</div' for each such tag, and for each anchor its `href` with the character before it.
+    """
     token = rf"(?-i:{re.escape(container_class)})"
-    quoted = [rf"{quote}(?:[^{quote}]*?\s)??{token}(?:\s[^{quote}]*+)?{quote}" for quote in "\"'"]
-    classes = "|".join([*quoted, rf"{token}(?=[\s>])"])
-    container = rf"{_up_to_value('div', 'class')}(?:{classes}){_ATTRIBUTES}>"
-    resume = rf"(?:\G(?!\A)|\A(?:(?!{container}){_TOKEN})*+{container})"
-    next_tag = rf"(?:(?!{_ANCHOR_OR_DIV}){_TOKEN})*+({_ANCHOR_OR_DIV}{_ATTRIBUTES}>)"
-    return F.regexp_extract_all(html, F.lit(rf"(?is){resume}{next_tag}"), 1)
+    quoted = [rf"{quote}(?:[^{quote}]*?\s)??{token}(?=[\s{quote}])" for quote in "\"'"]
+    has_token = "|".join([*quoted, rf"{token}[\s>]"])
+    container = rf"{_up_to_attribute('div', 'class')}=\s*+(?={has_token}){_VALUE}{_REST_OF_TAG}>"
+    resume = rf"(?:\G(?!\A)|\A{_skip_until(container)}{container})"
+
+    before_href = rf"""{_up_to_attribute("a", "href")}(?>=\s*(?=["'\s])|(?==))"""
+    entry = rf"""(?:{before_href}|(?=</?div))(</?div|"[^"]*|'[^']*|[=\s][^\s>]*)"""
+    next_entry = rf"{_skip_until(f'<(?:a|/?div){_NAME_END}')}(?>{entry}|<a){_REST_OF_TAG}>"
+    return F.regexp_extract_all(html, F.lit(rf"(?is){resume}{next_entry}"), 1)
 
 
-def container_hrefs(tags: Column) -> Column:
-    """Given `tags_after_container`, the decoded `href` of each tag inside the container; '' where it has none."""
+def container_hrefs(outline: Column) -> Column:
+    """The entries of `outline_after_container` up to the container's end, as decoded `href` values or null."""
 
-    def take_until_closed(state: Column, tag: Column) -> Column:
-        step = F.when(tag.startswith("</"), -1).when(tag.substr(2, 1).isin("d", "D"), 1).otherwise(0)
+    def take_until_closed(state: Column, entry: Column) -> Column:
+        step = F.when(~entry.startswith("<"), 0).when(entry.startswith("</"), -1).otherwise(1)
         taken = F.struct((state["depth"] + step).alias("depth"), (state["taken"] + 1).alias("taken"))
         return F.when(state["depth"] > 0, taken).otherwise(state)
 
-    inside = F.aggregate(tags, F.expr("named_struct('depth', 1, 'taken', 0)"), take_until_closed)["taken"]
-    href = rf"""(?i)\A{_up_to_value("a", "href")}["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    written = F.transform(F.slice(tags, 1, inside), lambda tag: F.regexp_extract(tag, href, 1))
-    return F.transform(written, decode_entities)
+    def href(entry: Column) -> Column:
+        return F.when(~entry.startswith("<"), decode_entities(F.substr(entry, F.lit(2))))
+
+    inside = F.aggregate(outline, F.expr("named_struct('depth', 1, 'taken', 0)"), take_until_closed)["taken"]
+    return F.transform(F.slice(outline, 1, inside), href)
 
 
 def decode_entities(value: Column) -> Column:
@@ -83,7 +89,12 @@ def _numbered_character(entity: Column) -> Column:
     )
 
 
-def _up_to_value(tag: str, attribute: str) -> str:
-    """A pattern from the start of `tag` to where the value of its first `attribute` begins."""
-    others = rf"(?:[\s/]++|(?!{attribute}[\s/=>]){_ATTRIBUTE})*+"
-    return rf"<{tag}{_NAME_END}{others}{attribute}\s*+=\s*+"
+def _skip_until(markup: str) -> str:
+    """A pattern for all text and markup before the next match of `markup`."""
+    return rf"{_TEXT}(?:(?!{markup}){_MARKUP}{_TEXT})*+"
+
+
+def _up_to_attribute(tag: str, attribute: str) -> str:
+    """A pattern from the start of `tag` to where the '=' of its first `attribute` belongs."""
+    other = rf"(?!{attribute}[\s/=>])[^\s/>][^\s/>=]*(?:\s*+=\s*{_VALUE})?"
+    return rf"<{tag}{_NAME_END}(?:[\s/]+|{other})*+{attribute}\s*+"

@@ -1,11 +1,10 @@
-"""Web addresses."""
+"""Web addresses, resolved by RFC 3986 section 5.2. No character is ever escaped or unescaped."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+:"
-# Groups: scheme with authority, path, query with fragment.
-_PARTS = rf"(?s)\A((?:{_SCHEME})?+(?://[^/?#]*+)?+)([^?#]*+)(.*)"
+_ORIGIN = rf"\A(?:{_SCHEME})?+(?://[^/?#]*)?"
 
 
 def base_name(address: Column | str) -> Column:
@@ -13,31 +12,43 @@ def base_name(address: Column | str) -> Column:
     return F.substring_index(address, "/", -1)
 
 
-def resolve_url(base: Column, href: Column) -> Column:
-    """`href` as an absolute address, by RFC 3986 section 5.2. No character is escaped or unescaped."""
-    origin = F.regexp_extract(base, _PARTS, 1)
-    path = F.regexp_extract(base, _PARTS, 2)
-    folder = F.when((path == "") & origin.contains("//"), "/").otherwise(F.regexp_extract(path, r"(?s)\A.*/", 0))
-    merged = (
+def join_url(base: Column, href: Column) -> Column:
+    """`href` completed by the parts of `base` that it leaves out. `without_dot_segments` finishes the job."""
+    origin, page = _origin(base), _before_query(base)
+    folder = F.when(page == origin, page).otherwise(_parent(page))
+    return (
         F.when(href.startswith("//"), F.concat(F.regexp_extract(base, rf"\A{_SCHEME}", 0), href))
         .when(href.startswith("/"), F.concat(origin, href))
-        .when(href.rlike(rf"\A{_SCHEME}"), href)
-        .otherwise(F.concat(origin, folder, href))
-    )
-    return (
-        F.when(href.startswith("#") | (href == ""), F.concat(F.substring_index(base, "#", 1), href))
-        .when(href.startswith("?"), F.concat(origin, path, href))
-        .otherwise(F.transform(F.array(merged), _without_dot_segments)[0])
+        .when(href.contains(":") & href.rlike(rf"\A{_SCHEME}"), href)
+        .when(href.startswith("?"), F.concat(page, href))
+        .when(href.startswith("#") | (href == ""), F.concat(F.substring_index(base, "#", 1), href))
+        .otherwise(F.concat_ws("/", folder, href))
     )
 
 
-def _without_dot_segments(address: Column) -> Column:
+def without_dot_segments(address: Column) -> Column:
+    """An address with the '.' and '..' in its path worked out."""
+
     def follow(path: Column, segment: Column) -> Column:
-        parent = F.regexp_extract(path, r"(?s)\A(.*)/", 1)
-        return F.when(segment == "/.", path).when(segment == "/..", parent).otherwise(F.concat(path, segment))
-
-    origin, path, rest = (F.regexp_extract(address, _PARTS, group) for group in (1, 2, 3))
-    path = F.regexp_replace(path, r"\A(?:\.\.?(?:/|\z))++", "")
-    path = F.regexp_replace(path, r"/\.\.?\z", "$0/")
-    folded = F.aggregate(F.split(path, "(?=/)"), F.lit(""), follow)
-    return F.when(address.contains("/.") | address.contains(":."), F.concat(origin, folded, rest)).otherwise(address)
+        return F.when(segment == ".", path).when(segment == "..", _parent(path)).otherwise(F.concat_ws("/", path, segment))
+
+    def fold(origin: Column) -> Column:
+        page = _before_query(address)
+        segments = F.split(F.substr(page, F.length(origin) + 2), "/")
+        ending = F.when(page.endswith("/.") | page.endswith("/.."), "/").otherwise("")
+        folded = F.concat(origin, F.aggregate(segments, F.lit(""), follow), ending, F.substr(address, F.length(page) + 1))
+        return F.when(page.startswith(F.concat(origin, F.lit("/"))), folded).otherwise(address)
+
+    return F.when(address.contains("/."), F.transform(F.array(_origin(address)), fold)[0]).otherwise(address)
+
+
+def _origin(address: Column) -> Column:
+    return F.regexp_extract(address, _ORIGIN, 0)
+
+
+def _before_query(address: Column) -> Column:
+    return F.substring_index(F.substring_index(address, "#", 1), "?", 1)
+
+
+def _parent(path: Column) -> Column:
+    return F.left(path, F.length(path) - F.length(base_name(path)) - 1)

@@ -15,7 +15,7 @@ from registerflow.operators.periods import with_period
 from registerflow.operators.rows import EDITION_ORDER, document_rows, first_listings, invalid_rows
 from registerflow.sources.folders import list_folder, read_files
 from registerflow.sources.tables import POSITION, REGISTER_KEY
-from registerflow.sources.warehouse import Warehouse
+from registerflow.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -54,13 +54,13 @@ def append_documents(warehouse: Warehouse, docs: DataFrame) -> DataFrame:
     """
     rows = document_rows(docs)
     failed = docs.where("error_text IS NOT NULL").selectExpr(
-        "file_name", *EDITION_ORDER, "'failed_extraction' AS reason", "error_text"
+        "file_name", *EDITION_ORDER, *(f"0 AS {name}" for name in POSITION), "'failed' AS reason", "error_text"
     )
     rejected = invalid_rows(rows).unionByName(failed, allowMissingColumns=True)
-    warehouse.table("rejected_document_rows", rejected.schema).insert_missing(rejected, ["doc_id", *POSITION])
+    quarantined = warehouse.table("rejected_document_rows", rejected.schema)
+    quarantined.insert_missing(rejected, ["doc_id", *POSITION], within=docs.select("doc_id"))
 
-    listings = with_period(first_listings(rows, [*EDITION_ORDER, *POSITION]), docs)
-    added = warehouse.register().insert_missing(as_register_rows(listings, utc_now()), REGISTER_KEY)
+    added = _append_missing(warehouse.register(), first_listings(rows, [*EDITION_ORDER, *POSITION]), docs)
     _report(warehouse, added)
     return added
 
@@ -72,8 +72,7 @@ def resume(warehouse: Warehouse, held: DataFrame, rows: DataFrame) -> DataFrame:
     """
     files, register = documents(held), warehouse.register()
     stored = register.read()
-    listings = with_period(first_listings(matching(rows, files, ["file_name"])), files)
-    added = register.insert_missing(as_register_rows(listings, utc_now()), REGISTER_KEY)
+    added = _append_missing(register, first_listings(matching(rows, files, ["file_name"], unique=True)), files)
 
     counts = (
         stored.selectExpr("source_file AS file_name", "false AS is_new")
@@ -88,6 +87,12 @@ def resume(warehouse: Warehouse, held: DataFrame, rows: DataFrame) -> DataFrame:
     return warehouse.publish("load_progress", progress.selectExpr("*", "rows_before + rows_added AS rows_after", state))
 
 
+def _append_missing(register: Table, listings: DataFrame, files: DataFrame) -> DataFrame:
+    stored = register.read_groups(files.selectExpr("file_name AS source_file"))
+    missing = listings.join(stored.hint("merge"), REGISTER_KEY, "left_anti")
+    return register.append(as_register_rows(with_period(missing, files), utc_now()))
+
+
 def _report(warehouse: Warehouse, loaded: DataFrame) -> None:
     """Write `load_report`: the records loaded per file, per decision and in total, told apart by `level`."""
     level = F.expr("CASE grouping_id() WHEN 1 THEN 'file' WHEN 2 THEN 'decision' ELSE 'total' END AS level")

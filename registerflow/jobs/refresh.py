@@ -8,14 +8,14 @@ from registerflow.jobs.load import Extractor
 from registerflow.operators.changes import as_register_rows
 from registerflow.operators.files import first_good_bodies
 from registerflow.operators.harvest import explode_links, is_good_response, page_hrefs, with_address
-from registerflow.operators.joins import attach, matching, missing_from
+from registerflow.operators.joins import attach, missing_from
 from registerflow.operators.ordering import first_per_key
 from registerflow.operators.pdf_tables import grid_table_rows
 from registerflow.operators.periods import with_period
 from registerflow.operators.replay import OWN_FILE, replay_outcomes, replay_saves
 from registerflow.operators.rows import valid_rows
 from registerflow.operators.runs import WEEK, run_ledger
-from registerflow.sources.folders import is_file_name, read_files, save_files
+from registerflow.sources.folders import read_files, save_files
 from registerflow.sources.scratch import materialize
 from registerflow.sources.tables import POSITION, REGISTER_KEY, SCHEMAS
 from registerflow.sources.warehouse import Warehouse
@@ -63,35 +63,33 @@ class WeeklyRefresh:
     def _gate(self, pages: DataFrame, run_log: DataFrame) -> DataFrame:
         logged = run_ledger(run_log).where("outcome = 'loaded'")
         closed = logged.select(*WEEK).union(self._recorded(self.flags.read()).select(*WEEK)).distinct()
-        due = missing_from(pages, self.ledger.read(), ["page_id"]).withColumn("week_key", week_key(F.col("fetched_at")))
-        return attach(due, closed.withColumn("gated", F.lit(True)), WEEK, "left")
+        due = pages.join(self.ledger.read(), "page_id", "left_anti")
+        runs = due.withColumn("week_key", week_key(F.col("fetched_at")))
+        return attach(runs, closed.withColumn("gated", F.lit(True)), WEEK, "left")
 
     @staticmethod
     def _harvest(runs: DataFrame) -> DataFrame:
         return page_hrefs(runs.withColumn("html", F.expr("if(gated, NULL, html)")))
 
     def _links_to_absent_files(self, runs: DataFrame, responses: DataFrame, held: DataFrame) -> DataFrame:
-        links = missing_from(explode_links(runs.drop("gated")), held, ["file_name"])
-        links = missing_from(links, self._recorded(self.saved.read()), OWN_FILE)
-        served = responses.where(is_good_response("content")).selectExpr("url AS abs_url", "true AS served").distinct()
-        return (
-            attach(with_address(links), served, ["abs_url"], "left")
-            .withColumn("fetchable", F.isnotnull("served") & is_file_name(F.col("file_name")))
-            .drop("href", "served")
-        )
+        links = missing_from(explode_links(runs.drop("gated")), held, ["file_name"], unique=True)
+        links = missing_from(links, self._recorded(self.saved.read()), OWN_FILE, unique=True)
+        served = responses.where(is_good_response("content")).selectExpr("url AS abs_url", "true AS fetchable")
+        checked = attach(with_address(links), served.distinct(), ["abs_url"], "left")
+        return checked.fillna(False, ["fetchable"]).drop("href")
 
     def _recorded(self, traces: DataFrame) -> DataFrame:
         """What finished runs left behind. The traces of a stopped run must not change its own outcome."""
-        return matching(traces, self.ledger.read(), ["page_id"])
+        return traces.join(self.ledger.read(), "page_id", "left_semi")
 
     def _download(self, saves: DataFrame, responses: DataFrame) -> None:
         bodies = first_good_bodies(responses, "url").withColumnRenamed("url", "abs_url")
-        files = attach(missing_from(saves, self.saved.read(), OWN_FILE), bodies.hint("merge"), ["abs_url"])
+        files = attach(saves.join(self.saved.read(), OWN_FILE, "left_anti"), bodies.hint("merge"), ["abs_url"])
         folder = self.folder(F.col("url")).alias("folder")
         self.saved.append(save_files(files.select(*OWN_FILE, "page_id", folder, "content")))
 
     def _load(self) -> None:
-        files = missing_from(self.saved.read(), self.loaded.read(), OWN_FILE).select(*OWN_FILE)
+        files = self.saved.read().join(self.loaded.read(), OWN_FILE, "left_anti").select(*OWN_FILE)
         rows = self.extract(read_files(files.withColumn("folder", self.folder(F.col("url")))), OWN_FILE)
         valid = valid_rows(rows.drop("status")).withColumnRenamed("file_name", "source_file")
         key = [*REGISTER_KEY, "url"]

@@ -27,7 +27,7 @@ _CELL = f"shiftright(application_number, {_FINEST})"
 
 
 def fit_listing_dates(training: DataFrame) -> DataFrame:
-    """Fit a line through the `listing_date` of each band's numbers.
+    """Fit a least-squares line through the `listing_date` of each band's numbers.
 
     Numbers are summarized per cell, the narrowest band. Wider bands are fitted from those summaries.
     Places are counted from the start of their band, which keeps doubles exact for very large numbers.
@@ -40,7 +40,7 @@ def fit_listing_dates(training: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n"),
             F.avg("x").alias("x"),
-            F.median("y").alias("y"),
+            F.avg("y").alias("y"),
             F.var_pop("x").alias("xx"),
             F.covar_pop("x", "y").alias("xy"),
             F.min("y").alias("first_day"),

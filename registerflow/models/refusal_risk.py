@@ -1,7 +1,7 @@
 """The chance of a refusal, by logistic regression on a listing's month, its list and its age in that list."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +15,8 @@ HELD_OUT = "application_number % 5 = 0"
 # A month's share is drawn towards the overall one, and a list's towards its month's, as if by this many rows.
 MONTH_PRIOR_ROWS = 200
 LIST_PRIOR_ROWS = 40
+# For fitting, features are taken to the nearest multiple of this.
+FEATURE_STEP = 0.125
 # Probabilities keep this distance from 0 and 1.
 MARGIN = 1e-6
 
@@ -71,14 +73,17 @@ def risk_features(register: DataFrame) -> DataFrame:
 
 
 def fit_refusal_risk(training: DataFrame) -> DataFrame:
-    """The model as one row: an `intercept` and a weight for each of `FEATURES`."""
+    """The model as one row: an `intercept` and a weight for each of `FEATURES`.
+
+    Listings with nearly equal features are counted together, so that the solver's passes read a small table.
+    """
     spark = training.sparkSession
+    label = F.col("refused").cast("double").alias("label")
+    counts = training.groupBy(label, *((F.rint(F.col(name) / FEATURE_STEP) * FEATURE_STEP).alias(name) for name in FEATURES))
     # One neutral row of either outcome keeps the fit finite when the data shows only one outcome, or none.
-    prior = spark.range(2, numPartitions=1).select(F.col("id") == 1, F.lit([0.0] * len(FEATURES)))
-    examples = training.select("refused", F.array(*FEATURES).alias("values")).union(prior)
-    fitted = LogisticRegression(regParam=1e-4, tol=1e-5).fit(
-        examples.select(F.col("refused").cast("double").alias("label"), array_to_vector("values").alias("features"))
-    )
+    prior = spark.range(2, numPartitions=1).selectExpr("double(id)", *("0D" for _ in FEATURES), "1L")
+    examples = materialize(counts.count().union(prior)).withColumn("features", array_to_vector(F.array(*FEATURES)))
+    fitted = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-5, tol=1e-3).fit(examples)
     weights = {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))}
     return spark.range(1, numPartitions=1).select(*(F.lit(weight).alias(name) for name, weight in weights.items()))
 
@@ -95,14 +100,16 @@ def evaluate_refusal_risk(warehouse: Warehouse, register: DataFrame) -> DataFram
 
     The mean log losses, of the model and of always giving the training share, go to `refusal_risk_losses`.
     """
-    listings = materialize(risk_features(register))
-    training = listings.where("NOT held_out")
-    model = warehouse.publish("refusal_risk_model", fit_refusal_risk(training))
+    listings = risk_features(register)
+    model = warehouse.publish("refusal_risk_model", fit_refusal_risk(listings.where("NOT held_out")))
     scored = with_refusal_probability(listings.where("held_out"), model)
+    scores = warehouse.publish("refusal_risk_scores", scored.drop("held_out", *FEATURES))
 
-    losses = scored.withColumn("share", training.agg(F.expr("avg(int(refused))")).scalar()).selectExpr(
+    training = register.where(f"NOT {HELD_OUT}").where(F.col("decision").isin(APPROVED, REFUSED))
+    share = training.agg(F.avg((F.col("decision") == REFUSED).cast("int"))).scalar()
+    losses = scores.withColumn("share", share).selectExpr(
         "-avg(ln(if(refused, refusal_probability, 1 - refusal_probability))) AS model_loss",
         f"-avg(ln(greatest(if(refused, share, 1 - share), {MARGIN}))) AS baseline_loss",
     )
     warehouse.publish("refusal_risk_losses", losses)
-    return scored.select("id", "application_number", "refused", "refusal_probability")
+    return scores

@@ -4,21 +4,21 @@ Two files are similar if the numbers in both are at least half of those in eithe
 3 * shared >= size_a + size_b. Similar pairs are found exactly by prefix filtering (Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection", 2008): two files can share no more than
 what either has left from their rarest common number on. So only a file's rarer numbers propose
-partners, and a number that stands in very many unrelated files proposes none.
+partners, and a number that stands in very many unrelated files proposes none. Files that no
+other file could tell apart are twins, and only one of them takes part in the search.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registerflow.operators.components import component_roots
-from registerflow.operators.joins import attach, matching
+from registerflow.operators.joins import attach, fan_out, matching
 from registerflow.operators.search import NUMBER
-from registerflow.session import task_count
 from registerflow.sources.scratch import materialize
 
 FILE = ["source_file"]
 
-# Up to this many listings, a number pairs its files directly; beyond it, the work is split up.
+# Up to this many listings, a number pairs its files directly; beyond it, families grow around hubs.
 CROWD_SIZE = 64
 HUBS_PER_NUMBER = 3
 
@@ -42,10 +42,7 @@ def republished(register: DataFrame) -> DataFrame:
     suspects = matching(files, files.groupBy("extremes").count().where("count > 1"), ["extremes"])
 
     pairs = matching(register, suspects, FILE).select(*FILE, *NUMBER, "decision").distinct()
-    hashed = pairs.withColumn("sha", F.expr("sha2(concat(application_number, ' ', decision), 256)"))
-    lanes = [f"bit_xor(bigint(conv(substr(sha, {start}, 15), 16, 10)))" for start in range(1, 61, 15)]
-    digests = hashed.groupBy(*FILE).agg(F.expr(f"concat_ws(' ', {', '.join(lanes)}) AS digest"))
-    contents = materialize(files.join(digests, FILE))
+    contents = materialize(files.join(pairs.groupBy(*FILE).agg(_content_digest()), FILE))
 
     originals = contents.groupBy("digest").agg(F.min_by(*FILE, F.struct("loaded_at", *FILE)).alias("original_file"))
     return (
@@ -58,7 +55,20 @@ def republished(register: DataFrame) -> DataFrame:
 def similar_files(register: DataFrame) -> DataFrame:
     """Every pair of similar files, with the numbers they share and how many of those changed their decision."""
     shared = _shared_listings(register)
-    return _verify(_candidates(_prefix_entries(register, shared)), shared)
+    twins = _twins(register, shared)
+    among_twins = twins.where("source_file = leader AND twins > 1 AND 3 * numbers >= 2 * size").selectExpr(
+        "leader", "leader", "numbers", "numbers / (2 * size - numbers)", "0"
+    )
+    pairs = _verify(_candidates(_prefix_entries(shared, twins)), shared).union(among_twins)
+
+    ones = attach(twins.selectExpr("leader AS file_a", "source_file AS one"), pairs, ["file_a"])
+    others = twins.selectExpr("leader AS file_b", "source_file AS other", "twins")
+    sized = attach(ones, others.where("other = file_b").drop("other"), ["file_b"])
+    return (
+        fan_out(sized, others, ["file_b"], crowd="twins")
+        .where("file_a != file_b OR one < other")
+        .selectExpr("least(one, other) AS file_a", "greatest(one, other) AS file_b", *pairs.columns[2:])
+    )
 
 
 def edition_families(register: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
@@ -69,17 +79,23 @@ def edition_families(register: DataFrame, crowd_size: int = CROWD_SIZE) -> DataF
     different families are compared with each other, which keeps the result exact.
     """
     shared = _shared_listings(register)
-    entries = _prefix_entries(register, shared)
+    twins = _twins(register, shared)
+    entries = _prefix_entries(shared, twins)
     rare, crowded = entries.where(F.col("listings") <= crowd_size), entries.where(F.col("listings") > crowd_size)
 
     def edges(candidates: DataFrame) -> DataFrame:
         return _verify(candidates, shared).select("file_a", "file_b")
 
     if crowded.where("anchors").isEmpty():
-        roots = component_roots(edges(_candidates(rare)))
+        links = materialize(edges(_candidates(rare)))
     else:
         roots = component_roots(edges(_candidates(rare).union(_hub_candidates(crowded))))
-        roots = component_roots(edges(_candidates_across(crowded, roots)).union(roots))
+        links = materialize(edges(_candidates_across(crowded, roots)).union(roots))
+
+    # Twins belong together if they are similar to each other, or else through any partner of their leader.
+    partnered = matching(twins, links.selectExpr("explode(array(file_a, file_b)) AS leader"), ["leader"])
+    followers = partnered.union(twins.where("3 * numbers >= 2 * size")).select("source_file", "leader")
+    roots = component_roots(links.union(followers))
 
     files = register.groupBy(*FILE).agg(F.max("processed_date").alias("loaded_at"))
     members = materialize(_with_family(files, "source_file", roots))
@@ -104,23 +120,42 @@ def _shared_listings(register: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_entries(register: DataFrame, shared: DataFrame) -> DataFrame:
-    """The numbers that may be the rarest one that a file shares with a similar file.
+def _content_digest() -> Column:
+    """Aggregate: 240 bits that identify a set of distinct numbers with their decisions, in whatever order."""
+    sha = "sha2(concat(application_number, ' ', decision), 256)"
+    lanes = [f"bit_xor(bigint(conv(substr({sha}, {start}, 15), 16, 10)))" for start in range(1, 61, 15)]
+    return F.expr(f"concat_ws(' ', {', '.join(lanes)}) AS digest")
+
+
+def _twins(register: DataFrame, shared: DataFrame) -> DataFrame:
+    """The files that share enough `numbers` to have a partner, each with its `size`.
+
+    Files of one size with the same shared listings are `twins`, and the least name is their `leader`.
+    """
+    counts = shared.groupBy(*FILE).agg(
+        F.count("*").alias("numbers"), F.expr("sum(copies - 1) AS repeats"), _content_digest()
+    )
+    files = materialize(
+        counts.join(register.groupBy(*FILE).count(), FILE)
+        .selectExpr(*FILE, "numbers", "count - repeats AS size", "digest")
+        .where("2 * numbers >= size")
+    )
+    groups = files.groupBy("digest", "size").agg(F.min(*FILE).alias("leader"), F.count("*").alias("twins"))
+    return materialize(attach(files, groups, ["digest", "size"]).drop("digest"))
+
+
+def _prefix_entries(shared: DataFrame, twins: DataFrame) -> DataFrame:
+    """The numbers that may be the rarest one that a leader shares with a similar file.
 
     `entry` holds the file, its size and how many of its numbers are `remaining`, that is at least as
     common as this one. If the entry `anchors`, enough remain for a partner as large as the file itself.
     """
-    tiers = shared.groupBy(*FILE, "listings").agg(F.count("*").alias("numbers"), F.expr("sum(copies - 1) AS repeats"))
-    # The windows see one row per distinct frequency, which stays few however long the file is.
-    whole_file = Window.partitionBy(*FILE)
+    listings = attach(shared, twins.where("source_file = leader").select(*FILE, "size"), FILE)
+    # The window sees one row per distinct frequency, which stays few however long the file is.
+    from_commonest = Window.partitionBy(*FILE).orderBy(F.desc("listings"))
     prefixes = (
-        tiers.join(register.groupBy(*FILE).count(), FILE)
-        .select(
-            *FILE,
-            "listings",
-            (F.col("count") - F.sum("repeats").over(whole_file)).alias("size"),
-            F.sum("numbers").over(whole_file.orderBy(F.desc("listings"))).alias("remaining"),
-        )
+        listings.groupBy(*FILE, "size", "listings")
+        .agg(F.sum(F.count("*")).over(from_commonest).alias("remaining"))
         .where("2 * remaining >= size")
     )
     return materialize(
@@ -135,12 +170,8 @@ def _prefix_entries(register: DataFrame, shared: DataFrame) -> DataFrame:
 
 def _candidates(entries: DataFrame) -> DataFrame:
     """Pairs of a smaller and a larger file that may be similar. Every similar pair is among them."""
-    shards = F.least(F.ceil(F.col("listings") / CROWD_SIZE), F.lit(task_count(entries.sparkSession)))
-    probes = entries.select(*NUMBER, "entry", F.pmod(F.xxhash64("entry.file"), shards).alias("shard"))
-    anchors = entries.where("anchors").select(
-        *NUMBER, F.col("entry").alias("anchor"), F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
-    )
-    return _as_pairs(probes.join(anchors, [*NUMBER, "shard"]).where("anchor < entry"))
+    anchors = entries.where("anchors").selectExpr(*NUMBER, "listings", "entry AS anchor")
+    return _as_pairs(fan_out(entries, anchors, NUMBER, crowd="listings").where("anchor < entry"))
 
 
 def _hub_candidates(entries: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerflow.functions.evaluation import once
-from registerflow.functions.markup import container_hrefs, tags_after_container
-from registerflow.functions.urls import base_name, resolve_url
+from registerflow.functions.markup import container_hrefs, outline_after_container
+from registerflow.functions.urls import base_name, join_url, without_dot_segments
 from registerflow.operators.joins import attach, missing_from
 from registerflow.operators.ordering import first_per_key, with_preceding
 from registerflow.sources.scratch import materialize
@@ -31,9 +31,9 @@ def is_good_response(body: str) -> Column:
 def page_hrefs(pages: DataFrame, container_class: str = CONTAINER_CLASS, suffix: str = LIST_SUFFIX) -> DataFrame:
     """Replace each fetch's status and body by `hrefs`, its links to lists in document order; null if it failed."""
     html = F.when(is_good_response("html"), F.col("html"))
-    hrefs = F.filter(container_hrefs(F.col("tags")), lambda href: href.endswith(suffix))
-    tagged = pages.withColumn("tags", tags_after_container(html, container_class))
-    return tagged.withColumn("hrefs", once(hrefs)).drop("http_status", "html", "tags")
+    hrefs = F.filter(container_hrefs(F.col("outline")), lambda href: href.endswith(suffix))
+    outlined = pages.withColumn("outline", outline_after_container(html, container_class))
+    return outlined.withColumn("hrefs", once(hrefs)).drop("http_status", "html", "outline")
 
 
 def explode_links(fetches: DataFrame) -> DataFrame:
@@ -49,12 +49,13 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 def with_address(links: DataFrame) -> DataFrame:
     """Add `abs_url`. Resolving costs more than the rest of a link, so callers filter first."""
-    return links.withColumn("abs_url", once(resolve_url(F.col("url"), F.col("href"))))
+    joined = links.withColumn("abs_url", join_url(F.col("url"), F.col("href")))
+    return joined.withColumn("abs_url", once(without_dot_segments(F.col("abs_url"))))
 
 
 def new_links(links: DataFrame, held: DataFrame) -> DataFrame:
     """The first link to each file name that is not held. Later links to that name are never followed."""
-    return first_per_key(missing_from(links, held, ["file_name"]), ["file_name"], LINK_ORDER)
+    return first_per_key(missing_from(links, held, ["file_name"], unique=True), ["file_name"], LINK_ORDER)
 
 
 def file_publishers(pages: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ Neither compares requests with numbers pair by pair. A number has at most 19 dig
 small, fixed set of substrings and of misspellings, and an equi-join on those finds every match.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registerflow.functions.evaluation import once
-from registerflow.operators.joins import attach, matching
+from registerflow.operators.joins import attach
 from registerflow.operators.search import NUMBER, valid_requests
 from registerflow.session import task_count
 from registerflow.sources.scratch import materialize
@@ -18,44 +18,52 @@ MAX_DIGITS = 19
 
 def partial_matches(requests: DataFrame, register: DataFrame, shown: int = 10) -> DataFrame:
     """Per typed run of digits: how many listed numbers contain it or begin with it, and the smallest few."""
+    # Runs of digits are joined as integers. A leading 1 preserves their zeros; runs too long for that go negative.
+    code = f"""CASE WHEN length(fragment) < {MAX_DIGITS} THEN bigint(concat('1', fragment))
+        WHEN length(fragment) = {MAX_DIGITS} THEN -bigint(fragment) END AS code"""
     fragments = materialize(
         valid_requests(requests)
-        .groupBy(F.col("digits").alias("fragment"))
-        .agg(F.count_distinct("request_id").alias("requests"))
-    )
-    length = F.length("fragment")
-    typed_lengths = fragments.where(length <= MAX_DIGITS).agg(F.collect_set(length)).scalar()
-    pieces = (
-        register.select(*NUMBER)
-        .distinct()
-        .select(*NUMBER, F.expr("string(application_number) AS text"), F.explode(typed_lengths).alias("width"))
-        .where("width <= length(text)")
-        .withColumn("start", F.expr("explode(sequence(1, length(text) - width + 1))"))
-        .withColumn("fragment", F.expr("substr(text, start, width)"))
+        .withColumnRenamed("digits", "fragment")
+        .groupBy("fragment")
+        .agg(F.count_distinct("request_id").alias("requests"), F.expr(code))
     )
+    typed_widths = fragments.where("code IS NOT NULL").agg(F.collect_set(F.length("fragment"))).scalar()
+    runs = _digit_runs(register.select(*NUMBER).distinct(), typed_widths)
     # A number that contains a fragment twice counts at the first place only.
     matches = materialize(
-        matching(pieces.select(*NUMBER, "start", "fragment"), fragments, ["fragment"])
-        .withColumn("first_place", once(F.expr("instr(string(application_number), fragment)")))
-        .where("start = first_place")
-        .selectExpr("fragment", "application_number", "start = 1 AS is_prefix")
-    )
-    counts = matches.groupBy("fragment").agg(
-        F.count("*").alias("match_count"), F.count_if("is_prefix").alias("prefix_count")
+        runs.join(fragments, "code", "left_semi")
+        .withColumn("first_start", once(F.expr("instr(string(application_number), substr(string(code), 2))")))
+        .where("start = first_start")
+        .selectExpr("code", "application_number", "start = 1 AS is_prefix")
     )
+    counts = matches.groupBy("code").agg(F.count("*").alias("match_count"), F.count_if("is_prefix").alias("prefix_count"))
     # Spark applies the limit within each task before the shuffle, so a fragment like '2' stays small.
     smallest = (
-        matches.withColumn("place", F.row_number().over(Window.partitionBy("fragment").orderBy(*NUMBER)))
+        matches.withColumn("place", F.row_number().over(Window.partitionBy("code").orderBy(*NUMBER)))
         .where(F.col("place") <= shown)
-        .groupBy("fragment")
+        .groupBy("code")
         .agg(F.sort_array(F.collect_list(*NUMBER)).alias("first_matches"))
     )
-    return fragments.join(counts.join(smallest, "fragment"), "fragment", "left").withColumns(
-        {
-            "match_count": F.zeroifnull("match_count"),
-            "prefix_count": F.zeroifnull("prefix_count"),
-            "first_matches": F.coalesce("first_matches", F.array()),
-        }
+    return fragments.join(counts.join(smallest, "code"), "code", "left").selectExpr(
+        "fragment",
+        "requests",
+        "coalesce(match_count, 0) AS match_count",
+        "coalesce(prefix_count, 0) AS prefix_count",
+        "coalesce(first_matches, array()) AS first_matches",
+    )
+
+
+def _digit_runs(numbers: DataFrame, widths: Column) -> DataFrame:
+    """Each number's runs of digits that have one of the `widths`: their `code`, and their `start` in its text."""
+    power = f"array({', '.join(f'{10**exponent}L' for exponent in range(MAX_DIGITS))})"
+    code = f"""if(width = {MAX_DIGITS}, if(application_number < 0, application_number, -application_number),
+        {power}[width] + abs(application_number DIV {power}[size - start - width + 1] % {power}[width]))"""
+    return (
+        numbers.selectExpr("*", "length(string(application_number)) AS size", "int(application_number < 0) AS signed")
+        .withColumn("width", F.explode(widths))
+        .where("width <= size - signed")
+        .withColumn("start", F.expr("explode(sequence(signed + 1, size - width + 1))"))
+        .select(*NUMBER, "start", F.expr(code).alias("code"))
     )
 
 
@@ -74,7 +82,7 @@ def near_misses(requests: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-def _possibly_meant(requested: DataFrame, lengths) -> DataFrame:
+def _possibly_meant(requested: DataFrame, lengths: Column) -> DataFrame:
     """Every number with one of the given `lengths` that a single slip turns into `requested_number`."""
     # Undoing a slip cuts some digits at one place and puts others there.
     repairs = """inline(array(

@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits an oversized join partition only if both inputs come straight out of a
 shuffle. A side that was just aggregated by the join key does not, so a plain join would leave the
@@ -10,6 +10,10 @@ forced into a broadcast; Spark chooses one where the size allows it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from registerflow.session import task_count
+
+PARTNERS_PER_SHARD = 64
+
 
 def attach(rows: DataFrame, details: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
     """Add the other columns of `details` to the rows with the same key."""
@@ -18,11 +22,28 @@ def attach(rows: DataFrame, details: DataFrame, key: list[str], how: str = "inne
     return rows.join(details.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def matching(rows: DataFrame, other: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose key occurs in `other`."""
-    return attach(rows, other.select(*key).distinct(), key, "left_semi")
+def matching(rows: DataFrame, other: DataFrame, key: list[str], unique: bool = False) -> DataFrame:
+    """The rows whose key occurs in `other`. Its keys are made distinct first, unless they are `unique` anyway."""
+    return attach(rows, _keys(other, key, unique), key, "left_semi")
+
+
+def missing_from(rows: DataFrame, other: DataFrame, key: list[str], unique: bool = False) -> DataFrame:
+    """The rows that `matching` leaves out."""
+    return attach(rows, _keys(other, key, unique), key, "left_anti")
+
+
+def fan_out(rows: DataFrame, partners: DataFrame, key: list[str], crowd: str) -> DataFrame:
+    """An inner join whose result is far larger than its inputs, so that their size says nothing about skew.
+
+    Both sides tell in the column `crowd` how many partners their key has. A crowded key's rows are
+    salted into shards, and its partners are repeated for each shard.
+    """
+    tasks = task_count(rows.sparkSession)
+    shards = F.least(F.ceil(F.col(crowd) / PARTNERS_PER_SHARD), F.lit(tasks))
+    salted = rows.withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), shards)).repartition(tasks, *key, "_shard")
+    repeated = partners.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1))).drop(crowd)
+    return salted.join(repeated.hint("merge"), [*key, "_shard"]).drop("_shard")
 
 
-def missing_from(rows: DataFrame, other: DataFrame, key: list[str]) -> DataFrame:
-    """The rows whose key does not occur in `other`."""
-    return attach(rows, other.select(*key).distinct(), key, "left_anti")
+def _keys(rows: DataFrame, key: list[str], unique: bool) -> DataFrame:
+    return rows.select(*key) if unique else rows.select(*key).distinct()

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registerflow.operators.joins import attach
-from registerflow.session import task_count
 
-SLICES_PER_TASK = 4
+SLICES_PER_PARTITION = 4
+SAMPLES_PER_SLICE = 8
 
 # An aggregate whose partial results combine by the same function (sum, min or max), and its input.
 Measure = tuple[Callable[[Column | str], Column], Column]
@@ -44,8 +44,8 @@ def with_preceding(rows: DataFrame, key: list[str], order: list[str], **measures
     runs its own window, and then adds what the earlier slices of its key have gathered.
     """
     place = F.struct(*key, *order)
-    cut_count = SLICES_PER_TASK * task_count(rows.sparkSession)
-    cuts = _sample_in_order(rows, place, cut_count)
+    cut_count = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = _cut_points(rows, place, cut_count)
     sliced = rows.withColumn("_slice", _count_below(cuts, cut_count, place))
 
     def at_cut(index: Column) -> Column:
@@ -77,12 +77,16 @@ def _combine(merge: Callable, left: Column, right: Column) -> Column:
     return {F.min: F.least, F.max: F.greatest}[merge](left, right)
 
 
-def _sample_in_order(rows: DataFrame, value: Column, size: int) -> Column:
-    """Up to `size` evenly drawn values as a sorted constant, which every reader of `rows` shares."""
-    drawn = rows.select(value.alias("value")).orderBy(F.xxhash64("value")).limit(size)
-    sample = drawn.agg(F.collect_list("value").alias("sample"))
-    text = sample.select(F.to_json("sample", _EXACT_JSON)).first()[0]
-    return F.sort_array(F.from_json(F.lit(text), sample.schema["sample"].dataType, _EXACT_JSON))
+def _cut_points(rows: DataFrame, value: Column, count: int) -> Column:
+    """Up to `count` ascending values that divide the rows about evenly, as a constant that all readers share."""
+    one_in = rows.agg(F.expr(f"count(*) DIV {count * SAMPLES_PER_SLICE} + 1")).scalar()
+    cuts = (
+        rows.where(F.xxhash64(value) % one_in == 0)
+        .agg(F.sort_array(F.collect_set(value)).alias("sample"))
+        .selectExpr(f"filter(sample, (value, place) -> place % (size(sample) DIV {count} + 1) = 0) AS cuts")
+    )
+    text = cuts.select(F.to_json("cuts", _EXACT_JSON)).first()[0]
+    return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_JSON)
 
 
 def _count_below(ascending: Column, max_size: int, value: Column) -> Column:

@@ -4,12 +4,13 @@ Every window and grouping here stays within one page, so the work divides evenly
 document is. Tables of drawn rectangles need no shuffle beyond the one that spreads the pages.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registerflow.functions.text import strip
 from registerflow.operators.joins import missing_from
-from registerflow.sources.pdf import pdf_marks
+from registerflow.session import task_count
+from registerflow.sources.pdf import pdf_pages
 from registerflow.sources.scratch import materialize
 from registerflow.sources.tables import POSITION
 
@@ -19,9 +20,6 @@ TOUCHING = 0.05
 SAME_RULE = 3.0
 RULE_BREAK = 5.0
 SAME_LINE = 1.0
-# Text is compared only with the cells that reach into its horizontal stripe of the page.
-STRIPES_PER_PAGE_MAX = 512
-STRIPE_HEIGHT = 64
 
 BOX = ["x0", "y0", "x1", "y1"]
 
@@ -33,7 +31,7 @@ def grid_table_rows(documents: DataFrame, key: list[str]) -> DataFrame:
     any gives one row at position 0 whose status is 'unreadable' or 'no_tables'.
     """
     page = [*key, "page_no", "readable"]
-    cells = _with_text(pdf_marks(documents, key), page)
+    cells = _cells_with_text(pdf_pages(documents, key), page)
     strips = _with_run_start(cells, [*page, "y0"], "x0", "x1", TOUCHING, "table_x")
     tables = _with_run_start(strips, [*page, "table_x"], "y0", "y1", TOUCHING, "table_y")
     rows = materialize(_numbered_rows(tables, page))
@@ -46,16 +44,19 @@ def ruled_table_rows(documents: DataFrame, key: list[str]) -> DataFrame:
     A cell is an area that ruling lines enclose. A merged cell appears once, in the row where it begins.
     """
     page = [*key, "page_no"]
-    marks = materialize(pdf_marks(documents, key))
-    boxes = _enclosed_cells(_ruling_lines(marks, page), page)
-    texts = marks.where("text IS NOT NULL").drop("readable")
-    cells = _with_text(boxes.unionByName(texts, allowMissingColumns=True).repartition(*page), page)
+    pages = materialize(pdf_pages(documents, key))
+    boxes = _enclosed_areas(_ruling_lines(pages, page), page)
+    areas = boxes.groupBy(*page).agg(F.collect_list(F.struct(*BOX, F.expr("string(NULL) AS text"))).alias("areas"))
+    redrawn = pages.join(areas.hint("merge"), page).withColumn(
+        "marks", F.expr("concat(areas, filter(marks, mark -> mark.text IS NOT NULL))")
+    )
+    cells = _cells_with_text(redrawn, page)
     # Cutting the page along empty stripes, across and down in turn, leaves its tables.
     region = []
     for name, axis in (("band_y", "y"), ("band_x", "x"), ("table_y", "y"), ("table_x", "x")):
         cells = _with_run_start(cells, [*page, *region], f"{axis}0", f"{axis}1", TOUCHING, name)
         region.append(name)
-    return _with_status(_numbered_rows(cells, page), marks, key)
+    return _with_status(materialize(_numbered_rows(cells, page)), pages, key)
 
 
 def _with_run_start(spans: DataFrame, group: list[str], low: str, high: str, gap: float, name: str) -> DataFrame:
@@ -66,44 +67,43 @@ def _with_run_start(spans: DataFrame, group: list[str], low: str, high: str, gap
     return spans.withColumn(name, own_start).withColumn(name, F.max(name).over(in_order))
 
 
-def _with_text(marks: DataFrame, page: list[str]) -> DataFrame:
-    """Each distinct rectangle with the `text` that starts inside it. Other marks leave one row with a null box."""
-    top, bottom = (f"floor({edge} / {STRIPE_HEIGHT})" for edge in ("y0", "y1"))
-    stripes = f"explode_outer(sequence(0L, least(floor(double({bottom}) - {top}), {STRIPES_PER_PAGE_MAX - 1})))"
-    striped = marks.selectExpr(
-        *page,
-        *(f"if(x0 < x1 AND y0 < y1, {edge}, NULL) AS {edge}" for edge in BOX),
-        "if(text IS NULL, NULL, struct(y0 AS y, x0 AS x, text)) AS piece",
-        f"pmod({top}, {STRIPES_PER_PAGE_MAX}) AS first_stripe",
-        f"{stripes} AS stripe",
-    ).withColumn("stripe", F.expr(f"(first_stripe + stripe) % {STRIPES_PER_PAGE_MAX}"))
-    inside = "filter(nearby, piece -> piece.x >= x0 AND piece.x < x1 AND piece.y > y0 AND piece.y <= y1)"
+def _cells_with_text(pages: DataFrame, page: list[str]) -> DataFrame:
+    """Each distinct rectangle with the `text` that starts inside it. A page without any gives a null box."""
+    heights = "inline_outer(array_distinct(transform(boxes, box -> (box.y0, box.y1))))"
+    pieces = """sort_array(transform(filter(texts, piece -> piece.y0 > y0 AND piece.y0 <= y1),
+        piece -> (piece.y0 AS y, piece.x0 AS x, piece.text)))"""
+    widths = "array_distinct(transform(filter(boxes, box -> box.y0 = y0 AND box.y1 = y1), box -> (box.x0, box.x1)))"
     cells = (
-        striped.withColumn("nearby", F.collect_list("piece").over(Window.partitionBy(*page, "stripe")))
-        .selectExpr(*page, *BOX, f"explode_outer({inside}) AS piece")
-        .groupBy(*page, *BOX)
-        .agg(F.sort_array(F.collect_set("piece")).alias("pieces"))
+        pages.selectExpr(
+            *page,
+            "filter(marks, mark -> mark.x0 < mark.x1 AND mark.y0 < mark.y1) AS boxes",
+            "filter(marks, mark -> mark.text IS NOT NULL) AS texts",
+        )
+        .selectExpr("*", heights)
+        .selectExpr(*page, "y0", "y1", f"{pieces} AS pieces", f"{widths} AS widths")
+        .selectExpr(*page, "y0", "y1", "pieces", "inline_outer(widths)")
+        .selectExpr(*page, *BOX, "filter(pieces, piece -> piece.x >= x0 AND piece.x < x1) AS pieces")
     )
-    broken = f"""array_join(transform(pieces,
+    joined = f"""array_join(transform(pieces,
         (piece, i) -> if(piece.y > get(pieces, i - 1).y + {SAME_LINE}, '\\n', '') || piece.text), '')"""
-    text = F.array_join(F.transform(F.split(F.expr(broken), "\n"), strip), "\n")
+    text = F.array_join(F.transform(F.split(F.expr(joined), "\n"), strip), "\n")
     return cells.select(*page, *BOX, text.alias("text"))
 
 
-def _ruling_lines(marks: DataFrame, page: list[str]) -> DataFrame:
+def _ruling_lines(pages: DataFrame, page: list[str]) -> DataFrame:
     """Whole ruling lines: whether `level` or upright, `at` which height or offset, and from `low` to `high`."""
     edges = """stack(4, true, y0, x0, x1, true, y1, x0, x1, false, x0, y0, y1, false, x1, y0, y1)
         AS (level, drawn_at, begins, ends)"""
-    strokes = marks.where("text IS NULL").repartition(*page).selectExpr(*page, edges).where("begins < ends")
+    marks = pages.repartition(task_count(pages.sparkSession), *page).selectExpr(*page, "inline(marks)")
     # The short sides of thin bars are no strokes of their own.
-    strokes = strokes.where(F.col("ends") - F.col("begins") > SAME_RULE)
+    strokes = marks.where("text IS NULL").selectExpr(*page, edges).where(f"ends - begins > {SAME_RULE}")
     aligned = _with_run_start(strokes, [*page, "level"], "drawn_at", "drawn_at", SAME_RULE, "at")
     joined = _with_run_start(aligned, [*page, "level", "at"], "begins", "ends", RULE_BREAK, "low")
     return joined.groupBy(*page, "level", "at", "low").agg(F.max("ends").alias("high"))
 
 
-def _enclosed_cells(lines: DataFrame, page: list[str]) -> DataFrame:
-    """A cell starts at a crossing from which lines go right and down, and ends where the next ones branch off."""
+def _enclosed_areas(lines: DataFrame, page: list[str]) -> DataFrame:
+    """An area starts at a crossing from which lines go right and down, and ends where the next ones branch off."""
     lines = materialize(lines)
     level = lines.where("level").selectExpr(*page, "at AS y0", "low AS from_x", "high AS to_x")
     upright = lines.where("NOT level").selectExpr(*page, "at AS x0", "low AS from_y", "high AS to_y")
@@ -113,7 +113,7 @@ def _enclosed_cells(lines: DataFrame, page: list[str]) -> DataFrame:
     )
     goes_right, goes_down = F.expr(f"to_x > x0 + {SAME_RULE}"), F.expr(f"to_y > y0 + {SAME_RULE}")
 
-    def next_branch(line: list[str], along: str, branches):
+    def next_branch(line: list[str], along: str, branches: Column) -> Column:
         beyond = Window.partitionBy(*page, *line).orderBy(F.desc(along)).rowsBetween(Window.unboundedPreceding, -1)
         return F.min(F.when(branches, F.col(along))).over(beyond)
 

@@ -6,8 +6,10 @@ and the later runs of that week are skipped. What a run does thus depends on all
 """
 
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,41 +33,41 @@ def replay_saves(links: DataFrame, links_per_pass: int = LINKS_PER_PASS) -> Data
     """
     saves = []
     while True:
-        runs = materialize(
-            links.groupBy("url", *PAGE_ORDER)
-            .agg(F.count("*").alias("link_count"), F.bool_or("fetchable").alias("may_save"))
-            .where("may_save")
+        runs = links.groupBy("url", *PAGE_ORDER).agg(
+            F.count("*").alias("link_count"), F.bool_or("fetchable").alias("may_save")
         )
+        runs = runs.where("may_save")
         finishes = runs.groupBy("url").sum("link_count").where(F.col("sum(link_count)") > links_per_pass).isEmpty()
         if not finishes:
-            runs = with_preceding(runs, ["url"], PAGE_ORDER, links_before=(F.sum, F.col("link_count")))
+            runs = with_preceding(materialize(runs), ["url"], PAGE_ORDER, links_before=(F.sum, F.col("link_count")))
             runs = materialize(runs.where(F.zeroifnull("links_before") < links_per_pass))
-        walked = matching(links, runs, ["page_id"]).withColumn("closes_week", F.lit(False))
-        saves.append(materialize(walked.groupBy("url").applyInPandas(_walk, walked.schema)))
+        walked = matching(links, runs, ["page_id"], unique=True).withColumn("closes_week", F.lit(False))
+        saves.append(materialize(walked.groupBy("url").applyInArrow(_walk, walked.schema)))
         if finishes:
             return reduce(DataFrame.union, saves)
-        links = missing_from(links, runs, ["page_id"])
+        links = missing_from(links, runs, ["page_id"], unique=True)
         links = missing_from(links, saves[-1].where("closes_week"), WEEK)
-        links = materialize(missing_from(links, saves[-1], OWN_FILE))
+        links = materialize(missing_from(links, saves[-1], OWN_FILE, unique=True))
 
 
-def _walk(links: pd.DataFrame) -> pd.DataFrame:
+def _walk(links: pa.Table) -> pa.Table:
     """Replay one publisher's runs, and return the links that they save."""
-    links = links.sort_values(LINK_ORDER)
-    last_of_run = ~links["page_id"].duplicated(keep="last")
-    saved, saving_run, stopped_run, closed_by = {}, None, None, {}
-    for link, is_last in zip(links[["page_id", "week_key", "file_name", "fetchable"]].itertuples(), last_of_run):
-        if link.week_key in closed_by or link.page_id == stopped_run:
+    in_order = links.sort_by([(name, "ascending") for name in LINK_ORDER]).to_pylist()
+    saved, closed_by = {}, {}
+    for (page_id, week), run in groupby(in_order, itemgetter("page_id", "week_key")):
+        if week in closed_by:
             continue
-        if link.file_name not in saved:
-            if not link.fetchable:
-                stopped_run = link.page_id
-                continue
-            saved[link.file_name], saving_run = link.Index, link.page_id
-        if is_last and link.page_id == saving_run:
-            closed_by[link.week_key] = link.page_id
-    saves = links.loc[list(saved.values())]
-    return saves.assign(closes_week=saves["page_id"].isin(list(closed_by.values())))
+        saved_before = len(saved)
+        for link in run:
+            if link["fetchable"]:
+                saved.setdefault(link["file_name"], link)
+            elif link["file_name"] not in saved:
+                break
+        else:
+            if len(saved) > saved_before:
+                closed_by[week] = page_id
+    saves = [link | {"closes_week": closed_by.get(link["week_key"]) == link["page_id"]} for link in saved.values()]
+    return pa.Table.from_pylist(saves, links.schema)
 
 
 def replay_outcomes(runs: DataFrame, links: DataFrame, saves: DataFrame) -> DataFrame:

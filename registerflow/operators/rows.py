@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registerflow.functions.decisions import NOT_AVAILABLE
+from registerflow.functions.decisions import APPROVED, NOT_AVAILABLE, REFUSED
 from registerflow.functions.evaluation import once
 from registerflow.functions.text import ascii_digits, strip
 from registerflow.operators.joins import attach
@@ -46,7 +46,7 @@ def with_number(rows: DataFrame) -> DataFrame:
 def valid_rows(rows: DataFrame) -> DataFrame:
     """The valid rows, with `application_number` and `decision` in place of `cells`."""
     cell = F.get("cells", 1)
-    decision = F.when(cell != "", strip(cell)).otherwise(NOT_AVAILABLE)
+    decision = F.when(cell.isin(APPROVED, REFUSED), cell).when(cell != "", strip(cell)).otherwise(NOT_AVAILABLE)
     return with_number(rows).where("application_number IS NOT NULL").withColumn("decision", decision).drop("cells")
 
 

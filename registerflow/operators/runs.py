@@ -62,7 +62,7 @@ def open_weeks(ledger: DataFrame) -> DataFrame:
 def week_flags(ledger: DataFrame) -> DataFrame:
     """Per publisher and week with runs: whether and when it closed, and the runs that the gate should have skipped."""
     return (
-        attach(ledger, closed_weeks(ledger), WEEK, "left")
+        attach(ledger.hint("rebalance"), closed_weeks(ledger), WEEK, "left")
         .groupBy(*WEEK)
         .agg(
             F.count("*").alias("runs"),

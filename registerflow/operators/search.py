@@ -70,8 +70,10 @@ def responses(requests: DataFrame, register: DataFrame) -> DataFrame:
 
 def answer_rows(requests: DataFrame, register: DataFrame) -> DataFrame:
     """The flat form of `responses`: a row per request and listing, or one row that says why there is none."""
-    asked = classify_requests(requests).select("request_id", "status", *NUMBER).distinct()
-    return attach(asked, register, NUMBER, "left").select(
+    asked = materialize(classify_requests(requests).select("request_id", "status", *NUMBER).distinct())
+    # Picking out the requested listings first spares a small batch a shuffle of the whole register.
+    listings = matching(register, asked, NUMBER).hint("rebalance")
+    return attach(asked, listings, NUMBER, "left").select(
         "request_id",
         "source_file",
         F.expr("if(status != 'ok', status, if(source_file IS NULL, 'not_found', 'found')) AS status"),
@@ -158,7 +160,7 @@ def request_results(requests: DataFrame, register: DataFrame) -> DataFrame:
         "application_number",
         F.expr("logged_at > requested_at + INTERVAL 1 HOUR AS late"),
     )
-    listed = register.select(*NUMBER).distinct().withColumn("listed", F.lit(True))
+    listed = matching(register, valid_requests(requests), NUMBER).selectExpr(*NUMBER, "true AS listed").distinct()
     result = """CASE
         WHEN late THEN 'late'
         WHEN application_number IS NULL THEN 'malformed'

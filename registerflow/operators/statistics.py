@@ -4,7 +4,7 @@ Each starts by counting the register per period or decision. Tasks do most of th
 shuffle, and what remains is bounded by the calendar, not by the size of the register.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registerflow.functions import display
@@ -20,6 +20,7 @@ from registerflow.functions.decisions import (
     summed_refusal_counts,
     to_decimals,
 )
+from registerflow.operators.applications import dated
 from registerflow.sources.tables import PERIOD
 
 
@@ -176,25 +177,30 @@ def calendar_totals(register: DataFrame) -> DataFrame:
 
 def weekly_trend(register: DataFrame, moving_weeks: int = 4) -> DataFrame:
     """Every calendar week from the first to the last, empty ones too, with its rate and a moving rate."""
-    dated = register.where("date_range_start IS NOT NULL")
-    counts = dated.groupBy(week_start("date_range_start").alias("listed_week")).agg(*refusal_counts())
-    # From here on there is one row per week, so windows over the whole series are small.
-    until = F.coalesce(F.date_sub(F.lead("listed_week").over(Window.orderBy("listed_week")), 7), "listed_week")
-    weeks = (
-        counts.withColumn("until", until)
-        .withColumn("week_start", F.expr("explode(sequence(listed_week, until, INTERVAL 7 DAYS))"))
-        .selectExpr(
-            "week_start",
-            "if(week_start = listed_week, total_applications, 0) AS total_applications",
-            "if(week_start = listed_week, refused_count, 0) AS refused_count",
-        )
+    listings = dated(register).withColumn("week", week_start("date_range_start"))
+    calendar = listings.selectExpr("min(week) AS first_week", "max(week) AS last_week").selectExpr(
+        "posexplode(sequence(first_week, last_week, INTERVAL 7 DAYS)) AS (place, week_start)"
     )
-    in_order = Window.orderBy("week_start")
-    recent = in_order.rowsBetween(1 - moving_weeks, 0)
-    return weeks.withColumns(
-        {
-            "refusal_rate": percent("refused_count", "total_applications"),
-            "moving_rate": percent(F.sum("refused_count").over(recent), F.sum("total_applications").over(recent)),
-            "volume_change": F.col("total_applications") - F.lag("total_applications").over(in_order),
-        }
+    # Each week hands its counts on to the weeks whose moving rate includes it, and always to the next one.
+    recent = (
+        listings.groupBy("week")
+        .agg(*refusal_counts())
+        .withColumn("age", F.expr(f"explode(sequence(0, {moving_weeks}))"))
+        .withColumn("week_start", F.expr("date_add(week, 7 * age)"))
+    )
+
+    def total(count: str, ages: str) -> Column:
+        return F.expr(f"sum(if(age {ages}, {count}, 0))")
+
+    volume, refusals, moving = "total_applications", "refused_count", f"< {moving_weeks}"
+    return (
+        calendar.join(recent, "week_start", "left")
+        .groupBy("week_start")
+        .agg(
+            total(volume, "= 0").alias(volume),
+            total(refusals, "= 0").alias(refusals),
+            percent(total(refusals, "= 0"), total(volume, "= 0")).alias("refusal_rate"),
+            percent(total(refusals, moving), total(volume, moving)).alias("moving_rate"),
+            F.when(F.max("place") > 0, total(volume, "= 0") - total(volume, "= 1")).alias("volume_change"),
+        )
     )

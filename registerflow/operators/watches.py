@@ -37,7 +37,7 @@ def notices(watched: DataFrame, listings: DataFrame, hours: int = WATCH_HOURS) -
         F.min("requested_at").alias("earliest"), F.max("requested_at").alias("latest")
     )
     own_stretch = stretch("processed_date")
-    reachable = listings.withColumns(
+    reachable = matching(listings, watched, ["application_number"]).withColumns(
         {"opens_at": F.col("processed_date") - length, "stretch": F.explode(F.array(own_stretch - 1, own_stretch))}
     )
     matches = materialize(

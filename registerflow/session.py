@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit this library."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 FILE_OPEN_COST = "spark.sql.files.openCostInBytes"
@@ -31,6 +33,12 @@ def split_small_files(spark: SparkSession) -> None:
         spark.conf.set(FILE_OPEN_COST, SETTINGS[FILE_OPEN_COST])
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage needs to keep this session's cluster busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks keep the session busy. A cluster may still be growing, so there its shuffle width counts too."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

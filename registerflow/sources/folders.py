@@ -2,6 +2,7 @@
 
 Spark's `binaryFile` source is not used, because it silently skips names that begin with '.' or '_'
 and cannot open names with ':'. Publishers choose these names, and every list has to be loaded.
+For the same reason, a name that no file can have is stored under an alias, beside a file that holds the name.
 """
 
 import hashlib
@@ -11,7 +12,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,7 @@ from registerflow.session import task_count
 from registerflow.sources.warehouse import qualified
 
 MAX_NAME_BYTES = 255
+_ALIAS = re.compile(r"[0-9a-f]{64}\.aliased")
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +30,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     found = [info for info in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if info.is_file]
     listing = pa.table(
         {
-            "file_name": pa.array((info.base_name for info in found), pa.string()),
+            "file_name": pa.array((_real_name(folder, info.base_name) for info in found), pa.string()),
             "size_bytes": pa.array((info.size for info in found), pa.int64()),
             "modified_at": pa.array((info.mtime_ns // 1000 for info in found), pa.timestamp("us")),
         }
@@ -54,8 +56,8 @@ def read_files(files: DataFrame, files_per_batch: int = 64) -> DataFrame:
 def save_files(files: DataFrame) -> DataFrame:
     """Write each row's `content` as its `file_name` in its `folder`, when the result is computed.
 
-    `size_bytes` and `sha256` take the place of `content`. They are null if there was no content, or if
-    no file can have that name. A file that exists is kept, so repeated tasks save nothing twice.
+    `size_bytes` and `sha256` take the place of `content`, and are null where it was. A file that
+    exists is kept, so repeated tasks save nothing twice.
     """
 
     def save_one(folder: str, file_name: str, content: bytes | None) -> tuple[int | None, str | None]:
@@ -77,19 +79,13 @@ def save_files(files: DataFrame) -> DataFrame:
             )
 
     schema = StructType([*files.drop("content").schema]).add("size_bytes", "long").add("sha256", "string")
-    storable = files.withColumn("content", F.when(is_file_name(F.col("file_name")), F.col("content")))
-    return storable.mapInArrow(save, schema)
-
-
-def is_file_name(name: Column) -> Column:
-    """Whether a file directly inside a folder can have this name."""
-    return ~name.rlike(r"\A\.{0,2}\z|[/\x00]") & (F.octet_length(name) <= MAX_NAME_BYTES)
+    return files.mapInArrow(save, schema)
 
 
 def read_file(folder: str, name: str) -> bytes:
     """The bytes of one file in a folder that is given with its scheme."""
     file_system, path = _open(folder)
-    with file_system.open_input_file(f"{path}/{name}") as stream:
+    with file_system.open_input_file(f"{path}/{_stored_name(name)}") as stream:
         return stream.read()
 
 
@@ -97,10 +93,22 @@ def write_file(folder: str, name: str, content: bytes) -> None:
     """Write one file so that it appears whole or not at all. The folder is created if it is missing."""
     file_system, path = _open(folder)
     file_system.create_dir(path)
+    if (stored_name := _stored_name(name)) != name:
+        write_file(folder, f"{stored_name}.name", name.encode())
     draft = f"{path}/.{uuid4().hex}.draft"
     with file_system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
-    file_system.move(draft, f"{path}/{name}")
+    file_system.move(draft, f"{path}/{stored_name}")
+
+
+def _stored_name(name: str) -> str:
+    if name in ("", ".", "..") or re.search("[/\0]", name) or len(name.encode()) > MAX_NAME_BYTES:
+        return f"{hashlib.sha256(name.encode()).hexdigest()}.aliased"
+    return name
+
+
+def _real_name(folder: str, stored_name: str) -> str:
+    return read_file(folder, f"{stored_name}.name").decode() if _ALIAS.fullmatch(stored_name) else stored_name
 
 
 _file_systems: dict[str, tuple[fs.FileSystem, str]] = {}

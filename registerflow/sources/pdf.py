@@ -7,9 +7,9 @@ as WinAnsi. Images and form objects are passed over, and encrypted files are unr
 
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,28 +18,32 @@ from pyspark.sql.types import DataType
 
 from registerflow.session import task_count
 
+Matrix = Sequence[float]
+
 _PAGES = "ARRAY<STRUCT<content: BINARY, rotation: INT, fonts: MAP<STRING, BINARY>>>"
 _MARKS = "ARRAY<STRUCT<x0: DOUBLE, y0: DOUBLE, x1: DOUBLE, y1: DOUBLE, text: STRING>>"
 
 _TOKEN = re.compile(
     rb"""(?:[\s\0]|%[^\r\n]*)*+(?:
-        (?P<link>\d++)\s++\d++\s++R\b | (?P<number>[+-]?(?:\d+\.?\d*|\.\d+)) | /(?P<name>[^\s()<>\[\]/%]*)
-        | (?P<opening><<|\[) | (?P<closing>>>|\]) | <(?P<hex>[^>]*)> | (?P<string>\() | (?P<keyword>[^\s()<>\[\]/%]+|\Z)
+        (?P<numbers>[-+.\d][-+.\d\s]*) | (?P<keyword>[^\s()<>\[\]/%]+|\Z) | /(?P<name>[^\s()<>\[\]/%]*)
+        | (?P<string>\() | (?P<opening><<|\[) | (?P<closing>>>|\]) | <(?P<hex>[^>]*)>
     )""",
     re.VERBOSE,
 )
 _STRING_PART = re.compile(rb"\\([0-7]{1,3})|\\(\r\n|.)|[^\\()]+|[()]", re.DOTALL)
 _OBJECT_START = re.compile(rb"\b(\d++)\s++\d++\s++obj\b|\btrailer\b")
+_IMAGE_END = re.compile(rb"\sEI\b")
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 # For each page rotation, the matrix to coordinates that grow rightwards and downwards as the page is shown.
 _UPRIGHT = {0: (1, 0, 0, -1, 0, 0), 90: (0, 1, 1, 0, 0, 0), 180: (-1, 0, 0, 1, 0, 0), 270: (0, -1, -1, 0, 0, 0)}
+_IDENTITY = (1, 0, 0, 1, 0, 0)
 _PAINTING = {b"S", b"s", b"f", b"F", b"f*", b"B", b"B*", b"b", b"b*"}
 _WORD_GAP = -200
 _MAX_STREAM_BYTES = 1 << 30
 
 
-def pdf_marks(documents: DataFrame, key: list[str]) -> DataFrame:
-    """The marks of each document's `content`, partitioned by `key` and `page_no`.
+def pdf_pages(documents: DataFrame, key: list[str]) -> DataFrame:
+    """The `marks` on each page of each document's `content`, partitioned by `key` and `page_no`.
 
     A mark spans `x0`, `y0` (top left) to `x1`, `y1`; a piece of `text` is the point where it starts.
     Every document gives at least one row, and `readable` is false where decoding failed. Pages are
@@ -52,7 +56,7 @@ def pdf_marks(documents: DataFrame, key: list[str]) -> DataFrame:
         .selectExpr(*key, "opened", "page_index + 1 AS page_no", "page")
         .repartition(task_count(documents.sparkSession), *page)
         .withColumn("marks", _null_on_failure(draw_page, _MARKS)("page"))
-        .selectExpr(*page, "opened AND (page IS NULL OR marks IS NOT NULL) AS readable", "inline_outer(marks)")
+        .selectExpr(*page, "opened AND (page IS NULL OR marks IS NOT NULL) AS readable", "marks")
     )
 
 
@@ -108,53 +112,69 @@ def split_pages(data: bytes) -> Iterator[dict]:
 def draw_page(page: dict) -> list[tuple]:
     """The painted rectangles, the level and upright lines, and the pieces of text of one of `split_pages`."""
     alphabets = {name: _alphabet(unicode_map) for name, unicode_map in page["fonts"]}
-    view, line, alphabet, leading = _matrix(*_UPRIGHT[page["rotation"]]), _matrix(), None, 0.0
-    marks, path, saved, pen, start, position = [], [], [], None, None, 0
-
-    def point(x: float, y: float) -> tuple[float, float]:
-        return tuple(((x, y, 1) @ view)[:2].round(2).tolist())
+    view, alphabet, saved, steps = _UPRIGHT[page["rotation"]], None, [], []
+    for keyword, operands, _ in _instructions(page["content"]):
+        if keyword == b"q":
+            saved.append((view, alphabet))
+        elif keyword == b"Q" and saved:
+            view, alphabet = saved.pop()
+        elif keyword == b"cm":
+            view = _combine(operands, view)
+        elif keyword == b"Tf":
+            alphabet = alphabets.get(operands[0])
+        else:
+            steps.append((keyword, operands, view, alphabet))
+    return [*_shapes(steps), *_texts(steps)]
 
-    def box(one: tuple, other: tuple) -> tuple:
-        return (*map(min, one, other), *map(max, one, other), None)
 
-    while position < len(page["content"]):
-        keyword, operands, position = _read_instruction(page["content"], position)
+def _shapes(steps: list[tuple]) -> Iterator[tuple]:
+    path, pen, start = [], None, None
+    for keyword, operands, view, _ in steps:
         if keyword == b"re":
             x, y, width, height = operands
-            path.append(box(point(x, y), point(x + width, y + height)))
+            path.append(_place(view, x, y) + _place(view, x + width, y + height))
         elif keyword == b"m":
-            pen = start = point(*operands)
+            pen = start = _place(view, *operands)
         elif keyword in (b"l", b"h") and pen:
-            previous, pen = pen, point(*operands) if operands else start
-            path += [box(previous, pen)] if previous[0] == pen[0] or previous[1] == pen[1] else []
-        elif keyword in _PAINTING or keyword == b"n":
-            marks += path if keyword in _PAINTING else []
-            path, pen = [], None
-        elif keyword == b"q":
-            saved.append((view, alphabet, leading))
-        elif keyword == b"Q" and saved:
-            view, alphabet, leading = saved.pop()
-        elif keyword == b"cm":
-            view = _matrix(*operands) @ view
-        elif keyword in (b"BT", b"Tm"):
-            line = _matrix(*operands)
-        elif keyword == b"Tf":
-            alphabet = alphabets.get(operands[0])
-        elif keyword == b"ID":
-            position = re.compile(rb"\sEI\b").search(page["content"], position).end()
-        elif keyword in (b"TL", b"TD"):
-            leading = operands[0] if keyword == b"TL" else -operands[1]
-        if keyword in (b"Td", b"TD", b"T*", b"'", b'"'):
-            line = _matrix(1, 0, 0, 1, *(operands if keyword in (b"Td", b"TD") else (0, -leading))) @ line
+            previous, pen = pen, _place(view, *operands) if operands else start
+            if previous[0] == pen[0] or previous[1] == pen[1]:
+                path.append(previous + pen)
+        elif keyword in _PAINTING:
+            yield from ((min(x0, x1), min(y0, y1), max(x0, x1), max(y0, y1), None) for x0, y0, x1, y1 in path)
+            path = []
+        elif keyword == b"n":
+            path = []
+
+
+def _texts(steps: list[tuple]) -> list[tuple]:
+    """Text that is shown without a move in between is one piece. Printing a piece twice, as for bold, adds nothing."""
+    line, shown_at, leading, pieces = _IDENTITY, None, 0.0, []
+    for keyword, operands, view, alphabet in steps:
+        if keyword in (b"BT", b"Tm"):
+            line, shown_at = operands or _IDENTITY, None
+        elif keyword in (b"Td", b"TD"):
+            line = _combine((1, 0, 0, 1, *operands), line)
+            leading = -operands[1] if keyword == b"TD" else leading
+        elif keyword == b"TL":
+            leading = operands[0]
+        elif keyword in (b"T*", b"'", b'"'):
+            line = _combine((1, 0, 0, 1, 0, -leading), line)
         if keyword in (b"Tj", b"TJ", b"'", b'"'):
-            origin = point(*line[2, :2]) * 2
-            continued = marks.pop()[4] if marks and marks[-1][:4] == origin and marks[-1][4] else ""
-            marks.append((*origin, continued + _shown_text(operands[-1], alphabet)))
-    return marks
+            origin, text = pieces.pop() if line == shown_at else (_place(view, *line[4:]), "")
+            pieces.append((origin, text + _shown_text(operands[-1], alphabet)))
+            shown_at = line
+    return [(x, y, x, y, text) for (x, y), text in dict.fromkeys(pieces)]
+
 
+def _combine(first: Matrix, then: Matrix) -> Matrix:
+    (a, b, c, d, x, y), (p, q, r, s, u, v) = first, then
+    return a * p + b * r, a * q + b * s, c * p + d * r, c * q + d * s, x * p + y * r + u, x * q + y * s + v
 
-def _matrix(a=1, b=0, c=0, d=1, x=0, y=0) -> np.ndarray:
-    return np.array([[a, b, 0], [c, d, 0], [x, y, 1]], dtype=float)
+
+def _place(view: Matrix, x: float, y: float) -> tuple[float, float]:
+    """A point as it is shown, to a hundredth, so that equal edges compare equal."""
+    a, b, c, d, right, down = view
+    return round((x * a + y * c + right) * 100) / 100, round((x * b + y * d + down) * 100) / 100
 
 
 def _shown_text(shown: bytes | float | list, alphabet: dict[bytes, str] | None) -> str:
@@ -170,9 +190,8 @@ def _shown_text(shown: bytes | float | list, alphabet: dict[bytes, str] | None)
 
 def _alphabet(unicode_map: bytes) -> dict[bytes, str]:
     """The text of each character code in a ToUnicode map."""
-    alphabet, position = {}, 0
-    while position < len(unicode_map):
-        keyword, operands, position = _read_instruction(unicode_map, position)
+    alphabet = {}
+    for keyword, operands, _ in _instructions(unicode_map):
         if keyword == b"endbfchar":
             alphabet.update(zip(operands[::2], operands[1::2]))
         elif keyword == b"endbfrange":
@@ -190,7 +209,7 @@ def _read_objects(data: bytes) -> tuple[dict, dict]:
     """All numbered objects and the trailer. Reading front to back lets later revisions win without any index."""
     objects, trailer, position = {}, {}, 0
     while found := _OBJECT_START.search(data, position):
-        keyword, (value, *_), position = _read_instruction(data, found.end())
+        keyword, (value, *_), position = next(_instructions(data, found.end()))
         if keyword == b"stream":
             begin = data.index(b"\n", position) + 1
             stated = max(int(value["Length"]), 0) if isinstance(value.get("Length"), float) else 0
@@ -200,7 +219,7 @@ def _read_objects(data: bytes) -> tuple[dict, dict]:
         if not found[1] or kind == "XRef":
             trailer |= value
         elif kind == "ObjStm":
-            packed, index_size = _read_instruction(_decompress(value), 0)[1], 2 * int(value["N"])
+            packed, index_size = next(_instructions(_decompress(value)))[1], 2 * int(value["N"])
             objects.update(zip(map(int, packed[:index_size:2]), packed[index_size:]))
         else:
             objects[int(found[1])] = value
@@ -217,32 +236,40 @@ def _decompress(stream: dict) -> bytes:
     return data
 
 
-def _read_instruction(data: bytes, position: int) -> tuple[bytes, list, int]:
-    """The next keyword, the values before it, and the position after it. A link to an object is a 1-tuple."""
-    nested = [[]]
+def _instructions(data: bytes, position: int = 0) -> Iterator[tuple[bytes, list, int]]:
+    """Each keyword with the values before it and the position after it. A link to an object is a 1-tuple."""
+    values, enclosing = [], []
     while True:
         token = _TOKEN.match(data, position)
-        kind, value, position = token.lastgroup, token[token.lastgroup], token.end()
-        if kind == "keyword" and value not in (b"true", b"false", b"null"):
-            return value, nested[0], position
-        if kind == "opening":
-            nested.append([])
-            continue
-        if kind == "number":
-            value = float(value)
+        kind, position = token.lastgroup, token.end()
+        text = token[kind]
+        if kind == "numbers":
+            values += map(float, text.split())
         elif kind == "name":
-            value = value.decode("latin-1")
+            values.append(text.decode("latin-1"))
         elif kind == "string":
-            value, position = _read_string(data, position)
-        elif kind == "link":
-            value = (int(value),)
+            text, position = _read_string(data, position)
+            values.append(text)
         elif kind == "hex":
-            digits = b"".join(value.split()).decode()
-            value = bytes.fromhex(digits + "0" * (len(digits) % 2))
+            digits = b"".join(text.split()).decode()
+            values.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
+        elif kind == "opening":
+            enclosing.append(values)
+            values = []
         elif kind == "closing":
-            items = nested.pop()
-            value = items if value == b"]" else dict(zip(items[::2], items[1::2]))
-        nested[-1].append(value)
+            items, values = values, enclosing.pop()
+            values.append(items if text == b"]" else dict(zip(items[::2], items[1::2])))
+        elif text == b"R":
+            values[-2:] = [(int(values[-2]),)]
+        elif text in (b"true", b"false", b"null"):
+            values.append(text == b"true")
+        else:
+            yield text, values, position
+            if not text:
+                return
+            values = []
+            if text == b"ID":
+                position = _IMAGE_END.search(data, position).end()
 
 
 def _read_string(data: bytes, position: int) -> tuple[bytes, int]:

@@ -1,19 +1,20 @@
 """Working space in the shared folder that `spark.checkpoint.dir` names."""
 
-import re
 import tempfile
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registerflow.session import is_local
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach. Only a local session may leave the setting unset."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="registerflow-")).as_uri())
         shared = context.getCheckpointDir()

@@ -17,6 +17,9 @@ from registerflow.operators.joins import matching, missing_from
 from registerflow.sources.scratch import materialize, scratch_path
 from registerflow.sources.tables import SCHEMAS
 
+# Below this many files, finding out which of them to skip costs more than reading them all.
+FEW_FILES = 32
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and authority that Spark would read it from."""
@@ -77,11 +80,11 @@ class Table:
         return self._scan(self._versions.latest().get("files", []))
 
     def read_near(self, rows: DataFrame, column: str) -> DataFrame:
-        """The stored rows whose `column` lies within the range that it has in `rows`.
+        """At least the stored rows whose `column` lies within the range that it has in `rows`.
 
         The range reaches the Parquet scan, so a small batch of rising ids or times skips old files.
         """
-        if not self.exists():
+        if len(self._versions.latest().get("files", [])) < FEW_FILES:
             return self.read()
         value = F.col(column)
         low, high, nulls = rows.agg(
@@ -91,6 +94,13 @@ class Table:
         in_range = value.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
         return self.read().where(in_range | value.isNull() if nulls else in_range)
 
+    def read_groups(self, groups: DataFrame) -> DataFrame:
+        """The stored rows that match a row of `groups` in all its columns.
+
+        Comparing a small batch with just these spares it a shuffle of the whole table.
+        """
+        return matching(self.read_near(groups, groups.columns[0]), groups, groups.columns)
+
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return the rows as written."""
         written = self._write(rows)
@@ -104,9 +114,13 @@ class Table:
         self._commit(current, current.get("files", []) + written)
         return self._scan(written)
 
-    def insert_missing(self, rows: DataFrame, key: list[str]) -> DataFrame:
-        """Append and return the rows whose key is not stored yet."""
-        return self.append(missing_from(rows, self.read(), key))
+    def insert_missing(self, rows: DataFrame, key: list[str], within: DataFrame | None = None) -> DataFrame:
+        """Append and return the rows whose key is not stored yet. Keys are unique and never null.
+
+        `within` names the groups that `rows` belong to, if that is known.
+        """
+        stored = self.read() if within is None else self.read_groups(within)
+        return self.append(rows.join(stored, key, "left_anti"))
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
         """In one step, drop the stored rows that match a row of `groups` in all its columns, and add `rows`.

@@ -1,6 +1,9 @@
 """Streams that feed the register, the download queue and the weekly figures."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from operator import gt, lt
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerflow.functions.dates import utc_now, week_start
@@ -12,7 +15,7 @@ from registerflow.operators.periods import with_period
 from registerflow.operators.rows import EDITION_ORDER, first_listings, invalid_rows
 from registerflow.sources.scratch import materialize
 from registerflow.sources.tables import POSITION, REGISTER_KEY, SCHEMAS
-from registerflow.sources.warehouse import Table, Warehouse
+from registerflow.sources.warehouse import Warehouse
 from registerflow.streaming.runner import catch_up
 
 POSITIONED_REGISTER = f"{SCHEMAS['decision_register']}, page_no INT, table_no INT, row_no INT"
@@ -30,8 +33,9 @@ def ingest_rows(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     rejected = warehouse.table("rejected_rows", REJECTED_ROWS)
 
     def apply_batch(batch: DataFrame) -> None:
-        rejected.insert_missing(invalid_rows(batch), ["file_name", *POSITION])
-        winners = _earlier_than_stored(first_listings(batch), register, REGISTER_KEY, POSITION)
+        rejected.insert_missing(invalid_rows(batch), ["file_name", *POSITION], within=batch.select("file_name"))
+        stored = register.read_groups(batch.selectExpr("file_name AS source_file"))
+        winners = _unbeaten(first_listings(batch), stored, REGISTER_KEY, POSITION, wins=lt)
         register.upsert(as_register_rows(with_period(winners, batch), utc_now()), REGISTER_KEY)
 
     catch_up(warehouse, "ingest_rows", rows, apply_batch)
@@ -48,8 +52,9 @@ def merge_editions(warehouse: Warehouse, docs: DataFrame) -> DataFrame:
     unusable = warehouse.table("unusable_documents", SCHEMAS["extracted_docs"])
 
     def apply_batch(batch: DataFrame) -> None:
-        unusable.insert_missing(batch.where(~is_usable_document()), ["doc_id"])
-        editions = materialize(_later_than_stored(latest_editions(batch), applied, ["file_name"], EDITION_ORDER))
+        unusable.insert_missing(batch.where(~is_usable_document()), ["doc_id"], within=batch.select("doc_id"))
+        stored = applied.read_groups(batch.select("file_name"))
+        editions = materialize(_unbeaten(latest_editions(batch), stored, ["file_name"], EDITION_ORDER, wins=gt))
         apply_changes(register, plan_merge(register, batch, editions))
         applied.upsert(editions, ["file_name"])
 
@@ -62,7 +67,7 @@ def queue_new_files(warehouse: Warehouse, pages: DataFrame, held: DataFrame) ->
     queue = warehouse.table("download_queue", DOWNLOAD_QUEUE)
 
     def apply_batch(batch: DataFrame) -> None:
-        firsts = _earlier_than_stored(new_links(page_links(batch), held), queue, ["file_name"], LINK_ORDER)
+        firsts = _unbeaten(new_links(page_links(batch), held), queue.read(), ["file_name"], LINK_ORDER, wins=lt)
         queue.upsert(with_address(firsts), ["file_name"])
 
     catch_up(warehouse, "queue_new_files", pages, apply_batch)
@@ -84,15 +89,7 @@ def track_weekly_figures(warehouse: Warehouse, listings: DataFrame) -> DataFrame
     return table.read()
 
 
-def _earlier_than_stored(rows: DataFrame, table: Table, key: list[str], order: list[str]) -> DataFrame:
-    return _unless_beaten(rows, table, key, order, F.struct(*order) < F.col("stored_place"))
-
-
-def _later_than_stored(rows: DataFrame, table: Table, key: list[str], order: list[str]) -> DataFrame:
-    return _unless_beaten(rows, table, key, order, F.struct(*order) > F.col("stored_place"))
-
-
-def _unless_beaten(rows: DataFrame, table: Table, key: list[str], order: list[str], wins: Column) -> DataFrame:
-    """The rows, one per key, whose key is new or that win against the stored row's place in `order`."""
-    stored = table.read().select(*key, F.struct(*order).alias("stored_place"))
-    return rows.join(stored, key, "left").where(F.isnull("stored_place") | wins).drop("stored_place")
+def _unbeaten(rows: DataFrame, stored: DataFrame, key: list[str], order: list[str], wins: Callable) -> DataFrame:
+    """Of `rows`, one per key, those whose key is new or whose place in `order` `wins` against the stored one."""
+    compared = rows.join(stored.select(*key, F.struct(*order).alias("rival")), key, "left")
+    return compared.where(F.isnull("rival") | wins(F.struct(*order), F.col("rival"))).drop("rival")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registerflow.operators.joins import matching, missing_from
+from registerflow.functions.dates import week_key
+from registerflow.operators.joins import matching
 from registerflow.operators.runs import WEEK, activity, ended_silences, open_silences, run_ledger, week_flags
 from registerflow.sources.scratch import materialize
 from registerflow.sources.warehouse import Warehouse
@@ -25,9 +26,9 @@ def track_week_flags(warehouse: Warehouse, run_log: DataFrame) -> DataFrame:
     seen, flags = warehouse.table("seen_runs", SEEN_RUNS), warehouse.table("week_flags", WEEK_FLAGS)
 
     def apply_batch(batch: DataFrame) -> None:
-        runs = materialize(run_ledger(batch))
-        seen.append(missing_from(runs, seen.read_near(runs, "week_key"), ["run_id"]))
-        flags.upsert(week_flags(matching(seen.read_near(runs, "week_key"), runs, WEEK)), ["week_key", "url"])
+        weeks = batch.select(week_key(F.col("started_at")).alias("week_key"), "url")
+        seen.insert_missing(run_ledger(batch), ["run_id"], within=weeks)
+        flags.upsert(week_flags(seen.read_groups(weeks)), weeks.columns)
 
     catch_up(warehouse, "week_flags", run_log, apply_batch)
     return flags.read()

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from registerflow.functions.dates import hour_start
 from registerflow.operators.joins import matching, missing_from
 from registerflow.operators.search import answer_rows, hourly_health, request_results
 from registerflow.operators.watches import NOTICE, WATCHER, notices, watches
-from registerflow.sources.scratch import materialize
 from registerflow.sources.warehouse import Warehouse
 from registerflow.streaming.runner import catch_up
 
@@ -24,7 +24,7 @@ def answer_requests(warehouse: Warehouse, requests: DataFrame, register: DataFra
     answers = warehouse.table("search_answers", ANSWERS)
 
     def apply_batch(batch: DataFrame) -> None:
-        unanswered = missing_from(batch, answers.read_near(batch, "request_id"), ["request_id"])
+        unanswered = missing_from(batch, answers.read_groups(batch.select("request_id")), ["request_id"])
         answers.append(answer_rows(unanswered, register))
 
     catch_up(warehouse, "search_answers", requests, apply_batch)
@@ -39,10 +39,9 @@ def track_search_health(warehouse: Warehouse, requests: DataFrame, register: Dat
     seen, health = warehouse.table("search_results", RESULTS), warehouse.table("search_health", HEALTH)
 
     def apply_batch(batch: DataFrame) -> None:
-        results = materialize(request_results(batch, register))
-        seen.append(missing_from(results, seen.read_near(results, "hour_start"), ["request_id"]))
-        touched = matching(seen.read_near(results, "hour_start"), results, ["hour_start"])
-        health.upsert(hourly_health(touched), ["hour_start"])
+        hours = batch.select(hour_start(F.col("requested_at")).alias("hour_start"))
+        seen.insert_missing(request_results(batch, register), ["request_id"], within=hours)
+        health.upsert(hourly_health(seen.read_groups(hours)), ["hour_start"])
 
     catch_up(warehouse, "search_health", requests, apply_batch)
     return health.read()
@@ -52,23 +51,22 @@ def notify_watchers(warehouse: Warehouse, requests: DataFrame, listings: DataFra
     """Put a notice into `notice_outbox` for each listing that a visitor was watching for; returns the outbox.
 
     Either stream may be ahead, so both are remembered and each new row meets the other side's past.
-    Nothing is sent from here.
+    Remembering a row twice does no harm, as a notice keeps only its earliest request. Nothing is sent from here.
     """
     watched, listed = warehouse.table("watches", WATCHES), warehouse.table("announced_listings", LISTINGS)
     outbox = warehouse.table("notice_outbox", OUTBOX)
     key = [*WATCHER, "source_file"]
 
     def apply_batch(batch: DataFrame) -> None:
-        new_watches = materialize(watches(batch.where("request IS NOT NULL").select("request.*")))
-        new_listings = materialize(batch.where("listing IS NOT NULL").select("listing.*"))
-        found = notices(new_watches, listed.read().union(new_listings))
-        if watched.exists():
-            found = found.union(notices(matching(watched.read(), new_listings, ["application_number"]), new_listings))
+        old_watches = watched.read() if watched.exists() else None
+        new_watches = watched.append(watches(batch.where("request IS NOT NULL").select("request.*")))
+        new_listings = listed.append(batch.where("listing IS NOT NULL").select("listing.*"))
+        found = notices(new_watches, listed.read())
+        if old_watches is not None:
+            found = found.union(notices(matching(old_watches, new_listings, ["application_number"]), new_listings))
         earliest = found.groupBy(*NOTICE).agg(F.min("first_requested_at").alias("first_requested_at"))
         stored = outbox.read().select(*key, F.col("first_requested_at").alias("stored"))
         outbox.upsert(earliest.join(stored, key, "left").where("stored IS NULL OR first_requested_at < stored"), key)
-        watched.insert_missing(new_watches, new_watches.columns)
-        listed.insert_missing(new_listings, new_listings.columns)
 
     events = requests.select(F.struct("app_number", "visitor_id", "requested_at").alias("request")).unionByName(
         listings.select(F.struct(*listed.schema.names).alias("listing")), allowMissingColumns=True

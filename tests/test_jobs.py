@@ -9,11 +9,13 @@ import pytest
 from registerflow.jobs import load, maintain
 from registerflow.jobs.download import manifest
 from registerflow.plans import harvesting, loading, maintenance, reporting, searching
+from registerflow.sources.folders import read_file
 from tests.documents import decision_list, listing_page
 from tests.support import assert_matches_sql, at, day, frame, settings, stopping_before_commit, unordered
 
 MAY = "1_to_7_May_2024.pdf"
 MAY_PERIOD = day("2024-05-01"), day("2024-05-07")
+TOO_LONG = "名" * 100 + ".pdf"
 LONG_AGO = at("2024-06-01")
 
 
@@ -36,10 +38,10 @@ def decisions_and_ages(warehouse) -> dict[int, tuple[str, bool]]:
 
 
 def test_downloads_are_saved_whole_and_once(spark, data, warehouse):
-    site, too_long = "https://office.example/", "x" * 300 + ".pdf"
+    site = "https://office.example/"
     bodies = {"a b%20.pdf": bytes(range(256)), "_empty.pdf": b""}
-    data.add("listing_pages", [(1, site, LONG_AGO, 200, listing_page(*bodies, "held.pdf", "untried.pdf", too_long))])
-    served = {**bodies, "held.pdf": b"again", too_long: b"nameless"}
+    data.add("listing_pages", [(1, site, LONG_AGO, 200, listing_page(*bodies, "held.pdf", "untried.pdf", TOO_LONG))])
+    served = {**bodies, "held.pdf": b"again", TOO_LONG: b"nameless"}
     data.add("file_responses", [(n, site + name, LONG_AGO, 200, body) for n, (name, body) in enumerate(served.items())])
     data.add("held_files", [("held.pdf", 5, LONG_AGO)])
 
@@ -47,14 +49,15 @@ def test_downloads_are_saved_whole_and_once(spark, data, warehouse):
         harvesting.download_new_files(spark, data.path, warehouse.root)
     assert manifest(warehouse).read().isEmpty()
     report = harvesting.download_new_files(spark, data.path, warehouse.root)
-    unsaved = {"untried.pdf": "no_response", too_long: "failed"}
-    assert dict(report.select("file_name", "status").collect()) == dict.fromkeys(bodies, "saved") | unsaved
-    assert {file.name: file.read_bytes() for file in local(warehouse.path("downloads")).iterdir()} == bodies
+    saved, unsaved = dict.fromkeys([*bodies, TOO_LONG], "saved"), {"untried.pdf": "no_response"}
+    assert dict(report.select("file_name", "status").collect()) == saved | unsaved
+    assert {file.name: file.read_bytes() for file in local(warehouse.path("downloads")).glob("*.pdf")} == bodies
+    assert read_file(warehouse.path("downloads"), TOO_LONG) == b"nameless"
 
     again = harvesting.download_new_files(spark, data.path, warehouse.root)
     assert dict(again.select("file_name", "status").collect()) == unsaved
     held = manifest(warehouse).read().select("file_name", "size_bytes")
-    assert unordered(held) == [("_empty.pdf", 0), ("a b%20.pdf", 256), ("held.pdf", 5)]
+    assert unordered(held) == [("_empty.pdf", 0), ("a b%20.pdf", 256), ("held.pdf", 5), (TOO_LONG, 8)]
 
 
 def test_a_rebuild_of_the_sample_rows_is_stamped_in_utc_and_reported(spark, data_root, warehouse):
@@ -83,6 +86,7 @@ def test_a_folder_is_loaded_with_its_hidden_files_but_not_its_subfolders(spark,
         (MAY, decision_list((1, "Approved"), (1, "Refused"), (2, ""))),
         (f"mirror/{MAY}", decision_list((9, "Approved"))),
         ("._a:b[1].pdf", decision_list((1, "Refused"))),
+        (TOO_LONG, decision_list((1, "Refused"))),
         ("upper.PDF", decision_list((9, "Approved"))),
         ("", decision_list((9, "Approved"))),
         ("empty.pdf", b""),
@@ -93,9 +97,8 @@ def test_a_folder_is_loaded_with_its_hidden_files_but_not_its_subfolders(spark,
     (subfolder / "inner.pdf").write_bytes(decision_list((9, "Approved")))
 
     register = loading.load_pdf_folder(spark, data.path, warehouse.root).drop("processed_date")
-    assert unordered(register) == unordered(
-        [(1, MAY, "Approved", *MAY_PERIOD), (2, MAY, "N/A", *MAY_PERIOD), (1, "._a:b[1].pdf", "Refused", None, None)]
-    )
+    undated = [(1, name, "Refused", None, None) for name in ("._a:b[1].pdf", TOO_LONG)]
+    assert unordered(register) == unordered([(1, MAY, "Approved", *MAY_PERIOD), (2, MAY, "N/A", *MAY_PERIOD), *undated])
     assert unordered(warehouse.table("unreadable_files").read()) == [("empty.pdf",)]
     assert load.load_folder(warehouse, warehouse.path("missing")).isEmpty()
 
@@ -107,7 +110,7 @@ def test_appending_keeps_stored_rows_and_adds_nothing_twice(spark, warehouse):
     assert [load.append_documents(warehouse, docs).count() for _ in range(2)] == [1, 0]
     assert decisions_and_ages(warehouse) == {1: ("Refused", False), 2: ("Approved", True)}
     rejected = warehouse.table("rejected_document_rows").read().select("doc_id", "reason")
-    assert unordered(rejected) == [(1, "not_digits"), (2, "failed_extraction")]
+    assert unordered(rejected) == [(1, "not_digits"), (2, "failed")]
 
 
 def test_resuming_records_progress_only_after_the_rows(spark, warehouse):

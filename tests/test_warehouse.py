@@ -11,7 +11,9 @@ from tests.support import frame, unordered
 SCHEMA = "key BIGINT, value STRING"
 
 
-def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, warehouse):
+@pytest.mark.parametrize("few_files", [1, 32])
+def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, warehouse, monkeypatch, few_files):
+    monkeypatch.setattr("registerflow.sources.warehouse.FEW_FILES", few_files)
     table = warehouse.table("things", SCHEMA)
     assert table.read().collect() == []
     untouched = table.append(frame(spark, [(1, "a"), (9, "b")], SCHEMA).coalesce(1)).inputFiles()
