@@ -30,13 +30,15 @@ def without_dot_segments(address: Column) -> Column:
     """An address with the '.' and '..' in its path worked out."""
 
     def follow(path: Column, segment: Column) -> Column:
-        return F.when(segment == ".", path).when(segment == "..", _parent(path)).otherwise(F.concat_ws("/", path, segment))
+        deeper = F.concat_ws("/", path, segment)
+        return F.when(segment == ".", path).when(segment == "..", _parent(path)).otherwise(deeper)
 
     def fold(origin: Column) -> Column:
         page = _before_query(address)
         segments = F.split(F.substr(page, F.length(origin) + 2), "/")
         ending = F.when(page.endswith("/.") | page.endswith("/.."), "/").otherwise("")
-        folded = F.concat(origin, F.aggregate(segments, F.lit(""), follow), ending, F.substr(address, F.length(page) + 1))
+        query = F.substr(address, F.length(page) + 1)
+        folded = F.concat(origin, F.aggregate(segments, F.lit(""), follow), ending, query)
         return F.when(page.startswith(F.concat(origin, F.lit("/"))), folded).otherwise(address)
 
     return F.when(address.contains("/."), F.transform(F.array(_origin(address)), fold)[0]).otherwise(address)

@@ -19,7 +19,7 @@ FILE_TIMEOUT = 30
 
 
 def land_pages(warehouse: Warehouse, publishers: DataFrame, fetcher: Fetcher) -> DataFrame:
-    """Fetch each publisher's `url`, append the attempts to `listing_pages`, and return them. Pages are read as UTF-8."""
+    """Fetch each publisher's `url` as UTF-8, append the attempts to `listing_pages`, and return them."""
     pages = fetcher.fetch(publishers, PAGE_TIMEOUT).withColumns(
         {"page_id": F.xxhash64("url", "fetched_at"), "html": F.make_valid_utf8(F.col("content").cast("string"))}
     )

@@ -99,7 +99,7 @@ def estimate_listing_dates(warehouse: Warehouse, register: DataFrame, requests:
     training = listed.where(f"NOT {HELD_OUT}")
     model = warehouse.publish("listing_date_model", fit_listing_dates(training))
 
-    waiting = valid_requests(requests).select(*NUMBER).distinct().join(listed, NUMBER, "left_anti")
+    waiting = valid_requests(requests).select(*NUMBER).distinct().join(listed.hint("merge"), NUMBER, "left_anti")
     wanted = materialize(listed.where(HELD_OUT).unionByName(waiting, allowMissingColumns=True))
     predicted = predict_listing_dates(wanted.withColumnRenamed("listing_date", "actual_date"), model)
     predictions = warehouse.publish("listing_date_predictions", predicted)

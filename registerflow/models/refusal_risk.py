@@ -55,10 +55,8 @@ def risk_features(register: DataFrame) -> DataFrame:
     months = (
         lists.groupBy("month")
         .agg(F.sum("list_refusals").alias("refusals"), F.sum("list_rows").alias("size"))
-        .select(
-            "month",
-            ((F.col("refusals") + overall * MONTH_PRIOR_ROWS) / (F.col("size") + MONTH_PRIOR_ROWS)).alias("month_share"),
-        )
+        .withColumn("overall", overall)
+        .selectExpr("month", f"(refusals + overall * {MONTH_PRIOR_ROWS}) / (size + {MONTH_PRIOR_ROWS}) AS month_share")
     )
     age = "least(greatest((mean_number - application_number) / (spread + 1), -4), 4)"
     list_share = f"""(list_refusals - coalesce(known, 0) + month_share * {LIST_PRIOR_ROWS})
@@ -66,9 +64,8 @@ def risk_features(register: DataFrame) -> DataFrame:
     return (
         attach(listings.where("refused IS NOT NULL"), attach(lists, months, ["month"]), ["source_file", "month"])
         .withColumns({"age": F.expr(age), "list_share": F.expr(list_share)})
-        .selectExpr(
-            "id", "application_number", "refused", "held_out", *(f"{value} AS {name}" for name, value in FEATURES.items())
-        )
+        .withColumns({name: F.expr(value) for name, value in FEATURES.items()})
+        .select("id", "application_number", "refused", "held_out", *FEATURES)
     )
 
 
@@ -78,11 +75,11 @@ def fit_refusal_risk(training: DataFrame) -> DataFrame:
     Listings with nearly equal features are counted together, so that the solver's passes read a small table.
     """
     spark = training.sparkSession
-    label = F.col("refused").cast("double").alias("label")
-    counts = training.groupBy(label, *((F.rint(F.col(name) / FEATURE_STEP) * FEATURE_STEP).alias(name) for name in FEATURES))
+    steps = [(F.rint(F.col(name) / FEATURE_STEP) * FEATURE_STEP).alias(name) for name in FEATURES]
+    groups = training.groupBy(*steps).agg(F.expr("avg(int(refused)) AS label"), F.count("*").alias("count"))
     # One neutral row of either outcome keeps the fit finite when the data shows only one outcome, or none.
-    prior = spark.range(2, numPartitions=1).selectExpr("double(id)", *("0D" for _ in FEATURES), "1L")
-    examples = materialize(counts.count().union(prior)).withColumn("features", array_to_vector(F.array(*FEATURES)))
+    prior = spark.range(2, numPartitions=1).selectExpr(*("0D" for _ in FEATURES), "double(id)", "1L")
+    examples = materialize(groups.union(prior)).withColumn("features", array_to_vector(F.array(*FEATURES)))
     fitted = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-5, tol=1e-3).fit(examples)
     weights = {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))}
     return spark.range(1, numPartitions=1).select(*(F.lit(weight).alias(name) for name, weight in weights.items()))

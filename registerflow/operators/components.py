@@ -5,6 +5,9 @@ number of passes grows with the logarithm of the longest chain, and no step gath
 of a node, so neither long chains nor huge stars are a problem.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +20,29 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     The least node itself has no row.
     """
-    ends = edges.columns
-    links = materialize(
-        edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
-    )
-    while True:
+    links = edges.toDF("node", "root").hint("rebalance", "root")
+    links = materialize(links.mapInArrow(_contract_batches, links.schema))
+    while not _is_settled(links):
         links = materialize(_merge_roots(materialize(_skip_to_grandparents(links))))
-        if _is_settled(links):
-            return links
+    return links
+
+
+def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join what is connected within each batch of edges, which saves passes and thins out dense components."""
+    for batch in batches:
+        parents = {}
+        for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
+            low, high = sorted(_find_root(parents, end) for end in ends)
+            if low != high:
+                parents[high] = low
+        yield pa.record_batch([list(parents), [_find_root(parents, node) for node in parents]], schema=batch.schema)
+
+
+def _find_root(parents: dict, node):
+    while node in parents:
+        parents[node] = parents.get(parents[node], parents[node])
+        node = parents[node]
+    return node
 
 
 def _least_roots(links: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registerflow.operators.components import component_roots
-from registerflow.operators.joins import attach, fan_out, matching
+from registerflow.operators.joins import attach, fan_out, matching, missing_from
 from registerflow.operators.search import NUMBER
 from registerflow.sources.scratch import materialize
 
@@ -105,6 +105,12 @@ def edition_families(register: DataFrame, crowd_size: int = CROWD_SIZE) -> DataF
     return attach(members, families, ["family"]).drop("loaded_at")
 
 
+def without_superseded(register: DataFrame) -> DataFrame:
+    """The register rows of each family's latest edition, so that republished and revised lists count once."""
+    superseded = materialize(edition_families(register).where("source_file != latest_file").select(*FILE))
+    return missing_from(register, superseded, FILE, unique=True)
+
+
 def _with_family(rows: DataFrame, file: str, roots: DataFrame) -> DataFrame:
     labelled = attach(rows.withColumn("node", F.col(file)), roots, ["node"], "left")
     return labelled.withColumn("family", F.coalesce("root", "node")).drop("node", "root")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registerflow.functions.evaluation import once
-from registerflow.operators.joins import attach
 from registerflow.operators.search import NUMBER, valid_requests
 from registerflow.session import task_count
 from registerflow.sources.scratch import materialize
@@ -28,7 +27,7 @@ def partial_matches(requests: DataFrame, register: DataFrame, shown: int = 10) -
         .agg(F.count_distinct("request_id").alias("requests"), F.expr(code))
     )
     typed_widths = fragments.where("code IS NOT NULL").agg(F.collect_set(F.length("fragment"))).scalar()
-    runs = _digit_runs(register.select(*NUMBER).distinct(), typed_widths)
+    runs = _digit_runs(_spread(register.select(*NUMBER).distinct()), typed_widths)
     # A number that contains a fragment twice counts at the first place only.
     matches = materialize(
         runs.join(fragments, "code", "left_semi")
@@ -36,7 +35,9 @@ def partial_matches(requests: DataFrame, register: DataFrame, shown: int = 10) -
         .where("start = first_start")
         .selectExpr("code", "application_number", "start = 1 AS is_prefix")
     )
-    counts = matches.groupBy("code").agg(F.count("*").alias("match_count"), F.count_if("is_prefix").alias("prefix_count"))
+    counts = matches.groupBy("code").agg(
+        F.count("*").alias("match_count"), F.count_if("is_prefix").alias("prefix_count")
+    )
     # Spark applies the limit within each task before the shuffle, so a fragment like '2' stays small.
     smallest = (
         matches.withColumn("place", F.row_number().over(Window.partitionBy("code").orderBy(*NUMBER)))
@@ -70,16 +71,15 @@ def _digit_runs(numbers: DataFrame, widths: Column) -> DataFrame:
 def near_misses(requests: DataFrame, register: DataFrame) -> DataFrame:
     """For each requested number that is not listed, the listed numbers that are one typing `slip` away."""
     listed = register.where("application_number >= 0").groupBy(*NUMBER).agg(F.count("*").alias("listings"))
-    unlisted = valid_requests(requests).select(*NUMBER).distinct().join(listed, NUMBER, "left_anti")
-    # Few bytes turn into many rows below, so the work is spread out first.
-    spread = unlisted.repartition(task_count(register.sparkSession))
+    unlisted = valid_requests(requests).select(*NUMBER).distinct().join(listed.hint("merge"), NUMBER, "left_anti")
     listed_lengths = register.select(F.expr("collect_set(length(string(application_number)))")).scalar()
-    meant = _possibly_meant(spread.selectExpr("application_number AS requested_number"), listed_lengths)
-    return (
-        attach(meant, listed.hint("shuffle_hash"), NUMBER)
-        .select("requested_number", "application_number", "slip", "listings")
-        .distinct()
-    )
+    meant = _possibly_meant(_spread(unlisted).selectExpr("application_number AS requested_number"), listed_lengths)
+    return meant.join(listed.hint("merge"), NUMBER).select("requested_number", *NUMBER, "slip", "listings").distinct()
+
+
+def _spread(numbers: DataFrame) -> DataFrame:
+    """Share out numbers that are about to turn into many rows each; Spark would size tasks by their few bytes."""
+    return numbers.repartition(task_count(numbers.sparkSession), F.xxhash64(*NUMBER))
 
 
 def _possibly_meant(requested: DataFrame, lengths: Column) -> DataFrame:

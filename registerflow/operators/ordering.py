@@ -5,11 +5,13 @@ A window sends each group to one task. The helpers here get the same answers wit
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from registerflow.operators.joins import attach
 
+# In a table of at most this many rows, no key is large enough to be worth slicing.
+SMALL_TABLE_ROWS = 100_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 8
 
@@ -38,14 +40,19 @@ def with_preceding(rows: DataFrame, key: list[str], order: list[str], **measures
     """Add, for each measure, its aggregate over the rows of the same key that come earlier by `order`.
 
     The value is null for a key's first row. With an empty `key` the whole table is one sequence.
-    `order` must not tie within a key, and `rows` should be cheap to read, as it is read three times.
+    `order` must not tie within a key, and `rows` should be cheap to read, as it is read repeatedly.
 
     The sorted table is cut into slices at sampled rows, so a hot key spans many slices. Each slice
     runs its own window, and then adds what the earlier slices of its key have gathered.
     """
+    row_count = rows.count()
+    if key and row_count <= SMALL_TABLE_ROWS:
+        whole_key = _preceding(key, order)
+        return rows.withColumns({name: merge(value).over(whole_key) for name, (merge, value) in measures.items()})
+
     place = F.struct(*key, *order)
     cut_count = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = _cut_points(rows, place, cut_count)
+    cuts = _cut_points(rows, row_count, place, cut_count)
     sliced = rows.withColumn("_slice", _count_below(cuts, cut_count, place))
 
     def at_cut(index: Column) -> Column:
@@ -53,12 +60,12 @@ def with_preceding(rows: DataFrame, key: list[str], order: list[str], **measures
 
     # Only the keys at a slice's two ends reach into other slices, so at most two rows per slice are broadcast.
     crossing = sliced.where(at_cut(F.col("_slice") - 1) | at_cut(F.col("_slice"))) if key else sliced
-    earlier_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = _preceding(key, ["_slice"])
     carried = crossing.groupBy(*key, "_slice").agg(
         *(merge(merge(value)).over(earlier_slices).alias(name) for name, (merge, value) in measures.items())
     )
 
-    earlier_rows = Window.partitionBy(*key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = _preceding([*key, "_slice"], order)
     totals = {
         name: _combine(merge, F.col(name), merge(value).over(earlier_rows)) for name, (merge, value) in measures.items()
     }
@@ -71,15 +78,19 @@ def with_row_number(rows: DataFrame, key: list[str], order: list[str], name: str
     return counted.withColumn(name, F.zeroifnull(name) + 1)
 
 
+def _preceding(key: list[str], order: list[str]) -> WindowSpec:
+    return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _combine(merge: Callable, left: Column, right: Column) -> Column:
     if merge is F.sum:
         return F.coalesce(left + right, left, right)
     return {F.min: F.least, F.max: F.greatest}[merge](left, right)
 
 
-def _cut_points(rows: DataFrame, value: Column, count: int) -> Column:
+def _cut_points(rows: DataFrame, row_count: int, value: Column, count: int) -> Column:
     """Up to `count` ascending values that divide the rows about evenly, as a constant that all readers share."""
-    one_in = rows.agg(F.expr(f"count(*) DIV {count * SAMPLES_PER_SLICE} + 1")).scalar()
+    one_in = row_count // (count * SAMPLES_PER_SLICE) + 1
     cuts = (
         rows.where(F.xxhash64(value) % one_in == 0)
         .agg(F.sort_array(F.collect_set(value)).alias("sample"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from registerflow.functions.decisions import APPROVED, NOT_AVAILABLE, REFUSED
 from registerflow.functions.evaluation import once
 from registerflow.functions.text import ascii_digits, strip
-from registerflow.operators.joins import attach
+from registerflow.operators.joins import attach, matching
 from registerflow.operators.ordering import first_per_key
 from registerflow.sources.scratch import materialize
 from registerflow.sources.tables import POSITION, REGISTER_KEY
@@ -45,9 +45,8 @@ def with_number(rows: DataFrame) -> DataFrame:
 
 def valid_rows(rows: DataFrame) -> DataFrame:
     """The valid rows, with `application_number` and `decision` in place of `cells`."""
-    cell = F.get("cells", 1)
-    decision = F.when(cell.isin(APPROVED, REFUSED), cell).when(cell != "", strip(cell)).otherwise(NOT_AVAILABLE)
-    return with_number(rows).where("application_number IS NOT NULL").withColumn("decision", decision).drop("cells")
+    valid = with_number(rows).where("application_number IS NOT NULL")
+    return valid.withColumn("decision", _decision(F.get("cells", 1))).drop("cells")
 
 
 def invalid_rows(rows: DataFrame) -> DataFrame:
@@ -73,6 +72,28 @@ def invalid_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def repairable_rows(rows: DataFrame) -> DataFrame:
+    """The dropped rows that hold a listing after all, for a person to confirm. `repair` says what is in the way.
+
+    It is 'shifted' if the first cell is blank, 'broken_number' if commas, spaces or line breaks interrupt the
+    digits, or else 'header_word'. `already_listed` tells whether a valid row of the file has the number too.
+    """
+    shifted = F.col("reason") == "no_number"
+    number_cell, decision_cell = (F.get("cells", shifted.cast("int") + column) for column in (0, 1))
+    joined_up = ascii_digits(F.regexp_replace(number_cell, r"(?U)[\s,\p{Cf}]", "")).try_cast("bigint")
+    repair = F.when(shifted, "shifted").when(F.col("lost_record"), "header_word").otherwise("broken_number")
+    repairs = materialize(
+        invalid_rows(rows)
+        .where(F.size("cells") >= shifted.cast("int") + 2)
+        .select("file_name", *POSITION, joined_up, _decision(decision_cell), repair)
+        .toDF("file_name", *POSITION, "application_number", "decision", "repair")
+        .where("application_number IS NOT NULL")
+    )
+    key = ["application_number", "file_name"]
+    listed = matching(valid_rows(rows), repairs, key).selectExpr(*key, "true AS already_listed").distinct()
+    return attach(repairs, listed, key, "left").fillna(False, ["already_listed"])
+
+
 def first_listings(rows: DataFrame, order: list[str] = POSITION) -> DataFrame:
     """One listing per application number and `source_file`: the first valid row by `order`."""
     return first_per_key(valid_rows(rows).withColumnRenamed("file_name", "source_file"), REGISTER_KEY, order)
@@ -97,6 +118,10 @@ def ignored_repeats(rows: DataFrame) -> DataFrame:
     )
 
 
+def _decision(cell: Column) -> Column:
+    return F.when(cell.isin(APPROVED, REFUSED), cell).when(cell != "", strip(cell)).otherwise(NOT_AVAILABLE)
+
+
 def _is_header(cells: Column) -> Column:
     text = F.concat_ws("\n", cells)
     return F.greatest(*(text.contains(title) for title in HEADER_TITLES))

@@ -7,8 +7,8 @@ from registerflow.functions.dates import hour_start, month_start, seconds_betwee
 from registerflow.functions.display import failure_message, period_label
 from registerflow.functions.evaluation import once
 from registerflow.functions.text import ascii_digits, strip
-from registerflow.operators.joins import attach, matching, missing_from
-from registerflow.operators.ordering import with_preceding
+from registerflow.operators.joins import attach, matching
+from registerflow.operators.ordering import with_preceding, with_row_number
 from registerflow.sources.scratch import materialize
 
 NUMBER = ["application_number"]
@@ -48,12 +48,12 @@ def listings_of(register: DataFrame, application_number: int) -> DataFrame:
 def responses(requests: DataFrame, register: DataFrame) -> DataFrame:
     """One response per request: all listings of its number, oldest period first, or a message.
 
-    A number's list is built once, however many ask for it, and only if somebody does.
+    A number's list is built once, however many ask for it, and only if somebody does. It has to fit
+    into one row; `result_pages` and `answer_rows` give the same listings without that limit.
     """
     message = failure_message(F.col("status"), F.col("typed"))
     asked = materialize(classify_requests(requests).select("request_id", *NUMBER, "status", "typed").distinct())
-    entry = F.struct(*NUMBER, "decision", period_label().alias("week"), "source_file", "processed_date")
-    sortable = F.struct(F.isnull("date_range_start"), "date_range_start", "source_file", entry.alias("entry"))
+    sortable = F.struct(F.isnull("date_range_start"), "date_range_start", "source_file", _result_entry())
     found = (
         matching(register, asked, NUMBER)
         .groupBy(*NUMBER)
@@ -68,6 +68,20 @@ def responses(requests: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def result_pages(requests: DataFrame, register: DataFrame, page_size: int = 20) -> DataFrame:
+    """The results of `responses` for each requested number, cut into numbered pages of `page_size` listings."""
+    listings = materialize(matching(register, valid_requests(requests), NUMBER))
+    order = ["undated", "date_range_start", "source_file", "id"]
+    numbered = with_row_number(listings.withColumn("undated", F.isnull("date_range_start")), NUMBER, order, "place")
+    return numbered.groupBy(*NUMBER, F.expr(f"(place - 1) DIV {page_size} + 1 AS page")).agg(
+        F.sort_array(F.collect_list(F.struct("place", _result_entry())))["entry"].alias("results")
+    )
+
+
+def _result_entry() -> Column:
+    return F.struct(*NUMBER, "decision", period_label().alias("week"), "source_file", "processed_date").alias("entry")
+
+
 def answer_rows(requests: DataFrame, register: DataFrame) -> DataFrame:
     """The flat form of `responses`: a row per request and listing, or one row that says why there is none."""
     asked = materialize(classify_requests(requests).select("request_id", "status", *NUMBER).distinct())
@@ -142,7 +156,7 @@ def most_wanted(requests: DataFrame, register: DataFrame, places: int = 20) -> D
     # Spark applies the limit within each task before the shuffle, so a busy month stays small.
     ranking = Window.partitionBy("month_start").orderBy(F.desc("visitors"), F.desc("requests"), *NUMBER)
     return (
-        missing_from(demand, register, NUMBER)
+        demand.join(register.select(*NUMBER).distinct().hint("merge"), NUMBER, "left_anti")
         .select("month_start", F.row_number().over(ranking).alias("place"), *NUMBER, "visitors", "requests")
         .where(F.col("place") <= places)
     )

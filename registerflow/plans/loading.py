@@ -47,6 +47,11 @@ def rejected_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return load.quarantine(Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "extracted_rows"))
 
 
+def recoverable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropped table rows that hold a listing after all: decisions that applicants search for in vain."""
+    return rows.repairable_rows(read_table(spark, data_dir, "extracted_rows"))
+
+
 def ignored_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows that first-wins de-duplication discards, and whether they contradict the kept row."""
     return rows.ignored_repeats(read_table(spark, data_dir, "extracted_rows"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from registerflow.jobs.publish import publish_dashboard
-from registerflow.operators import applications, publishers, statistics
+from registerflow.operators import applications, duplicates, publishers, statistics
 from registerflow.sources.tables import read_table, read_tables
 from registerflow.sources.warehouse import Warehouse
 
@@ -18,6 +18,11 @@ def weekly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.period_statistics(_register(spark, data_dir))
 
 
+def weekly_stats_latest_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of `weekly_stats` without the lists that a later edition has replaced."""
+    return statistics.period_statistics(duplicates.without_superseded(_register(spark, data_dir)))
+
+
 def weekly_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart's series: figures per yearless period label, repeated for each of its start dates."""
     return statistics.label_series(_register(spark, data_dir)).drop("last_end")

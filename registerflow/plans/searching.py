@@ -27,6 +27,11 @@ def search_responses(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return publish_responses(Warehouse(spark, warehouse_dir), *_requests_and_register(spark, data_dir))
 
 
+def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings of every requested number in pages of twenty, which stay small however often it is listed."""
+    return search.result_pages(*_requests_and_register(spark, data_dir))
+
+
 def lookup_partial(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every typed run of digits, how many listed numbers contain it, and the first ten."""
     return inexact_search.partial_matches(*_requests_and_register(spark, data_dir))

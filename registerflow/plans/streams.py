@@ -46,13 +46,15 @@ def stream_stale_sources(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def stream_lookup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Answer a stream of search requests from the stored register."""
-    requests, stored = stream_table(spark, data_dir, "search_requests"), read_table(spark, data_dir, "decision_register")
+    requests = stream_table(spark, data_dir, "search_requests")
+    stored = read_table(spark, data_dir, "decision_register")
     return search.answer_requests(Warehouse(spark, warehouse_dir), requests, stored)
 
 
 def stream_search_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Monitor the search service by the hour: traffic, bad input, misses and late log rows."""
-    requests, stored = stream_table(spark, data_dir, "search_requests"), read_table(spark, data_dir, "decision_register")
+    requests = stream_table(spark, data_dir, "search_requests")
+    stored = read_table(spark, data_dir, "decision_register")
     return search.track_search_health(Warehouse(spark, warehouse_dir), requests, stored)
 
 

@@ -7,7 +7,6 @@ as WinAnsi. Images and form objects are passed over, and encrypted files are unr
 
 import re
 import zlib
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -185,7 +184,7 @@ def _shown_text(shown: bytes | float | list, alphabet: dict[bytes, str] | None)
     if not alphabet:
         return shown.decode("cp1252", "replace")
     width = len(next(iter(alphabet)))
-    return "".join(alphabet.get(shown[at : at + width], "�") for at in range(0, len(shown), width))
+    return "".join(alphabet.get(shown[at : at + width], "\ufffd") for at in range(0, len(shown), width))
 
 
 def _alphabet(unicode_map: bytes) -> dict[bytes, str]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from registerflow.functions.dates import week_key
 from registerflow.operators.joins import matching
-from registerflow.operators.runs import WEEK, activity, ended_silences, open_silences, run_ledger, week_flags
+from registerflow.operators.runs import activity, ended_silences, open_silences, run_ledger, week_flags
 from registerflow.sources.scratch import materialize
 from registerflow.sources.warehouse import Warehouse
 from registerflow.streaming.runner import catch_up

@@ -10,7 +10,8 @@ from registerflow.operators.watches import NOTICE, WATCHER, notices, watches
 from registerflow.sources.warehouse import Warehouse
 from registerflow.streaming.runner import catch_up
 
-ANSWERS = "request_id BIGINT, source_file STRING, status STRING, application_number BIGINT, decision STRING, week STRING"
+ANSWERS = """request_id BIGINT, source_file STRING, status STRING,
+    application_number BIGINT, decision STRING, week STRING"""
 RESULTS = "request_id BIGINT, hour_start TIMESTAMP_NTZ, visitor_id BIGINT, result STRING"
 HEALTH = """hour_start TIMESTAMP_NTZ, requests BIGINT, malformed BIGINT, found BIGINT, not_found BIGINT,
     visitors BIGINT, late_requests BIGINT"""

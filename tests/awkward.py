@@ -10,8 +10,9 @@ LARGEST = 2**63 - 1
 HOT_NUMBER = 20481357
 NUMBERS = [0, 5, 7, 15, 50, 51, 105, 121, 1212, 999, 1000, -1, -1001, 2048135, 20481375, LARGEST, LARGEST - 1]
 NUMBERS += range(30_000, 30_120)
-DECISIONS = ["Approved"] * 8 + ["Refused"] * 6 + ["N/A", "", " ", "APPROVED", "refused", "Aproved", "Refusé", "\U0001f600"]
-DECISIONS += ['a,"b"\\', "two\nlines", "two\r\nlines\r", '""', '"', "\\", "null", "#", "﻿", "～", "\t"]
+DECISIONS = ["Approved"] * 8 + ["Refused"] * 6
+DECISIONS += ["N/A", "", " ", "APPROVED", "refused", "Aproved", "Refusé", "\U0001f600"]
+DECISIONS += ['a,"b"\\', "two\nlines", "two\r\nlines\r", '""', '"', "\\", "null", "#", "\ufeff", "～", "\t"]
 FILES = [f"L_{first}th_March_to_{first + 6}th_March_{year}.pdf" for year in (2023, 2024) for first in range(4, 20, 3)]
 FILES += [
     "28-December-to-3-January-2024.pdf",
@@ -43,12 +44,13 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def typed() -> str | None:
         text = str(number())
-        odd = [None, "", " 　", f"00{text}", f"\xa0{text}\r\n", f"​{text}", f"{text}²", f"+{text}", text[1:]]
+        odd = [None, "", " \u3000", f"00{text}", f"\xa0{text}\r\n", f"\u200b{text}", f"{text}²", f"+{text}", text[1:]]
         odd += ["１٢𝟙", str(LARGEST + 1), "0" * 40 + "7", "1 2", text[::-1], text + "0", "1", "12", "30"]
         return pick(odd) if draw.random() < 0.4 else text
 
     def cells() -> list | None:
         odd = [None, [], [typed()], [None, None], ["Application Number", "Decision"], [typed(), "x", "Decision late"]]
+        odd += [[" ", typed(), "Refused"], [None, typed()]]
         return pick(odd) if draw.random() < 0.15 else [typed(), pick([*DECISIONS, None, " Refused\n"])]
 
     def nested(depth: int) -> list | None:
@@ -101,7 +103,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "file_responses": [(index, pick(addresses), moment(), status(), body()) for index in range(160)],
         "held_files": [(name, pick([0, 9]), moment()) for name in [*FILES[::2], "old/a.pdf", "a.PDF", ".pdf", "n.pdf"]],
         "extracted_rows": with_repeats([(*position, cells()) for position in positions]),
-        "extracted_docs": [(index, pick(FILES[:12]), moment(), nested(3), pick([None] * 4 + [""])) for index in range(40)],
+        "extracted_docs": [
+            (index, pick(FILES[:12]), moment(), nested(3), pick([None] * 4 + [""])) for index in range(40)
+        ],
         "decision_register": draw.sample(register, len(register)),
         "search_requests": with_repeats([request(index) for index in range(700)]),
         "run_log": with_repeats([run(index * 31 % 97) for index in range(80)]),

@@ -32,7 +32,8 @@ def requested_numbers(data_dir: str) -> list[int]:
 def test_distinct_estimates_are_within_five_percent(spark, sample):
     exact = {row["period"]: row for row in run_sql(sample, sql.statement("calendar_report")).to_pylist()}
     estimates = estimating.approx_distinct_applications(spark, sample).collect()
-    assert {row.period: row.records for row in estimates} == {key: row["total_applications"] for key, row in exact.items()}
+    records = {period: row["total_applications"] for period, row in exact.items()}
+    assert {row.period: row.records for row in estimates} == records
     for row in estimates:
         assert row.distinct_estimate == pytest.approx(exact[row.period]["distinct_applications"], rel=0.05, abs=2)
 
@@ -113,14 +114,16 @@ def test_the_volume_forecast_beats_the_mean(spark, sample, warehouse):
     model_error = sum(abs(row.forecast_volume - row.actual_volume) for row in forecasts)
     baseline_error = sum(abs(baseline[row.publisher] - row.actual_volume) for row in forecasts)
     assert model_error < 0.7 * baseline_error
-    assert tuple(warehouse.table("volume_forecast_errors").read().first()) == pytest.approx((model_error, baseline_error))
+    reported = warehouse.table("volume_forecast_errors").read().first()
+    assert tuple(reported) == pytest.approx((model_error, baseline_error))
 
 
 def test_the_volume_forecast_ignores_the_future(spark):
     cutoff = day("2025-01-06")
     past = [("steady", cutoff - timedelta(weeks=back), 10) for back in range(1, 60)]
     weeks = [*past, ("steady", cutoff, 9000), ("newcomer", cutoff, 5)]
-    forecasts = forecast_volumes(frame(spark, weeks, "publisher STRING, week_start DATE, total_applications LONG"), cutoff)
+    table = frame(spark, weeks, "publisher STRING, week_start DATE, total_applications LONG")
+    forecasts = forecast_volumes(table, cutoff)
     assert unordered(forecasts) == unordered([("steady", cutoff + timedelta(weeks=n), 10.0, 10.0) for n in range(12)])
 
 

@@ -91,7 +91,8 @@ def test_a_folder_is_loaded_with_its_hidden_files_but_not_its_subfolders(spark,
         ("", decision_list((9, "Approved"))),
         ("empty.pdf", b""),
     ]
-    data.add("file_responses", [(n, f"https://o.example/{name}", LONG_AGO, 200, body) for n, (name, body) in enumerate(bodies)])
+    site = "https://office.example/"
+    data.add("file_responses", [(n, site + name, LONG_AGO, 200, body) for n, (name, body) in enumerate(bodies)])
     subfolder = local(warehouse.path("downloads/old.pdf"))
     subfolder.mkdir(parents=True)
     (subfolder / "inner.pdf").write_bytes(decision_list((9, "Approved")))
@@ -174,8 +175,9 @@ def test_responses_are_exported_as_json_lines(spark, data, warehouse):
     files = local(warehouse.export_folder("search_responses")).glob("*.json")
     lines = sorted(line for file in files for line in file.read_text(encoding="utf-8").splitlines())
     listing = {"application_number": 1, "decision": "Refused", "week": "5月1日-7日", "source_file": MAY}
+    listing["processed_date"] = "2024-06-01T00:00:00.000000"
     assert [json.loads(line) for line in lines] == [
-        {"request_id": 1, "success": True, "results": [listing | {"processed_date": "2024-06-01T00:00:00.000000"}], "count": 1},
+        {"request_id": 1, "success": True, "results": [listing], "count": 1},
         {"request_id": 2, "success": False, "message": "未找到申请号 02 的记录"},
     ]
 

@@ -16,7 +16,8 @@ from tests.support import at, day, frame, unordered
 
 
 def values(spark, inputs: list, kind: str, function) -> list:
-    return [row[0] for row in frame(spark, [(one,) for one in inputs], f"x {kind}").select(function(F.col("x"))).collect()]
+    table = frame(spark, [(one,) for one in inputs], f"x {kind}")
+    return [row[0] for row in table.select(function(F.col("x"))).collect()]
 
 
 def test_periods_are_read_from_file_names(spark):
@@ -52,7 +53,7 @@ def test_periods_are_read_from_file_names(spark):
 def test_every_row_is_either_valid_or_rejected_for_a_reason(spark):
     valid = [
         ([" 71620001 ", "Refused\n"], 71620001, "Refused"),
-        (["　007\xa0", None], 7, "N/A"),
+        (["\u3000007\xa0", None], 7, "N/A"),
         (["１٢", ""], 12, "N/A"),
         (["9223372036854775807", "  "], 2**63 - 1, ""),
         (["1", "Application", "Number", "decision"], 1, "Application"),
@@ -66,7 +67,7 @@ def test_every_row_is_either_valid_or_rejected_for_a_reason(spark):
         ([None, "Approved"], "no_number", False),
         (["\t", "Approved"], "no_number", False),
         (["7²", "Approved"], "not_digits", False),
-        (["​7", "Approved"], "not_digits", False),
+        (["\u200b7", "Approved"], "not_digits", False),
         (["-7", "Approved"], "not_digits", False),
         (["9223372036854775808", "Approved"], "too_large", False),
     ]

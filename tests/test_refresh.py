@@ -62,9 +62,9 @@ def test_awkward_rows(spark, data):
 
 
 def test_a_long_history_gives_the_same_saves_in_several_passes(spark):
-    draw = random.Random(4)
+    draw, moment = random.Random(4), at("2025-01-01")
     links = [
-        (url, str(page // 4), at("2025-01-01"), 100 * index + page, pos, str(page + draw.randrange(6)), draw.random() < 0.8)
+        (url, str(page // 4), moment, 100 * index + page, pos, str(page + draw.randrange(6)), draw.random() < 0.8)
         for index, (url, pages) in enumerate({"hot": 40, "calm": 5}.items())
         for page in range(pages)
         for pos in range(4)
@@ -80,7 +80,8 @@ def test_a_stopped_refresh_is_finished_without_saving_twice(spark, data, warehou
     bodies = {one: decision_list((1, "Approved"), (1, "Refused")), two: decision_list((2, "Refused"))}
     fetches = [(1, one, 0, None), (2, one, 1, listing_page(name)), (3, one, 2, listing_page("later.pdf"))]
     fetches += [(4, two, 0, listing_page(name, "dead.pdf"))]
-    data.add("listing_pages", [(page, url, at("2025-01-13", days=days), 200, html) for page, url, days, html in fetches])
+    pages = [(page_id, url, at("2025-01-13", days=days), 200, html) for page_id, url, days, html in fetches]
+    data.add("listing_pages", pages)
     responses = [(index, url + name, at("2025-01-01"), 200, body) for index, (url, body) in enumerate(bodies.items())]
     data.add("file_responses", [*responses, (9, one + name, at("2025-01-02"), 200, b"a later version")])
     job = WeeklyRefresh(warehouse)

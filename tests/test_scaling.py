@@ -38,6 +38,7 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("key", [["key"], []])
 def test_sliced_windows_equal_plain_ones_but_spread_the_work(spark, skewed, key):
     measures = {"total": (F.sum, F.col("id")), "least": (F.min, F.col("payload")), "latest": (F.max, F.col("moment"))}

@@ -20,6 +20,7 @@ STREAMS = {
 }
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STREAMS)
 def test_two_deliveries_and_a_stop_give_the_batch_result(spark, data, warehouse, name):
     followed, stopped_at = STREAMS[name]
