@@ -8,7 +8,7 @@ from registerflow.functions.urls import base_name
 from registerflow.operators.files import first_good_bodies
 from registerflow.operators.harvest import new_links, page_links, with_address
 from registerflow.session import task_count
-from registerflow.sources.folders import save_files
+from registerflow.sources.folders import create_folder, save_files
 from registerflow.sources.scratch import materialize
 from registerflow.sources.tables import SCHEMAS
 from registerflow.sources.warehouse import Table, Warehouse
@@ -30,7 +30,7 @@ def download(warehouse: Warehouse, pages: DataFrame, responses: DataFrame, held:
     known = held.unionByName(manifest(warehouse).read())
     wanted = with_address(new_links(page_links(pages), known))
     bodies = first_good_bodies(responses, "url").selectExpr("url AS abs_url", "content", "true AS answered")
-    files = wanted.join(bodies.hint("merge"), "abs_url", "left")
+    files = wanted.join(bodies, "abs_url", "left")
     results = _save(warehouse, files.select("file_name", "page_id", "abs_url", "answered", "content"))
 
     saved = results.where("sha256 IS NOT NULL").select("file_name", "size_bytes", utc_now().alias("modified_at"))
@@ -50,4 +50,5 @@ def unpack_responses(warehouse: Warehouse, responses: DataFrame) -> str:
 
 
 def _save(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    create_folder(warehouse.path(DOWNLOADS))
     return materialize(save_files(files.withColumn("folder", F.lit(warehouse.path(DOWNLOADS)))))

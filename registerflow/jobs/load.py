@@ -31,10 +31,13 @@ def quarantine(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 def rebuild(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Replace the register by the listings in the extracted `rows`, and return it as written.
 
-    Readers see the earlier register until the new one is complete.
+    Readers see the earlier register until the new one is complete. It is laid out by period and list,
+    so that filters on dates skip data files, and later corrections rewrite few of them.
     """
     quarantine(warehouse, rows)
-    register = warehouse.register().overwrite(as_register_rows(with_period(first_listings(rows), rows), utc_now()))
+    listings = with_period(first_listings(rows), rows)
+    by_period = listings.hint("rebalance", "date_range_start").sortWithinPartitions("date_range_start", "source_file")
+    register = warehouse.register().overwrite(as_register_rows(by_period, utc_now()))
     _report(warehouse, register)
     return register
 
@@ -88,6 +91,7 @@ def resume(warehouse: Warehouse, held: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _append_missing(register: Table, listings: DataFrame, files: DataFrame) -> DataFrame:
+    """Listings come sorted by their key out of the de-duplication, which a merge join can reuse."""
     stored = register.read_groups(files.selectExpr("file_name AS source_file"))
     missing = listings.join(stored.hint("merge"), REGISTER_KEY, "left_anti")
     return register.append(as_register_rows(with_period(missing, files), utc_now()))

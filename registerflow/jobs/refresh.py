@@ -83,8 +83,9 @@ class WeeklyRefresh:
         return traces.join(self.ledger.read(), "page_id", "left_semi")
 
     def _download(self, saves: DataFrame, responses: DataFrame) -> None:
-        bodies = first_good_bodies(responses, "url").withColumnRenamed("url", "abs_url")
-        files = attach(saves.join(self.saved.read(), OWN_FILE, "left_anti"), bodies.hint("merge"), ["abs_url"])
+        unsaved = saves.join(self.saved.read(), OWN_FILE, "left_anti")
+        wanted = matching(responses.withColumnRenamed("url", "abs_url"), unsaved, ["abs_url"])
+        files = attach(unsaved, first_good_bodies(wanted, "abs_url"), ["abs_url"])
         folder = self.folder(F.col("url")).alias("folder")
         self.saved.append(save_files(files.select(*OWN_FILE, "page_id", folder, "content")))
 

@@ -24,9 +24,12 @@ def documents(files: DataFrame) -> DataFrame:
 
 
 def first_good_bodies(responses: DataFrame, key: str) -> DataFrame:
-    """Per value of `key`, the `content` of its earliest good response; null if all of them failed."""
+    """Per value of `key`, the `content` of its earliest good response; null if all of them failed.
+
+    Bodies are far larger in memory than on disk, so the result is marked not to be broadcast.
+    """
     place = F.when(is_good_response("content"), F.struct(*RESPONSE_ORDER))
-    return responses.groupBy(key).agg(F.min_by("content", place).alias("content"))
+    return responses.groupBy(key).agg(F.min_by("content", place).alias("content")).hint("merge")
 
 
 def retry_report(responses: DataFrame) -> DataFrame:

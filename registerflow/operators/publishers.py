@@ -1,41 +1,44 @@
-"""The register seen by publisher. Rows are counted per file first, so only those counts meet the links."""
+"""The register seen by publisher.
+
+`origins` gives each `source_file` its `publisher`; it comes from `harvest.file_publishers` and is worth
+storing if several reports need it. Rows are counted per file first, so only those counts are joined.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registerflow.functions.dates import month_start, week_start
 from registerflow.functions.decisions import percent, refusal_counts, summed_refusal_counts
-from registerflow.operators.harvest import file_publishers
 from registerflow.operators.periods import LONGEST_PLAUSIBLE_DAYS
 from registerflow.sources.tables import PERIOD
 
 
-def published_counts(register: DataFrame, pages: DataFrame) -> DataFrame:
+def published_counts(register: DataFrame, origins: DataFrame) -> DataFrame:
     """Refusal counts per file and period with the file's `publisher`, which is null if no page links it."""
     counts = register.groupBy("source_file", *PERIOD).agg(*refusal_counts())
-    return counts.join(file_publishers(pages), "source_file", "left")
+    return counts.join(origins, "source_file", "left")
 
 
-def publisher_weeks(register: DataFrame, pages: DataFrame) -> DataFrame:
+def publisher_weeks(register: DataFrame, origins: DataFrame) -> DataFrame:
     """Refusal counts per publisher and `week_start`, for the rows that have both."""
     week = week_start("date_range_start").alias("week_start")
-    return _dated_counts(register, pages).groupBy("publisher", week).agg(*summed_refusal_counts())
+    return _dated_counts(register, origins).groupBy("publisher", week).agg(*summed_refusal_counts())
 
 
-def publisher_months(register: DataFrame, pages: DataFrame) -> DataFrame:
+def publisher_months(register: DataFrame, origins: DataFrame) -> DataFrame:
     """Refusal counts per publisher and `month_start`, for the rows that have both."""
     month = month_start("date_range_start").alias("month_start")
-    return _dated_counts(register, pages).groupBy("publisher", month).agg(*summed_refusal_counts())
+    return _dated_counts(register, origins).groupBy("publisher", month).agg(*summed_refusal_counts())
 
 
-def _dated_counts(register: DataFrame, pages: DataFrame) -> DataFrame:
-    return published_counts(register, pages).where("publisher IS NOT NULL AND date_range_start IS NOT NULL")
+def _dated_counts(register: DataFrame, origins: DataFrame) -> DataFrame:
+    return published_counts(register, origins).where("publisher IS NOT NULL AND date_range_start IS NOT NULL")
 
 
-def publisher_totals(register: DataFrame, pages: DataFrame) -> DataFrame:
+def publisher_totals(register: DataFrame, origins: DataFrame) -> DataFrame:
     """Files, volume, refusal rate and span of dates per publisher. Unlinked files form a null publisher."""
     return (
-        published_counts(register, pages)
+        published_counts(register, origins)
         .groupBy("publisher")
         .agg(
             F.count_distinct("source_file").alias("files"),
@@ -65,11 +68,11 @@ def unusual_weeks(
     )
 
 
-def uncovered_days(register: DataFrame, pages: DataFrame) -> DataFrame:
+def uncovered_days(register: DataFrame, origins: DataFrame) -> DataFrame:
     """Each run of days, between a publisher's first and last, that none of its plausible periods covers."""
     plausible = register.where(F.datediff("date_range_end", "date_range_start").between(0, LONGEST_PLAUSIBLE_DAYS))
     starts = (
-        _dated_counts(plausible, pages)
+        _dated_counts(plausible, origins)
         .groupBy("publisher", "date_range_start")
         .agg(F.max("date_range_end").alias("reach"))
     )

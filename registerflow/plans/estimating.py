@@ -10,6 +10,7 @@ from registerflow.models.strictness import with_expected_refusals
 from registerflow.models.volume import backtest_volumes
 from registerflow.operators import publishers, sketches
 from registerflow.operators.search import valid_requests
+from registerflow.plans.inputs import read_register, register_and_origins
 from registerflow.sources.tables import read_table, read_tables
 from registerflow.sources.warehouse import Warehouse
 
@@ -18,13 +19,13 @@ FORECAST_CUTOFF = date(2025, 1, 6)
 
 def approx_distinct_applications(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate distinct applications per month, year and overall from stored monthly sketches."""
-    monthly = sketches.monthly_number_sketches(read_table(spark, data_dir, "decision_register"))
+    monthly = sketches.monthly_number_sketches(read_register(spark, data_dir))
     return sketches.distinct_estimates(Warehouse(spark, warehouse_dir).publish("monthly_number_sketches", monthly))
 
 
 def approx_number_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate week by week which range of application numbers is being decided."""
-    return sketches.weekly_number_quantiles(read_table(spark, data_dir, "decision_register"))
+    return sketches.weekly_number_quantiles(read_register(spark, data_dir))
 
 
 def approx_top_searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def approx_lookup_filter(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def expected_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refusals to expect per publisher and month, separating strictness from month-to-month swings."""
-    inputs = read_tables(spark, data_dir, "decision_register", "listing_pages")
+    inputs = register_and_origins(spark, data_dir)
     return with_expected_refusals(publishers.publisher_months(*inputs))
 
 
@@ -49,7 +50,7 @@ def forecast_weekly_volume(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
     """Forecast each publisher's weekly decisions for twelve weeks, beside what really came."""
-    inputs = read_tables(spark, data_dir, "decision_register", "listing_pages")
+    inputs = register_and_origins(spark, data_dir)
     return backtest_volumes(Warehouse(spark, warehouse_dir), publishers.publisher_weeks(*inputs), cutoff)
 
 
@@ -61,4 +62,4 @@ def predict_decision_date(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def refusal_risk_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Learn the chance of a refusal, and estimate it for held-out listings."""
-    return evaluate_refusal_risk(Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "decision_register"))
+    return evaluate_refusal_risk(Warehouse(spark, warehouse_dir), read_register(spark, data_dir))

@@ -7,6 +7,7 @@ from registerflow.jobs import load
 from registerflow.jobs.download import unpack_responses
 from registerflow.operators import files, pdf_tables, periods, rows
 from registerflow.operators.harvest import is_good_response
+from registerflow.plans.inputs import warehouse_with_register
 from registerflow.sources.tables import LISTING, POSITION, read_table, read_tables
 from registerflow.sources.warehouse import Warehouse
 
@@ -77,16 +78,15 @@ def load_pdf_folder(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 def append_register(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add newly extracted documents to the register, ignoring keys that it holds; gives the whole register."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    stored = warehouse.register(initial=read_table(spark, data_dir, "decision_register")).read()
+    warehouse = warehouse_with_register(spark, data_dir, warehouse_dir)
+    stored = warehouse.register().read()
     added = load.append_documents(warehouse, read_table(spark, data_dir, "extracted_docs"))
     return stored.select(*LISTING, F.lit(False).alias("is_new")).union(added.select(*LISTING, F.lit(True)))
 
 
 def resume_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Finish every downloaded file that a stopped load left out or half done, and give each file's state."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.register(initial=read_table(spark, data_dir, "decision_register"))
+    warehouse = warehouse_with_register(spark, data_dir, warehouse_dir)
     return load.resume(warehouse, *read_tables(spark, data_dir, "held_files", "extracted_rows"))
 
 

@@ -4,96 +4,91 @@ from pyspark.sql import DataFrame, SparkSession
 
 from registerflow.jobs.publish import publish_dashboard
 from registerflow.operators import applications, duplicates, publishers, statistics
-from registerflow.sources.tables import read_table, read_tables
+from registerflow.plans.inputs import read_register, register_and_origins
 from registerflow.sources.warehouse import Warehouse
 
 
 def dashboard_payload(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the dashboard's JSON document: chart series, headline figures and the dates covered."""
-    return publish_dashboard(Warehouse(spark, warehouse_dir), _register(spark, data_dir))
+    return publish_dashboard(Warehouse(spark, warehouse_dir), read_register(spark, data_dir))
 
 
 def weekly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications, refusals, approvals and their rates for every reporting period."""
-    return statistics.period_statistics(_register(spark, data_dir))
+    return statistics.period_statistics(read_register(spark, data_dir))
 
 
 def weekly_stats_latest_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of `weekly_stats` without the lists that a later edition has replaced."""
-    return statistics.period_statistics(duplicates.without_superseded(_register(spark, data_dir)))
+    return statistics.period_statistics(duplicates.without_superseded(read_register(spark, data_dir)))
 
 
 def weekly_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart's series: figures per yearless period label, repeated for each of its start dates."""
-    return statistics.label_series(_register(spark, data_dir)).drop("last_end")
+    return statistics.label_series(read_register(spark, data_dir)).drop("last_end")
 
 
 def decision_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting periods cross-tabulated against every decision value."""
-    return statistics.period_decision_matrix(_register(spark, data_dir))
+    return statistics.period_decision_matrix(read_register(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures that count every listing once, with their display texts."""
-    return statistics.headline_figures(_register(spark, data_dir))
+    return statistics.headline_figures(read_register(spark, data_dir))
 
 
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span of dates that the register covers."""
-    return statistics.covered_dates(_register(spark, data_dir))
+    return statistics.covered_dates(read_register(spark, data_dir))
 
 
 def last_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fresh the stored register is."""
-    return statistics.freshness(_register(spark, data_dir))
+    return statistics.freshness(read_register(spark, data_dir))
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's records in total and per decision."""
-    return statistics.decision_counts(_register(spark, data_dir))
+    return statistics.decision_counts(read_register(spark, data_dir))
 
 
 def calendar_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish monthly, yearly and overall volumes and refusals, compared with a year before."""
-    report = statistics.calendar_totals(_register(spark, data_dir))
+    report = statistics.calendar_totals(read_register(spark, data_dir))
     return Warehouse(spark, warehouse_dir).publish("calendar_report", report)
 
 
 def refusal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free weekly trend of volume and refusal rate, with a four-week moving rate."""
-    return statistics.weekly_trend(_register(spark, data_dir))
+    return statistics.weekly_trend(read_register(spark, data_dir))
 
 
 def publisher_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishers compared by volume and refusal rate."""
-    return publishers.publisher_totals(*read_tables(spark, data_dir, "decision_register", "listing_pages"))
+    return publishers.publisher_totals(*register_and_origins(spark, data_dir))
 
 
 def refusal_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks in which a publisher's refusal rate departs sharply from its own recent past."""
-    weeks = publishers.publisher_weeks(*read_tables(spark, data_dir, "decision_register", "listing_pages"))
-    return publishers.unusual_weeks(weeks)
+    return publishers.unusual_weeks(publishers.publisher_weeks(*register_and_origins(spark, data_dir)))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days for which a publisher's lists are missing from the register."""
-    return publishers.uncovered_days(*read_tables(spark, data_dir, "decision_register", "listing_pages"))
+    return publishers.uncovered_days(*register_and_origins(spark, data_dir))
 
 
 def cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications by the month of their first listing, and how many refusals were later overturned."""
-    return applications.cohorts(_register(spark, data_dir))
+    return applications.cohorts(read_register(spark, data_dir))
 
 
 def decision_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How decisions change when an application is listed again, and after how long."""
-    return applications.transitions(_register(spark, data_dir))
+    return applications.transitions(read_register(spark, data_dir))
 
 
 def number_band_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each band of a thousand application numbers was decided."""
-    return applications.band_progress(_register(spark, data_dir))
-
-
-def _register(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "decision_register")
+    return applications.band_progress(read_register(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from registerflow.jobs.publish import publish_responses
 from registerflow.operators import inexact_search, quality, search
+from registerflow.plans.inputs import read_register
 from registerflow.sources.tables import read_table, read_tables
 from registerflow.sources.warehouse import Warehouse
 
@@ -19,7 +20,7 @@ def normalize_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_one(spark: SparkSession, data_dir: str, application_number: int = SPECIMEN_NUMBER) -> DataFrame:
     """Every listing of one application number."""
-    return search.listings_of(read_table(spark, data_dir, "decision_register"), application_number)
+    return search.listings_of(read_register(spark, data_dir), application_number)
 
 
 def search_responses(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -54,7 +55,7 @@ def most_wanted_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the search page presents each stored decision, and which it wrongly shows as refused."""
-    return quality.displayed_decisions(read_table(spark, data_dir, "decision_register"))
+    return quality.displayed_decisions(read_register(spark, data_dir))
 
 
 def _requests_and_register(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registerflow.plans.inputs import read_register, warehouse_with_register
 from registerflow.sources.tables import LISTING, REGISTER_KEY, read_table, stream_table
 from registerflow.sources.warehouse import Warehouse
 from registerflow.streaming import register, runs, search
@@ -15,8 +16,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def stream_merge_editions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the register in step with a stream of new and corrected documents."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.register(initial=read_table(spark, data_dir, "decision_register"))
+    warehouse = warehouse_with_register(spark, data_dir, warehouse_dir)
     docs = stream_table(spark, data_dir, "extracted_docs")
     return register.merge_editions(warehouse, docs).select(*REGISTER_KEY, "decision")
 
@@ -47,15 +47,13 @@ def stream_stale_sources(spark: SparkSession, data_dir: str, warehouse_dir: str
 def stream_lookup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Answer a stream of search requests from the stored register."""
     requests = stream_table(spark, data_dir, "search_requests")
-    stored = read_table(spark, data_dir, "decision_register")
-    return search.answer_requests(Warehouse(spark, warehouse_dir), requests, stored)
+    return search.answer_requests(Warehouse(spark, warehouse_dir), requests, read_register(spark, data_dir))
 
 
 def stream_search_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Monitor the search service by the hour: traffic, bad input, misses and late log rows."""
     requests = stream_table(spark, data_dir, "search_requests")
-    stored = read_table(spark, data_dir, "decision_register")
-    return search.track_search_health(Warehouse(spark, warehouse_dir), requests, stored)
+    return search.track_search_health(Warehouse(spark, warehouse_dir), requests, read_register(spark, data_dir))
 
 
 def stream_decision_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

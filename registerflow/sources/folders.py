@@ -82,6 +82,12 @@ def save_files(files: DataFrame) -> DataFrame:
     return files.mapInArrow(save, schema)
 
 
+def create_folder(folder: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, path = _open(folder)
+    file_system.create_dir(path)
+
+
 def read_file(folder: str, name: str) -> bytes:
     """The bytes of one file in a folder that is given with its scheme."""
     file_system, path = _open(folder)
@@ -91,8 +97,8 @@ def read_file(folder: str, name: str) -> bytes:
 
 def write_file(folder: str, name: str, content: bytes) -> None:
     """Write one file so that it appears whole or not at all. The folder is created if it is missing."""
+    create_folder(folder)
     file_system, path = _open(folder)
-    file_system.create_dir(path)
     if (stored_name := _stored_name(name)) != name:
         write_file(folder, f"{stored_name}.name", name.encode())
     draft = f"{path}/.{uuid4().hex}.draft"

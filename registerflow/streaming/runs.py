@@ -28,7 +28,8 @@ def track_week_flags(warehouse: Warehouse, run_log: DataFrame) -> DataFrame:
     def apply_batch(batch: DataFrame) -> None:
         weeks = batch.select(week_key(F.col("started_at")).alias("week_key"), "url")
         seen.insert_missing(run_ledger(batch), ["run_id"], within=weeks)
-        flags.upsert(week_flags(seen.read_groups(weeks)), weeks.columns)
+        # Picking the weeks out may gather each in one task, so their runs are spread again.
+        flags.upsert(week_flags(seen.read_groups(weeks).hint("rebalance")), weeks.columns)
 
     catch_up(warehouse, "week_flags", run_log, apply_batch)
     return flags.read()
