@@ -43,9 +43,16 @@ def rebuild(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 
 def load_folder(warehouse: Warehouse, folder: str, extract: Extractor = grid_table_rows) -> DataFrame:
-    """`rebuild` from the PDFs directly in `folder`. Those that cannot be read go to `unreadable_files`."""
-    files = documents(list_folder(warehouse.spark, folder)).select("folder", "file_name")
-    rows = extract(read_files(files), ["file_name"])
+    """`load_files` for everything directly in `folder`. A missing folder gives an empty register."""
+    return load_files(warehouse, list_folder(warehouse.spark, folder), extract)
+
+
+def load_files(warehouse: Warehouse, files: DataFrame, extract: Extractor = grid_table_rows) -> DataFrame:
+    """`rebuild` from the PDFs among `files`. Those that cannot be read are listed in `unreadable_files`.
+
+    `files` gives each `folder` and `file_name`. For a folder too large to list, take them from the manifest.
+    """
+    rows = extract(read_files(documents(files).select("folder", "file_name")), ["file_name"])
     warehouse.publish("unreadable_files", rows.where("status = 'unreadable'").select("file_name"))
     return rebuild(warehouse, rows.where("status = 'ok'").drop("status"))
 

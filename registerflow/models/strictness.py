@@ -1,16 +1,27 @@
-"""Expected refusals: a publisher's strictness times a month's swing, fitted by proportional scaling."""
+"""Expected refusals: a publisher's strictness times a month's swing, fitted to both sets of totals."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerflow.sources.scratch import materialize
 
 
-def with_expected_refusals(months: DataFrame, tolerance: float = 1e-10, max_passes: int = 2000) -> DataFrame:
+class Fit(NamedTuple):
+    """How a guess at the months' log factors fits, once every publisher's total is met."""
+
+    loss: float
+    month_sums: np.ndarray
+    curvature: np.ndarray
+
+
+def with_expected_refusals(months: DataFrame, tolerance: float = 1e-10, max_passes: int = 200) -> DataFrame:
     """Add `expected_refused` to refusal counts per `publisher` and `month_start`.
 
     It is (total_applications + 1) times a factor for the publisher and one for the month, such that
@@ -18,54 +29,82 @@ def with_expected_refusals(months: DataFrame, tolerance: float = 1e-10, max_pass
     every factor positive.
 
     Each publisher's months form one row, so its factor follows from the month factors without a
-    shuffle. Only the month factors, which the calendar bounds, leave the cluster between passes.
+    shuffle. Only sums by month, which the calendar bounds, leave the cluster between passes.
     """
-    cells = materialize(months)
-    totals = cells.groupBy("month_start").agg(F.expr("sum(refused_count + 0.5D)")).orderBy("month_start").collect()
-    calendar = F.from_json(F.lit(json.dumps([str(month) for month, _ in totals])), "ARRAY<DATE>")
-    wanted = np.array([total for _, total in totals])
+    cells = materialize(months).withColumns(
+        {"weight": F.expr("total_applications + 1D"), "wanted": F.expr("refused_count + 0.5D")}
+    )
+    totals = sorted(cells.groupBy("month_start").sum("weight", "wanted").collect())
+    weights, wanted = (np.array([month[column] for month in totals]) for column in (1, 2))
+    calendar = _constant([str(month.month_start) for month in totals], "DATE")
     publishers = materialize(
         cells.withColumn("slot", (F.array_position(calendar, F.col("month_start")) - 1).cast("int"))
         .groupBy("publisher")
         .agg(
-            F.expr("sum(refused_count + 0.5D) AS wanted"),
-            F.expr("collect_list(struct(month_start, total_applications, refused_count, slot)) AS cells"),
+            F.sum("wanted").alias("wanted"),
+            F.expr("collect_list(struct(slot, weight, month_start, total_applications, refused_count)) AS cells"),
         )
     )
+    solution = _solve(partial(_measure, publishers), np.log(wanted / weights), wanted, tolerance, max_passes)
 
-    def fitted(log_factors: np.ndarray) -> DataFrame:
-        factors = f"from_json('{np.exp(log_factors).tolist()}', 'ARRAY<DOUBLE>')"
-        weight = f"aggregate(cells, 0D, (total, cell) -> total + (cell.total_applications + 1) * {factors}[cell.slot])"
-        return (
-            publishers.selectExpr("publisher", "cells", f"wanted / {weight} AS strictness")
-            .selectExpr("publisher", "strictness", "inline(cells)")
-            .withColumn("expected_refused", F.expr(f"(total_applications + 1) * strictness * {factors}[slot]"))
-        )
+    log_factors = _constant(solution.tolist(), "DOUBLE")
+    logs = F.transform("cells", lambda cell: F.log(cell["weight"]) + log_factors[cell["slot"]])
+    return (
+        publishers.withColumn("logs", logs)
+        .withColumn("shares", F.expr("transform(logs, value -> exp(value - array_max(logs)))"))
+        .withColumn("strictness", F.expr("wanted / aggregate(shares, 0D, (total, share) -> total + share)"))
+        .selectExpr("publisher", "strictness", "inline(arrays_zip(cells, shares))")
+        .selectExpr("publisher", "cells.*", "strictness * shares AS expected_refused")
+        .drop("slot", "weight")
+    )
+
+
+def _constant(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"ARRAY<{kind}>")
+
+
+def _measure(publishers: DataFrame, log_factors: np.ndarray) -> Fit:
+    """One pass over the publishers. Each task sums how strongly they tie every two months together."""
+    size = len(log_factors)
 
-    def shortfall(log_factors: np.ndarray) -> np.ndarray:
-        sums = fitted(log_factors).groupBy("slot").sum("expected_refused").collect()
-        return np.log(wanted / [total for _, total in sorted(sums)])
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loss, ties = 0.0, np.zeros((size, size))
+        for batch in batches:
+            cells, wanted = batch["cells"].flatten(), batch["wanted"].to_numpy()
+            owners, slots = batch["cells"].value_parent_indices().to_numpy(), cells.field("slot").to_numpy()
+            logs = np.full((batch.num_rows, size), -np.inf)
+            logs[owners, slots] = np.log(cells.field("weight").to_numpy()) + log_factors[slots]
+            log_totals = np.logaddexp.reduce(logs, axis=1)
+            shares = np.exp(logs - log_totals[:, None])
+            loss += wanted @ log_totals
+            ties += (shares.T * wanted) @ shares
+        sums = np.append(ties, loss)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
 
-    solution = _solve(shortfall, len(wanted), tolerance, max_passes)
-    return fitted(solution).drop("strictness", "slot")
+    summed = publishers.mapInArrow(sum_partition, "place BIGINT, value DOUBLE").groupBy("place").sum("value").toArrow()
+    sums = np.zeros(size * size + 1)
+    sums[summed[0].to_numpy()] = summed[1].to_numpy()
+    ties = sums[:-1].reshape(size, size)
+    return Fit(sums[-1], ties.sum(axis=1), np.diag(ties.sum(axis=1)) - ties)
 
 
-def _solve(shortfall: Callable[[np.ndarray], np.ndarray], size: int, tolerance: float, max_passes: int) -> np.ndarray:
-    """Find where `shortfall` vanishes.
+def _solve(
+    measure: Callable[[np.ndarray], Fit], guess: np.ndarray, wanted: np.ndarray, tolerance: float, max_passes: int
+) -> np.ndarray:
+    """Find the log factors whose month sums are the `wanted` ones, by Newton's method with damping.
 
-    Adding the shortfall to the guess always converges, but slowly where publishers share few months.
-    Anderson mixing extrapolates from the earlier steps, and is dropped for a step if it overshoots.
+    Scaling publishers and months in turn would get there too, but in thousands of passes where
+    publishers share few months.
     """
-    guess, guesses, misses = np.zeros(size), [], []
+    fit, damping = measure(guess), 1e-3
     for _ in range(max_passes):
-        miss = shortfall(guess)
-        if np.abs(miss).max(initial=0) <= tolerance:
+        if np.allclose(fit.month_sums, wanted, rtol=tolerance, atol=0):
             return guess
-        if len(misses) > 1 and not np.linalg.norm(miss) <= 2 * np.linalg.norm(misses[-1]):
-            guess, guesses, misses = guesses[-1] + misses[-1], guesses[-1:], misses[-1:]
-            continue
-        guesses, misses = [*guesses[-size:], guess], [*misses[-size:], miss]
-        moves, changes = np.diff(guesses, axis=0).T, np.diff(misses, axis=0).T
-        mix = np.linalg.lstsq(changes, miss, rcond=1e-10)[0]
-        guess = guess + miss - np.clip((moves + changes) @ mix, -5, 5)
+        step = np.linalg.solve(fit.curvature + damping * np.diag(wanted), wanted - fit.month_sums)
+        trial = measure(guess + step)
+        # A short step is sure to help, even where the gain is too small to show in the loss.
+        if np.ptp(step) < 0.1 or trial.loss - fit.loss < wanted @ step:
+            guess, fit, damping = guess + step, trial, max(damping / 10, 1e-13)
+        else:
+            damping *= 10
     raise RuntimeError(f"The month factors did not settle within {max_passes} passes.")

@@ -1,7 +1,7 @@
 """Finding cells, rows and tables among the marks on PDF pages.
 
-Every window and grouping here stays within one page, so the work divides evenly however large a
-document is. Tables of drawn rectangles need no shuffle beyond the one that spreads the pages.
+Every window and grouping here stays within one page. So the work divides evenly however large a
+document is, and one partitioning by page serves a whole chain of steps.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,7 +31,7 @@ def grid_table_rows(documents: DataFrame, key: list[str]) -> DataFrame:
     any gives one row at position 0 whose status is 'unreadable' or 'no_tables'.
     """
     page = [*key, "page_no", "readable"]
-    cells = _cells_with_text(pdf_pages(documents, key), page)
+    cells = _cells_with_text(_by_page(pdf_pages(documents, key), page), page)
     strips = _with_run_start(cells, [*page, "y0"], "x0", "x1", TOUCHING, "table_x")
     tables = _with_run_start(strips, [*page, "table_x"], "y0", "y1", TOUCHING, "table_y")
     rows = materialize(_numbered_rows(tables, page))
@@ -47,10 +47,9 @@ def ruled_table_rows(documents: DataFrame, key: list[str]) -> DataFrame:
     pages = materialize(pdf_pages(documents, key))
     boxes = _enclosed_areas(_ruling_lines(pages, page), page)
     areas = boxes.groupBy(*page).agg(F.collect_list(F.struct(*BOX, F.expr("string(NULL) AS text"))).alias("areas"))
-    redrawn = pages.join(areas.hint("merge"), page).withColumn(
-        "marks", F.expr("concat(areas, filter(marks, mark -> mark.text IS NOT NULL))")
-    )
-    cells = _cells_with_text(redrawn, page)
+    redrawn = _by_page(pages, page).join(areas.hint("merge"), page)
+    areas_and_texts = F.expr("concat(areas, filter(marks, mark -> mark.text IS NOT NULL))")
+    cells = _cells_with_text(redrawn.withColumn("marks", areas_and_texts), page)
     # Cutting the page along empty stripes, across and down in turn, leaves its tables.
     region = []
     for name, axis in (("band_y", "y"), ("band_x", "x"), ("table_y", "y"), ("table_x", "x")):
@@ -59,6 +58,10 @@ def ruled_table_rows(documents: DataFrame, key: list[str]) -> DataFrame:
     return _with_status(materialize(_numbered_rows(cells, page)), pages, key)
 
 
+def _by_page(rows: DataFrame, page: list[str]) -> DataFrame:
+    return rows.repartition(task_count(rows.sparkSession), *page)
+
+
 def _with_run_start(spans: DataFrame, group: list[str], low: str, high: str, gap: float, name: str) -> DataFrame:
     """Chain each group's spans that overlap or lie within `gap`, and add where each span's chain starts."""
     in_order = Window.partitionBy(*group).orderBy(low)
@@ -84,9 +87,11 @@ def _cells_with_text(pages: DataFrame, page: list[str]) -> DataFrame:
         .selectExpr(*page, "y0", "y1", "pieces", "inline_outer(widths)")
         .selectExpr(*page, *BOX, "filter(pieces, piece -> piece.x >= x0 AND piece.x < x1) AS pieces")
     )
-    joined = f"""array_join(transform(pieces,
-        (piece, i) -> if(piece.y > get(pieces, i - 1).y + {SAME_LINE}, '\\n', '') || piece.text), '')"""
-    text = F.array_join(F.transform(F.split(F.expr(joined), "\n"), strip), "\n")
+    aligned = f"""sort_array(transform(pieces,
+        piece -> (filter(pieces.y, y -> y >= piece.y - {SAME_LINE})[0] AS y, piece.x, piece.text)))"""
+    cells = cells.withColumn("pieces", F.expr(f"if(size(pieces) > 1, {aligned}, pieces)"))
+    parts = F.expr("transform(pieces, (piece, i) -> if(piece.y > get(pieces, i - 1).y, '\\n', '') || piece.text)")
+    text = F.array_join(F.transform(F.split(F.array_join(parts, ""), "\n"), strip), "\n")
     return cells.select(*page, *BOX, text.alias("text"))
 
 
@@ -94,7 +99,7 @@ def _ruling_lines(pages: DataFrame, page: list[str]) -> DataFrame:
     """Whole ruling lines: whether `level` or upright, `at` which height or offset, and from `low` to `high`."""
     edges = """stack(4, true, y0, x0, x1, true, y1, x0, x1, false, x0, y0, y1, false, x1, y0, y1)
         AS (level, drawn_at, begins, ends)"""
-    marks = pages.repartition(task_count(pages.sparkSession), *page).selectExpr(*page, "inline(marks)")
+    marks = _by_page(pages, page).selectExpr(*page, "inline(marks)")
     # The short sides of thin bars are no strokes of their own.
     strokes = marks.where("text IS NULL").selectExpr(*page, edges).where(f"ends - begins > {SAME_RULE}")
     aligned = _with_run_start(strokes, [*page, "level"], "drawn_at", "drawn_at", SAME_RULE, "at")
@@ -107,10 +112,9 @@ def _enclosed_areas(lines: DataFrame, page: list[str]) -> DataFrame:
     lines = materialize(lines)
     level = lines.where("level").selectExpr(*page, "at AS y0", "low AS from_x", "high AS to_x")
     upright = lines.where("NOT level").selectExpr(*page, "at AS x0", "low AS from_y", "high AS to_y")
-    crossings = level.join(upright, page).where(
-        f"""x0 BETWEEN from_x - {RULE_BREAK} AND to_x + {RULE_BREAK}
+    meet = f"""x0 BETWEEN from_x - {RULE_BREAK} AND to_x + {RULE_BREAK}
         AND y0 BETWEEN from_y - {RULE_BREAK} AND to_y + {RULE_BREAK}"""
-    )
+    crossings = _by_page(level, page).join(upright.hint("merge"), page).where(meet)
     goes_right, goes_down = F.expr(f"to_x > x0 + {SAME_RULE}"), F.expr(f"to_y > y0 + {SAME_RULE}")
 
     def next_branch(line: list[str], along: str, branches: Column) -> Column:

@@ -42,7 +42,7 @@ _MAX_STREAM_BYTES = 1 << 30
 
 
 def pdf_pages(documents: DataFrame, key: list[str]) -> DataFrame:
-    """The `marks` on each page of each document's `content`, partitioned by `key` and `page_no`.
+    """The `marks` on each page of each document's `content`, with the document's `key` and the `page_no`.
 
     A mark spans `x0`, `y0` (top left) to `x1`, `y1`; a piece of `text` is the point where it starts.
     Every document gives at least one row, and `readable` is false where decoding failed. Pages are

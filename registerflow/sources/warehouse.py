@@ -19,6 +19,8 @@ from registerflow.sources.tables import SCHEMAS
 
 # Below this many files, finding out which of them to skip costs more than reading them all.
 FEW_FILES = 32
+# A Parquet file without rows is smaller than this.
+FOOTER_BYTES = 4096
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -110,7 +112,7 @@ class Table:
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows without touching the stored ones, and return them as written."""
         current = self._versions.latest()
-        written = self._write(rows)
+        written = self._unless_empty(self._write(rows))
         self._commit(current, current.get("files", []) + written)
         return self._scan(written)
 
@@ -134,7 +136,7 @@ class Table:
             names = {row.data_file for row in matching(located, groups, key).select("data_file").distinct().collect()}
             touched = {file for file in files if _base_name(file) in names}
         kept = missing_from(self._scan(sorted(touched)), groups, key)
-        written = self._write(kept.unionByName(rows.select(*self.schema.names)))
+        written = self._unless_empty(self._write(kept.unionByName(rows.select(*self.schema.names))))
         self._commit(current, [file for file in files if file not in touched] + written)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
@@ -158,6 +160,14 @@ class Table:
         rows.select(*self.schema.names).to(self.schema.toNullable()).write.parquet(f"{self.path}/{folder}")
         return sorted(f"{folder}/{_base_name(file)}" for file in self._scan([folder]).inputFiles())
 
+    def _unless_empty(self, files: list[str]) -> list[str]:
+        """Writing no rows still leaves one small file, and idle runs should not pile those up."""
+        if len(files) == 1:
+            file_system, location = _locate(self.spark, f"{self.path}/{files[0]}")
+            if file_system.getFileStatus(location).getLen() < FOOTER_BYTES and self._scan(files).isEmpty():
+                return []
+        return files
+
     def _commit(self, previous: dict, files: list[str]) -> None:
         self._versions.commit(previous, schema=self.schema.jsonValue(), files=files)
 

@@ -3,6 +3,7 @@
 import json
 
 from registerflow.cli import main
+from registerflow.sources.web import Fetcher
 from tests.documents import decision_list
 
 
@@ -23,3 +24,8 @@ def test_a_named_query_is_listed_and_can_be_written(spark, data_root, tmp_path,
     assert "kpi_summary" in capsys.readouterr().out
     main(["run", "kpi_summary", "--data", str(data_root / "sf0.001"), "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).first().total_apps > 0
+
+
+def test_a_refresh_that_cannot_reach_its_publisher_exits_with_an_error(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("registerflow.cli.Fetcher", lambda: Fetcher(lambda url, timeout: (403, None)))
+    assert main(["refresh", "https://office.example/", "--warehouse", str(tmp_path), "--tables", "grid"]) == 1

@@ -94,7 +94,7 @@ def test_expected_refusals_meet_both_margins_with_one_factor_each(spark, sample)
 
 def test_expected_refusals_settle_where_publishers_share_few_months(spark):
     draw = random.Random(8)
-    chain = [(f"p{index}", day(f"2024-{index + step:02}-01")) for index in range(1, 6) for step in (0, 1)]
+    chain = [(f"p{index}", day(f"{2021 + index + step}-01-01")) for index in range(40) for step in (0, 1)]
     cells = [(*cell, total := draw.choice([1, 30, 5000]), draw.randrange(total + 1)) for cell in chain]
     cells.append(("alone", day("2020-01-01"), 4, 0))
     months = frame(spark, cells, "publisher STRING, month_start DATE, total_applications LONG, refused_count LONG")

@@ -16,6 +16,8 @@ def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, warehouse, mon
     monkeypatch.setattr("registerflow.sources.warehouse.FEW_FILES", few_files)
     table = warehouse.table("things", SCHEMA)
     assert table.read().collect() == []
+    table.append(frame(spark, [], SCHEMA))
+    assert table.exists() and table.read().inputFiles() == []
     untouched = table.append(frame(spark, [(1, "a"), (9, "b")], SCHEMA).coalesce(1)).inputFiles()
     touched = table.append(frame(spark, [(3, "c"), (4, "d"), (None, "e")], SCHEMA).coalesce(1)).inputFiles()
     earlier = table.read()
