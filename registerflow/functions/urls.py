@@ -49,7 +49,8 @@ def _origin(address: Column) -> Column:
 
 
 def _before_query(address: Column) -> Column:
-    return F.substring_index(F.substring_index(address, "#", 1), "?", 1)
+    has_query = address.contains("?") | address.contains("#")
+    return F.when(has_query, F.regexp_extract(address, r"\A[^?#]*", 0)).otherwise(address)
 
 
 def _parent(path: Column) -> Column:

@@ -19,6 +19,9 @@ from registerflow.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+# A period is stored in blocks of this many consecutive numbers, so that a huge one is written by many tasks.
+NUMBERS_PER_BLOCK = 1_000_000
+
 # A function that finds the table rows of PDF documents, given the columns that identify a document.
 Extractor = Callable[[DataFrame, list[str]], DataFrame]
 
@@ -35,8 +38,12 @@ def rebuild(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     so that filters on dates skip data files, and later corrections rewrite few of them.
     """
     quarantine(warehouse, rows)
-    listings = with_period(first_listings(rows), rows)
-    by_period = listings.hint("rebalance", "date_range_start").sortWithinPartitions("date_range_start", "source_file")
+    by_period = (
+        with_period(first_listings(rows), rows)
+        .withColumn("block", F.expr(f"application_number DIV {NUMBERS_PER_BLOCK}"))
+        .hint("rebalance", "date_range_start", "block")
+        .sortWithinPartitions("date_range_start", "source_file")
+    )
     register = warehouse.register().overwrite(as_register_rows(by_period, utc_now()))
     _report(warehouse, register)
     return register

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from registerflow.functions.evaluation import once
 from registerflow.functions.markup import container_hrefs, outline_after_container
 from registerflow.functions.urls import base_name, join_url, without_dot_segments
-from registerflow.operators.joins import attach, missing_from
+from registerflow.operators.joins import attach, matching, missing_from
 from registerflow.operators.ordering import first_per_key, with_preceding
 from registerflow.sources.scratch import materialize
 
@@ -85,10 +85,12 @@ def fetch_outcomes(pages: DataFrame, held: DataFrame) -> DataFrame:
 
 def shadowed_addresses(pages: DataFrame) -> DataFrame:
     """Addresses that are never downloaded, because another address was first to use their file name."""
+    links = explode_links(materialize(page_hrefs(pages)))
+    # Most names are only ever linked in one way from one page, and need not be resolved at all.
+    ways = links.select("file_name", "url", "href").distinct().groupBy("file_name").count()
+    contested = matching(links, materialize(ways.where("count > 1")), ["file_name"], unique=True)
     # A page counts once per address, however often and in whatever spelling it links it.
-    sightings = (
-        with_address(page_links(pages)).groupBy("file_name", "abs_url", *PAGE_ORDER).agg(F.min("pos").alias("pos"))
-    )
+    sightings = with_address(contested).groupBy("file_name", "abs_url", *PAGE_ORDER).agg(F.min("pos").alias("pos"))
     addresses = materialize(
         sightings.groupBy("file_name", "abs_url").agg(
             F.min(F.struct(*LINK_ORDER)).alias("first_link"),

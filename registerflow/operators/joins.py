@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from registerflow.session import task_count
 
 PARTNERS_PER_SHARD = 64
+SHARDS_PER_TASK = 4
+MOST_SALTED_KEYS = 100
 
 
 def attach(rows: DataFrame, details: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
@@ -22,6 +24,20 @@ def attach(rows: DataFrame, details: DataFrame, key: list[str], how: str = "inne
     return rows.join(details.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def attach_salted(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """A left `attach` for details that multiply the size of a row, which adaptive execution cannot foresee.
+
+    One pass over `rows` finds the hottest keys. Their rows are salted, and their details repeated for each salt.
+    """
+    shards = SHARDS_PER_TASK * task_count(rows.sparkSession)
+    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key}, {MOST_SALTED_KEYS})").first()
+    hot = [value for value, count in commonest if count > max(total / shards, shards)]
+    salts = F.when(F.col(key).isin(hot) | F.isnull(key), shards).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return attach(salted, repeated, [key, "_salt"], "left").drop("_salt")
+
+
 def matching(rows: DataFrame, other: DataFrame, key: list[str], unique: bool = False) -> DataFrame:
     """The rows whose key occurs in `other`. Its keys are made distinct first, unless they are `unique` anyway."""
     return attach(rows, _keys(other, key, unique), key, "left_semi")

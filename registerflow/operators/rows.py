@@ -85,8 +85,9 @@ def repairable_rows(rows: DataFrame) -> DataFrame:
     repairs = materialize(
         invalid_rows(rows)
         .where(F.size("cells") >= shifted.cast("int") + 2)
-        .select("file_name", *POSITION, joined_up, _decision(decision_cell), repair)
-        .toDF("file_name", *POSITION, "application_number", "decision", "repair")
+        .withColumn("application_number", once(joined_up))
+        .withColumns({"decision": _decision(decision_cell), "repair": repair})
+        .drop("cells", "reason", "lost_record")
         .where("application_number IS NOT NULL")
     )
     key = ["application_number", "file_name"]

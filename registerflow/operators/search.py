@@ -7,7 +7,7 @@ from registerflow.functions.dates import hour_start, month_start, seconds_betwee
 from registerflow.functions.display import failure_message, period_label
 from registerflow.functions.evaluation import once
 from registerflow.functions.text import ascii_digits, strip
-from registerflow.operators.joins import attach, matching
+from registerflow.operators.joins import attach, attach_salted, matching
 from registerflow.operators.ordering import with_preceding, with_row_number
 from registerflow.sources.scratch import materialize
 
@@ -28,7 +28,7 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     return (
         requests.withColumn("digits", once(ascii_digits(text)))
         .withColumn("application_number", once(F.expr("try_cast(digits AS BIGINT)")))
-        .withColumn("typed", strip(text))
+        .withColumn("typed", F.when(text == F.col("digits"), text).otherwise(strip(text)))
         .withColumn("status", F.expr(status))
     )
 
@@ -59,7 +59,7 @@ def responses(requests: DataFrame, register: DataFrame) -> DataFrame:
         .groupBy(*NUMBER)
         .agg(F.sort_array(F.collect_list(sortable))["entry"].alias("results"))
     )
-    return attach(asked, found, NUMBER, "left").select(
+    return attach_salted(asked, found, *NUMBER).select(
         "request_id",
         F.isnotnull("results").alias("success"),
         F.when(F.isnull("results"), message).alias("message"),
@@ -86,8 +86,7 @@ def answer_rows(requests: DataFrame, register: DataFrame) -> DataFrame:
     """The flat form of `responses`: a row per request and listing, or one row that says why there is none."""
     asked = materialize(classify_requests(requests).select("request_id", "status", *NUMBER).distinct())
     # Picking out the requested listings first spares a small batch a shuffle of the whole register.
-    listings = matching(register, asked, NUMBER).hint("rebalance")
-    return attach(asked, listings, NUMBER, "left").select(
+    return attach_salted(asked, matching(register, asked, NUMBER), *NUMBER).select(
         "request_id",
         "source_file",
         F.expr("if(status != 'ok', status, if(source_file IS NULL, 'not_found', 'found')) AS status"),
@@ -114,7 +113,7 @@ def answers_at_request_time(requests: DataFrame, register: DataFrame) -> DataFra
             F.max(latest).alias("latest"),
         )
     )
-    compared = materialize(attach(asked, summaries, NUMBER, "left"))
+    compared = materialize(attach_salted(asked, summaries, *NUMBER))
     in_between = F.expr("coalesce(requested_at >= first_listed AND requested_at < latest.processed_date, false)")
 
     probes = compared.where(in_between).drop("visible_count", "latest")

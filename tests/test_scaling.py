@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from registerflow.operators.joins import attach, missing_from
+from registerflow.operators.joins import attach, attach_salted, missing_from
 from registerflow.operators.ordering import with_preceding
 from registerflow.plans import reporting, searching
 from registerflow.sources.scratch import materialize
@@ -59,6 +59,14 @@ def test_a_join_with_a_tables_own_aggregate_is_split_on_its_hot_key(spark, skewe
         assert "skew=true" in final_plan(missing_from(skewed, skewed.where("id % 3 = 1"), ["key"]))
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed):
+    details = skewed.where("id < 9").selectExpr("key", "id AS detail")
+    with settings(spark, LIKE_A_BIG_JOB | {"spark.sql.adaptive.enabled": "false"}):
+        salted = attach_salted(skewed, details, "key").withColumn("task", F.spark_partition_id()).toArrow()
+    assert unordered(salted.drop_columns("task")) == unordered(attach(skewed, details, ["key"], "left"))
+    assert max(salted["task"].value_counts().field("counts").to_pylist()) < salted.num_rows / 6
+
+
 def test_a_lookup_filters_in_the_scan_and_statistics_read_three_columns(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     assert "EqualTo(application_number,42)" in final_plan(searching.lookup_one(spark, data_dir, 42))
