@@ -5,10 +5,11 @@ import logging
 from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from registerflow.jobs.fetch import refresh_live
 from registerflow.jobs.load import load_folder
-from registerflow.jobs.publish import DASHBOARD_FILE, publish_dashboard
+from registerflow.jobs.publish import DASHBOARD_FILE, JSON_DIALECT, as_served, publish_dashboard
 from registerflow.jobs.refresh import WeeklyRefresh
 from registerflow.operators.pdf_tables import grid_table_rows, ruled_table_rows
 from registerflow.operators.search import responses
@@ -75,15 +76,16 @@ def search(options: Namespace) -> None:
     spark = build_session()
     requests = spark.createDataFrame(list(enumerate(options.numbers, 1)), "request_id BIGINT, app_number STRING")
     answers = responses(requests, _register(Warehouse(spark, options.warehouse), options.publisher))
-    for line in answers.orderBy("request_id").toJSON().toLocalIterator():
+    for (line,) in as_served(answers).orderBy("request_id").select(F.to_json(F.struct("*"), JSON_DIALECT)).collect():
         print(line)
 
 
 def _register(warehouse: Warehouse, publisher: str | None) -> DataFrame:
-    if publisher is None:
-        return warehouse.table("decision_register").read()
-    registers = warehouse.table("publisher_registers").read()
-    return registers.where(registers.url == publisher)
+    try:
+        listings = warehouse.table("publisher_registers" if publisher else "decision_register").read()
+    except LookupError as missing:
+        raise SystemExit(str(missing)) from None
+    return listings.where(F.col("url") == publisher) if publisher else listings
 
 
 def _parser() -> ArgumentParser:

@@ -15,6 +15,7 @@ DASHBOARD_FILE = "dashboard.json"
 SUMMARY_FIELDS = ["total_apps", "total_refused", "avg_refusal_rate", "start_date", "end_date"]
 
 ISO_TIMES = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+JSON_DIALECT = ISO_TIMES | {"ignoreNullFields": "true"}
 # RFC 4180 quoting with nothing trimmed, so that every text comes back as it was.
 CSV_DIALECT = ISO_TIMES | {
     "header": "true",
@@ -38,18 +39,22 @@ def publish_dashboard(warehouse: Warehouse, register: DataFrame) -> DataFrame:
 
 
 def publish_responses(warehouse: Warehouse, requests: DataFrame, register: DataFrame) -> DataFrame:
-    """Export `search_responses`, one JSON line per request: its results and their count, or a message."""
+    """Export `search_responses` with one JSON line per request, and return the responses."""
     answers = materialize(responses(requests, register))
 
     def write(folder: str) -> DataFrame:
-        found = ["if(success, results, NULL) AS results", "if(success, result_count, NULL) AS count"]
-        lines = answers.selectExpr("request_id", "success", "message", *found)
-        lines.write.options(**ISO_TIMES, ignoreNullFields=True).json(folder)
+        as_served(answers).write.options(**JSON_DIALECT).json(folder)
         return answers
 
     return warehouse.export("search_responses", write)
 
 
+def as_served(answers: DataFrame) -> DataFrame:
+    """Responses in the shape that the search page expects: either results and their count, or a message."""
+    found = ["if(success, results, NULL) AS results", "if(success, result_count, NULL) AS count"]
+    return answers.selectExpr("request_id", "success", "message", *found)
+
+
 def publish_current_decisions(warehouse: Warehouse, register: DataFrame) -> DataFrame:
     """Write `current_decisions` sorted by number, so that a lookup reads one row group of one file."""
     return warehouse.publish("current_decisions", latest_decisions(register).orderBy("application_number"))

@@ -16,7 +16,8 @@ def test_load_then_publish_then_search(spark, tmp_path, capsys):
     capsys.readouterr()
     main(["search", "007", "x", *warehouse])
     found, malformed = map(json.loads, capsys.readouterr().out.splitlines())
-    assert found["results"][0]["decision"] == "Refused" and malformed["message"] == "申请号应为数字"
+    assert (found["count"], found["results"][0]["decision"]) == (1, "Refused")
+    assert malformed == {"request_id": 2, "success": False, "message": "申请号应为数字"}
 
 
 def test_a_named_query_is_listed_and_can_be_written(spark, data_root, tmp_path, capsys):
@@ -29,3 +30,5 @@ def test_a_named_query_is_listed_and_can_be_written(spark, data_root, tmp_path,
 def test_a_refresh_that_cannot_reach_its_publisher_exits_with_an_error(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("registerflow.cli.Fetcher", lambda: Fetcher(lambda url, timeout: (403, None)))
     assert main(["refresh", "https://office.example/", "--warehouse", str(tmp_path), "--tables", "grid"]) == 1
+    assert main(["dashboard", "--publisher", "https://office.example/", "--warehouse", str(tmp_path)]) == 0
+    assert json.loads((tmp_path / "dashboard.json").read_bytes())["labels"] == []
