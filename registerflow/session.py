@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit this library."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,22 @@ def split_small_files(spark: SparkSession) -> None:
         spark.conf.set(FILE_OPEN_COST, SETTINGS[FILE_OPEN_COST])
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

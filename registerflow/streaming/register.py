@@ -77,7 +77,8 @@ def queue_new_files(warehouse: Warehouse, pages: DataFrame, held: DataFrame) ->
 def track_weekly_figures(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
     """Keep `weekly_figures` current from a stream of register rows, and return it.
 
-    Spark holds the running counts. The calendar bounds them, so no week ever has to be closed to late lists.
+    Spark holds the running counts. The calendar bounds them, so no week ever has to be closed to late
+    lists, and a few state stores are enough on any cluster.
     """
     figures = (
         listings.groupBy(week_start("date_range_start").alias("week_start"))
@@ -85,7 +86,11 @@ def track_weekly_figures(warehouse: Warehouse, listings: DataFrame) -> DataFrame
         .withColumn("refusal_rate", shown_rate("refused_count"))
     )
     table = warehouse.table("weekly_figures", figures.schema)
-    catch_up(warehouse, "weekly_figures", figures, lambda changed: table.upsert(changed, ["week_start"]), "update")
+
+    def apply_batch(changed: DataFrame) -> None:
+        table.upsert(changed, ["week_start"])
+
+    catch_up(warehouse, "weekly_figures", figures, apply_batch, "update", {"spark.sql.shuffle.partitions": "4"})
     return table.read()
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from registerflow.session import temporary_settings
 from registerflow.sources.warehouse import Warehouse
 
 
@@ -13,18 +14,21 @@ def catch_up(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame], None],
     output_mode: str = "append",
+    settings: dict[str, str] | None = None,
 ) -> None:
     """Apply all input that the job `name` has not finished yet, batch by batch, and return.
 
-    Progress is kept in the warehouse beside the tables that it describes.
+    Progress is kept in the warehouse beside the tables that it describes. `settings` apply to
+    this stream alone, which copies the session when it starts.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(lambda batch, _: apply_batch(batch))
         .option("checkpointLocation", warehouse.path(f"streams/{name}"))
         .trigger(availableNow=True)
-        .start()
     )
+    with temporary_settings(stream.sparkSession, settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

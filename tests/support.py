@@ -89,19 +89,6 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, name: str) -> No
     assert unordered(result) == unordered(expected)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 @contextmanager
 def stopping_before_commit(table_name: str):
     """Expect the job in the block to die after writing its files for this table, but before committing them."""

@@ -5,7 +5,8 @@ from itertools import combinations
 
 from registerflow.operators import duplicates
 from registerflow.operators.components import component_roots
-from tests.support import at, frame, settings, unordered
+from registerflow.session import temporary_settings
+from tests.support import at, frame, unordered
 
 
 def register_of(data, files: dict[str, list[int]]):
@@ -66,5 +67,5 @@ def test_equal_content_ignores_order_and_repeats(data):
 def test_a_long_chain_is_one_component(spark):
     chain = random.Random(6).sample(range(200), 200)
     edges = frame(spark, [*zip(chain, chain[1:]), (500, 501), (501, 500), (600, 600)], "one INT, other INT")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         assert dict(component_roots(edges).collect()) == dict.fromkeys(range(1, 200), 0) | {501: 500}

@@ -9,9 +9,10 @@ import pytest
 from registerflow.jobs import load, maintain
 from registerflow.jobs.download import manifest
 from registerflow.plans import harvesting, loading, maintenance, reporting, searching
+from registerflow.session import temporary_settings
 from registerflow.sources.folders import read_file
 from tests.documents import decision_list, listing_page
-from tests.support import assert_matches_sql, at, day, frame, settings, stopping_before_commit, unordered
+from tests.support import assert_matches_sql, at, day, frame, stopping_before_commit, unordered
 
 MAY = "1_to_7_May_2024.pdf"
 MAY_PERIOD = day("2024-05-01"), day("2024-05-07")
@@ -62,7 +63,7 @@ def test_downloads_are_saved_whole_and_once(spark, data, warehouse):
 
 def test_a_rebuild_of_the_sample_rows_is_stamped_in_utc_and_reported(spark, data_root, warehouse):
     data_dir = str(data_root / "sf0.001")
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         register = loading.rebuild_register(spark, data_dir, warehouse.root)
     assert_matches_sql(register.drop("processed_date"), data_dir, "stream_ingest")
     assert_matches_sql(warehouse.table("rejected_rows").read(), data_dir, "rejected_rows")
@@ -194,6 +195,6 @@ def test_a_csv_export_replaces_the_earlier_one(spark, data, warehouse):
 def test_freshness_comes_from_the_rows_and_from_the_files(spark, data):
     assert unordered(reporting.last_update(spark, data.path)) == [(None, "无法获取", None)]
     data.add("decision_register", [stored(1, "Refused")])
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         last_processed, shown, stored_at = reporting.last_update(spark, data.path).first()
     assert (last_processed, shown) == (LONG_AGO, "2024年06月01日 00:00:00") and is_now(stored_at)

@@ -4,8 +4,9 @@ import pytest
 
 from registerflow.plans import sql
 from registerflow.plans.catalog import named_queries
+from registerflow.session import temporary_settings
 from tests.awkward import awkward_tables
-from tests.support import DataFolder, assert_matches_sql, settings
+from tests.support import DataFolder, assert_matches_sql
 
 STATED = [name for name in named_queries() if name in sql.names()]
 
@@ -30,7 +31,7 @@ def test_on_the_sample_tables(spark, data_root, name):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", [name for name in STATED if not name.startswith("stream_")])
 def test_on_awkward_rows_in_another_time_zone(spark, awkward, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert_matches_sql(named_queries()[name](spark, awkward), awkward, name)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from registerflow.operators.joins import attach, attach_salted, missing_from
 from registerflow.operators.ordering import with_preceding
 from registerflow.plans import reporting, searching
+from registerflow.session import temporary_settings
 from registerflow.sources.scratch import materialize
-from tests.support import settings, unordered
+from tests.support import unordered
 
 ROWS = 30_000
 LIKE_A_BIG_JOB = {
@@ -44,7 +45,7 @@ def test_sliced_windows_equal_plain_ones_but_spread_the_work(spark, skewed, key)
     measures = {"total": (F.sum, F.col("id")), "least": (F.min, F.col("payload")), "latest": (F.max, F.col("moment"))}
     before = Window.partitionBy(*key).orderBy("moment", "id").rowsBetween(Window.unboundedPreceding, -1)
     plain = skewed.withColumns({name: merge(value).over(before) for name, (merge, value) in measures.items()})
-    with settings(spark, LIKE_A_BIG_JOB):
+    with temporary_settings(spark, LIKE_A_BIG_JOB):
         sliced = with_preceding(skewed, key, ["moment", "id"], **measures).withColumn("task", F.spark_partition_id())
         sliced = sliced.toArrow()
     assert unordered(sliced.drop_columns("task")) == unordered(plain)
@@ -53,7 +54,7 @@ def test_sliced_windows_equal_plain_ones_but_spread_the_work(spark, skewed, key)
 
 def test_a_join_with_a_tables_own_aggregate_is_split_on_its_hot_key(spark, skewed):
     firsts = skewed.groupBy("key").agg(F.min("id").alias("first_id"))
-    with settings(spark, LIKE_A_BIG_JOB):
+    with temporary_settings(spark, LIKE_A_BIG_JOB):
         assert "skew=true" not in final_plan(skewed.join(firsts, "key"))
         assert "skew=true" in final_plan(attach(skewed, firsts, ["key"]))
         assert "skew=true" in final_plan(missing_from(skewed, skewed.where("id % 3 = 1"), ["key"]))
@@ -61,7 +62,7 @@ def test_a_join_with_a_tables_own_aggregate_is_split_on_its_hot_key(spark, skewe
 
 def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed):
     details = skewed.where("id < 9").selectExpr("key", "id AS detail")
-    with settings(spark, LIKE_A_BIG_JOB | {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, LIKE_A_BIG_JOB | {"spark.sql.adaptive.enabled": "false"}):
         salted = attach_salted(skewed, details, "key").withColumn("task", F.spark_partition_id()).toArrow()
     assert unordered(salted.drop_columns("task")) == unordered(attach(skewed, details, ["key"], "left"))
     assert max(salted["task"].value_counts().field("counts").to_pylist()) < salted.num_rows / 6
