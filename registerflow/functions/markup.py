@@ -40,6 +40,7 @@ def outline_after_container(html: Column, container_class: str) -> Column:
     quoted = [rf"{quote}(?:[^{quote}]*?\s)??{token}(?=[\s{quote}])" for quote in "\"'"]
     has_token = "|".join([*quoted, rf"{token}[\s>]"])
     container = rf"{_up_to_attribute('div', 'class')}=\s*+(?={has_token}){_VALUE}{_REST_OF_TAG}>"
+    # The first match finds the container, and each later one carries on where the one before ended.
     resume = rf"(?:\G(?!\A)|\A{_skip_until(container)}{container})"
 
     before_href = rf"""{_up_to_attribute("a", "href")}(?>=\s*(?=["'\s])|(?==))"""

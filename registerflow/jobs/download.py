@@ -30,7 +30,8 @@ def download(warehouse: Warehouse, pages: DataFrame, responses: DataFrame, held:
     known = held.unionByName(manifest(warehouse).read())
     wanted = with_address(new_links(page_links(pages), known))
     bodies = first_good_bodies(responses, "url").selectExpr("url AS abs_url", "content", "true AS answered")
-    files = wanted.join(bodies, "abs_url", "left")
+    # Bodies are far larger in memory than on disk, so their size estimate must not lead to a broadcast.
+    files = wanted.join(bodies.hint("merge"), "abs_url", "left")
     results = _save(warehouse, files.select("file_name", "page_id", "abs_url", "answered", "content"))
 
     saved = results.where("sha256 IS NOT NULL").select("file_name", "size_bytes", utc_now().alias("modified_at"))

@@ -85,7 +85,7 @@ class WeeklyRefresh:
     def _download(self, saves: DataFrame, responses: DataFrame) -> None:
         unsaved = saves.join(self.saved.read(), OWN_FILE, "left_anti")
         wanted = matching(responses.withColumnRenamed("url", "abs_url"), unsaved, ["abs_url"])
-        files = attach(unsaved, first_good_bodies(wanted, "abs_url"), ["abs_url"])
+        files = attach(unsaved, first_good_bodies(wanted, "abs_url").hint("merge"), ["abs_url"])
         folder = self.folder(F.col("url")).alias("folder")
         self.saved.append(save_files(files.select(*OWN_FILE, "page_id", folder, "content")))
 
@@ -95,5 +95,6 @@ class WeeklyRefresh:
         valid = valid_rows(rows.drop("status")).withColumnRenamed("file_name", "source_file")
         key = [*REGISTER_KEY, "url"]
         listings = with_period(first_per_key(valid, key, POSITION), files)
-        self.registers.insert_missing(as_register_rows(listings, utc_now()), key)
+        lists = files.selectExpr("url", "file_name AS source_file")
+        self.registers.insert_missing(as_register_rows(listings, utc_now()), key, within=lists)
         self.loaded.append(rows.select(*OWN_FILE, "status").distinct())

@@ -55,7 +55,10 @@ def partial_matches(requests: DataFrame, register: DataFrame, shown: int = 10) -
 
 
 def _digit_runs(numbers: DataFrame, widths: Column) -> DataFrame:
-    """Each number's runs of digits that have one of the `widths`: their `code`, and their `start` in its text."""
+    """Each number's runs of digits that have one of the `widths`: their `code`, and their `start` in its text.
+
+    With width 2, the number 2048 gives the codes 120, 104 and 148 at starts 1, 2 and 3.
+    """
     power = f"array({', '.join(f'{10**exponent}L' for exponent in range(MAX_DIGITS))})"
     code = f"""if(width = {MAX_DIGITS}, if(application_number < 0, application_number, -application_number),
         {power}[width] + abs(application_number DIV {power}[size - start - width + 1] % {power}[width]))"""
