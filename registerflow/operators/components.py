@@ -1,7 +1,7 @@
 """Connected components by alternating star contractions.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of passes grows with the logarithm of the longest chain, and no step gathers the neighbours
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). In
+practice the passes grow with the logarithm of the longest chain, and no step gathers the neighbours
 of a node, so neither long chains nor huge stars are a problem.
 """
 

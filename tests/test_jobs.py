@@ -127,6 +127,15 @@ def test_resuming_records_progress_only_after_the_rows(spark, warehouse):
     assert unordered(load.resume(warehouse, held, rows)) == [(MAY, 2, 0, 2, "complete")]
 
 
+def test_the_merged_register_holds_exactly_the_rows_that_were_not_deleted(spark, data_root, warehouse):
+    data_dir = str(data_root / "sf0.001")
+    actions = maintenance.merge_corrected_files(spark, data_dir, warehouse.root)
+    kept = actions.where("action != 'deleted'").drop("action")
+    assert unordered(warehouse.register().read().select(*kept.columns)) == unordered(kept)
+    again = maintenance.merge_corrected_files(spark, data_dir, warehouse.root)
+    assert unordered(again.select("action").distinct()) == [("unchanged",)]
+
+
 def test_a_merge_is_atomic_and_keeps_the_statistics_right(spark, warehouse):
     other = day("2023-01-01"), day("2023-01-07")
     rows = [stored(1, "Refused"), stored(2, "Refused"), stored(3, "Refused", period=(None, None))]
