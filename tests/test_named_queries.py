@@ -36,7 +36,8 @@ def test_on_awkward_rows_in_another_time_zone(spark, awkward, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["dashboard_payload", "kpi_summary", "validate_register", "list_documents", "export_register_csv"]
+    "name",
+    ["dashboard_payload", "kpi_summary", "validate_register", "list_documents", "export_register_csv", "lookup_as_of"],
 )
 def test_on_empty_tables(spark, data, name):
     assert_matches_sql(named_queries()[name](spark, data.path), data.path, name)
