@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from registerflow.operators.joins import attach
 
-# In a table of at most this many rows, no key is large enough to be worth slicing.
-SMALL_TABLE_ROWS = 100_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 8
 
@@ -45,14 +43,9 @@ def with_preceding(rows: DataFrame, key: list[str], order: list[str], **measures
     The sorted table is cut into slices at sampled rows, so a hot key spans many slices. Each slice
     runs its own window, and then adds what the earlier slices of its key have gathered.
     """
-    row_count = rows.count()
-    if key and row_count <= SMALL_TABLE_ROWS:
-        whole_key = _preceding(key, order)
-        return rows.withColumns({name: merge(value).over(whole_key) for name, (merge, value) in measures.items()})
-
     place = F.struct(*key, *order)
     cut_count = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = _cut_points(rows, row_count, place, cut_count)
+    cuts = _cut_points(rows, place, cut_count)
     sliced = rows.withColumn("_slice", _count_below(cuts, cut_count, place))
 
     def at_cut(index: Column) -> Column:
@@ -88,9 +81,9 @@ def _combine(merge: Callable, left: Column, right: Column) -> Column:
     return {F.min: F.least, F.max: F.greatest}[merge](left, right)
 
 
-def _cut_points(rows: DataFrame, row_count: int, value: Column, count: int) -> Column:
+def _cut_points(rows: DataFrame, value: Column, count: int) -> Column:
     """Up to `count` ascending values that divide the rows about evenly, as a constant that all readers share."""
-    one_in = row_count // (count * SAMPLES_PER_SLICE) + 1
+    one_in = rows.count() // (count * SAMPLES_PER_SLICE) + 1
     cuts = (
         rows.where(F.xxhash64(value) % one_in == 0)
         .agg(F.sort_array(F.collect_set(value)).alias("sample"))

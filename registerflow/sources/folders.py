@@ -26,7 +26,7 @@ _ALIAS = re.compile(r"[0-9a-f]{64}\.aliased")
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `folder`, `file_name`, `size_bytes` and `modified_at` of each file directly in a folder, if it exists."""
     folder = qualified(spark, folder)
-    file_system, path = _open(folder)
+    file_system, path = locate(folder)
     found = [info for info in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if info.is_file]
     listing = pa.table(
         {
@@ -84,13 +84,13 @@ def save_files(files: DataFrame) -> DataFrame:
 
 def create_folder(folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
-    file_system, path = _open(folder)
+    file_system, path = locate(folder)
     file_system.create_dir(path)
 
 
 def read_file(folder: str, name: str) -> bytes:
     """The bytes of one file in a folder that is given with its scheme."""
-    file_system, path = _open(folder)
+    file_system, path = locate(folder)
     with file_system.open_input_file(f"{path}/{_stored_name(name)}") as stream:
         return stream.read()
 
@@ -98,7 +98,7 @@ def read_file(folder: str, name: str) -> bytes:
 def write_file(folder: str, name: str, content: bytes) -> None:
     """Write one file so that it appears whole or not at all. The folder is created if it is missing."""
     create_folder(folder)
-    file_system, path = _open(folder)
+    file_system, path = locate(folder)
     if (stored_name := _stored_name(name)) != name:
         write_file(folder, f"{stored_name}.name", name.encode())
     draft = f"{path}/.{uuid4().hex}.draft"
@@ -120,9 +120,9 @@ def _real_name(folder: str, stored_name: str) -> str:
 _file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
+def locate(address: str) -> tuple[fs.FileSystem, str]:
     """The file system of a Hadoop-style address, and the path within it. Connections are reused."""
-    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", folder, re.DOTALL).groups("")
+    scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", address, re.DOTALL).groups("")
     origin = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
     if origin not in _file_systems:
         _file_systems[origin] = fs.FileSystem.from_uri(origin)

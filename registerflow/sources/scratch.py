@@ -6,7 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registerflow.session import is_local
+from registerflow.session import is_local, temporary_settings
+
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -25,7 +27,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and go on from a written copy, which outlives any executor.
 
     Unlike an RDD checkpoint, the copy has a measured size and readers can skip columns.
+    Spark releases the step's shuffle files once the copy stands, so the steps of a job do not add up on disk.
     """
     path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    with temporary_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

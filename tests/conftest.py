@@ -48,5 +48,4 @@ def data(spark, tmp_path) -> DataFolder:
 @pytest.fixture
 def as_if_large(monkeypatch) -> None:
     """Switch off the shortcuts for small tables, so that small inputs take the paths that large ones do."""
-    monkeypatch.setattr("registerflow.operators.ordering.SMALL_TABLE_ROWS", 0)
     monkeypatch.setattr("registerflow.sources.warehouse.FEW_FILES", 1)
