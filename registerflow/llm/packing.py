@@ -107,11 +107,12 @@ def sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataF
 def best_fit(pieces: Iterable[Piece], capacity: int, open_windows: int, slack: int) -> Iterator[Emitted]:
     """Place each piece in the open window with the least room that takes it, or else in a new one.
 
-    The fullest window makes way for a new one. If it has more room than `slack`, the head of the piece fills it.
+    The fullest window makes way for a new one. If it has more room than `slack`, the head of the piece
+    fills it. A piece that is a whole sequence by itself displaces nothing.
     """
     rooms, windows = [], []
     for piece in pieces:
-        if len(windows) == open_windows and piece.length > rooms[-1]:
+        if len(windows) == open_windows and rooms[-1] < piece.length < capacity:
             room, fullest = rooms.pop(0), windows.pop(0)
             if room > slack:
                 fullest.append(piece.part(0, room))
