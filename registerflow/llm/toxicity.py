@@ -2,11 +2,16 @@
 
 It is trained by FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013).
 Every feature has its own learning rate, and the L1 penalty holds most weights at exactly zero, so the
-model is small enough to broadcast. Shards of the labelled texts are trained in parallel, and their
-weights are averaged.
+model is small enough to broadcast.
+
+Nearly all of a text's thousands of features are noise that the learner would memorise. So small shards
+of the texts first nominate the features that go with their labels. Reduced to these, the examples
+are short, and large shards of them are trained in parallel and averaged.
 """
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import compress
 from math import ceil, tanh
 
 import numpy as np
@@ -23,6 +28,9 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # The word positions that make up a feature: unigrams, bigrams, trigrams, and pairs that skip one or two words.
 SHAPES = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
 
+# The G statistics with which a feature is nominated, and then admitted: significance at 1% and at 0.1%.
+NOMINATION, ADMISSION = 6.63, 10.83
+
 _BIAS = 0
 _MULTIPLIER = 0x2545F4914F6CDD1D
 
@@ -34,13 +42,14 @@ class Training:
     max_labels: int = 50_000
     """At most so many labelled ids are learnt from, chosen by a hash of the id."""
     max_weights: int = 1 << 18
-    """The model keeps at most so many weights, the largest. At 16 bytes each, this bounds its broadcast."""
-    shard_bytes: int = 4 << 20
+    """At most so many features can get a weight, those with most evidence. This bounds the model's broadcast."""
+    shard_bytes: int = 12 << 20
+    """The size of a shard's texts, or of its reduced examples."""
     epochs: int = 10
-    alpha: float = 1.0
+    alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 1.0
-    """The L1 penalty per epoch: a feature has to outweigh about so many contrary examples of a shard."""
+    l1: float = 0.1
+    """The L1 penalty, per epoch."""
     l2: float = 0.01
 
 
@@ -55,39 +64,37 @@ class Model:
         """The chance that a text with these word hashes is toxic. A model that has learnt nothing says 0."""
         if not len(self.features):
             return 0.0
-        present = features(words)
-        places = np.searchsorted(self.features, present).clip(max=len(self.features) - 1)
-        return _sigmoid(self.weights[places[self.features[places] == present]].sum())
+        return _sigmoid(self.weights[_places(self.features, features(words))].sum())
 
 
 def train(documents: DataFrame, labels: DataFrame, settings: Training = Training()) -> Model:
     """Learn from the whole texts of the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
-    Labels with a null are ignored, and an id that is labelled both ways counts as toxic. Repeated rows
-    count once, a null text is empty, and other columns are ignored. Without examples the model is empty.
+    Labels with a null are ignored. Equal texts count once, with the label that most of them have, and
+    a tie counts as toxic. A null text is empty, and other columns are ignored. Without examples the
+    model is empty.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    sample = F.broadcast(_bounded_sample(materialize(known), settings.max_labels))
-    examples = materialize(documents.select("doc_id", whole_text().alias("text")).join(sample, "doc_id").distinct())
-
-    total_bytes = examples.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    shards = max(1, ceil(total_bytes / settings.shard_bytes))
-    weights = (
-        examples.withColumn("turn", F.xxhash64("doc_id", "text"))
-        .withColumn("shard", F.pmod("turn", F.lit(shards)))
-        .repartition("shard")
-        .select("shard", "turn", "toxic", _word_hashes(F.col("text")).alias("words"))
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _train_shard(shard, settings), "feature BIGINT, weight DOUBLE")
-        .groupBy("feature")
-        .agg((F.sum("weight") / shards).alias("weight"))
-        .orderBy(F.abs("weight").desc(), "feature")
-        .limit(settings.max_weights)
-        .toArrow()
-        .sort_by("feature")
+    known = materialize(known.agg(F.avg(F.col("toxic").cast("int")).alias("toxic")))
+    sample = F.broadcast(_bounded_sample(known, settings.max_labels))
+    texts = materialize(
+        documents.select("doc_id", whole_text().alias("text"))
+        .join(sample, "doc_id")
+        .groupBy("text")
+        .agg((F.avg("toxic") >= 0.5).alias("toxic"), F.xxhash64("text").alias("turn"))
     )
-    return Model(weights["feature"].to_numpy(), weights["weight"].to_numpy())
+    nominees = _nominees(texts, settings)
+    shared = documents.sparkSession.sparkContext.broadcast(nominees)
+
+    @F.arrow_udf("array<bigint>")
+    def nominated(words: pa.Array) -> pa.Array:
+        found = (shared.value[_places(shared.value, features(row))] for row in list_rows(words))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    examples = materialize(texts.select("turn", "toxic", nominated(_word_hashes(F.col("text"))).alias("features")))
+    shards, count = _sharded(examples, F.size("features") * nominees.itemsize, settings.shard_bytes)
+    weights = _summed(shards, lambda shard: _train_shard(shard, settings)).toArrow().sort_by("feature")
+    return Model(weights["feature"].to_numpy(), weights["value"].to_numpy() / count)
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
@@ -122,6 +129,57 @@ def _bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     return rows.where(draw <= (2 * limit + 100) / max(rows.count(), 1)).orderBy(draw, "doc_id").limit(limit)
 
 
+def _sharded(rows: DataFrame, size: Column, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The rows, each dealt to its `shard`, and the number of shards."""
+    count = max(1, ceil(rows.agg(F.zeroifnull(F.sum(size))).first()[0] / shard_bytes))
+    return rows.withColumn("shard", F.pmod("turn", F.lit(count))).repartition("shard"), count
+
+
+def _summed(shards: DataFrame, measure: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Per `feature`, the total `value` that `measure` gives it in all shards."""
+    measured = shards.groupBy("shard").applyInArrow(
+        lambda shard: pa.table(measure(shard), names=["feature", "value"]), "feature BIGINT, value DOUBLE"
+    )
+    return measured.groupBy("feature").agg(F.sum("value").alias("value"))
+
+
+def _nominees(texts: DataFrame, settings: Training) -> np.ndarray:
+    """The bias, and the features that go with the labels of some shard, ascending."""
+
+    def nominate(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        examples = map(features, list_rows(shard["words"].combine_chunks()))
+        return _significant(examples, shard["toxic"].to_pylist(), NOMINATION)
+
+    shards, _ = _sharded(texts, F.octet_length("text"), settings.shard_bytes)
+    evidence = _summed(shards.select("shard", "toxic", _word_hashes(F.col("text")).alias("words")), nominate)
+    strongest = evidence.orderBy(F.desc("value"), "feature").limit(settings.max_weights - 1)
+    return np.union1d(strongest.toArrow()["feature"].to_numpy(), [_BIAS])
+
+
+def _significant(examples: Iterable[np.ndarray], labels: list[bool], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The features of two or more examples whose G statistic against the labels reaches `least`, and that statistic."""
+    examples, none = list(examples), np.empty(0, np.int64)
+    in_toxic = np.sort(np.concatenate([none, *compress(examples, labels)]))
+    in_all = np.concatenate([none, *examples])
+    in_all.sort()
+    repeated, further = np.unique(in_all[~changes(in_all)], return_counts=True)
+
+    holding = further + 1
+    toxic = np.searchsorted(in_toxic, repeated, "right") - np.searchsorted(in_toxic, repeated)
+    by_label = np.array([[sum(labels)], [len(labels) - sum(labels)]])
+    observed = np.array([[toxic, holding - toxic], by_label - [toxic, holding - toxic]])
+    expected = observed.sum(axis=1, keepdims=True) * by_label / len(labels)
+    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
+    statistic = 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
+    return repeated[statistic >= least], statistic[statistic >= least]
+
+
+def _places(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where a non-empty array holds those of `values` that it holds at all."""
+    places = np.searchsorted(ascending, values).clip(max=len(ascending) - 1)
+    return places[ascending[places] == values]
+
+
 def _word_hashes(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda word: F.xxhash64(word))
 
@@ -140,21 +198,14 @@ def _sigmoid(margin: float) -> float:
     return (1 + tanh(margin / 2)) / 2
 
 
-def _train_shard(shard: pa.Table, settings: Training) -> pa.Table:
-    """The non-zero weights after some epochs. Features that only one text of the shard has are not admitted."""
+def _train_shard(shard: pa.Table, settings: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The admitted features that end up with a weight, and their weights."""
     shard = shard.sort_by("turn")
-    examples = [features(words) for words in list_rows(shard["words"].combine_chunks())]
-    seen = np.sort(np.concatenate([np.array([_BIAS]), *examples]))
-    seen = seen[~changes(seen)]
-    admitted = seen[changes(seen)]
-    for number, present in enumerate(examples):
-        places = np.searchsorted(admitted, present).clip(max=len(admitted) - 1)
-        examples[number] = places[admitted[places] == present]
-
+    examples, labels = list(list_rows(shard["features"].combine_chunks())), shard["toxic"].to_pylist()
+    admitted = np.union1d(_significant(examples, labels, ADMISSION)[0], [_BIAS])
     penalties = np.where(admitted == _BIAS, 0.0, settings.l1)
-    weights = ftrl(examples, shard["toxic"].to_pylist(), penalties, settings)
-    kept = np.flatnonzero(weights)
-    return pa.table({"feature": admitted[kept], "weight": weights[kept]})
+    weights = ftrl([_places(admitted, example) for example in examples], labels, penalties, settings)
+    return admitted[weights != 0], weights[weights != 0]
 
 
 def ftrl(examples: list[np.ndarray], labels: list[bool], penalties: np.ndarray, settings: Training) -> np.ndarray:
