@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from registerflow.session import is_local, temporary_settings
 
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A step's shuffle files go when it ends, and its Python workers get their rows in modest batches.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -27,9 +31,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and go on from a written copy, which outlives any executor.
 
     Unlike an RDD checkpoint, the copy has a measured size and readers can skip columns.
-    Spark releases the step's shuffle files once the copy stands, so the steps of a job do not add up on disk.
     """
     path = scratch_path(rows.sparkSession, "step")
-    with temporary_settings(rows.sparkSession, RELEASE_SHUFFLES):
+    with temporary_settings(rows.sparkSession, STEP_SETTINGS):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
