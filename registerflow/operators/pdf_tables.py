@@ -59,6 +59,7 @@ def ruled_table_rows(documents: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _by_page(rows: DataFrame, page: list[str]) -> DataFrame:
+    """Spark forgets a partitioning after a Python step, and would otherwise shuffle anew for each window."""
     return rows.repartition(task_count(rows.sparkSession), *page)
 
 

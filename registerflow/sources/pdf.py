@@ -1,13 +1,16 @@
 """Decoding PDFs into marks: the rectangles, lines and pieces of text that each page draws.
 
 This is all that Python does with a PDF; Spark finds the cells, rows and tables among the marks.
-Streams may be raw or Flate-compressed, and text is read through its font's ToUnicode map or else
-as WinAnsi. Images and form objects are passed over, and encrypted files are unreadable.
+Streams may be raw or Flate-compressed, and are taken in chunks, so their size does not matter. Text
+is read through its font's ToUnicode map or a standard encoding, and is never guessed: a file is
+unreadable if it shows text in any other font, draws a form object or is encrypted. Images are passed over.
 """
 
 import re
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,13 +22,15 @@ from registerflow.session import task_count
 
 Matrix = Sequence[float]
 
-_PAGES = "ARRAY<STRUCT<content: BINARY, rotation: INT, fonts: MAP<STRING, BINARY>>>"
+_STREAM = "STRUCT<data: BINARY, deflated: BOOLEAN>"
+_FONT = f"STRUCT<unicode_map: {_STREAM}, codec: STRING, widths: MAP<INT, DOUBLE>>"
+_PAGES = f"ARRAY<STRUCT<streams: ARRAY<{_STREAM}>, rotation: INT, fonts: MAP<STRING, {_FONT}>, images: ARRAY<STRING>>>"
 _MARKS = "ARRAY<STRUCT<x0: DOUBLE, y0: DOUBLE, x1: DOUBLE, y1: DOUBLE, text: STRING>>"
 
 _TOKEN = re.compile(
     rb"""(?:[\s\0]|%[^\r\n]*)*+(?:
         (?P<numbers>[-+.\d][-+.\d\s]*) | (?P<keyword>[^\s()<>\[\]/%]+|\Z) | /(?P<name>[^\s()<>\[\]/%]*)
-        | (?P<string>\() | (?P<opening><<|\[) | (?P<closing>>>|\]) | <(?P<hex>[^>]*)>
+        | (?P<string>\() | (?P<opening><<|\[) | (?P<closing>>>|\]) | <(?P<hex>[^>]*)> | (?P<stray>[)>])
     )""",
     re.VERBOSE,
 )
@@ -37,8 +42,14 @@ _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\
 _UPRIGHT = {0: (1, 0, 0, -1, 0, 0), 90: (0, 1, 1, 0, 0, 0), 180: (-1, 0, 0, 1, 0, 0), 270: (0, -1, -1, 0, 0, 0)}
 _IDENTITY = (1, 0, 0, 1, 0, 0)
 _PAINTING = {b"S", b"s", b"f", b"F", b"f*", b"B", b"B*", b"b", b"b*"}
-_WORD_GAP = -200
-_MAX_STREAM_BYTES = 1 << 30
+_BLANKS = b"\0\t\n\f\r "
+# The standard encodings of simple fonts. Of the last, only the part that it shares with ASCII is read.
+_CODECS = {"WinAnsiEncoding": "cp1252", "MacRomanEncoding": "mac_roman", "StandardEncoding": "ascii"}
+_PLAIN_FONT = {"alphabet": {}, "codec": "ascii", "widths": {}}
+# In thousandths of the font size: a gap between words, a jump to a new piece, and a glyph of unstated width.
+_WORD_GAP, _JUMP, _USUAL_WIDTH = 200, 1000, 556
+_CHUNK_BYTES = 1 << 20
+_DAMAGE = (ArithmeticError, AttributeError, EOFError, LookupError, RecursionError, TypeError, ValueError, zlib.error)
 
 
 def pdf_pages(documents: DataFrame, key: list[str]) -> DataFrame:
@@ -67,7 +78,7 @@ def _null_on_failure(decode: Callable, result_type: str) -> Callable[[str], Colu
     def attempt(value: pa.Scalar) -> pa.Array:
         try:
             return pa.array([list(decode(value.as_py()))], arrow_type)
-        except (ArithmeticError, AttributeError, LookupError, RecursionError, TypeError, ValueError, zlib.error):
+        except _DAMAGE:
             return pa.nulls(1, arrow_type)
 
     def decode_batch(values: pa.Array) -> pa.Array:
@@ -77,8 +88,8 @@ def _null_on_failure(decode: Callable, result_type: str) -> Callable[[str], Colu
 
 
 def split_pages(data: bytes) -> Iterator[dict]:
-    """Each page's decompressed drawing instructions, its rotation and its fonts' ToUnicode maps."""
-    if not data.startswith(b"%PDF-") or not data.rstrip(b"\0\t\n\f\r ").endswith(b"%%EOF"):
+    """Each page's drawing instructions, still compressed, with its rotation, its fonts and the names of its images."""
+    if not data.startswith(b"%PDF-") or not data.rstrip(_BLANKS).endswith(b"%%EOF"):
         raise ValueError("not a complete PDF")
     objects, trailer = _read_objects(data)
     if "Encrypt" in trailer:
@@ -99,36 +110,65 @@ def split_pages(data: bytes) -> Iterator[dict]:
             continue
         contents = follow(node.get("Contents", []))
         streams = map(follow, contents) if isinstance(contents, list) else [contents]
-        fonts = follow(follow(node.get("Resources", {})).get("Font", {}))
-        maps = {name: follow(font).get("ToUnicode") for name, font in fonts.items()}
+        resources = follow(node.get("Resources", {}))
+        fonts, embedded = (follow(resources.get(kind, {})).items() for kind in ("Font", "XObject"))
         yield {
-            "content": b"\n".join(map(_decompress, streams)),
+            "streams": [stream["stream"] for stream in streams],
             "rotation": int(follow(node.get("Rotate", 0))) % 360,
-            "fonts": [(name, _decompress(follow(link))) for name, link in maps.items() if isinstance(link, tuple)],
+            "fonts": [(name, _describe_font(follow(font), follow)) for name, font in fonts],
+            "images": [name for name, link in embedded if follow(link).get("Subtype") == "Image"],
         }
 
 
+def _describe_font(font: dict, follow: Callable) -> dict:
+    encoding = follow(font.get("Encoding"))
+    if isinstance(encoding, dict) and "Differences" not in encoding:
+        encoding = encoding.get("BaseEncoding")
+    if not encoding and "FontDescriptor" not in font and font.get("BaseFont") not in ("Symbol", "ZapfDingbats"):
+        encoding = "StandardEncoding"
+    return {
+        "unicode_map": follow(font["ToUnicode"])["stream"] if isinstance(font.get("ToUnicode"), tuple) else None,
+        "codec": _CODECS.get(str(encoding)),
+        "widths": list(enumerate(map(follow, follow(font.get("Widths", []))), int(follow(font.get("FirstChar", 0))))),
+    }
+
+
 def draw_page(page: dict) -> list[tuple]:
     """The painted rectangles, the level and upright lines, and the pieces of text of one of `split_pages`."""
-    alphabets = {name: _alphabet(unicode_map) for name, unicode_map in page["fonts"]}
-    view, alphabet, saved, steps = _UPRIGHT[page["rotation"]], None, [], []
-    for keyword, operands, _ in _instructions(page["content"]):
+    shapes = []
+    texts = _texts(_without_shapes(_steps(page), shapes))
+    return shapes + texts
+
+
+def _steps(page: dict) -> Iterator[tuple]:
+    """The instructions that draw, each with the state that the others have set."""
+    fonts = {
+        name: font | {"alphabet": _alphabet(font["unicode_map"]), "widths": dict(font["widths"])}
+        for name, font in page["fonts"]
+    }
+    state, saved = {"view": _UPRIGHT[page["rotation"]], "font": _PLAIN_FONT, "size": 0.0}, []
+    for keyword, operands in _stream_instructions(page["streams"]):
         if keyword == b"q":
-            saved.append((view, alphabet))
+            saved.append(dict(state))
         elif keyword == b"Q" and saved:
-            view, alphabet = saved.pop()
+            state = saved.pop()
         elif keyword == b"cm":
-            view = _combine(operands, view)
+            state["view"] = _combine(operands, state["view"])
         elif keyword == b"Tf":
-            alphabet = alphabets.get(operands[0])
+            state["font"], state["size"] = fonts.get(operands[0], _PLAIN_FONT), operands[1]
+        elif keyword in (b"Tc", b"Tw", b"Tz", b"TL"):
+            state[keyword] = operands[0]
+        elif keyword == b"Do" and operands[0] not in page["images"]:
+            raise ValueError("a form object may hold anything")
         else:
-            steps.append((keyword, operands, view, alphabet))
-    return [*_shapes(steps), *_texts(steps)]
+            yield keyword, operands, state
 
 
-def _shapes(steps: list[tuple]) -> Iterator[tuple]:
+def _without_shapes(steps: Iterable[tuple], shapes: list[tuple]) -> Iterator[tuple]:
+    """Add what the steps paint to `shapes`, and pass the other steps on."""
     path, pen, start = [], None, None
-    for keyword, operands, view, _ in steps:
+    for keyword, operands, state in steps:
+        view = state["view"]
         if keyword == b"re":
             x, y, width, height = operands
             path.append(_place(view, x, y) + _place(view, x + width, y + height))
@@ -139,30 +179,37 @@ def _shapes(steps: list[tuple]) -> Iterator[tuple]:
             if previous[0] == pen[0] or previous[1] == pen[1]:
                 path.append(previous + pen)
         elif keyword in _PAINTING:
-            yield from ((min(x0, x1), min(y0, y1), max(x0, x1), max(y0, y1), None) for x0, y0, x1, y1 in path)
+            shapes += ((min(x0, x1), min(y0, y1), max(x0, x1), max(y0, y1), None) for x0, y0, x1, y1 in path)
             path = []
         elif keyword == b"n":
             path = []
+        else:
+            yield keyword, operands, state
 
 
-def _texts(steps: list[tuple]) -> list[tuple]:
-    """Text that is shown without a move in between is one piece. Printing a piece twice, as for bold, adds nothing."""
-    line, shown_at, leading, pieces = _IDENTITY, None, 0.0, []
-    for keyword, operands, view, alphabet in steps:
+def _texts(steps: Iterable[tuple]) -> list[tuple]:
+    """Text that is shown without a move or jump is one piece. Printing a piece twice, as for bold, adds nothing."""
+    line, advance, continues, pieces = _IDENTITY, 0.0, False, []
+    for keyword, operands, state in steps:
         if keyword in (b"BT", b"Tm"):
-            line, shown_at = operands or _IDENTITY, None
-        elif keyword in (b"Td", b"TD"):
-            line = _combine((1, 0, 0, 1, *operands), line)
-            leading = -operands[1] if keyword == b"TD" else leading
-        elif keyword == b"TL":
-            leading = operands[0]
-        elif keyword in (b"T*", b"'", b'"'):
-            line = _combine((1, 0, 0, 1, 0, -leading), line)
-        if keyword in (b"Tj", b"TJ", b"'", b'"'):
-            origin, text = pieces.pop() if line == shown_at else (_place(view, *line[4:]), "")
-            pieces.append((origin, text + _shown_text(operands[-1], alphabet)))
-            shown_at = line
-    return [(x, y, x, y, text) for (x, y), text in dict.fromkeys(pieces)]
+            line, advance, continues = operands or _IDENTITY, 0.0, False
+        elif keyword in (b"Td", b"TD", b"T*", b"'", b'"'):
+            move = operands if keyword in (b"Td", b"TD") else (0, -state.get(b"TL", 0))
+            line, advance, continues = _combine((1, 0, 0, 1, *move), line), 0.0, False
+            if keyword == b"TD":
+                state[b"TL"] = -operands[1]
+        for part in operands[-1] if keyword == b"TJ" else operands[-1:] if keyword in (b"Tj", b"'", b'"') else ():
+            if isinstance(part, float):
+                if continues and part < -_WORD_GAP:
+                    pieces[-1][1] += " "
+                width, continues = -part * state["size"] / 1000, continues and abs(part) < _JUMP
+            else:
+                if not continues:
+                    pieces.append([_place(state["view"], line[4] + advance * line[0], line[5] + advance * line[1]), ""])
+                text, width = _show(part, state)
+                pieces[-1][1], continues = pieces[-1][1] + text, True
+            advance += width * state.get(b"Tz", 100) / 100
+    return [(x, y, x, y, text) for (x, y), text in dict.fromkeys(map(tuple, pieces))]
 
 
 def _combine(first: Matrix, then: Matrix) -> Matrix:
@@ -176,21 +223,25 @@ def _place(view: Matrix, x: float, y: float) -> tuple[float, float]:
     return round((x * a + y * c + right) * 100) / 100, round((x * b + y * d + down) * 100) / 100
 
 
-def _shown_text(shown: bytes | float | list, alphabet: dict[bytes, str] | None) -> str:
-    if isinstance(shown, list):
-        return "".join(_shown_text(part, alphabet) for part in shown)
-    if isinstance(shown, float):
-        return " " if shown < _WORD_GAP else ""
-    if not alphabet:
-        return shown.decode("cp1252", "replace")
-    width = len(next(iter(alphabet)))
-    return "".join(alphabet.get(shown[at : at + width], "\ufffd") for at in range(0, len(shown), width))
+def _show(shown: bytes, state: dict) -> tuple[str, float]:
+    """The text of a string, and how far it advances the line."""
+    font, codes = state["font"], shown
+    if font["alphabet"]:
+        size = len(next(iter(font["alphabet"])))
+        parts = [shown[at : at + size] for at in range(0, len(shown), size)]
+        text, codes = "".join(font["alphabet"][part] for part in parts), list(map(int.from_bytes, parts))
+    elif font["codec"]:
+        text = shown.decode(font["codec"], "replace")
+    else:
+        raise ValueError("the font does not say which characters it shows")
+    glyphs = sum(map(font["widths"].get, codes, [_USUAL_WIDTH] * len(codes))) * state["size"] / 1000
+    return text, glyphs + len(codes) * state.get(b"Tc", 0) + codes.count(ord(" ")) * state.get(b"Tw", 0)
 
 
-def _alphabet(unicode_map: bytes) -> dict[bytes, str]:
+def _alphabet(unicode_map: dict | None) -> dict[bytes, str]:
     """The text of each character code in a ToUnicode map."""
     alphabet = {}
-    for keyword, operands, _ in _instructions(unicode_map):
+    for keyword, operands in _stream_instructions([unicode_map] if unicode_map else []):
         if keyword == b"endbfchar":
             alphabet.update(zip(operands[::2], operands[1::2]))
         elif keyword == b"endbfrange":
@@ -213,33 +264,56 @@ def _read_objects(data: bytes) -> tuple[dict, dict]:
             begin = data.index(b"\n", position) + 1
             stated = max(int(value["Length"]), 0) if isinstance(value.get("Length"), float) else 0
             position = data.index(b"endstream", begin + stated)
-            value["stream"] = data[begin:position]
+            value["stream"] = {"data": data[begin:position], "deflated": bool(value.get("Filter"))}
         kind = value.get("Type") if isinstance(value, dict) else None
         if not found[1] or kind == "XRef":
             trailer |= value
         elif kind == "ObjStm":
-            packed, index_size = next(_instructions(_decompress(value)))[1], 2 * int(value["N"])
+            packed, index_size = next(_instructions(b"".join(_inflate(value["stream"]))))[1], 2 * int(value["N"])
             objects.update(zip(map(int, packed[:index_size:2]), packed[index_size:]))
         else:
             objects[int(found[1])] = value
     return objects, trailer
 
 
-def _decompress(stream: dict) -> bytes:
-    if not stream.get("Filter"):
-        return stream["stream"]
-    inflater = zlib.decompressobj()
-    data = inflater.decompress(stream["stream"], _MAX_STREAM_BYTES)
-    if not inflater.eof:
-        raise ValueError("the stream is cut off or endless")
-    return data
+def _inflate(stream: dict) -> Iterator[bytes]:
+    data, inflater = stream["data"], zlib.decompressobj()
+    for start in range(0, len(data), _CHUNK_BYTES):
+        part = data[start : start + _CHUNK_BYTES]
+        if not stream["deflated"]:
+            yield part
+        while stream["deflated"] and not inflater.eof and (chunk := inflater.decompress(part, _CHUNK_BYTES)):
+            part = inflater.unconsumed_tail
+            yield chunk
+    if stream["deflated"] and not inflater.eof:
+        raise ValueError("the stream is cut off")
+
+
+def _stream_instructions(streams: list[dict]) -> Iterator[tuple[bytes, list]]:
+    """Each keyword of consecutive streams with its values. An instruction that a chunk cuts off waits for the next."""
+    pending = b""
+    for chunk in chain.from_iterable(chain(_inflate(stream), [b"\n"]) for stream in streams):
+        pending, done = (pending + chunk).lstrip(_BLANKS), 0
+        with suppress(EOFError):
+            for keyword, values, end in _instructions(pending[: max(map(pending.rfind, _BLANKS)) + 1]):
+                if keyword:
+                    done = end
+                    yield keyword, values
+        pending = pending[done:]
+    next(_instructions(pending))  # what is left may not be an open string
+
+
+def _found(match: re.Match | None) -> re.Match:
+    if match is None:
+        raise EOFError("the data ends too early")
+    return match
 
 
 def _instructions(data: bytes, position: int = 0) -> Iterator[tuple[bytes, list, int]]:
     """Each keyword with the values before it and the position after it. A link to an object is a 1-tuple."""
     values, enclosing = [], []
     while True:
-        token = _TOKEN.match(data, position)
+        token = _found(_TOKEN.match(data, position))
         kind, position = token.lastgroup, token.end()
         text = token[kind]
         if kind == "numbers":
@@ -258,23 +332,25 @@ def _instructions(data: bytes, position: int = 0) -> Iterator[tuple[bytes, list,
         elif kind == "closing":
             items, values = values, enclosing.pop()
             values.append(items if text == b"]" else dict(zip(items[::2], items[1::2])))
+        elif kind == "stray":
+            raise ValueError("a bracket closes nothing")
         elif text == b"R":
             values[-2:] = [(int(values[-2]),)]
         elif text in (b"true", b"false", b"null"):
             values.append(text == b"true")
         else:
+            if text == b"ID":
+                position = _found(_IMAGE_END.search(data, position)).end()
             yield text, values, position
             if not text:
                 return
             values = []
-            if text == b"ID":
-                position = _IMAGE_END.search(data, position).end()
 
 
 def _read_string(data: bytes, position: int) -> tuple[bytes, int]:
     text, depth = bytearray(), 1
     while True:
-        part = _STRING_PART.match(data, position)
+        part = _found(_STRING_PART.match(data, position))
         depth, position = depth + (part[0] == b"(") - (part[0] == b")"), part.end()
         if not depth:
             return bytes(text), position

@@ -3,6 +3,7 @@
 import zlib
 
 CELL_WIDTH, CELL_HEIGHT = 90, 20
+WIN_ANSI = b"/Encoding /WinAnsiEncoding"
 
 
 def listing_page(*hrefs: str) -> str:
@@ -38,15 +39,20 @@ def assemble(objects: dict[int, bytes]) -> bytes:
     return b"%PDF-1.4\n" + body + b"trailer\n<< /Root 1 0 R >>\nstartxref\n0\n%%EOF\n"
 
 
-def pdf(*pages: bytes, compress: bool = False, rotation: int = 0, unicode_map: bytes = b"") -> bytes:
+def pdf(
+    *pages: bytes, compress: bool = False, rotation: int = 0, unicode_map: bytes = b"", font: bytes = WIN_ANSI
+) -> bytes:
     """A PDF with the given drawing instructions per page. Later pages get lower object numbers."""
     numbers = [10 + 2 * index for index in reversed(range(len(pages)))]
     kids = b" ".join(b"%d 0 R" % number for number in numbers)
     objects = {
         1: b"<< /Type /Catalog /Pages 2 0 R >>",
-        2: b"<< /Type /Pages /Kids [%s] /Rotate %d /Resources << /Font << /F1 3 0 R >> >> >>" % (kids, rotation),
-        3: b"<< /Type /Font %s >>" % (b"/ToUnicode 4 0 R" if unicode_map else b"/Encoding /WinAnsiEncoding"),
+        2: b"<< /Type /Pages /Kids [%s] /Rotate %d /Resources 5 0 R >>" % (kids, rotation),
+        3: b"<< /Type /Font %s >>" % (b"/ToUnicode 4 0 R" if unicode_map else font),
         4: stream(unicode_map, compress),
+        5: b"<< /Font << /F1 3 0 R >> /XObject << /Logo 6 0 R /Inset 7 0 R >> >>",
+        6: stream(b"", entries=b"/Subtype /Image"),
+        7: stream(b"", entries=b"/Subtype /Form"),
     }
     for number, page in zip(numbers, pages):
         objects[number] = b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (number + 1)
