@@ -5,7 +5,7 @@ table of local trend lines, one per band of numbers, at several band widths. A n
 by the narrowest band around it that has enough evidence.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerflow.operators.applications import listing_dates
@@ -69,16 +69,15 @@ def fit_listing_dates(training: DataFrame) -> DataFrame:
     )
 
 
-def predict_listing_dates(numbers: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `predicted_date` to distinct application numbers. A model that has seen nothing predicts today."""
+def predict_listing_dates(numbers: DataFrame, model: DataFrame, fallback: Column | None = None) -> DataFrame:
+    """Add `predicted_date` to distinct application numbers. A model that has seen nothing predicts the `fallback`."""
     placed = numbers.withColumn("cell", F.expr(_CELL))
     choices = attach(_with_bands(placed.select("cell").distinct()), model, ["bits", "band"])
     day = f"centre_day + slope * (cell_start + pmod(application_number, {1 << _FINEST}) - centre)"
     bounded = f"least(greatest({day}, first_day), last_day + {MAX_EXTRAPOLATION_DAYS}, unix_date(DATE '9999-12-31'))"
-    return placed.join(first_per_key(choices, ["cell"], ["bits"]), "cell", "left").selectExpr(
-        *numbers.columns,
-        f"if(bits IS NULL, current_date(), date_from_unix_date(int(rint({bounded})))) AS predicted_date",
-    )
+    predicted = F.when(F.isnull("bits"), fallback).otherwise(F.expr(f"date_from_unix_date(int(rint({bounded})))"))
+    narrowest = first_per_key(choices, ["cell"], ["bits"])
+    return placed.join(narrowest, "cell", "left").select(*numbers.columns, predicted.alias("predicted_date"))
 
 
 def _with_bands(cells: DataFrame) -> DataFrame:
@@ -101,7 +100,8 @@ def estimate_listing_dates(warehouse: Warehouse, register: DataFrame, requests:
 
     waiting = valid_requests(requests).select(*NUMBER).distinct().join(listed.hint("merge"), NUMBER, "left_anti")
     wanted = materialize(listed.where(HELD_OUT).unionByName(waiting, allowMissingColumns=True))
-    predicted = predict_listing_dates(wanted.withColumnRenamed("listing_date", "actual_date"), model)
+    last_search = requests.selectExpr("coalesce(date(max(requested_at)), DATE '1970-01-01')").scalar()
+    predicted = predict_listing_dates(wanted.withColumnRenamed("listing_date", "actual_date"), model, last_search)
     predictions = warehouse.publish("listing_date_predictions", predicted)
 
     median_day = training.agg(F.median(F.unix_date("listing_date"))).scalar()

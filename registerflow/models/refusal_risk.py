@@ -15,8 +15,6 @@ HELD_OUT = "application_number % 5 = 0"
 # A month's share is drawn towards the overall one, and a list's towards its month's, as if by this many rows.
 MONTH_PRIOR_ROWS = 200
 LIST_PRIOR_ROWS = 40
-# For fitting, features are taken to the nearest multiple of this.
-FEATURE_STEP = 0.125
 # Probabilities keep this distance from 0 and 1.
 MARGIN = 1e-6
 
@@ -70,17 +68,13 @@ def risk_features(register: DataFrame) -> DataFrame:
 
 
 def fit_refusal_risk(training: DataFrame) -> DataFrame:
-    """The model as one row: an `intercept` and a weight for each of `FEATURES`.
-
-    Listings with nearly equal features are counted together, so that the solver's passes read a small table.
-    """
+    """The model as one row: an `intercept` and a weight for each of `FEATURES`."""
     spark = training.sparkSession
-    steps = [(F.rint(F.col(name) / FEATURE_STEP) * FEATURE_STEP).alias(name) for name in FEATURES]
-    groups = training.groupBy(*steps).agg(F.expr("avg(int(refused)) AS label"), F.count("*").alias("count"))
+    listings = training.selectExpr(*FEATURES, "double(refused) AS label")
     # One neutral row of either outcome keeps the fit finite when the data shows only one outcome, or none.
-    prior = spark.range(2, numPartitions=1).selectExpr(*("0D" for _ in FEATURES), "double(id)", "1L")
-    examples = materialize(groups.union(prior)).withColumn("features", array_to_vector(F.array(*FEATURES)))
-    fitted = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-5, tol=1e-3).fit(examples)
+    prior = spark.range(2, numPartitions=1).selectExpr(*("0D" for _ in FEATURES), "double(id)")
+    examples = materialize(listings.union(prior)).withColumn("features", array_to_vector(F.array(*FEATURES)))
+    fitted = GeneralizedLinearRegression(family="binomial", regParam=1e-5, tol=1e-3).fit(examples)
     weights = {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))}
     return spark.range(1, numPartitions=1).select(*(F.lit(weight).alias(name) for name, weight in weights.items()))
 

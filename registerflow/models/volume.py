@@ -9,16 +9,18 @@ from registerflow.sources.scratch import materialize
 from registerflow.sources.warehouse import Warehouse
 
 WEEKS_PER_YEAR = 52
-# The season is learnt from this many weeks, and averaged over this many weeks to either side.
-SEASON_WEEKS = 3 * WEEKS_PER_YEAR
+# The season is averaged over this many weeks to either side.
 SEASON_SMOOTHING = 2
+# For the level, a week counts half as much as one this many weeks later. Every week counts at least once.
+HALF_LIFE_WEEKS = 26
+LATEST_WEIGHT = 1 << 30
 
 
 def forecast_volumes(weeks: DataFrame, cutoff: date, horizon: int = 12) -> DataFrame:
     """Forecast the `horizon` weeks from the Monday `cutoff`, learning only from the `publisher_weeks` before it.
 
-    A publisher's level is the median of its last year with the season taken out, so neither missing nor
-    republished lists move it. `baseline_volume` is its plain mean since its first week.
+    A publisher's level is a weighted median of all its weeks with the season taken out, so neither
+    missing nor republished lists move it. `baseline_volume` is its plain mean since its first week.
     """
     if cutoff.weekday() != 0:
         raise ValueError(f"The cutoff must be a Monday, not {cutoff:%A}.")
@@ -31,15 +33,15 @@ def forecast_volumes(weeks: DataFrame, cutoff: date, horizon: int = 12) -> DataF
         F.min("offset").alias("first_offset"), F.expr("sum(volume) / -min(offset) AS baseline_volume")
     )
     history = materialize(
-        publishers.withColumn("offset", F.expr(f"explode(sequence(greatest(first_offset, {-SEASON_WEEKS}), -1))"))
+        publishers.withColumn("offset", F.expr("explode(sequence(first_offset, -1))"))
         .join(past, ["publisher", "offset"], "left")
         .fillna(0, ["volume"])
     )
     season = _season(history)[F.pmod("offset", F.lit(WEEKS_PER_YEAR))]
+    weight = F.greatest(F.ceil(LATEST_WEIGHT * F.pow(2.0, F.col("offset") / HALF_LIFE_WEEKS)), F.lit(1))
     return (
-        history.where(F.col("offset") >= -WEEKS_PER_YEAR)
-        .groupBy("publisher", "baseline_volume")
-        .agg(F.median(F.col("volume") / season).alias("level"))
+        history.groupBy("publisher", "baseline_volume")
+        .agg(F.percentile(F.col("volume") / season, 0.5, weight).alias("level"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
         .select(
             "publisher",

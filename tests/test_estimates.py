@@ -17,7 +17,7 @@ from registerflow.models.volume import forecast_volumes
 from registerflow.operators.sketches import weekly_number_quantiles
 from registerflow.plans import estimating, sql
 from registerflow.sources.tables import read_table
-from tests.support import day, frame, run_sql, stored_rows, unordered
+from tests.support import at, day, frame, run_sql, stored_rows, unordered
 
 
 @pytest.fixture(scope="module")
@@ -140,6 +140,19 @@ def test_listing_dates_are_predicted_four_times_better_than_by_the_median(spark,
     assert error <= sum(abs(date - median).days for date in held_out.values()) / 4
 
 
+def test_the_forecast_learns_its_season_from_years_long_past(spark):
+    cutoff = day("2025-01-06")
+    weeks = [("a", cutoff - timedelta(weeks=age), 900 if age == 4 * 52 else 10) for age in range(1, 5 * 52)]
+    history = frame(spark, weeks, "publisher STRING, week_start DATE, total_applications LONG")
+    by_week = dict(forecast_volumes(history, cutoff).select("week_start", "forecast_volume").collect())
+    assert by_week[cutoff] > 3 * by_week[cutoff + timedelta(weeks=8)] == pytest.approx(30)
+
+
+def test_without_any_listing_the_prediction_is_the_day_of_the_last_search(spark, data):
+    data.add("search_requests", [(1, "7", None, at("2024-02-03 04:05"), at("2024-02-04"))])
+    assert estimating.predict_decision_date(spark, data.path).first().predicted_date == day("2024-02-03")
+
+
 def test_each_series_of_numbers_gets_its_own_trend(spark):
     origins, start = [-70_000, 0, 5_000_000, 2**63 - 2**14], day("2024-01-01")
     training = [(origin + step, start + timedelta(step // 10)) for origin in origins for step in range(1, 3000, 2)]
