@@ -6,23 +6,28 @@ Two files are similar if the numbers in both are at least half of those in eithe
 what either has left from their rarest common number on. So only a file's rarer numbers propose
 partners, and a number that stands in very many unrelated files proposes none. Files that no
 other file could tell apart are twins, and only one of them takes part in the search.
+
+Files that meet in a prefix are then compared by bitmaps, in which each number flips one bit (Sandes
+et al., "Bitmap Filter", 2020). Bitmaps cannot differ in more bits than the files do in numbers, which
+rules out nearly all unrelated pairs on the spot, before any of them is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registerflow.operators.components import component_roots
-from registerflow.operators.joins import attach, fan_out, matching, missing_from
+from registerflow.operators.joins import attach, attach_salted, fan_out, matching, missing_from
 from registerflow.operators.search import NUMBER
 from registerflow.sources.scratch import materialize
 
 FILE = ["source_file"]
 
-# Up to this many listings, a number pairs its files directly; beyond it, families grow around hubs.
-CROWD_SIZE = 64
 HUBS_PER_NUMBER = 3
+BITMAP_WORDS = 8
 
-_MAY_BE_SIMILAR = "3 * least(anchor.remaining, entry.remaining) >= anchor.size + entry.size"
+_DIFFERING_BITS = " + ".join(f"bit_count(anchor.bitmap[{word}] ^ entry.bitmap[{word}])" for word in range(BITMAP_WORDS))
+_MOST_SHARED = f"least(anchor.remaining, entry.remaining, (anchor.numbers + entry.numbers - ({_DIFFERING_BITS})) DIV 2)"
+_MAY_BE_SIMILAR = f"3 * {_MOST_SHARED} >= anchor.size + entry.size"
 
 
 def republished(register: DataFrame) -> DataFrame:
@@ -71,7 +76,7 @@ def similar_files(register: DataFrame) -> DataFrame:
     )
 
 
-def edition_families(register: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def edition_families(register: DataFrame) -> DataFrame:
     """Each file with its family, that is all files that chains of similar files reach, and their latest.
 
     A family needs only enough pairs to hold it together, so a crowd of near copies is never paired
@@ -81,16 +86,12 @@ def edition_families(register: DataFrame, crowd_size: int = CROWD_SIZE) -> DataF
     shared = _shared_listings(register)
     twins = _twins(register, shared)
     entries = _prefix_entries(shared, twins)
-    rare, crowded = entries.where(F.col("listings") <= crowd_size), entries.where(F.col("listings") > crowd_size)
 
     def edges(candidates: DataFrame) -> DataFrame:
         return _verify(candidates, shared).select("file_a", "file_b")
 
-    if crowded.where("anchors").isEmpty():
-        links = materialize(edges(_candidates(rare)))
-    else:
-        roots = component_roots(edges(_candidates(rare).union(_hub_candidates(crowded))))
-        links = materialize(edges(_candidates_across(crowded, roots)).union(roots))
+    roots = component_roots(edges(_hub_candidates(entries)))
+    links = materialize(edges(_candidates_across(entries, roots)).union(roots))
 
     # Twins belong together if they are similar to each other, or else through any partner of their leader.
     partnered = matching(twins, links.selectExpr("explode(array(file_a, file_b)) AS leader"), ["leader"])
@@ -133,17 +134,24 @@ def _content_digest() -> Column:
     return F.expr(f"concat_ws(' ', {', '.join(lanes)}) AS digest")
 
 
+def _bitmap() -> Column:
+    """Aggregate: an array of words in which each distinct number has flipped one bit."""
+    bit = f"int(pmod(xxhash64(application_number), {64 * BITMAP_WORDS}))"
+    words = [f"bit_xor(if({bit} DIV 64 = {word}, shiftleft(1L, {bit} % 64), 0))" for word in range(BITMAP_WORDS)]
+    return F.expr(f"array({', '.join(words)}) AS bitmap")
+
+
 def _twins(register: DataFrame, shared: DataFrame) -> DataFrame:
-    """The files that share enough `numbers` to have a partner, each with its `size`.
+    """The files that share enough `numbers` to have a partner, each with its `size` and the `bitmap` of those.
 
     Files of one size with the same shared listings are `twins`, and the least name is their `leader`.
     """
     counts = shared.groupBy(*FILE).agg(
-        F.count("*").alias("numbers"), F.expr("sum(copies - 1) AS repeats"), _content_digest()
+        F.count("*").alias("numbers"), F.expr("sum(copies - 1) AS repeats"), _content_digest(), _bitmap()
     )
     files = materialize(
         counts.join(register.groupBy(*FILE).count(), FILE)
-        .selectExpr(*FILE, "numbers", "count - repeats AS size", "digest")
+        .selectExpr(*FILE, "numbers", "count - repeats AS size", "digest", "bitmap")
         .where("2 * numbers >= size")
     )
     groups = files.groupBy("digest", "size").agg(F.min(*FILE).alias("leader"), F.count("*").alias("twins"))
@@ -165,10 +173,10 @@ def _prefix_entries(shared: DataFrame, twins: DataFrame) -> DataFrame:
         .where("2 * remaining >= size")
     )
     return materialize(
-        attach(shared, prefixes, [*FILE, "listings"]).selectExpr(
+        attach(shared, prefixes.join(twins.select(*FILE, "numbers", "bitmap"), FILE), [*FILE, "listings"]).selectExpr(
             *NUMBER,
             "listings",
-            "struct(size, source_file AS file, remaining) AS entry",
+            "struct(size, source_file AS file, remaining, numbers, bitmap) AS entry",
             "3 * remaining >= 2 * size AS anchors",
         )
     )
@@ -188,12 +196,17 @@ def _hub_candidates(entries: DataFrame) -> DataFrame:
 
 
 def _candidates_across(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """Those of `_candidates` whose files lie in different families, without ever forming the others."""
+    """Those of `_candidates` whose files lie in different families. A number's largest family never meets itself."""
     labelled = materialize(_with_family(entries, "entry.file", roots))
-    anchors = labelled.where("anchors").selectExpr(*NUMBER, "family AS other_family", "entry AS anchor")
-    families = anchors.drop("anchor").distinct()
-    strangers = attach(labelled, families, NUMBER).where("family != other_family")
-    return _as_pairs(attach(strangers, anchors, [*NUMBER, "other_family"]).where("anchor < entry"))
+    sizes = labelled.where("anchors").groupBy(*NUMBER, "family").count()
+    largest = sizes.groupBy(*NUMBER).agg(F.max_by("family", F.struct("count", "family")).alias("largest"))
+    placed = attach(labelled, largest, NUMBER)
+    anchors = placed.where("anchors").selectExpr(
+        *NUMBER, "listings", "family = largest AS in_largest", "family AS other_family", "entry AS anchor"
+    )
+    probes = placed.withColumn("in_largest", F.expr("explode(if(family = largest, array(false), array(false, true)))"))
+    meetings = fan_out(probes, anchors, [*NUMBER, "in_largest"], crowd="listings")
+    return _as_pairs(meetings.where("family != other_family AND anchor < entry"))
 
 
 def _as_pairs(meetings: DataFrame) -> DataFrame:
@@ -210,7 +223,7 @@ def _verify(candidates: DataFrame, shared: DataFrame) -> DataFrame:
         shared.selectExpr(*NUMBER, f"source_file AS file_{side}", f"decision AS decision_{side}") for side in "ab"
     )
     return (
-        attach(attach(side_a, candidates.distinct(), ["file_a"]), side_b, [*NUMBER, "file_b"])
+        attach(attach_salted(side_a, candidates.distinct(), "file_a", "inner"), side_b, [*NUMBER, "file_b"])
         .groupBy("file_a", "file_b", "sizes")
         .agg(
             F.count("*").alias("shared_numbers"),

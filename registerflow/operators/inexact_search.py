@@ -28,8 +28,9 @@ def partial_matches(requests: DataFrame, register: DataFrame, shown: int = 10) -
     )
     typed_widths = fragments.where("code IS NOT NULL").agg(F.collect_set(F.length("fragment"))).scalar()
     runs = _digit_runs(_spread(register.select(*NUMBER).distinct()), typed_widths)
-    # A number that contains a fragment twice counts at the first place only.
-    matches = materialize(
+    # A number that contains a fragment twice counts at the first place only. Matches are many times the
+    # register, so they are never stored: each of the two reductions below forms them anew within its tasks.
+    matches = (
         runs.join(fragments, "code", "left_semi")
         .withColumn("first_start", once(F.expr("instr(string(application_number), substr(string(code), 2))")))
         .where("start = first_start")

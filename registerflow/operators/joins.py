@@ -7,14 +7,15 @@ own, which can be split, and it lets a null key (an undated period) match itself
 forced into a broadcast; Spark chooses one where the size allows it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerflow.session import task_count
+from registerflow.sources.scratch import materialize
 
 PARTNERS_PER_SHARD = 64
 SHARDS_PER_TASK = 4
-MOST_SALTED_KEYS = 100
+OUTPUT_PER_SHARD = 1024
 
 
 def attach(rows: DataFrame, details: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
@@ -24,18 +25,28 @@ def attach(rows: DataFrame, details: DataFrame, key: list[str], how: str = "inne
     return rows.join(details.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def attach_salted(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """A left `attach` for details that multiply the size of a row, which adaptive execution cannot foresee.
+def attach_salted(
+    rows: DataFrame, details: DataFrame, key: str, how: str = "left", weight: Column | None = None
+) -> DataFrame:
+    """A join with details that multiply the size of a row, which adaptive execution cannot foresee.
 
-    One pass over `rows` finds the hottest keys. Their rows are salted, and their details repeated for each salt.
+    A key's output is its rows times its details, each of which counts with its `weight`, by default 1.
+    Every key gets as many shards as its output needs, but never more than it has rows. Its rows are
+    salted, and its details repeated for each shard. `rows` is read twice, and a null key matches nothing.
     """
-    shards = SHARDS_PER_TASK * task_count(rows.sparkSession)
-    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key}, {MOST_SALTED_KEYS})").first()
-    hot = [value for value, count in commonest if count > max(total / shards, shards)]
-    salts = F.when(F.col(key).isin(hot) | F.isnull(key), shards).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return attach(salted, repeated, [key, "_salt"], "left").drop("_salt")
+    spark, details = rows.sparkSession, materialize(details)
+    tasks = max(task_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    weights = details.select(key, F.lit(0), F.lit(1) if weight is None else weight)
+    loads = rows.selectExpr(key, "1 AS rows", "0 AS weight").union(weights)
+    needed = F.ceil(F.sum("rows") / OUTPUT_PER_SHARD * F.greatest(F.sum("weight"), F.lit(1)))
+    granted = F.least(needed, F.sum("rows"), F.lit(SHARDS_PER_TASK * tasks))
+    hot = loads.groupBy(key).agg(granted.alias("_shard")).where("_shard > 1")
+
+    shards = F.coalesce("_shard", F.lit(1))
+    salted = attach(rows, hot, [key], "left").withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), shards))
+    repeated = attach(details, hot, [key], "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    joined = salted.repartition(tasks, key, "_shard").join(repeated.hint("merge"), [key, "_shard"], how)
+    return joined.select(*rows.columns, *details.drop(key).columns)
 
 
 def matching(rows: DataFrame, other: DataFrame, key: list[str], unique: bool = False) -> DataFrame:

@@ -59,7 +59,7 @@ def responses(requests: DataFrame, register: DataFrame) -> DataFrame:
         .groupBy(*NUMBER)
         .agg(F.sort_array(F.collect_list(sortable))["entry"].alias("results"))
     )
-    return attach_salted(asked, found, *NUMBER).select(
+    return attach_salted(asked, found, *NUMBER, weight=F.size("results")).select(
         "request_id",
         F.isnotnull("results").alias("success"),
         F.when(F.isnull("results"), message).alias("message"),

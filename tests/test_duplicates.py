@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from registerflow.operators import duplicates
 from registerflow.operators.components import component_roots
 from registerflow.session import temporary_settings
@@ -28,6 +30,19 @@ def similar_pairs(files: dict[str, list[int]]) -> list[tuple]:
     return [(a, b, shared, shared / either, 0) for a, b, shared, either in pairs if 2 * shared >= either]
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many candidate pairs each verification is given."""
+    counts, verify = [], duplicates._verify
+
+    def counting(candidates, shared):
+        counts.append(candidates.count())
+        return verify(candidates, shared)
+
+    monkeypatch.setattr(duplicates, "_verify", counting)
+    return counts
+
+
 def test_no_similar_pair_is_missed(data):
     files = random_files()
     assert unordered(duplicates.similar_files(register_of(data, files))) == unordered(similar_pairs(files))
@@ -40,24 +55,24 @@ def test_families_are_exact_when_crowds_go_through_hubs(data):
         merged = family[a] | family[b]
         family.update(dict.fromkeys(merged, merged))
     expected = [(name, min(members), len(members), max(members)) for name, members in family.items()]
-    assert unordered(duplicates.edition_families(register_of(data, files), crowd_size=8)) == unordered(expected)
+    assert unordered(duplicates.edition_families(register_of(data, files))) == unordered(expected)
 
 
-def test_neither_a_crowd_of_near_copies_nor_a_hot_number_is_paired_off(data, monkeypatch):
+def test_neither_a_crowd_of_near_copies_nor_a_hot_number_is_paired_off(data, compared):
     files = {f"copy{index:04}": [*range(8), 1000 + index] for index in range(1500)}
     files |= {f"other{index:04}": [0, 5000 + index] for index in range(1500)}
-    compared, verify = [], duplicates._verify
-
-    def counting(candidates, shared):
-        compared.append(candidates.count())
-        return verify(candidates, shared)
-
-    monkeypatch.setattr(duplicates, "_verify", counting)
     sizes = duplicates.edition_families(register_of(data, files)).groupBy("family_size").count()
     assert dict(sizes.collect()) == {1500: 1500, 1: 1500}
     assert sum(compared) <= 1500 * 8 * duplicates.HUBS_PER_NUMBER
 
 
+@pytest.mark.parametrize(("search", "count"), [(duplicates.similar_files, 1000), (duplicates.edition_families, 2000)])
+def test_unrelated_files_over_common_numbers_are_hardly_ever_verified(data, compared, search, count):
+    draw = random.Random(7)
+    search(register_of(data, {f"f{index}": draw.sample(range(200), 20) for index in range(count)}))
+    assert compared and sum(compared) < count / 10
+
+
 def test_equal_content_ignores_order_and_repeats(data):
     files = {"a": list(range(50)), "b": [7, *reversed(range(50))]}
     files |= {f"without {gap}": [number for number in range(50) if number != gap] for gap in range(5)}
