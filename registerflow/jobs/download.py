@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from registerflow.functions.dates import utc_now
 from registerflow.functions.urls import base_name
 from registerflow.operators.files import first_good_bodies
-from registerflow.operators.harvest import new_links, page_links, with_address
+from registerflow.operators.harvest import is_good_response, new_links, page_links, with_address
+from registerflow.operators.joins import matching
 from registerflow.session import task_count
 from registerflow.sources.folders import create_folder, save_files
 from registerflow.sources.scratch import materialize
@@ -28,8 +29,9 @@ def download(warehouse: Warehouse, pages: DataFrame, responses: DataFrame, held:
     The status is 'saved', 'failed' or 'no_response'; a failure does not affect other files.
     """
     known = held.unionByName(manifest(warehouse).read())
-    wanted = with_address(new_links(page_links(pages), known))
-    bodies = first_good_bodies(responses, "url").selectExpr("url AS abs_url", "content", "true AS answered")
+    wanted = materialize(with_address(new_links(page_links(pages), known)).select("file_name", "page_id", "abs_url"))
+    answers = matching(responses.withColumnRenamed("url", "abs_url"), wanted, ["abs_url"])
+    bodies = first_good_bodies(answers, "abs_url").withColumn("answered", F.lit(True))
     # Bodies are far larger in memory than on disk, so their size estimate must not lead to a broadcast.
     files = wanted.join(bodies.hint("merge"), "abs_url", "left")
     results = _save(warehouse, files.select("file_name", "page_id", "abs_url", "answered", "content"))
@@ -40,14 +42,14 @@ def download(warehouse: Warehouse, pages: DataFrame, responses: DataFrame, held:
     return results.selectExpr("file_name", "page_id", "abs_url", status, "size_bytes", "sha256")
 
 
-def unpack_responses(warehouse: Warehouse, responses: DataFrame) -> str:
-    """Restore the download folder from archived responses, and return its path.
+def unpack_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Restore the download folder from archived responses, and return the `folder` and `file_name` of each file.
 
     A file is named after the end of its address, and the earliest good response wins a name.
     """
-    named = responses.withColumn("file_name", base_name("url"))
-    _save(warehouse, first_good_bodies(named, "file_name").repartition(task_count(warehouse.spark), "file_name"))
-    return warehouse.path(DOWNLOADS)
+    named = responses.where(is_good_response("content")).withColumn("file_name", base_name("url"))
+    bodies = first_good_bodies(named, "file_name").repartition(task_count(warehouse.spark), "file_name")
+    return _save(warehouse, bodies).select("folder", "file_name")
 
 
 def _save(warehouse: Warehouse, files: DataFrame) -> DataFrame:

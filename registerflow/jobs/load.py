@@ -10,10 +10,12 @@ from registerflow.functions.dates import utc_now
 from registerflow.operators.changes import as_register_rows
 from registerflow.operators.files import documents
 from registerflow.operators.joins import matching
+from registerflow.operators.ordering import first_per_key
 from registerflow.operators.pdf_tables import grid_table_rows
-from registerflow.operators.periods import with_period
-from registerflow.operators.rows import EDITION_ORDER, document_rows, first_listings, invalid_rows
+from registerflow.operators.periods import with_name_period, with_period
+from registerflow.operators.rows import EDITION_ORDER, checked_rows, document_rows, first_listings, invalid_rows
 from registerflow.sources.folders import list_folder, read_files
+from registerflow.sources.scratch import materialize
 from registerflow.sources.tables import POSITION, REGISTER_KEY
 from registerflow.sources.warehouse import Table, Warehouse
 
@@ -34,15 +36,16 @@ def quarantine(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 def rebuild(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Replace the register by the listings in the extracted `rows`, and return it as written.
 
-    Readers see the earlier register until the new one is complete. It is laid out by period and list,
-    so that filters on dates skip data files, and later corrections rewrite few of them.
+    Readers see the earlier register until the new one is complete. Its files are cut by period and
+    sorted by number, so filters on either skip most of the data, and corrections rewrite few files.
     """
-    quarantine(warehouse, rows)
+    checked = materialize(checked_rows(rows))
+    quarantine(warehouse, checked.where("application_number IS NULL").select(*rows.columns))
+    valid = checked.where("application_number IS NOT NULL").drop("cells").withColumnRenamed("file_name", "source_file")
     by_period = (
-        with_period(first_listings(rows), rows)
+        with_name_period(first_per_key(valid, REGISTER_KEY, POSITION), "source_file")
         .withColumn("block", F.expr(f"application_number DIV {NUMBERS_PER_BLOCK}"))
         .hint("rebalance", "date_range_start", "block")
-        .sortWithinPartitions("date_range_start", "source_file")
     )
     register = warehouse.register().overwrite(as_register_rows(by_period, utc_now()))
     _report(warehouse, register)
@@ -57,7 +60,7 @@ def load_folder(warehouse: Warehouse, folder: str, extract: Extractor = grid_tab
 def load_files(warehouse: Warehouse, files: DataFrame, extract: Extractor = grid_table_rows) -> DataFrame:
     """`rebuild` from the PDFs among `files`. Those that cannot be read are listed in `unreadable_files`.
 
-    `files` gives each `folder` and `file_name`. For a folder too large to list, take them from the manifest.
+    `files` gives each `folder` and `file_name`, as a manifest does. A file that is gone counts as unreadable.
     """
     rows = extract(read_files(documents(files).select("folder", "file_name")), ["file_name"])
     warehouse.publish("unreadable_files", rows.where("status = 'unreadable'").select("file_name"))
@@ -77,7 +80,7 @@ def append_documents(warehouse: Warehouse, docs: DataFrame) -> DataFrame:
     quarantined = warehouse.table("rejected_document_rows", rejected.schema)
     quarantined.insert_missing(rejected, ["doc_id", *POSITION], within=docs.select("doc_id"))
 
-    added = _append_missing(warehouse.register(), first_listings(rows, [*EDITION_ORDER, *POSITION]), docs)
+    added = append_missing(warehouse.register(), first_listings(rows, [*EDITION_ORDER, *POSITION]), docs)
     _report(warehouse, added)
     return added
 
@@ -89,7 +92,7 @@ def resume(warehouse: Warehouse, held: DataFrame, rows: DataFrame) -> DataFrame:
     """
     files, register = documents(held), warehouse.register()
     stored = register.read()
-    added = _append_missing(register, first_listings(matching(rows, files, ["file_name"], unique=True)), files)
+    added = append_missing(register, first_listings(matching(rows, files, ["file_name"], unique=True)), files)
 
     counts = (
         stored.selectExpr("source_file AS file_name", "false AS is_new")
@@ -104,8 +107,9 @@ def resume(warehouse: Warehouse, held: DataFrame, rows: DataFrame) -> DataFrame:
     return warehouse.publish("load_progress", progress.selectExpr("*", "rows_before + rows_added AS rows_after", state))
 
 
-def _append_missing(register: Table, listings: DataFrame, files: DataFrame) -> DataFrame:
-    """Listings come sorted by their key out of the de-duplication, which a merge join can reuse."""
+def append_missing(register: Table, listings: DataFrame, files: DataFrame) -> DataFrame:
+    """Date and add those `listings` of some `files` that the register lacks, and return them as written."""
+    # Listings come sorted by their key out of the de-duplication, which a merge join can reuse.
     stored = register.read_groups(files.selectExpr("file_name AS source_file"))
     missing = listings.join(stored.hint("merge"), REGISTER_KEY, "left_anti")
     return register.append(as_register_rows(with_period(missing, files), utc_now()))

@@ -17,7 +17,7 @@ from registerflow.operators.rows import valid_rows
 from registerflow.operators.runs import WEEK, run_ledger
 from registerflow.sources.folders import read_files, save_files
 from registerflow.sources.scratch import materialize
-from registerflow.sources.tables import POSITION, REGISTER_KEY, SCHEMAS
+from registerflow.sources.tables import POSITION, REGISTER_KEY
 from registerflow.sources.warehouse import Warehouse
 
 
@@ -27,6 +27,9 @@ class WeeklyRefresh:
     Every publisher has its own download folder and, under its `url`, its own register. Each step
     records its work only when it is done, and the ledger comes last. So after a stop the job redoes
     the unrecorded runs, keeps the files that are there, and loads those that are not loaded yet.
+
+    A file that cannot be written makes its run an error, and the next refresh tries it again. One that
+    vanishes before its load counts as unreadable. Neither holds up any other file.
     """
 
     def __init__(self, warehouse: Warehouse, extract: Extractor = grid_table_rows):
@@ -35,7 +38,7 @@ class WeeklyRefresh:
         self.saved = warehouse.table(
             "saved_files", "url STRING, file_name STRING, page_id BIGINT, size_bytes BIGINT, sha256 STRING"
         )
-        self.registers = warehouse.table("publisher_registers", f"url STRING, {SCHEMAS['decision_register']}")
+        self.registers = warehouse.publisher_registers()
         self.loaded = warehouse.table("loaded_files", "url STRING, file_name STRING, status STRING")
         self.flags = warehouse.table("closed_weeks", "url STRING, week_key STRING, page_id BIGINT")
         self.ledger = warehouse.table(
@@ -52,8 +55,11 @@ class WeeklyRefresh:
         saves = replay_saves(links)
         self._download(saves, responses)
         self._load()
-        self.flags.insert_missing(saves.where("closes_week").select(*WEEK, "page_id").distinct(), ["page_id"])
-        self.ledger.append(replay_outcomes(runs.withColumn("link_count", F.array_size("hrefs")), links, saves))
+        written = self.saved.read().select(*OWN_FILE, F.lit(True).alias("written"))
+        saves = attach(saves, written, OWN_FILE, "left").fillna(False, ["written"])
+        outcomes = materialize(replay_outcomes(runs.withColumn("link_count", F.array_size("hrefs")), links, saves))
+        self.flags.insert_missing(outcomes.where("outcome = 'loaded'"), ["page_id"])
+        self.ledger.append(outcomes)
         return self.ledger.read()
 
     def folder(self, url: Column) -> Column:
@@ -87,7 +93,7 @@ class WeeklyRefresh:
         wanted = matching(responses.withColumnRenamed("url", "abs_url"), unsaved, ["abs_url"])
         files = attach(unsaved, first_good_bodies(wanted, "abs_url").hint("merge"), ["abs_url"])
         folder = self.folder(F.col("url")).alias("folder")
-        self.saved.append(save_files(files.select(*OWN_FILE, "page_id", folder, "content")))
+        self.saved.append(save_files(files.select(*OWN_FILE, "page_id", folder, "content")).dropna(subset="sha256"))
 
     def _load(self) -> None:
         files = self.saved.read().join(self.loaded.read(), OWN_FILE, "left_anti").select(*OWN_FILE)

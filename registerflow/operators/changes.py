@@ -11,11 +11,8 @@ from registerflow.sources.tables import PERIOD, REGISTER_KEY
 
 
 def as_register_rows(listings: DataFrame, loaded_at: Column) -> DataFrame:
-    """Give dated listings their load time and an `id`.
-
-    The id is derived from the key, so reloading reproduces it. It serves only to break ties.
-    """
-    return listings.withColumns({"id": F.xxhash64(*REGISTER_KEY), "processed_date": loaded_at})
+    """Give dated listings their load time. Their `id` stays null until a register stores them."""
+    return listings.withColumns({"id": F.lit(None).cast("long"), "processed_date": loaded_at})
 
 
 def is_usable_document() -> Column:
@@ -37,7 +34,7 @@ def latest_editions(documents: DataFrame) -> DataFrame:
 def edition_changes(register: DataFrame, documents: DataFrame, editions: DataFrame, loaded_at: Column) -> DataFrame:
     """Compare the files in `editions` with what the register holds of them.
 
-    Each key gives a register row as it should be afterwards, its `stored_decision`, and an `action`:
+    Each key gives a register row as it should be afterwards, and an `action`:
     'inserted', 'updated', 'deleted' or 'unchanged'. Stored rows keep their id and their dates.
     """
     chosen = documents.join(editions.select("doc_id"), "doc_id", "left_semi")
@@ -57,7 +54,6 @@ def edition_changes(register: DataFrame, documents: DataFrame, editions: DataFra
             *(f"if(stored.decision IS NULL, edition.{name}, stored.{name}) AS {name}" for name in (*PERIOD, "id")),
             """if(edition.decision IS NULL OR edition.decision = stored.decision,
                 stored.processed_date, edition.processed_date) AS processed_date""",
-            "stored.decision AS stored_decision",
             action,
         )
     )

@@ -3,10 +3,13 @@
 A run walks its page's links in order, saves each file that its publisher's folder lacks, and stops
 at the first that cannot be fetched. A run that saves something without stopping closes its week,
 and the later runs of that week are skipped. What a run does thus depends on all runs before it.
+
+Only that dependence is replayed in order. Aggregates first settle whatever does not hinge on it, and
+merge the files that must share their fate, so a page with a million new links is a single step.
 """
 
-from functools import reduce
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -14,65 +17,101 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerflow.operators.harvest import LINK_ORDER, PAGE_ORDER
-from registerflow.operators.joins import attach, matching, missing_from
-from registerflow.operators.ordering import with_preceding
+from registerflow.operators.joins import attach
+from registerflow.operators.ordering import first_per_key
 from registerflow.operators.runs import WEEK
 from registerflow.sources.scratch import materialize
 
 OWN_FILE = ["url", "file_name"]
-LINKS_PER_PASS = 200_000
+STEP = ["page_id", "gate", "bundle"]
+STEPS_PER_BATCH = 10_000
 
 
-def replay_saves(links: DataFrame, links_per_pass: int = LINKS_PER_PASS) -> DataFrame:
+def replay_saves(links: DataFrame) -> DataFrame:
     """The links whose file gets saved, each with `closes_week` for its run.
 
     `links` are the links to absent files on the pages of open weeks, with `week_key` and whether they
-    are `fetchable`. Publishers are replayed in parallel, and only with the runs that could save
-    something. No task sees much more than `links_per_pass` links of one publisher: a longer history
-    takes several passes, and between them joins discard all that the saves so far have made moot.
+    are `fetchable`. They are read a fixed number of times, however long a publisher's history is.
+    """
+    bundled = bundled_links(links)
+    steps = bundled.select(*WEEK, "fetched_at", *STEP, "fetchable").distinct()
+    in_order = steps.repartition("url").sortWithinPartitions("url", *PAGE_ORDER, "gate")
+    saving = in_order.mapInArrow(_walk_batches, "page_id BIGINT, gate BIGINT, bundle STRING, closes_week BOOLEAN")
+    return materialize(attach(bundled, saving, STEP).select(*links.columns, "closes_week"))
+
+
+def bundled_links(links: DataFrame) -> DataFrame:
+    """The links that can change what gets saved, each with its `gate` and its file's `bundle`.
+
+    The gate is 0 for a link that its run is sure to reach, and else follows its position. Files that have
+    the same runs and gates form a bundle: they are all saved at once, or not at all.
+    """
+    undecided = materialize(_undecided(links))
+    reach = undecided.groupBy("page_id").agg(
+        F.expr("min(pos) FILTER (WHERE hopeless) AS last_pos"),
+        F.expr("min(pos) FILTER (WHERE fetchable) AS first_save"),
+    )
+    useful = attach(undecided, reach.where("first_save <= coalesce(last_pos, first_save)"), ["page_id"])
+    reachable = useful.where("pos <= coalesce(last_pos, pos)").select(*links.columns, "gate")
+    # Of a week's sure links to a file only the first counts: if its run is skipped, so are the later ones.
+    by_run = reachable.withColumn("unsure_in", F.expr("if(gate > 0, page_id, NULL)"))
+    chances = materialize(first_per_key(by_run, [*OWN_FILE, "week_key", "unsure_in", "gate"], LINK_ORDER))
+
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "page_id", "gate")) for half in range(2))
+    return attach(chances, chances.groupBy(*OWN_FILE).agg(F.concat_ws(" ", *halves).alias("bundle")), OWN_FILE)
+
+
+def _undecided(links: DataFrame) -> DataFrame:
+    """The links up to the one by which their file is certainly saved, with their `gate`.
+
+    That is a sure link in its week's first run, which is never skipped. A link is `hopeless` if it
+    cannot be fetched and no earlier one could have saved the file, so that it stops its run.
     """
-    saves = []
-    while True:
-        runs = links.groupBy("url", *PAGE_ORDER).agg(
-            F.count("*").alias("link_count"), F.bool_or("fetchable").alias("may_save")
-        )
-        runs = runs.where("may_save")
-        finishes = runs.groupBy("url").sum("link_count").where(F.col("sum(link_count)") > links_per_pass).isEmpty()
-        if not finishes:
-            runs = with_preceding(materialize(runs), ["url"], PAGE_ORDER, links_before=(F.sum, F.col("link_count")))
-            runs = materialize(runs.where(F.zeroifnull("links_before") < links_per_pass))
-        walked = matching(links, runs, ["page_id"], unique=True).withColumn("closes_week", F.lit(False))
-        saves.append(materialize(walked.groupBy("url").applyInArrow(_walk, walked.schema)))
-        if finishes:
-            return reduce(DataFrame.union, saves)
-        links = missing_from(links, runs, ["page_id"], unique=True)
-        links = missing_from(links, saves[-1].where("closes_week"), WEEK)
-        links = materialize(missing_from(links, saves[-1], OWN_FILE, unique=True))
-
-
-def _walk(links: pa.Table) -> pa.Table:
-    """Replay one publisher's runs, and return the links that they save."""
-    in_order = links.sort_by([(name, "ascending") for name in LINK_ORDER]).to_pylist()
-    saved, closed_by = {}, {}
-    for (page_id, week), run in groupby(in_order, itemgetter("page_id", "week_key")):
-        if week in closed_by:
+    runs = links.groupBy(*WEEK, *PAGE_ORDER).agg(F.expr("min(pos) FILTER (WHERE NOT fetchable) AS first_dead"))
+    openers = runs.groupBy(*WEEK).agg(F.min(F.struct(*PAGE_ORDER))["page_id"].alias("opener"))
+    runs = attach(runs, openers, WEEK).select("page_id", "first_dead", "opener")
+    gated = attach(links, runs, ["page_id"]).withColumn("gate", F.expr("if(pos >= first_dead, pos + 1, 0)"))
+
+    place = F.struct(*LINK_ORDER)
+    files = gated.groupBy(*OWN_FILE).agg(
+        F.min(F.when(F.col("fetchable"), place)).alias("earliest"),
+        F.min(F.when(F.expr("gate = 0 AND page_id = opener"), place)).alias("latest"),
+    )
+    hopeless = (F.isnull("earliest") | (place < F.col("earliest"))).alias("hopeless")
+    undecided = attach(gated, files, OWN_FILE).where(F.isnull("latest") | (place <= F.col("latest")))
+    return undecided.select(*links.columns, "gate", hopeless)
+
+
+def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    steps = chain.from_iterable(batch.to_pylist() for batch in batches)
+    saving = chain.from_iterable(_walk(own) for _, own in groupby(steps, itemgetter("url")))
+    while part := list(islice(saving, STEPS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(part)
+
+
+def _walk(steps: Iterable[dict]) -> Iterator[dict]:
+    """Go through one publisher's steps in order, and yield those that save their bundle."""
+    saved, closed_week = set(), None
+    for (_, week), run in groupby(steps, itemgetter("page_id", "week_key")):
+        if week == closed_week:
             continue
-        saved_before = len(saved)
-        for link in run:
-            if link["fetchable"]:
-                saved.setdefault(link["file_name"], link)
-            elif link["file_name"] not in saved:
+        saves = []
+        for step in run:
+            if step["bundle"] in saved:
+                continue
+            if not step["fetchable"]:
                 break
+            saved.add(step["bundle"])
+            saves.append({name: step[name] for name in STEP})
         else:
-            if len(saved) > saved_before:
-                closed_by[week] = page_id
-    saves = [link | {"closes_week": closed_by.get(link["week_key"]) == link["page_id"]} for link in saved.values()]
-    return pa.Table.from_pylist(saves, links.schema)
+            closed_week = week if saves else closed_week
+        yield from (save | {"closes_week": week == closed_week} for save in saves)
 
 
 def replay_outcomes(runs: DataFrame, links: DataFrame, saves: DataFrame) -> DataFrame:
     """Each run's `outcome` and `files_saved`, given the `links` and `saves` of `replay_saves`.
 
+    A save that was not `written` makes its run an error.
     `runs` tells whether a run was `gated` from the start, and its `link_count`, which is null if its page failed.
     """
     place = F.struct(*LINK_ORDER)
@@ -82,7 +121,7 @@ def replay_outcomes(runs: DataFrame, links: DataFrame, saves: DataFrame) -> Data
         .selectExpr("page_id", "true AS stopped")
     )
     walks = (
-        stopped.union(saves.selectExpr("page_id", "false"))
+        stopped.union(saves.selectExpr("page_id", "NOT written"))
         .groupBy("page_id")
         .agg(F.bool_or("stopped").alias("stopped"), F.expr("count_if(NOT stopped) AS files_saved"))
     )

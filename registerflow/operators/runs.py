@@ -4,7 +4,7 @@ A publisher's week is closed by its first run that both downloaded and loaded so
 nothing new leaves the week open, so that the hourly checks go on.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerflow.functions.dates import seconds_between, week_key
@@ -99,35 +99,25 @@ def outages(ledger: DataFrame, min_failures: int = 3) -> DataFrame:
 
 
 def activity(ledger: DataFrame) -> DataFrame:
-    """Per publisher: the start of its first run, of its last run and of its last successful load."""
+    """Per publisher: the start of its first run and of its last successful load, and since when it is waiting."""
     return ledger.groupBy("url").agg(
         F.min("started_at").alias("first_run_at"),
-        F.max("started_at").alias("last_run_at"),
         F.expr("max(started_at) FILTER (WHERE outcome = 'loaded') AS last_load_at"),
+        F.expr("coalesce(max(started_at) FILTER (WHERE outcome = 'loaded'), min(started_at)) AS waiting_since"),
     )
 
 
-def ended_silences(loads: DataFrame, publishers: DataFrame, hours: int = SILENCE_HOURS) -> DataFrame:
-    """Waits of more than `hours` that a load ended, counted from the load before or from the first run.
+def silences(loads: DataFrame, publishers: DataFrame, now: Column, hours: int = SILENCE_HOURS) -> DataFrame:
+    """Waits of more than `hours`, from a load or the first run until `recovered_at`, or until `now` if that is null.
 
     `loads` holds the `url` and `started_at` of successful runs, and `publishers` is their `activity`.
     """
     marks = materialize(loads.select("url", "started_at").union(publishers.select("url", "first_run_at")).distinct())
-    waits = with_preceding(marks, ["url"], ["started_at"], silent_since=(F.max, F.col("started_at")))
-    return _longer_than(waits.selectExpr("*", "started_at AS recovered_at", "started_at AS until"), hours)
+    ended = with_preceding(marks, ["url"], ["started_at"], silent_since=(F.max, F.col("started_at")))
+    waits = ended.selectExpr("url", "silent_since", "started_at AS recovered_at")
+    return waits.union(publishers.selectExpr("url", "waiting_since", "NULL")).where(silent_seconds(now) > hours * 3600)
 
 
-def open_silences(publishers: DataFrame, hours: int = SILENCE_HOURS) -> DataFrame:
-    """The publishers of `activity` that have waited more than `hours` by the start of anybody's latest run."""
-    waits = publishers.selectExpr(
-        "url", "coalesce(last_load_at, first_run_at) AS silent_since", "CAST(NULL AS TIMESTAMP_NTZ) AS recovered_at"
-    )
-    return _longer_than(waits.withColumn("until", publishers.agg(F.max("last_run_at")).scalar()), hours)
-
-
-def _longer_than(waits: DataFrame, hours: int) -> DataFrame:
-    return (
-        waits.withColumn("seconds", seconds_between(F.col("silent_since"), F.col("until")))
-        .where(F.col("seconds") > hours * 3600)
-        .selectExpr("url", "silent_since", "recovered_at", "seconds DIV 3600 AS silent_hours")
-    )
+def silent_seconds(now: Column) -> Column:
+    """How long one of `silences` has lasted."""
+    return seconds_between(F.col("silent_since"), F.coalesce("recovered_at", now))

@@ -4,6 +4,8 @@ Each starts by counting the register per period or decision. Tasks do most of th
 shuffle, and what remains is bounded by the calendar, not by the size of the register.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,12 +116,11 @@ def _with_coverage_texts(span: DataFrame) -> DataFrame:
 
 def freshness(register: DataFrame) -> DataFrame:
     """One row: the last load time, its text, and when the files of `register` (read as stored) last changed."""
-    latest = register.selectExpr(
-        "max(processed_date) AS last_processed", "max(_metadata.file_modification_time) AS modified"
-    )
+    files = register.sparkSession.read.format("binaryFile").load([unquote(file) for file in register.inputFiles()])
+    modified = files.agg(F.max("modificationTime")).scalar()
     shown = F.coalesce(display.long_timestamp(F.col("last_processed")), F.lit(display.NO_UPDATE_TIME))
-    return latest.select(
-        "last_processed", shown.alias("last_update_time"), to_utc(F.col("modified")).alias("stored_at")
+    return register.selectExpr("max(processed_date) AS last_processed").select(
+        "last_processed", shown.alias("last_update_time"), to_utc(modified).alias("stored_at")
     )
 
 

@@ -72,8 +72,8 @@ def rebuild_register(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def load_pdf_folder(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Restore the download folder from the archived responses, and rebuild the register from its PDFs."""
     warehouse = Warehouse(spark, warehouse_dir)
-    folder = unpack_responses(warehouse, read_table(spark, data_dir, "file_responses"))
-    return load.load_folder(warehouse, folder).select(*LISTING, "processed_date")
+    restored = unpack_responses(warehouse, read_table(spark, data_dir, "file_responses"))
+    return load.load_files(warehouse, restored).select(*LISTING, "processed_date")
 
 
 def append_register(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -6,8 +6,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-FILE_OPEN_COST = "spark.sql.files.openCostInBytes"
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -16,7 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    FILE_OPEN_COST: "64k",
+    # Pages and table rows compress up to thirtyfold, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "64k",
 }
 
 
@@ -26,15 +25,6 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_small_files(spark: SparkSession) -> None:
-    """Let several tasks share a file below 4 MB, unless the session has its own setting for that.
-
-    Pages and table rows compress up to thirtyfold, so a small file is still a lot of work.
-    """
-    if spark.conf.get(FILE_OPEN_COST, None) is None:
-        spark.conf.set(FILE_OPEN_COST, SETTINGS[FILE_OPEN_COST])
-
-
 @contextmanager
 def temporary_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

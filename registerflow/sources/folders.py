@@ -17,30 +17,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from registerflow.session import task_count
+from registerflow.sources.scratch import materialize
 from registerflow.sources.warehouse import qualified
 
 MAX_NAME_BYTES = 255
+NAMES_PER_BATCH = 10_000
 _ALIAS = re.compile(r"[0-9a-f]{64}\.aliased")
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `folder`, `file_name`, `size_bytes` and `modified_at` of each file directly in a folder, if it exists."""
+    """The `folder` and `file_name` of each file directly in a folder, if it exists. An executor does the listing."""
     folder = qualified(spark, folder)
-    file_system, path = locate(folder)
-    found = [info for info in file_system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if info.is_file]
-    listing = pa.table(
-        {
-            "file_name": pa.array((_real_name(folder, info.base_name) for info in found), pa.string()),
-            "size_bytes": pa.array((info.size for info in found), pa.int64()),
-            "modified_at": pa.array((info.mtime_ns // 1000 for info in found), pa.timestamp("us")),
-        }
-    )
-    files = spark.createDataFrame(listing, "file_name STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ")
-    return files.withColumn("folder", F.lit(folder))
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = locate(folder)
+        found = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        for start in range(0, len(found), NAMES_PER_BATCH):
+            part = found[start : start + NAMES_PER_BATCH]
+            names = (_real_name(folder, info.base_name) for info in part if info.is_file)
+            yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+
+    names = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name STRING")
+    return materialize(names).withColumn("folder", F.lit(folder))
 
 
 def read_files(files: DataFrame, files_per_batch: int = 64) -> DataFrame:
-    """Add the `content` of each row's `file_name` in its `folder`."""
+    """Add the `content` of each row's `file_name` in its `folder`; null if no such file is there."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,16 +58,19 @@ def read_files(files: DataFrame, files_per_batch: int = 64) -> DataFrame:
 def save_files(files: DataFrame) -> DataFrame:
     """Write each row's `content` as its `file_name` in its `folder`, when the result is computed.
 
-    `size_bytes` and `sha256` take the place of `content`, and are null where it was. A file that
-    exists is kept, so repeated tasks save nothing twice.
+    `size_bytes` and `sha256` take the place of `content`. They are null where it was, and where a
+    folder has the file's name. An equal file is left alone, so repeated tasks save nothing twice. A
+    different one is replaced, after its bytes are kept in a hidden file. If the storage itself fails,
+    so does the task, and Spark tries it again.
     """
 
     def save_one(folder: str, file_name: str, content: bytes | None) -> tuple[int | None, str | None]:
-        if content is None:
+        if content is None or (kind := _kind(folder, file_name)) == fs.FileType.Directory:
             return None, None
-        try:
-            content = read_file(folder, file_name)
-        except FileNotFoundError:
+        present = read_file(folder, file_name) if kind == fs.FileType.File else None
+        if present != content:
+            if present is not None:
+                write_file(folder, f".{hashlib.sha256(present).hexdigest()}.replaced", present)
             write_file(folder, file_name, content)
         return len(content), hashlib.sha256(content).hexdigest()
 
@@ -88,11 +93,16 @@ def create_folder(folder: str) -> None:
     file_system.create_dir(path)
 
 
-def read_file(folder: str, name: str) -> bytes:
-    """The bytes of one file in a folder that is given with its scheme."""
+def read_file(folder: str, name: str) -> bytes | None:
+    """The bytes of one file in a folder that is given with its scheme, or None if no such file is there."""
     file_system, path = locate(folder)
-    with file_system.open_input_file(f"{path}/{_stored_name(name)}") as stream:
-        return stream.read()
+    try:
+        with file_system.open_input_file(f"{path}/{_stored_name(name)}") as stream:
+            return stream.read()
+    except OSError:
+        if _kind(folder, name) == fs.FileType.File:
+            raise
+        return None
 
 
 def write_file(folder: str, name: str, content: bytes) -> None:
@@ -107,6 +117,11 @@ def write_file(folder: str, name: str, content: bytes) -> None:
     file_system.move(draft, f"{path}/{stored_name}")
 
 
+def _kind(folder: str, name: str) -> fs.FileType:
+    file_system, path = locate(folder)
+    return file_system.get_file_info(f"{path}/{_stored_name(name)}").type
+
+
 def _stored_name(name: str) -> str:
     if name in ("", ".", "..") or re.search("[/\0]", name) or len(name.encode()) > MAX_NAME_BYTES:
         return f"{hashlib.sha256(name.encode()).hexdigest()}.aliased"
@@ -114,7 +129,8 @@ def _stored_name(name: str) -> str:
 
 
 def _real_name(folder: str, stored_name: str) -> str:
-    return read_file(folder, f"{stored_name}.name").decode() if _ALIAS.fullmatch(stored_name) else stored_name
+    name = read_file(folder, f"{stored_name}.name") if _ALIAS.fullmatch(stored_name) else None
+    return stored_name if name is None else name.decode()
 
 
 _file_systems: dict[str, tuple[fs.FileSystem, str]] = {}

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registerflow.session import split_small_files
-
 SCHEMAS = {
     "listing_pages": "page_id BIGINT, url STRING, fetched_at TIMESTAMP_NTZ, http_status INT, html STRING",
     "file_responses": "response_id BIGINT, url STRING, fetched_at TIMESTAMP_NTZ, http_status INT, content BINARY",
@@ -28,7 +26,6 @@ LISTING = [*REGISTER_KEY, "decision", *PERIOD]
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    split_small_files(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -39,7 +36,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read an input table as a stream of its files: those present now and those that arrive later."""
-    split_small_files(spark)
     # The file source accepts a single file only if the path is a glob, hence the braces.
     return (
         spark.readStream.schema(SCHEMAS[name])

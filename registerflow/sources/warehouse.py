@@ -9,18 +9,20 @@ import json
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DateType, StructType, TimestampNTZType
 
 from registerflow.operators.joins import matching, missing_from
 from registerflow.sources.scratch import materialize, scratch_path
-from registerflow.sources.tables import SCHEMAS
+from registerflow.sources.tables import POSITION, SCHEMAS
 
-# Below this many files, finding out which of them to skip costs more than reading them all.
-FEW_FILES = 32
+# A filter for the scan is made of at most this many ranges, which together cover all wanted values.
+SCAN_RANGES = 256
 # A Parquet file without rows is smaller than this.
 FOOTER_BYTES = 4096
+# New ids count each task's rows above this many bits, which hold the number of the task.
+TASK_BITS = 22
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -42,10 +44,18 @@ class Versions:
 
     def latest(self) -> dict:
         """The current document; `{"version": 0}` before the first commit."""
-        found = self._file_system.globStatus(self._folder.suffix("/*.json"))
-        if not found:
+        # Versions count up without gaps, so a few probes find the last one however many there are.
+        version, step = 0, 1
+        while step:
+            found = self._file_system.exists(self._document(version + step))
+            version, step = (version + step, step * 2) if found else (version, step // 2)
+        return self.read(version)
+
+    def read(self, version: int) -> dict:
+        """The document of one version."""
+        if not version:
             return {"version": 0}
-        stream = self._file_system.open(found[-1].getPath())
+        stream = self._file_system.open(self._document(version))
         try:
             return json.loads(stream.readAllBytes())
         finally:
@@ -54,7 +64,7 @@ class Versions:
     def commit(self, previous: dict, **content) -> None:
         """Publish the successor of `previous` by renaming a finished draft."""
         version = previous["version"] + 1
-        draft, target = self._folder.suffix(f"/{uuid4().hex}.draft"), self._folder.suffix(f"/{version:012d}.json")
+        draft, target = self._folder.suffix(f"/{uuid4().hex}.draft"), self._document(version)
         stream = self._file_system.create(draft)
         try:
             stream.write(json.dumps({"version": version, **content}).encode())
@@ -63,38 +73,61 @@ class Versions:
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise RuntimeError(f"Another job has written {target.toString()} in the meantime.")
 
+    def _document(self, version: int):
+        return self._folder.suffix(f"/{version:012d}.json")
+
 
 class Table:
-    """A stored table. It reads as empty until it is first written."""
+    """A stored table. It reads as empty until it is first written.
+
+    Its files are sorted by the column that it is `arranged_by`, and carry a Bloom filter on it,
+    so that a search for some values of that column skips the row groups that lack them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, arranged_by: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.arranged_by = arranged_by
         self._versions = Versions(spark, path)
 
+    def version(self) -> int:
+        """How many writes have completed."""
+        return self._versions.latest()["version"]
+
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._versions.latest()["version"] > 0
+        return self.version() > 0
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later changes do not affect the returned DataFrame."""
+    def notes(self) -> dict:
+        """The values that writes have committed together with their rows."""
+        return self._versions.latest().get("notes", {})
+
+    def stored(self) -> DataFrame:
+        """The rows as they are now, with all stored columns. Later changes do not affect the returned DataFrame."""
         return self._scan(self._versions.latest().get("files", []))
 
-    def read_near(self, rows: DataFrame, column: str) -> DataFrame:
-        """At least the stored rows whose `column` lies within the range that it has in `rows`.
+    def read(self) -> DataFrame:
+        """The `stored` rows as readers should see them."""
+        return self.stored()
+
+    def read_within(self, column: str, ranges: DataFrame) -> DataFrame:
+        """At least the stored rows whose `column` lies between the two columns of some row of `ranges`.
 
-        The range reaches the Parquet scan, so a small batch of rising ids or times skips old files.
+        The condition reaches the Parquet scan, so a small batch skips most of a large table.
         """
-        if len(self._versions.latest().get("files", [])) < FEW_FILES:
-            return self.read()
-        value = F.col(column)
-        low, high, nulls = rows.agg(
-            F.min(value).cast("string"), F.max(value).cast("string"), F.count_if(value.isNull())
-        ).first()
-        kind = self.schema[column].dataType
-        in_range = value.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-        return self.read().where(in_range | value.isNull() if nulls else in_range)
+        files, kind = self._versions.latest().get("files", []), self.schema[column].dataType
+        if not files:
+            return self._scan(files)
+        if not (day := self._day_columns().get(column)):
+            return self._scan(files).where(_covering(F.col(column), kind, ranges))
+        days = ranges.toDF("low", "high").selectExpr("date(low)", "date(high)")
+        rows = self._scan(files, StructType([*self.schema]).add(day, DateType()))
+        return rows.where(F.isnull(day) | _covering(F.col(day), DateType(), days)).drop(day)
+
+    def read_near(self, rows: DataFrame, column: str) -> DataFrame:
+        """At least the stored rows whose `column` has one of the values that it has in `rows`."""
+        return self.read_within(column, rows.select(column, column))
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The stored rows that match a row of `groups` in all its columns.
@@ -103,17 +136,24 @@ class Table:
         """
         return matching(self.read_near(groups, groups.columns[0]), groups, groups.columns)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+    def groups_changed_since(self, version: int, key: list[str]) -> DataFrame:
+        """The values of `key` for which a row has come, gone or changed. Only files that came or went are read."""
+        before, now = (set(state.get("files", [])) for state in (self._versions.read(version), self._versions.latest()))
+        # A row that was merely copied to a new file is there twice, and cancels out.
+        difference = F.bit_xor(F.xxhash64(*self.schema.names)).alias("difference")
+        return self._scan(sorted(before ^ now)).groupBy(*key).agg(difference).where("difference != 0").select(*key)
+
+    def overwrite(self, rows: DataFrame, **notes) -> DataFrame:
         """Replace the whole table, and return the rows as written."""
-        written = self._write(rows)
-        self._commit(self._versions.latest(), written)
+        written = self._write(self._conform(rows))
+        self._commit(self._versions.latest(), written, notes)
         return self._scan(written)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows without touching the stored ones, and return them as written."""
         current = self._versions.latest()
-        written = self._unless_empty(self._write(rows))
-        self._commit(current, current.get("files", []) + written)
+        written = self._unless_empty(self._write(self._conform(rows)))
+        self._commit(current, current.get("files", []) + written, {})
         return self._scan(written)
 
     def insert_missing(self, rows: DataFrame, key: list[str], within: DataFrame | None = None) -> DataFrame:
@@ -124,7 +164,7 @@ class Table:
         stored = self.read() if within is None else self.read_groups(within)
         return self.append(rows.join(stored, key, "left_anti"))
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, **notes) -> None:
         """In one step, drop the stored rows that match a row of `groups` in all its columns, and add `rows`.
 
         Only the data files that hold a dropped row are rewritten. `groups` is read more than once.
@@ -136,8 +176,8 @@ class Table:
             names = {row.data_file for row in matching(located, groups, key).select("data_file").distinct().collect()}
             touched = {file for file in files if _base_name(file) in names}
         kept = missing_from(self._scan(sorted(touched)), groups, key)
-        written = self._unless_empty(self._write(kept.unionByName(rows.select(*self.schema.names))))
-        self._commit(current, [file for file in files if file not in touched] + written)
+        written = self._unless_empty(self._write(kept.unionByName(self._conform(rows))))
+        self._commit(current, [file for file in files if file not in touched] + written, notes)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Store `rows` in place of the stored rows with the same key."""
@@ -149,15 +189,25 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table into evenly sized files, after many small batches."""
-        self.overwrite(self.read().hint("rebalance"))
+        self.overwrite(self.stored().orderBy(self.arranged_by) if self.arranged_by else self.stored().hint("rebalance"))
+
+    def _day_columns(self) -> dict[str, str]:
+        """Spark cannot skip row groups by a time without a zone, so files also hold the day of each such time."""
+        return {field.name: f"_day_of_{field.name}" for field in self.schema if field.dataType == TimestampNTZType()}
 
-    def _scan(self, files: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{file}" for file in files))
+    def _scan(self, files: list[str], schema: StructType | None = None) -> DataFrame:
+        rows = self.spark.read.schema(schema or self.schema).parquet(*(f"{self.path}/{file}" for file in files))
         return rows if files else rows.limit(0)
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).to(self.schema.toNullable())
+
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"data/{uuid4().hex}"
-        rows.select(*self.schema.names).to(self.schema.toNullable()).write.parquet(f"{self.path}/{folder}")
+        folder, options = f"data/{uuid4().hex}", {}
+        rows = rows.withColumns({day: F.col(name).cast("date") for name, day in self._day_columns().items()})
+        if self.arranged_by:
+            rows, options = rows.sortWithinPartitions(self.arranged_by), bloom_filter(self.arranged_by)
+        rows.write.options(**options).parquet(f"{self.path}/{folder}")
         return sorted(f"{folder}/{_base_name(file)}" for file in self._scan([folder]).inputFiles())
 
     def _unless_empty(self, files: list[str]) -> list[str]:
@@ -168,8 +218,36 @@ class Table:
                 return []
         return files
 
-    def _commit(self, previous: dict, files: list[str]) -> None:
-        self._versions.commit(previous, schema=self.schema.jsonValue(), files=files)
+    def _commit(self, previous: dict, files: list[str], notes: dict) -> None:
+        layout = {"schema": self.schema.jsonValue(), "arranged_by": self.arranged_by}
+        self._versions.commit(previous, **layout, files=files, notes=previous.get("notes", {}) | notes)
+
+
+class Register(Table):
+    """A table of listings, arranged by application number. A row that comes without an `id` gets a new one.
+
+    Each listing's position in its list is stored too, where it is known, and survives every rewrite:
+    a row that arrives late has to be weighed against it. Readers do not see it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str = SCHEMAS["decision_register"]):
+        positions = ", ".join(f"{name} INT" for name in POSITION)
+        super().__init__(spark, path, f"{schema}, {positions}", arranged_by="application_number")
+
+    def read(self) -> DataFrame:
+        return self.stored().drop(*POSITION)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        new_id = self.notes().get("last_id", 0) + F.shiftleft(row_in_task, TASK_BITS) + F.spark_partition_id() + 1
+        unknown = {name: F.lit(None).cast("int") for name in POSITION if name not in rows.columns}
+        return super()._conform(rows.withColumns({"id": F.coalesce("id", new_id), **unknown}))
+
+    def _commit(self, previous: dict, files: list[str], notes: dict) -> None:
+        if added := set(files) - set(previous.get("files", [])):
+            last_id = F.greatest(F.max("id"), F.lit(previous.get("notes", {}).get("last_id", 0)))
+            notes = notes | {"last_id": self._scan(sorted(added)).agg(last_id).first()[0]}
+        super()._commit(previous, files, notes)
 
 
 class Warehouse:
@@ -183,37 +261,77 @@ class Warehouse:
         """Where the entry `name` lives."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: StructType | str | None = None) -> Table:
-        """The table `name`. The schema may be left out once the table has been written."""
-        if schema is None:
-            stored = Versions(self.spark, self.path(name)).latest()
-            if "schema" not in stored:
+    def table(self, name: str, schema: StructType | str | None = None, arranged_by: str | None = None) -> Table:
+        """The table `name`. The schema may be left out once the table has been written, but may not lack a column."""
+        stored = Versions(self.spark, self.path(name)).latest()
+        if "schema" not in stored:
+            if schema is None:
                 raise LookupError(f"There is no table {name} in {self.root}.")
-            schema = StructType.fromJson(stored["schema"])
-        return Table(self.spark, self.path(name), schema)
-
-    def register(self, initial: DataFrame | None = None) -> Table:
+            return Table(self.spark, self.path(name), schema, arranged_by)
+        stored_schema = StructType.fromJson(stored["schema"])
+        table = Table(self.spark, self.path(name), schema or stored_schema, arranged_by or stored.get("arranged_by"))
+        if lost := set(stored_schema.names) - set(table.schema.names):
+            raise ValueError(f"A rewrite of {name} with this schema would lose the columns {sorted(lost)}.")
+        return table
+
+    def register(self, initial: DataFrame | None = None) -> Register:
         """The decision register. If it has never been written, it starts as a copy of `initial`."""
-        register = self.table("decision_register", SCHEMAS["decision_register"])
+        register = Register(self.spark, self.path("decision_register"))
         if initial is not None and not register.exists():
             register.overwrite(initial)
         return register
 
+    def publisher_registers(self) -> Register:
+        """The registers that the weekly refresh keeps apart, told by each publisher's `url`."""
+        return Register(self.spark, self.path("publisher_registers"), f"url STRING, {SCHEMAS['decision_register']}")
+
+    def served_register(self) -> Register | None:
+        """What reports and searches read: the register, or else all publishers' registers, if either was written."""
+        return next((table for table in (self.register(), self.publisher_registers()) if table.exists()), None)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of the table `name`, and return them as written."""
-        return self.table(name, rows.schema).overwrite(rows)
+        return Table(self.spark, self.path(name), rows.schema).overwrite(rows)
 
-    def export(self, name: str, write: Callable[[str], DataFrame]) -> DataFrame:
+    def export(self, name: str, write: Callable[[str], DataFrame], **notes) -> DataFrame:
         """Let `write` fill a new folder, which replaces the export `name` only if it returns."""
         versions, folder = Versions(self.spark, self.path(name)), f"data/{uuid4().hex}"
         result = write(f"{self.path(name)}/{folder}")
-        versions.commit(versions.latest(), folder=folder)
+        versions.commit(versions.latest(), folder=folder, notes=notes)
         return result
 
     def export_folder(self, name: str) -> str:
         """The folder that holds the current export `name`."""
         return f"{self.path(name)}/{Versions(self.spark, self.path(name)).latest()['folder']}"
 
+    def export_notes(self, name: str) -> dict | None:
+        """The notes of the current export `name`, if there is one."""
+        return Versions(self.spark, self.path(name)).latest().get("notes")
+
+
+def bloom_filter(column: str) -> dict[str, str]:
+    """The Parquet options for a Bloom filter on one column, sized to what each row group holds."""
+    return {f"parquet.bloom.filter.enabled#{column}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
+def _covering(value: Column, kind: DataType, ranges: DataFrame) -> Column:
+    """A condition on constants that holds within all `ranges`. Few ranges stay apart, and many run together."""
+    low, high = F.col("low"), F.col("high")
+    bucket = F.when(low.isNotNull(), F.pmod(F.hash(low), F.lit(SCAN_RANGES)))
+    bounds = ranges.toDF("low", "high").groupBy(bucket).agg(F.min(low), F.max(high)).toArrow()
+    united = []
+    for start, end in sorted(zip(*(column.to_numpy() for column in bounds.drop_null().columns[1:]))):
+        if united and start <= united[-1][1]:
+            united[-1][1] = max(united[-1][1], end)
+        else:
+            united.append([start, end])
+
+    condition = value.isNull() if bounds[0].null_count else F.lit(False)
+    for start, end in united:
+        first, last = (F.lit(str(bound)).cast(kind) for bound in (start, end))
+        condition |= (value == first) if start == end else value.between(first, last)
+    return condition
+
 
 def _base_name(path: str) -> str:
     return path.rpartition("/")[2]

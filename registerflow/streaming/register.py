@@ -18,7 +18,6 @@ from registerflow.sources.tables import POSITION, REGISTER_KEY, SCHEMAS
 from registerflow.sources.warehouse import Warehouse
 from registerflow.streaming.runner import catch_up
 
-POSITIONED_REGISTER = f"{SCHEMAS['decision_register']}, page_no INT, table_no INT, row_no INT"
 REJECTED_ROWS = f"{SCHEMAS['extracted_rows']}, reason STRING, lost_record BOOLEAN"
 APPLIED_EDITIONS = "file_name STRING, extracted_at TIMESTAMP_NTZ, doc_id BIGINT"
 DOWNLOAD_QUEUE = "file_name STRING, fetched_at TIMESTAMP_NTZ, page_id BIGINT, pos BIGINT, abs_url STRING"
@@ -28,8 +27,9 @@ def ingest_rows(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Load a stream of extracted rows into the register, and return the register.
 
     Listings are stored with their position, so that an earlier row that arrives later still wins.
+    One without a position, such as a merged correction, is never displaced.
     """
-    register = warehouse.table("decision_register", POSITIONED_REGISTER)
+    register = warehouse.register()
     rejected = warehouse.table("rejected_rows", REJECTED_ROWS)
 
     def apply_batch(batch: DataFrame) -> None:
@@ -39,7 +39,7 @@ def ingest_rows(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         register.upsert(as_register_rows(with_period(winners, batch), utc_now()), REGISTER_KEY)
 
     catch_up(warehouse, "ingest_rows", rows, apply_batch)
-    return register.read().drop(*POSITION)
+    return register.read()
 
 
 def merge_editions(warehouse: Warehouse, docs: DataFrame) -> DataFrame:
@@ -64,10 +64,11 @@ def merge_editions(warehouse: Warehouse, docs: DataFrame) -> DataFrame:
 
 def queue_new_files(warehouse: Warehouse, pages: DataFrame, held: DataFrame) -> DataFrame:
     """Keep `download_queue` at the first link to each file that is not held, and return the queue."""
-    queue = warehouse.table("download_queue", DOWNLOAD_QUEUE)
+    queue = warehouse.table("download_queue", DOWNLOAD_QUEUE, arranged_by="file_name")
 
     def apply_batch(batch: DataFrame) -> None:
-        firsts = _unbeaten(new_links(page_links(batch), held), queue.read(), ["file_name"], LINK_ORDER, wins=lt)
+        links = materialize(new_links(page_links(batch), held))
+        firsts = _unbeaten(links, queue.read_groups(links.select("file_name")), ["file_name"], LINK_ORDER, wins=lt)
         queue.upsert(with_address(firsts), ["file_name"])
 
     catch_up(warehouse, "queue_new_files", pages, apply_batch)

@@ -1,11 +1,11 @@
 """Streams that watch the log of scheduled refreshes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerflow.functions.dates import week_key
-from registerflow.operators.joins import matching
-from registerflow.operators.runs import activity, ended_silences, open_silences, run_ledger, week_flags
+from registerflow.operators.joins import attach
+from registerflow.operators.runs import SILENCE_HOURS, activity, run_ledger, silences, silent_seconds, week_flags
 from registerflow.sources.scratch import materialize
 from registerflow.sources.warehouse import Warehouse
 from registerflow.streaming.runner import catch_up
@@ -13,8 +13,8 @@ from registerflow.streaming.runner import catch_up
 SEEN_RUNS = "run_id BIGINT, url STRING, started_at TIMESTAMP_NTZ, week_key STRING, outcome STRING"
 WEEK_FLAGS = "url STRING, week_key STRING, runs BIGINT, closed BOOLEAN, closed_at TIMESTAMP_NTZ, needless_runs BIGINT"
 LOADS = "url STRING, started_at TIMESTAMP_NTZ"
-ACTIVITY = "url STRING, first_run_at TIMESTAMP_NTZ, last_run_at TIMESTAMP_NTZ, last_load_at TIMESTAMP_NTZ"
-SILENCES = "url STRING, silent_since TIMESTAMP_NTZ, recovered_at TIMESTAMP_NTZ, silent_hours BIGINT"
+ACTIVITY = "url STRING, first_run_at TIMESTAMP_NTZ, last_load_at TIMESTAMP_NTZ, waiting_since TIMESTAMP_NTZ"
+SILENCES = "url STRING, silent_since TIMESTAMP_NTZ, recovered_at TIMESTAMP_NTZ"
 
 
 def track_week_flags(warehouse: Warehouse, run_log: DataFrame) -> DataFrame:
@@ -36,32 +36,39 @@ def track_week_flags(warehouse: Warehouse, run_log: DataFrame) -> DataFrame:
 
 
 def track_silences(warehouse: Warehouse, run_log: DataFrame) -> DataFrame:
-    """Keep `silence_alerts` current from a stream of runs, and return it.
+    """Keep `silence_alerts` current from a stream of runs, and return it with each alert's `silent_hours`.
 
-    Ended silences are worked out again for the publishers in a batch. Open ones are for everybody,
-    from one row per publisher, because a publisher that has stopped reporting is in no batch.
+    The clock is the start of anybody's latest run. It is noted with the table, so open alerts grow
+    without being rewritten. A batch revisits only the publishers whose loads or first run it changes,
+    and those whose wait passes the limit as the clock advances, who may be in no batch at all.
     """
-    loads, publishers = warehouse.table("successful_loads", LOADS), warehouse.table("publisher_activity", ACTIVITY)
-    alerts = warehouse.table("silence_alerts", SILENCES)
+    loads = warehouse.table("successful_loads", LOADS, arranged_by="url")
+    publishers = warehouse.table("publisher_activity", ACTIVITY, arranged_by="url")
+    alerts = warehouse.table("silence_alerts", SILENCES, arranged_by="url")
+    limit = F.make_dt_interval(hours=F.lit(SILENCE_HOURS))
 
     def apply_batch(batch: DataFrame) -> None:
-        runs = materialize(run_ledger(batch))
-        loads.insert_missing(runs.where("outcome = 'loaded'"), ["started_at", "url"])
-        merged = (
-            publishers.read()
-            .union(activity(runs))
-            .groupBy("url")
-            .agg(
-                F.min("first_run_at").alias("first_run_at"),
-                F.max("last_run_at").alias("last_run_at"),
-                F.max("last_load_at").alias("last_load_at"),
-            )
-        )
-        everybody = publishers.overwrite(merged)
-        still_open = open_silences(everybody)
-        affected = materialize(runs.select("url").union(still_open.select("url")).distinct())
-        ended = ended_silences(matching(loads.read(), affected, ["url"]), matching(everybody, affected, ["url"]))
-        alerts.replace_groups(affected, ended.union(still_open))
+        runs = materialize(run_ledger(batch).select("url", "started_at", "outcome").distinct())
+        loaded = runs.where("outcome = 'loaded'")
+        loads.insert_missing(loaded, ["url", "started_at"], within=loaded.select("url"))
+        known = publishers.read_groups(runs.select("url"))
+        earlier_runs = known.selectExpr("url", "stack(2, first_run_at, 'first', last_load_at, 'loaded')")
+        merged = materialize(activity(runs.union(earlier_runs)))
+        moved = attach(runs, merged, ["url"]).where("outcome = 'loaded' OR started_at = first_run_at")
+        moved = moved.select(*merged.columns).distinct()
+        publishers.upsert(moved, ["url"])
+
+        before = _moment(alerts.notes().get("clock"))
+        clock = runs.agg(F.greatest(F.max("started_at"), before).cast("string")).first()[0]
+        overdue = publishers.read_within("waiting_since", runs.limit(1).select(before - limit, _moment(clock) - limit))
+        affected = materialize(moved.union(overdue).distinct())
+        found = silences(loads.read_groups(affected.select("url")), affected, _moment(clock))
+        alerts.replace_groups(affected.select("url"), found, clock=clock)
 
     catch_up(warehouse, "silence_alerts", run_log, apply_batch)
-    return alerts.read()
+    lasting = alerts.read().withColumn("seconds", silent_seconds(_moment(alerts.notes().get("clock"))))
+    return lasting.selectExpr(*alerts.schema.names, "seconds DIV 3600 AS silent_hours")
+
+
+def _moment(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from registerflow.functions.dates import hour_start
 from registerflow.operators.joins import matching, missing_from
 from registerflow.operators.search import answer_rows, hourly_health, request_results
-from registerflow.operators.watches import NOTICE, WATCHER, notices, watches
+from registerflow.operators.watches import NOTICE, WATCH_HOURS, WATCHER, notices, watches
 from registerflow.sources.warehouse import Warehouse
 from registerflow.streaming.runner import catch_up
 
@@ -53,20 +53,26 @@ def notify_watchers(warehouse: Warehouse, requests: DataFrame, listings: DataFra
 
     Either stream may be ahead, so both are remembered and each new row meets the other side's past.
     Remembering a row twice does no harm, as a notice keeps only its earliest request. Nothing is sent from here.
+    All three tables are arranged by time, and a batch reads only the stretches that its rows can reach.
     """
-    watched, listed = warehouse.table("watches", WATCHES), warehouse.table("announced_listings", LISTINGS)
-    outbox = warehouse.table("notice_outbox", OUTBOX)
-    key = [*WATCHER, "source_file"]
+    watched = warehouse.table("watches", WATCHES, arranged_by="requested_at")
+    listed = warehouse.table("announced_listings", LISTINGS, arranged_by="processed_date")
+    outbox = warehouse.table("notice_outbox", OUTBOX, arranged_by="processed_date")
+    key, reach = ["processed_date", *WATCHER, "source_file"], F.make_dt_interval(hours=F.lit(WATCH_HOURS))
 
     def apply_batch(batch: DataFrame) -> None:
-        old_watches = watched.read() if watched.exists() else None
-        new_watches = watched.append(watches(batch.where("request IS NOT NULL").select("request.*")))
         new_listings = listed.append(batch.where("listing IS NOT NULL").select("listing.*"))
-        found = notices(new_watches, listed.read())
+        before_listings = new_listings.select(F.col("processed_date") - reach, "processed_date")
+        old_watches = watched.read_within("requested_at", before_listings) if watched.exists() else None
+        new_watches = watched.append(watches(batch.where("request IS NOT NULL").select("request.*")))
+        after_watches = new_watches.select("requested_at", F.col("requested_at") + reach)
+
+        found = notices(new_watches, listed.read_within("processed_date", after_watches))
         if old_watches is not None:
             found = found.union(notices(matching(old_watches, new_listings, ["application_number"]), new_listings))
         earliest = found.groupBy(*NOTICE).agg(F.min("first_requested_at").alias("first_requested_at"))
-        stored = outbox.read().select(*key, F.col("first_requested_at").alias("stored"))
+        stored = outbox.read_within("processed_date", after_watches.union(before_listings))
+        stored = stored.select(*key, F.col("first_requested_at").alias("stored"))
         outbox.upsert(earliest.join(stored, key, "left").where("stored IS NULL OR first_requested_at < stored"), key)
 
     events = requests.select(F.struct("app_number", "visitor_id", "requested_at").alias("request")).unionByName(

@@ -43,9 +43,3 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def data(spark, tmp_path) -> DataFolder:
     return DataFolder(spark, tmp_path / "data")
-
-
-@pytest.fixture
-def as_if_large(monkeypatch) -> None:
-    """Switch off the shortcuts for small tables, so that small inputs take the paths that large ones do."""
-    monkeypatch.setattr("registerflow.sources.warehouse.FEW_FILES", 1)

@@ -102,3 +102,14 @@ def stopping_before_commit(table_name: str):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(Table, "_commit", commit_or_stop)
         yield
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans of a plan without shuffles have to decode."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(index).metrics().apply("numOutputRows").value() for index in range(leaves.size()))
+
+
+def local(path: str) -> Path:
+    return Path(path.removeprefix("file:"))

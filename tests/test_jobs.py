@@ -2,17 +2,17 @@
 
 import json
 from datetime import UTC, datetime, timedelta
-from pathlib import Path
 
 import pytest
 
 from registerflow.jobs import load, maintain
-from registerflow.jobs.download import manifest
+from registerflow.jobs.download import manifest, unpack_responses
+from registerflow.operators.statistics import freshness
 from registerflow.plans import harvesting, loading, maintenance, reporting, searching
 from registerflow.session import temporary_settings
 from registerflow.sources.folders import read_file
 from tests.documents import decision_list, listing_page
-from tests.support import assert_matches_sql, at, day, frame, stopping_before_commit, unordered
+from tests.support import assert_matches_sql, at, day, frame, local, stopping_before_commit, unordered
 
 MAY = "1_to_7_May_2024.pdf"
 MAY_PERIOD = day("2024-05-01"), day("2024-05-07")
@@ -20,10 +20,6 @@ TOO_LONG = "名" * 100 + ".pdf"
 LONG_AGO = at("2024-06-01")
 
 
-def local(path: str) -> Path:
-    return Path(path.removeprefix("file:"))
-
-
 def is_now(moment: datetime) -> bool:
     return abs(datetime.now(UTC).replace(tzinfo=None) - moment) < timedelta(minutes=10)
 
@@ -61,6 +57,34 @@ def test_downloads_are_saved_whole_and_once(spark, data, warehouse):
     assert unordered(held) == [("_empty.pdf", 0), ("a b%20.pdf", 256), ("held.pdf", 5), (TOO_LONG, 8)]
 
 
+def test_a_stale_file_is_replaced_and_a_folder_in_the_way_fails_alone(spark, data, warehouse):
+    site, names = "https://office.example/", ["a.pdf", "old.pdf", "z.pdf"]
+    data.add("listing_pages", [(1, site, LONG_AGO, 200, listing_page(*names))])
+    data.add("file_responses", [(n, site + name, LONG_AGO, 200, b"the real body") for n, name in enumerate(names)])
+    downloads = local(warehouse.path("downloads"))
+    (downloads / "old.pdf").mkdir(parents=True)
+    (downloads / "a.pdf").write_bytes(b"old")
+
+    report = harvesting.download_new_files(spark, data.path, warehouse.root).select("file_name", "status", "size_bytes")
+    assert unordered(report) == [("a.pdf", "saved", 13), ("old.pdf", "failed", None), ("z.pdf", "saved", 13)]
+    assert (downloads / "a.pdf").read_bytes() == b"the real body"
+    assert [file.read_bytes() for file in downloads.glob(".*.replaced")] == [b"old"]
+    assert unordered(manifest(warehouse).read().select("file_name")) == [("a.pdf",), ("z.pdf",)]
+
+
+def test_files_that_are_stale_blocked_or_gone_do_not_stop_a_load(spark, warehouse):
+    urls = [f"https://office.example/{name}.pdf" for name in ("stale", "blocked", "gone")]
+    bodies = [(n, url, LONG_AGO, 200, decision_list((n, "Refused"))) for n, url in enumerate(urls)]
+    downloads = local(warehouse.path("downloads"))
+    (downloads / "blocked.pdf").mkdir(parents=True)
+    (downloads / "stale.pdf").write_bytes(decision_list((9, "Approved")))
+    files = unpack_responses(warehouse, frame(spark, bodies, "file_responses"))
+    (downloads / "gone.pdf").unlink()
+
+    assert unordered(load.load_files(warehouse, files).select("application_number")) == [(0,)]
+    assert unordered(warehouse.table("unreadable_files").read()) == [("blocked.pdf",), ("gone.pdf",)]
+
+
 def test_a_rebuild_of_the_sample_rows_is_stamped_in_utc_and_reported(spark, data_root, warehouse):
     data_dir = str(data_root / "sf0.001")
     with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
@@ -201,8 +225,10 @@ def test_a_csv_export_replaces_the_earlier_one(spark, data, warehouse):
     assert folders == ["export_year=2024", "export_year=undated"]
 
 
-def test_freshness_comes_from_the_rows_and_from_the_files(spark, data):
-    assert unordered(reporting.last_update(spark, data.path)) == [(None, "无法获取", None)]
+def test_freshness_comes_from_the_rows_and_from_the_files(spark, data, warehouse):
+    last_processed, shown, stored_at = reporting.last_update(spark, data.path).first()
+    assert (last_processed, shown) == (None, "无法获取") and is_now(stored_at)
+    assert unordered(freshness(warehouse.register().read())) == [(None, "无法获取", None)]
     data.add("decision_register", [stored(1, "Refused")])
     with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         last_processed, shown, stored_at = reporting.last_update(spark, data.path).first()

@@ -28,7 +28,6 @@ def test_on_the_sample_tables(spark, data_root, name):
     assert not [slow for slow in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if slow in plan]
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", [name for name in STATED if not name.startswith("stream_")])
 def test_on_awkward_rows_in_another_time_zone(spark, awkward, name):
     with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):

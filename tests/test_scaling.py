@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from registerflow.jobs.load import rebuild
 from registerflow.operators.joins import attach, attach_salted, missing_from
 from registerflow.operators.ordering import with_preceding
+from registerflow.operators.search import listings_of
 from registerflow.plans import reporting, searching
 from registerflow.session import temporary_settings
 from registerflow.sources.scratch import materialize
-from tests.support import unordered
+from tests.support import rows_scanned, unordered
 
 ROWS = 30_000
 LIKE_A_BIG_JOB = {
@@ -39,7 +41,6 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("key", [["key"], []])
 def test_sliced_windows_equal_plain_ones_but_spread_the_work(spark, skewed, key):
     measures = {"total": (F.sum, F.col("id")), "least": (F.min, F.col("payload")), "latest": (F.max, F.col("moment"))}
@@ -68,6 +69,35 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed):
     assert max(salted["task"].value_counts().field("counts").to_pylist()) < salted.num_rows / 6
 
 
+def test_every_heavy_key_is_spread_but_never_over_more_shards_than_it_has_rows(spark):
+    rows = spark.range(300 * 40 + 1).selectExpr("id", "id DIV 40 AS key")
+    details = spark.range(301).selectExpr("id AS key", "5000 AS size")
+    joined = attach_salted(rows, details, "key", weight=F.col("size")).withColumn("task", F.spark_partition_id())
+    tasks = dict(joined.groupBy("key").agg(F.count_distinct("task")).collect())
+    assert tasks.pop(300) == 1 and len(tasks) == 300 and min(tasks.values()) > 3
+
+
+def test_a_lookup_in_a_rebuilt_register_skips_the_files_without_its_number(spark, warehouse):
+    rows = spark.range(20_000).selectExpr(
+        "concat(id % 20 + 1, '_to_28_May_2024.pdf') AS file_name",
+        "1 AS page_no",
+        "1 AS table_no",
+        "int(id) AS row_no",
+        "array(string(id), 'Approved') AS cells",
+    )
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = listings_of(rebuild(warehouse, rows), 10_000)
+    assert found.count() == 1 and rows_scanned(found) <= 20_000 / 3
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, data_root):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    before = session.conf.getAll
+    reporting.weekly_stats(session, str(data_root / "sf0.001"))
+    assert session.conf.getAll == before
+
+
 def test_a_lookup_filters_in_the_scan_and_statistics_read_three_columns(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     assert "EqualTo(application_number,42)" in final_plan(searching.lookup_one(spark, data_dir, 42))
@@ -77,3 +107,4 @@ def test_a_lookup_filters_in_the_scan_and_statistics_read_three_columns(spark, d
 
 def test_top_lists_are_cut_before_the_shuffle(spark, data_root):
     assert "row_number(), 20, Partial" in final_plan(searching.most_wanted_numbers(spark, str(data_root / "sf0.001")))
+    assert "row_number(), 10, Partial" in final_plan(searching.lookup_partial(spark, str(data_root / "sf0.001")))

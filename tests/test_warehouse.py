@@ -6,14 +6,12 @@ import pytest
 
 from registerflow.sources.scratch import materialize, scratch_path
 from registerflow.sources.warehouse import Versions
-from tests.support import frame, unordered
+from tests.support import at, frame, rows_scanned, unordered
 
 SCHEMA = "key BIGINT, value STRING"
 
 
-@pytest.mark.parametrize("few_files", [1, 32])
-def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, warehouse, monkeypatch, few_files):
-    monkeypatch.setattr("registerflow.sources.warehouse.FEW_FILES", few_files)
+def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, warehouse):
     table = warehouse.table("things", SCHEMA)
     assert table.read().collect() == []
     table.append(frame(spark, [], SCHEMA))
@@ -32,6 +30,36 @@ def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, warehouse, mon
     assert len(table.read().inputFiles()) == 1 and unordered(warehouse.table("things").read()) == merged
 
 
+def test_scattered_keys_read_only_the_files_that_hold_them(spark, warehouse):
+    table = warehouse.table("things", SCHEMA, arranged_by="key")
+    table.append(spark.range(0, 8000, 1, 8).selectExpr("id % 1000 * 8 + id DIV 1000 AS key", "'x' AS value"))
+    near = table.read_near(frame(spark, [(16, None), (7016, None)], SCHEMA), "key")
+    assert unordered(near) == [(16, "x"), (7016, "x")] and rows_scanned(near) == 1000
+
+
+def test_a_schema_that_would_lose_columns_is_refused(spark, warehouse):
+    warehouse.table("things", SCHEMA).append(frame(spark, [(1, "a")], SCHEMA))
+    with pytest.raises(ValueError, match="value"):
+        warehouse.table("things", "key BIGINT")
+
+
+def test_new_listings_get_ids_above_all_earlier_ones(spark, warehouse):
+    def listings(*ids: int | None):
+        rows = [(given, 1, "Refused", "a.pdf", None, None, at("2025-01-01")) for given in ids]
+        return frame(spark, rows, "decision_register")
+
+    register = warehouse.register(initial=listings(3, 70))
+    first, second = ([row.id for row in register.append(listings(*[None] * 50)).collect()] for _ in range(2))
+    assert 70 < min(first) and max(first) < min(second) and len({*first, *second}) == 100
+
+
+def test_the_latest_of_many_versions_is_found(spark, warehouse):
+    versions = Versions(spark, warehouse.path("things"))
+    for number in range(20):
+        assert versions.latest() == {"version": number}
+        versions.commit({"version": number})
+
+
 def test_a_second_writer_cannot_overwrite_a_version(spark, warehouse):
     versions = Versions(spark, warehouse.path("things"))
     seen_by_both = versions.latest()
