@@ -39,8 +39,9 @@ def list_queries(_: Namespace) -> None:
 def run_query(options: Namespace) -> None:
     """Run a named query on a folder of input tables."""
     query = named_queries()[options.query]
-    writes = "warehouse_dir" in inspect.signature(query).parameters
-    result = query(build_session(), options.data, **({"warehouse_dir": options.warehouse} if writes else {}))
+    if options.warehouse and "warehouse_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.query} reads only input tables, and has no use for --warehouse.")
+    result = query(build_session(), options.data, **({"warehouse_dir": options.warehouse} if options.warehouse else {}))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -81,11 +82,10 @@ def search(options: Namespace) -> None:
 
 
 def _register(warehouse: Warehouse, publisher: str | None) -> DataFrame:
-    try:
-        listings = warehouse.table("publisher_registers" if publisher else "decision_register").read()
-    except LookupError as missing:
-        raise SystemExit(str(missing)) from None
-    return listings.where(F.col("url") == publisher) if publisher else listings
+    register = warehouse.publisher_registers() if publisher else warehouse.served_register()
+    if not register or not register.exists():
+        raise SystemExit(f"There is no such register in {warehouse.root}.")
+    return register.read().where(F.col("url") == publisher) if publisher else register.read()
 
 
 def _parser() -> ArgumentParser:
@@ -115,5 +115,5 @@ def _parser() -> ArgumentParser:
     for name in ("refresh", "load"):
         commands[name].add_argument("--tables", choices=EXTRACTORS, default="ruled", help="how tables are drawn")
     for name in ("dashboard", "search"):
-        commands[name].add_argument("--publisher", metavar="URL", help="use the register that refresh keeps for URL")
+        commands[name].add_argument("--publisher", metavar="URL", help="use only what refresh has loaded from URL")
     return parser

@@ -1,6 +1,7 @@
 """Named queries: each binds operators or jobs to the input tables of one data folder.
 
-All take `(spark, data_dir)` and return a DataFrame. Those that write also take `warehouse_dir`;
-without it they work in a new folder under `spark.checkpoint.dir`. Pass the same `warehouse_dir`
-again to continue from an earlier run.
+All take `(spark, data_dir)` and return a DataFrame. Those that write, or read the register, also take
+`warehouse_dir`. Without it they read the data folder's register and write to a new folder under
+`spark.checkpoint.dir`. Pass the same `warehouse_dir` again to continue from earlier runs, and to
+report on the register as those have left it.
 """

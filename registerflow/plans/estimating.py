@@ -10,8 +10,8 @@ from registerflow.models.strictness import with_expected_refusals
 from registerflow.models.volume import backtest_volumes
 from registerflow.operators import publishers, sketches
 from registerflow.operators.search import valid_requests
-from registerflow.plans.inputs import read_register, register_and_origins
-from registerflow.sources.tables import read_table, read_tables
+from registerflow.plans.inputs import read_register, register_and_origins, requests_and_register
+from registerflow.sources.tables import read_table
 from registerflow.sources.warehouse import Warehouse
 
 FORECAST_CUTOFF = date(2025, 1, 6)
@@ -19,13 +19,13 @@ FORECAST_CUTOFF = date(2025, 1, 6)
 
 def approx_distinct_applications(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate distinct applications per month, year and overall from stored monthly sketches."""
-    monthly = sketches.monthly_number_sketches(read_register(spark, data_dir))
+    monthly = sketches.monthly_number_sketches(read_register(spark, data_dir, warehouse_dir))
     return sketches.distinct_estimates(Warehouse(spark, warehouse_dir).publish("monthly_number_sketches", monthly))
 
 
-def approx_number_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_number_frontier(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate week by week which range of application numbers is being decided."""
-    return sketches.weekly_number_quantiles(read_register(spark, data_dir))
+    return sketches.weekly_number_quantiles(read_register(spark, data_dir, warehouse_dir))
 
 
 def approx_top_searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +35,14 @@ def approx_top_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_lookup_filter(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a compact filter of the listed numbers, and ask it about every requested number."""
-    register, requests = read_tables(spark, data_dir, "decision_register", "search_requests")
+    requests, register = requests_and_register(spark, data_dir, warehouse_dir)
     summary = Warehouse(spark, warehouse_dir).publish("membership_filter", sketches.membership_filter(register))
     return sketches.probe_filter(valid_requests(requests).select("application_number").distinct(), summary)
 
 
-def expected_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_refusals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The refusals to expect per publisher and month, separating strictness from month-to-month swings."""
-    inputs = register_and_origins(spark, data_dir)
+    inputs = register_and_origins(spark, data_dir, warehouse_dir)
     return with_expected_refusals(publishers.publisher_months(*inputs))
 
 
@@ -50,16 +50,16 @@ def forecast_weekly_volume(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cutoff: date = FORECAST_CUTOFF
 ) -> DataFrame:
     """Forecast each publisher's weekly decisions for twelve weeks, beside what really came."""
-    inputs = register_and_origins(spark, data_dir)
+    inputs = register_and_origins(spark, data_dir, warehouse_dir)
     return backtest_volumes(Warehouse(spark, warehouse_dir), publishers.publisher_weeks(*inputs), cutoff)
 
 
 def predict_decision_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate the listing date of numbers that visitors wait for, and of held-out numbers as a check."""
-    inputs = read_tables(spark, data_dir, "decision_register", "search_requests")
-    return estimate_listing_dates(Warehouse(spark, warehouse_dir), *inputs)
+    requests, register = requests_and_register(spark, data_dir, warehouse_dir)
+    return estimate_listing_dates(Warehouse(spark, warehouse_dir), register, requests)
 
 
 def refusal_risk_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Learn the chance of a refusal, and estimate it for held-out listings."""
-    return evaluate_refusal_risk(Warehouse(spark, warehouse_dir), read_register(spark, data_dir))
+    return evaluate_refusal_risk(Warehouse(spark, warehouse_dir), read_register(spark, data_dir, warehouse_dir))

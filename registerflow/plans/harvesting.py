@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registerflow.jobs import cycle
 from registerflow.jobs.download import download
 from registerflow.jobs.fetch import land_new_files
 from registerflow.jobs.refresh import WeeklyRefresh
-from registerflow.operators import files, harvest, runs
+from registerflow.operators import files, harvest, runs, schedule
+from registerflow.plans.inputs import read_register
 from registerflow.sources.tables import read_table, read_tables
 from registerflow.sources.warehouse import Warehouse
 from registerflow.sources.web import Fetcher
@@ -17,6 +19,15 @@ def weekly_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return WeeklyRefresh(Warehouse(spark, warehouse_dir)).run(*inputs)
 
 
+def refresh_and_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Download, load, merge and publish on one shared register; gives each period's new figures and its searchers."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    cycle.start(warehouse, read_table(spark, data_dir, "decision_register"))
+    arrivals = read_tables(spark, data_dir, "listing_pages", "file_responses", "held_files", "extracted_docs")
+    cycle.run(warehouse, *arrivals)
+    return cycle.summary(warehouse, read_table(spark, data_dir, "search_requests"))
+
+
 def fetch_live_sources(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, fetcher: Fetcher | None = None
 ) -> DataFrame:
@@ -57,15 +68,15 @@ def download_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.retry_report(read_table(spark, data_dir, "file_responses"))
 
 
-def reconcile_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Follow every file from link to download, extraction and load, and show where it is stuck."""
-    stages = ("listing_pages", "held_files", "extracted_rows", "extracted_docs", "decision_register")
-    return files.file_states(*read_tables(spark, data_dir, *stages))
+    stages = read_tables(spark, data_dir, "listing_pages", "held_files", "extracted_rows", "extracted_docs")
+    return files.file_states(*stages, read_register(spark, data_dir, warehouse_dir))
 
 
-def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def publication_lag(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per month, how long lists take to be downloaded after their period ends, and then to be loaded."""
-    return files.monthly_lags(*read_tables(spark, data_dir, "decision_register", "held_files"))
+    return files.monthly_lags(read_register(spark, data_dir, warehouse_dir), read_table(spark, data_dir, "held_files"))
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +94,10 @@ def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.outages(_ledger(spark, data_dir))
 
 
+def schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher and month, the hourly checks that were due, those that never started, and how long runs took."""
+    return schedule.monthly_audit(read_table(spark, data_dir, "run_log"))
+
+
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_ledger(read_table(spark, data_dir, "run_log"))

@@ -7,14 +7,20 @@ from registerflow.sources.tables import read_table
 from registerflow.sources.warehouse import Warehouse
 
 
-def read_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The register in the data folder."""
-    return read_table(spark, data_dir, "decision_register")
+def read_register(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The register as the jobs have left it in the warehouse. Until they write one, it is the data folder's."""
+    stored = warehouse_dir and Warehouse(spark, warehouse_dir).served_register()
+    return stored.read().drop("url") if stored else read_table(spark, data_dir, "decision_register")
 
 
-def register_and_origins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def register_and_origins(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> tuple[DataFrame, DataFrame]:
     """The register, and the publisher of each linked file."""
-    return read_register(spark, data_dir), file_publishers(read_table(spark, data_dir, "listing_pages"))
+    return read_register(spark, data_dir, warehouse_dir), file_publishers(read_table(spark, data_dir, "listing_pages"))
+
+
+def requests_and_register(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """The search log, and the register."""
+    return read_table(spark, data_dir, "search_requests"), read_register(spark, data_dir, warehouse_dir)
 
 
 def warehouse_with_register(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:

@@ -10,85 +10,85 @@ from registerflow.sources.warehouse import Warehouse
 
 def dashboard_payload(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the dashboard's JSON document: chart series, headline figures and the dates covered."""
-    return publish_dashboard(Warehouse(spark, warehouse_dir), read_register(spark, data_dir))
+    return publish_dashboard(Warehouse(spark, warehouse_dir), read_register(spark, data_dir, warehouse_dir))
 
 
-def weekly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_stats(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Applications, refusals, approvals and their rates for every reporting period."""
-    return statistics.period_statistics(read_register(spark, data_dir))
+    return statistics.period_statistics(read_register(spark, data_dir, warehouse_dir))
 
 
-def weekly_stats_latest_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_stats_latest_editions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The figures of `weekly_stats` without the lists that a later edition has replaced."""
-    return statistics.period_statistics(duplicates.without_superseded(read_register(spark, data_dir)))
+    return statistics.period_statistics(duplicates.without_superseded(read_register(spark, data_dir, warehouse_dir)))
 
 
-def weekly_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_by_label(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The chart's series: figures per yearless period label, repeated for each of its start dates."""
-    return statistics.label_series(read_register(spark, data_dir)).drop("last_end")
+    return statistics.label_series(read_register(spark, data_dir, warehouse_dir)).drop("last_end")
 
 
-def decision_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_pivot(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Reporting periods cross-tabulated against every decision value."""
-    return statistics.period_decision_matrix(read_register(spark, data_dir))
+    return statistics.period_decision_matrix(read_register(spark, data_dir, warehouse_dir))
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Headline figures that count every listing once, with their display texts."""
-    return statistics.headline_figures(read_register(spark, data_dir))
+    return statistics.headline_figures(read_register(spark, data_dir, warehouse_dir))
 
 
-def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_coverage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The span of dates that the register covers."""
-    return statistics.covered_dates(read_register(spark, data_dir))
+    return statistics.covered_dates(read_register(spark, data_dir, warehouse_dir))
 
 
-def last_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_update(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How fresh the stored register is."""
-    return statistics.freshness(read_register(spark, data_dir))
+    return statistics.freshness(read_register(spark, data_dir, warehouse_dir))
 
 
-def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The register's records in total and per decision."""
-    return statistics.decision_counts(read_register(spark, data_dir))
+    return statistics.decision_counts(read_register(spark, data_dir, warehouse_dir))
 
 
 def calendar_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish monthly, yearly and overall volumes and refusals, compared with a year before."""
-    report = statistics.calendar_totals(read_register(spark, data_dir))
+    report = statistics.calendar_totals(read_register(spark, data_dir, warehouse_dir))
     return Warehouse(spark, warehouse_dir).publish("calendar_report", report)
 
 
-def refusal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def refusal_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """A gap-free weekly trend of volume and refusal rate, with a four-week moving rate."""
-    return statistics.weekly_trend(read_register(spark, data_dir))
+    return statistics.weekly_trend(read_register(spark, data_dir, warehouse_dir))
 
 
-def publisher_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def publisher_stats(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publishers compared by volume and refusal rate."""
-    return publishers.publisher_totals(*register_and_origins(spark, data_dir))
+    return publishers.publisher_totals(*register_and_origins(spark, data_dir, warehouse_dir))
 
 
-def refusal_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def refusal_rate_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Weeks in which a publisher's refusal rate departs sharply from its own recent past."""
-    return publishers.unusual_weeks(publishers.publisher_weeks(*register_and_origins(spark, data_dir)))
+    return publishers.unusual_weeks(publishers.publisher_weeks(*register_and_origins(spark, data_dir, warehouse_dir)))
 
 
-def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_gaps(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The days for which a publisher's lists are missing from the register."""
-    return publishers.uncovered_days(*register_and_origins(spark, data_dir))
+    return publishers.uncovered_days(*register_and_origins(spark, data_dir, warehouse_dir))
 
 
-def cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_outcomes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Applications by the month of their first listing, and how many refusals were later overturned."""
-    return applications.cohorts(read_register(spark, data_dir))
+    return applications.cohorts(read_register(spark, data_dir, warehouse_dir))
 
 
-def decision_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_transitions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """How decisions change when an application is listed again, and after how long."""
-    return applications.transitions(read_register(spark, data_dir))
+    return applications.transitions(read_register(spark, data_dir, warehouse_dir))
 
 
-def number_band_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def number_band_progress(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """When each band of a thousand application numbers was decided."""
-    return applications.band_progress(read_register(spark, data_dir))
+    return applications.band_progress(read_register(spark, data_dir, warehouse_dir))

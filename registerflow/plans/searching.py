@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registerflow.jobs import index
 from registerflow.jobs.publish import publish_responses
-from registerflow.operators import inexact_search, quality, search
-from registerflow.plans.inputs import read_register
-from registerflow.sources.tables import read_table, read_tables
+from registerflow.operators import inexact_search, quality, search, sessions
+from registerflow.plans.inputs import read_register, requests_and_register
+from registerflow.sources.tables import read_table
 from registerflow.sources.warehouse import Warehouse
 
 # The example number that publishers print in their lists.
@@ -18,45 +19,62 @@ def normalize_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("request_id", "status", "application_number").distinct()
 
 
-def lookup_one(spark: SparkSession, data_dir: str, application_number: int = SPECIMEN_NUMBER) -> DataFrame:
-    """Every listing of one application number."""
-    return search.listings_of(read_register(spark, data_dir), application_number)
+def lookup_one(
+    spark: SparkSession, data_dir: str, application_number: int = SPECIMEN_NUMBER, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Every listing of one application number, from the warehouse's index if that is up to date."""
+    register = read_register(spark, data_dir, warehouse_dir)
+    if warehouse_dir:
+        register = index.narrowed(Warehouse(spark, warehouse_dir), register, application_number)
+    return search.listings_of(register, application_number)
+
+
+def index_register(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store a copy of the register in ranges of numbers for `lookup_one`; gives each row with its file's range."""
+    return index.build(Warehouse(spark, warehouse_dir), read_register(spark, data_dir, warehouse_dir))
 
 
 def search_responses(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Answer every request with all listings of its number or with a message, and export the answers as JSON."""
-    return publish_responses(Warehouse(spark, warehouse_dir), *_requests_and_register(spark, data_dir))
+    return publish_responses(Warehouse(spark, warehouse_dir), *requests_and_register(spark, data_dir, warehouse_dir))
 
 
-def search_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_result_pages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The listings of every requested number in pages of twenty, which stay small however often it is listed."""
-    return search.result_pages(*_requests_and_register(spark, data_dir))
+    return search.result_pages(*requests_and_register(spark, data_dir, warehouse_dir))
 
 
-def lookup_partial(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_partial(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For every typed run of digits, how many listed numbers contain it, and the first ten."""
-    return inexact_search.partial_matches(*_requests_and_register(spark, data_dir))
+    return inexact_search.partial_matches(*requests_and_register(spark, data_dir, warehouse_dir))
 
 
-def lookup_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_fuzzy(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For requested numbers that are not listed, the listed numbers one typing slip away."""
-    return inexact_search.near_misses(*_requests_and_register(spark, data_dir))
+    return inexact_search.near_misses(*requests_and_register(spark, data_dir, warehouse_dir))
 
 
-def lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_as_of(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """What each search could see when it was made, and how long early searchers had to wait."""
-    return search.answers_at_request_time(*_requests_and_register(spark, data_dir))
+    return search.answers_at_request_time(*requests_and_register(spark, data_dir, warehouse_dir))
 
 
-def most_wanted_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_wanted_numbers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per month, the twenty numbers that most visitors searched for but the register lacks."""
-    return search.most_wanted(*_requests_and_register(spark, data_dir))
+    return search.most_wanted(*requests_and_register(spark, data_dir, warehouse_dir))
 
 
-def decision_display(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the search page presents each stored decision, and which it wrongly shows as refused."""
-    return quality.displayed_decisions(read_register(spark, data_dir))
+def search_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    pause_minutes: int = 30,
+    scraping_series: int = 10,
+) -> DataFrame:
+    """Searches grouped into visits, with what each found and whether it walks through consecutive numbers."""
+    return sessions.visits(*requests_and_register(spark, data_dir, warehouse_dir), pause_minutes, scraping_series)
 
 
-def _requests_and_register(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "search_requests", "decision_register")
+def decision_display(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """How the search page presents each stored decision, and which it wrongly shows as refused."""
+    return quality.displayed_decisions(read_register(spark, data_dir, warehouse_dir))

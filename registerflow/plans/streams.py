@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registerflow.operators.harvest import file_publishers
 from registerflow.plans.inputs import read_register, warehouse_with_register
 from registerflow.sources.tables import LISTING, REGISTER_KEY, read_table, stream_table
 from registerflow.sources.warehouse import Warehouse
-from registerflow.streaming import register, runs, search
+from registerflow.streaming import alerts, register, runs, search
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -27,6 +28,13 @@ def stream_weekly_stats(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return register.track_weekly_figures(Warehouse(spark, warehouse_dir), listings)
 
 
+def stream_refusal_rate_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Raise, revise and withdraw refusal-rate alerts while register rows arrive; gives the standing alerts."""
+    origins = file_publishers(read_table(spark, data_dir, "listing_pages"))
+    listings = stream_table(spark, data_dir, "decision_register")
+    return alerts.track_refusal_alerts(Warehouse(spark, warehouse_dir), listings, origins)
+
+
 def stream_new_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Watch the fetched pages and queue every list that is not held yet, once."""
     pages, held = stream_table(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "held_files")
@@ -46,14 +54,14 @@ def stream_stale_sources(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def stream_lookup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Answer a stream of search requests from the stored register."""
-    requests = stream_table(spark, data_dir, "search_requests")
-    return search.answer_requests(Warehouse(spark, warehouse_dir), requests, read_register(spark, data_dir))
+    requests, listings = stream_table(spark, data_dir, "search_requests"), read_register(spark, data_dir, warehouse_dir)
+    return search.answer_requests(Warehouse(spark, warehouse_dir), requests, listings)
 
 
 def stream_search_health(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Monitor the search service by the hour: traffic, bad input, misses and late log rows."""
-    requests = stream_table(spark, data_dir, "search_requests")
-    return search.track_search_health(Warehouse(spark, warehouse_dir), requests, read_register(spark, data_dir))
+    requests, listings = stream_table(spark, data_dir, "search_requests"), read_register(spark, data_dir, warehouse_dir)
+    return search.track_search_health(Warehouse(spark, warehouse_dir), requests, listings)
 
 
 def stream_decision_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

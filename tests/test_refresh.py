@@ -2,17 +2,17 @@
 
 import hashlib
 import random
-from pathlib import Path
 
 import pytest
 
 from registerflow.jobs.refresh import WeeklyRefresh
-from registerflow.operators.replay import replay_saves
+from registerflow.operators.replay import STEP, bundled_links, replay_saves
 from registerflow.plans import sql
 from registerflow.plans.harvesting import weekly_refresh
+from registerflow.plans.inputs import read_register
 from tests.awkward import awkward_tables
 from tests.documents import decision_list, listing_page
-from tests.support import at, day, frame, run_sql, stopping_before_commit, stored_rows, unordered
+from tests.support import at, day, frame, local, run_sql, stopping_before_commit, stored_rows, unordered
 
 
 def replay_in_order(data_dir: str) -> list[tuple]:
@@ -61,17 +61,59 @@ def test_awkward_rows(spark, data):
     assert unordered(weekly_refresh(spark, data.path)) == unordered(expected)
 
 
-def test_a_long_history_gives_the_same_saves_in_several_passes(spark):
-    draw, moment = random.Random(4), at("2025-01-01")
-    links = [
-        (url, str(page // 4), moment, 100 * index + page, pos, str(page + draw.randrange(6)), draw.random() < 0.8)
-        for index, (url, pages) in enumerate({"hot": 40, "calm": 5}.items())
-        for page in range(pages)
-        for pos in range(4)
-    ]
-    schema = "url STRING, week_key STRING, fetched_at TIMESTAMP_NTZ, page_id LONG, pos LONG, file_name STRING"
-    table = frame(spark, links, f"{schema}, fetchable BOOLEAN")
-    assert unordered(replay_saves(table, links_per_pass=57)) == unordered(replay_saves(table))
+LINKS = """url STRING, week_key STRING, fetched_at TIMESTAMP_NTZ, page_id BIGINT, pos BIGINT,
+    file_name STRING, fetchable BOOLEAN"""
+
+
+def test_tangled_histories_save_what_a_plain_walk_saves(spark):
+    draw, links, expected, saved, closed = random.Random(4), [], [], set(), set()
+    for page in range(3000):
+        url, week = str(page // 60), str(page // 4)
+        run = [(pos, str(page // 2 + draw.randrange(6)), draw.random() < 0.75) for pos in range(draw.randrange(6))]
+        links += [(url, week, at("2025-01-01"), page, *link) for link in run]
+        saves, finished = [], True
+        for pos, name, fetchable in run if week not in closed else []:
+            if (url, name) not in saved and (finished := finished and fetchable):
+                saved.add((url, name))
+                saves.append((page, pos, name))
+        if saves and finished:
+            closed.add(week)
+        expected += [(*save, finished) for save in saves]
+    found = replay_saves(frame(spark, links, LINKS)).select("page_id", "pos", "file_name", "closes_week")
+    assert unordered(found) == unordered(expected)
+
+
+def test_a_huge_growing_page_is_one_step_per_run(spark):
+    links = spark.range(20 * 10_000).selectExpr("id DIV 10000 AS page_id", "id % 10000 + 1 AS pos")
+    links = links.where("pos <= 500 * (page_id + 1)").selectExpr(
+        "'hot' AS url",
+        "string(page_id) AS week_key",
+        "TIMESTAMP_NTZ '2025-01-01' AS fetched_at",
+        "*",
+        "string(pos) AS file_name",
+        "true AS fetchable",
+    )
+    steps = bundled_links(links).groupBy(*STEP).count().collect()
+    assert [step["count"] for step in steps] == [500] * 20
+
+
+def test_stale_blocked_and_vanished_files_affect_only_themselves(spark, data, warehouse):
+    site, names = "https://one.example/", ["stale.pdf", "blocked.pdf", "gone.pdf", "good.pdf"]
+    data.add("listing_pages", [(1, site, at("2025-01-13"), 200, listing_page(*names))])
+    bodies = [(n, site + name, at("2025-01-01"), 200, decision_list((n, "Refused"))) for n, name in enumerate(names)]
+    data.add("file_responses", bodies)
+    folder = local(warehouse.path("publisher_downloads")) / hashlib.sha256(site.encode()).hexdigest()
+    (folder / "blocked.pdf").mkdir(parents=True)
+    (folder / "stale.pdf").write_bytes(b"old")
+    with stopping_before_commit("publisher_registers"):
+        weekly_refresh(spark, data.path, warehouse.root)
+    (folder / "gone.pdf").unlink()
+
+    job, ledger = WeeklyRefresh(warehouse), weekly_refresh(spark, data.path, warehouse.root)
+    assert unordered(ledger.select("outcome", "files_saved")) == [("error", 3)] and job.flags.read().isEmpty()
+    statuses = dict(job.loaded.read().drop("url").collect())
+    assert statuses == {"stale.pdf": "ok", "gone.pdf": "unreadable", "good.pdf": "ok"}
+    assert unordered(read_register(spark, data.path, warehouse.root).select("application_number")) == [(0,), (3,)]
 
 
 @pytest.mark.parametrize("stopped_at", ["publisher_registers", "refresh_ledger"])
@@ -85,7 +127,7 @@ def test_a_stopped_refresh_is_finished_without_saving_twice(spark, data, warehou
     responses = [(index, url + name, at("2025-01-01"), 200, body) for index, (url, body) in enumerate(bodies.items())]
     data.add("file_responses", [*responses, (9, one + name, at("2025-01-02"), 200, b"a later version")])
     job = WeeklyRefresh(warehouse)
-    downloads = Path(warehouse.path("publisher_downloads").removeprefix("file:"))
+    downloads = local(warehouse.path("publisher_downloads"))
     files = {url: downloads / hashlib.sha256(url.encode()).hexdigest() / name for url in bodies}
 
     with stopping_before_commit(stopped_at):

@@ -3,14 +3,17 @@
 import pytest
 
 from registerflow.plans import streams
+from registerflow.sources.warehouse import Table
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, at, run_sql, stopping_before_commit, unordered
+from tests.documents import listing_page
+from tests.support import assert_matches_sql, at, day, rows_scanned, run_sql, stopping_before_commit, unordered
 
 # Each stream with the tables that it follows, and the table before whose commit it is stopped once.
 STREAMS = {
     "stream_ingest": (["extracted_rows"], "decision_register"),
     "stream_merge_editions": (["extracted_docs"], "applied_editions"),
     "stream_weekly_stats": (["decision_register"], "weekly_figures"),
+    "stream_refusal_rate_alerts": (["decision_register"], "refusal_alerts"),
     "stream_new_files": (["listing_pages"], "download_queue"),
     "stream_weekly_gate": (["run_log"], "week_flags"),
     "stream_stale_sources": (["run_log"], "silence_alerts"),
@@ -20,7 +23,6 @@ STREAMS = {
 }
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STREAMS)
 def test_two_deliveries_and_a_stop_give_the_batch_result(spark, data, warehouse, name):
     followed, stopped_at = STREAMS[name]
@@ -55,3 +57,48 @@ def test_a_silent_publisher_is_alerted_and_a_late_load_takes_the_alert_back(spar
     assert alerts_after(load(1, "quiet", 0), load(2, "busy", 10)) == []
     assert alerts_after(load(3, "busy", 12)) == [("quiet", at("2025-01-01"), None, 288)]
     assert alerts_after(load(4, "quiet", 6)) == []
+
+
+def test_a_late_list_withdraws_a_refusal_alert_and_the_log_tells_each_event_once(spark, data, warehouse):
+    def deliver(first_id: int, week: str, refused: int, approved: int) -> None:
+        decisions = enumerate(["Refused"] * refused + ["Approved"] * approved, first_id)
+        data.add("decision_register", [(n, n, text, "a.pdf", day(week), None, at(week)) for n, text in decisions])
+
+    def alerts() -> list[tuple]:
+        return unordered(streams.stream_refusal_rate_alerts(spark, data.path, warehouse.root))
+
+    data.add("listing_pages", [(1, "office", at("2025-01-01"), 200, listing_page("a.pdf"))])
+    deliver(0, "2025-01-06", refused=10, approved=90)
+    deliver(100, "2025-03-31", refused=25, approved=75)
+    assert alerts() == [("office", day("2025-03-31"), 100, 25, 0.1, 5.0)]
+    deliver(200, "2025-01-12", refused=40, approved=60)
+    with stopping_before_commit("refusal_alerts"):
+        alerts()
+    assert alerts() == []
+    log = warehouse.table("refusal_alert_log").read().select("revision", "week_start", "event")
+    assert unordered(log) == [(1, day("2025-03-31"), "raised"), (2, day("2025-03-31"), "withdrawn")]
+
+
+@pytest.mark.parametrize("name", ["stream_new_files", "stream_stale_sources", "stream_decision_alerts"])
+def test_a_small_second_batch_leaves_the_old_state_unread(spark, data, warehouse, monkeypatch, name):
+    def deliver(numbers: range, when: str) -> None:
+        data.add("listing_pages", [(n, "https://a.example/", at(when), 200, listing_page(f"{n}.pdf")) for n in numbers])
+        data.add("run_log", [(n, f"office {n}", at("2025-01-01", seconds=n), None, 0, 0) for n in numbers])
+        data.add("search_requests", [(n, str(n), 1, at(when), at(when)) for n in numbers])
+        data.add("decision_register", [(n, n, "Refused", "a.pdf", None, None, at(when, days=1)) for n in numbers])
+
+    deliver(range(0, 1000, 2), "2024-01-01")
+    getattr(streams, name)(spark, data.path, warehouse.root)
+
+    scanned, whole_reads, read_within, read = [], set(), Table.read_within, Table.read
+
+    def measured(table, *arguments):
+        scanned.append(rows_scanned(rows := read_within(table, *arguments)))
+        return rows
+
+    monkeypatch.setattr(Table, "read_within", measured)
+    monkeypatch.setattr(Table, "read", lambda table: whole_reads.add(table.path.rpartition("/")[2]) or read(table))
+    deliver(range(111, 1000, 700), "2025-01-01")
+    getattr(streams, name)(spark, data.path, warehouse.root)
+    assert scanned and max(scanned) <= 2
+    assert whole_reads <= {"download_queue", "silence_alerts", "notice_outbox"}
