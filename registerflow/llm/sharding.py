@@ -47,14 +47,14 @@ def assign_shards(
         raise ValueError("Give either target_bytes or shard_count.")
     axes = {f"axis_{number}": _coordinate(rows, name) for number, name in enumerate(dimensions)}
     points = packed(rows, **axes, weight=F.zeroifnull(weight).cast("long"), serial=F.monotonically_increasing_id())
-    points = materialize(points.withColumn("tie", F.xxhash64(F.to_json("row"))))
+    points = materialize(points.withColumns({"tie": F.xxhash64(F.to_json("row")), "shard": F.lit(0)}))
 
     extents = [_extent(points, axis) for axis in axes]
     total, *root_extents = points.agg(F.zeroifnull(F.sum("weight")), *extents).first()
     widths = F.array(*(extent / (whole or 1) for extent, whole in zip(extents, root_extents)))
     leaves = shard_count or max(1, ceil(total / target_bytes))
 
-    points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(leaves)})
+    points = points.withColumn("leaves", F.lit(leaves))
     for _ in range((leaves - 1).bit_length()):
         points = materialize(_split_nodes(points, list(axes), widths))
     numbered = with_row_number(points, ["shard"], _TIES, "place")
