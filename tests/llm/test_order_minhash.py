@@ -12,7 +12,8 @@ from tests.llm.corpus import documents, odd_rows, prose
 
 def likenesses(spark, pairs: list[tuple[str, str]], **settings) -> list[float]:
     left, right = (fingerprint(F.col(name), slots=512, **settings) for name in "ab")
-    return [row[0] for row in spark.createDataFrame(pairs, "a STRING, b STRING").select(likeness(left, right)).collect()]
+    table = spark.createDataFrame(pairs, "a STRING, b STRING")
+    return [row[0] for row in table.select(likeness(left, right)).collect()]
 
 
 def test_each_slot_hashes_its_minimal_numbered_kmers_in_text_order(spark):

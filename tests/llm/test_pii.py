@@ -44,7 +44,8 @@ def test_entities_equal_a_plain_search_and_no_python_runs(spark, written_plans):
     result = pii.sanitise(documents(spark, rows))
     found = result.collect()
     expected = [(doc_id, text, entities(text or "")) for doc_id, text in rows]
-    assert in_any_order((row.doc_id, row.text, spans_of(row, PLAIN_PATTERNS)) for row in found) == in_any_order(expected)
+    actual = [(row.doc_id, row.text, spans_of(row, PLAIN_PATTERNS)) for row in found]
+    assert in_any_order(actual) == in_any_order(expected)
     assert {kind for *_, spans in expected for kind, *_ in spans} == set(PLAIN_PATTERNS)
     assert all(row.sanitised_text == (row.text or "") and row.spans == "extra" for row in found if not row.pii_spans)
     plans = [*written_plans, result._jdf.queryExecution().executedPlan().toString()]

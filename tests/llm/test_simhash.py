@@ -82,5 +82,6 @@ def test_empty_table(spark):
 
 def test_sample_documents(spark, sample_dir, sample_texts):
     found = queries.simhash_components(spark, sample_dir).collect()
-    expected = [(doc_id, f"{value:016x}", least) for doc_id, value, least in grouped_by_brute_force(sample_texts.items())]
+    grouped = grouped_by_brute_force(sample_texts.items())
+    expected = [(doc_id, f"{value:016x}", least) for doc_id, value, least in grouped]
     assert in_any_order(found) == in_any_order(expected)
