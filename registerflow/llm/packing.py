@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from registerflow.llm.tokens import ID_TYPE
+from registerflow.llm.tokens import ID_TYPE, BatchStep
 from registerflow.sources.scratch import materialize
 
 PARTITIONS_PER_MERGE = 16
@@ -59,7 +59,9 @@ class Piece(NamedTuple):
 Emitted = tuple[list[Piece], bool]
 
 
-def pack(tokens: DataFrame, capacity: int = 4096, open_windows: int = 128, max_padding: float = 0.02) -> DataFrame:
+def pack(
+    rows: DataFrame, capacity: int = 4096, open_windows: int = 128, max_padding: float = 0.02, prepare: BatchStep = iter
+) -> DataFrame:
     """Place the output of `tokenize` in sequences of at most `capacity` ids, and give one row per piece.
 
     A piece has the fields of `Piece`, its `sequence_id`, and its `offset` there, gapless from 0.
@@ -68,11 +70,13 @@ def pack(tokens: DataFrame, capacity: int = 4096, open_windows: int = 128, max_p
 
     Every row is packed, also repeated ones and those without an id. Between windows with equal room,
     the one used last is chosen. An empty table gives an empty result, and other columns are ignored.
+
+    With a `batch_tokenizer` as `prepare`, the rows have `doc_id` and `text`, and one worker does both jobs.
     """
     slack = int(max_padding * capacity)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = best_fit(_pieces(batches, capacity), capacity, open_windows, slack)
+        windows = best_fit(_pieces(prepare(batches), capacity), capacity, open_windows, slack)
         return _batches(windows, TaskContext.get().partitionId() << _PARTITION_SHIFT)
 
     def merge_leftovers(key: tuple, leftovers: pa.Table) -> pa.Table:
@@ -82,7 +86,7 @@ def pack(tokens: DataFrame, capacity: int = 4096, open_windows: int = 128, max_p
 
     # Placement depends on the order of rows, so it is written down before anything builds on it.
     schema = from_arrow_schema(_SCHEMA)
-    placed = materialize(tokens.select("doc_id", "ids").mapInArrow(pack_partition, schema))
+    placed = materialize(rows.select("doc_id", "ids" if prepare is iter else "text").mapInArrow(pack_partition, schema))
     neighbours = F.floor(F.shiftright("sequence_id", _PARTITION_SHIFT) / PARTITIONS_PER_MERGE)
     merged = placed.where("leftover").groupBy(neighbours).applyInArrow(merge_leftovers, schema)
     return placed.where("NOT leftover").union(merged).drop("leftover")

@@ -42,8 +42,9 @@ def train_toxicity(documents: DataFrame, data_dir: str) -> toxicity.Model:
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of all documents in sequences of 4,096 tokens, with their `ids` and a checksum of those."""
-    ids = tokens.tokenize(documents, vocabulary_path(PACKING_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT)
-    return packing.pack(ids, SEQUENCE_TOKENS).select(
+    vocabulary = vocabulary_path(PACKING_VOCABULARY, tokenizer_dir)
+    tokenizer = tokens.batch_tokenizer(documents.sparkSession, vocabulary, END_OF_DOCUMENT)
+    return packing.pack(documents, SEQUENCE_TOKENS, prepare=tokenizer).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )
 

@@ -1,22 +1,24 @@
 """Token ids from a `tokenizers` vocabulary file, in the byte layout that training jobs read."""
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from registerflow.llm.arrays import from_byte_rows, sized_batches
-from registerflow.llm.expressions import whole_text
+
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 ID_TYPE = np.dtype("<u4")
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 REMEMBERED_WORDS = 1 << 20
-TEXTS_PER_CALL = 1 << 12
+TEXTS_PER_CALL = 1 << 8
 
 _SPACING_PROBE = " One, two  three\n4\t5\r\nsix's\x0b\x0c7 "
 
@@ -24,22 +26,28 @@ _SPACING_PROBE = " One, two  three\n4\t5\r\nsix's\x0b\x0c7 "
 def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Each document's `doc_id` and `ids`: its tokens and then `end_id`, as little-endian unsigned 32-bit numbers.
 
-    A null text is empty, and gives `end_id` alone. No special tokens are added. The vocabulary file
-    is read where the job starts, and broadcast.
+    A null text is empty, and gives `end_id` alone. No special tokens are added.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encode = batch_tokenizer(documents.sparkSession, tokenizer_path, end_id)
+    return documents.select("doc_id", "text").mapInArrow(encode, "doc_id BIGINT, ids BINARY")
+
+
+def batch_tokenizer(spark: SparkSession, tokenizer_path: str, end_id: int) -> BatchStep:
+    """`tokenize` as a step within a task. The vocabulary file is read where the job starts, and broadcast."""
+    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         encoder = _Encoder(Tokenizer.from_str(definition.value))
         for batch in sized_batches(batches, "text", BATCH_BYTES):
-            tokens = encoder.encode(batch["text"])
+            tokens = encoder.encode(batch["text"].fill_null(""))
             offsets = tokens.offsets.to_numpy()
             ids = np.insert(tokens.values.to_numpy(), offsets[1:], end_id).astype(ID_TYPE, copy=False)
             bounds = (offsets + np.arange(len(offsets))) * ID_TYPE.itemsize
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": from_byte_rows(ids, bounds, pa.binary())})
+            doc_ids = batch["doc_id"].cast(pa.int64())
+            yield pa.record_batch({"doc_id": doc_ids, "ids": from_byte_rows(ids, bounds, pa.binary())})
 
-    texts = documents.select(documents["doc_id"].cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(encode, "doc_id BIGINT, ids BINARY")
+    return encode
 
 
 class _Encoder:
