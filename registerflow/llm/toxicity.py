@@ -51,6 +51,8 @@ class Training:
     l1: float = 0.1
     """The L1 penalty, per epoch."""
     l2: float = 0.01
+    dropout: float = 0.3
+    """The chance that a penalised feature is hidden from an update, so that one insult cannot lean on the next."""
 
 
 @dataclass(frozen=True)
@@ -215,8 +217,10 @@ def ftrl(examples: list[np.ndarray], labels: list[bool], penalties: np.ndarray,
     def solve(pull: np.ndarray, root: np.ndarray, penalty: np.ndarray) -> np.ndarray:
         return (np.clip(pull, -penalty, penalty) - pull) / ((settings.beta + root) / settings.alpha + settings.l2)
 
+    chance = np.random.default_rng(0)
     for epoch in range(1, settings.epochs + 1):
-        for present, label in zip(examples, labels):
+        for example, label in zip(examples, labels):
+            present = example[(chance.random(len(example)) >= settings.dropout) | (penalties[example] == 0)]
             pull, square = pulls[present], squares[present]
             root = np.sqrt(square)
             weights = solve(pull, root, epoch * penalties[present])
