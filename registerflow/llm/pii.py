@@ -46,7 +46,7 @@ def truncate(term: Column) -> Column:
 def sanitise(
     documents: DataFrame,
     strictness: float = 1.1,
-    min_support: int = 2,
+    min_support: int = 1,
     generalise: Callable[[Column], Column] = truncate,
 ) -> DataFrame:
     """Add, or replace, each row's `pii_spans` and `sanitised_text`.
@@ -57,8 +57,8 @@ def sanitise(
     they disclose, so a document without personal data stays as it is.
 
     At a `strictness` of 1 a term must never occur without the entity; higher values flag looser ties.
-    The two must meet in `min_support` different texts, since a single meeting, or copies of it, is no
-    evidence. `generalise` maps a lower-case term to a broader one, or to null if there is none.
+    The two must meet in `min_support` different texts: at 1, a name that stands nowhere but beside an
+    address is enough. `generalise` maps a lower-case term to a broader one, or to null if there is none.
 
     A null text is empty. Only texts are read, so ids may be null or tie, and repeated rows all count
     and get equal results. Texts of any length are taken whole. An empty table gives an empty result.

@@ -5,6 +5,7 @@ import math
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from registerflow.llm import pii, queries
@@ -61,7 +62,7 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
         (5, "Nested 10.0.0.1@example.org and x10.0.0.2"),
         *((number, f"the market of town {number} to write office") for number in range(10, 40)),
     ]
-    found = {row.doc_id: row.sanitised_text for row in pii.sanitise(documents(spark, rows)).collect()}
+    found = {row.doc_id: row.sanitised_text for row in pii.sanitise(documents(spark, rows), min_support=2).collect()}
     assert found == dict(rows) | {
         1: " the baker of ma*: [email]",
         2: "Write to [email], the ma* office of .",
@@ -71,7 +72,8 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     }
 
 
-def test_flagged_terms_equal_a_count_over_all_documents(spark):
+@pytest.mark.parametrize("support", [1, 2])
+def test_flagged_terms_equal_a_count_over_all_documents(spark, support):
     chance, texts = random.Random(1), []
     for _ in range(300):
         people = [0] * (chance.random() < 0.33) + chance.sample(range(1, 40), chance.choice([0, 0, 1, 2]))
@@ -84,14 +86,14 @@ def test_flagged_terms_equal_a_count_over_all_documents(spark):
         together = [text for text, words in zip(texts, sets) if {term, entity} <= words]
         content = math.log(len(texts) / sum(entity in words for words in sets))
         mutual = math.log(len(together) / sum(term in words for words in sets)) + content
-        return len(set(together)) >= 2 and mutual >= content / 1.5
+        return len(set(together)) >= support and mutual >= content / 1.5
 
     def flagged(words: frozenset[str]) -> set[str]:
         held = {word for word in words if "@" in word}
         return {term for term in words - held if any(discloses(term, entity) for entity in held)}
 
     table = documents(spark, list(enumerate(texts)))
-    rows = pii.sanitise(table, strictness=1.5, generalise=lambda term: F.lit(None).cast("string")).collect()
+    rows = pii.sanitise(table, 1.5, support, generalise=lambda term: F.lit(None).cast("string")).collect()
     found = {row.doc_id: {row.text[start:end] for _, start, end in spans_of(row, ["term"])} for row in rows}
     assert found == dict(enumerate(map(flagged, sets))) and sum(map(len, found.values())) > 50
 
