@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerflow.operators.joins import attach
+from registerflow.sources.pruning import bloom_filter
 from registerflow.sources.tables import LISTING
-from registerflow.sources.warehouse import Warehouse, bloom_filter
+from registerflow.sources.warehouse import Warehouse
 
 INDEX = "register_index"
 # A file holds at most this many rows, and not much more than an eighth of the register.

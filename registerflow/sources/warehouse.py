@@ -9,16 +9,15 @@ import json
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from registerflow.operators.joins import matching, missing_from
+from registerflow.sources.pruning import bloom_filter, covering
 from registerflow.sources.scratch import materialize, scratch_path
 from registerflow.sources.tables import POSITION, SCHEMAS
 
-# A filter for the scan is made of at most this many ranges, which together cover all wanted values.
-SCAN_RANGES = 256
 # A Parquet file without rows is smaller than this.
 FOOTER_BYTES = 4096
 # New ids count each task's rows above this many bits, which hold the number of the task.
@@ -120,10 +119,10 @@ class Table:
         if not files:
             return self._scan(files)
         if not (day := self._day_columns().get(column)):
-            return self._scan(files).where(_covering(F.col(column), kind, ranges))
+            return self._scan(files).where(covering(F.col(column), kind, ranges))
         days = ranges.toDF("low", "high").selectExpr("date(low)", "date(high)")
         rows = self._scan(files, StructType([*self.schema]).add(day, DateType()))
-        return rows.where(F.isnull(day) | _covering(F.col(day), DateType(), days)).drop(day)
+        return rows.where(F.isnull(day) | covering(F.col(day), DateType(), days)).drop(day)
 
     def read_near(self, rows: DataFrame, column: str) -> DataFrame:
         """At least the stored rows whose `column` has one of the values that it has in `rows`."""
@@ -309,29 +308,5 @@ class Warehouse:
         return Versions(self.spark, self.path(name)).latest().get("notes")
 
 
-def bloom_filter(column: str) -> dict[str, str]:
-    """The Parquet options for a Bloom filter on one column, sized to what each row group holds."""
-    return {f"parquet.bloom.filter.enabled#{column}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
-
-
-def _covering(value: Column, kind: DataType, ranges: DataFrame) -> Column:
-    """A condition on constants that holds within all `ranges`. Few ranges stay apart, and many run together."""
-    low, high = F.col("low"), F.col("high")
-    bucket = F.when(low.isNotNull(), F.pmod(F.hash(low), F.lit(SCAN_RANGES)))
-    bounds = ranges.toDF("low", "high").groupBy(bucket).agg(F.min(low), F.max(high)).toArrow()
-    united = []
-    for start, end in sorted(zip(*(column.to_numpy() for column in bounds.drop_null().columns[1:]))):
-        if united and start <= united[-1][1]:
-            united[-1][1] = max(united[-1][1], end)
-        else:
-            united.append([start, end])
-
-    condition = value.isNull() if bounds[0].null_count else F.lit(False)
-    for start, end in united:
-        first, last = (F.lit(str(bound)).cast(kind) for bound in (start, end))
-        condition |= (value == first) if start == end else value.between(first, last)
-    return condition
-
-
 def _base_name(path: str) -> str:
     return path.rpartition("/")[2]
