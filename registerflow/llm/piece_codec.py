@@ -2,15 +2,16 @@
 
 Texts are cut into words wherever no piece can reach across, and only distinct words go through the
 lattice of `piece_lattice`. The commonest words would be the hot keys of a join, so they are segmented
-once and broadcast, up to a fixed number. All others are segmented per block of documents. Meanwhile a
-block waits as compressed word numbers, so the corpus never travels as one row per word.
+once and broadcast, up to a fixed number. The others join the blocks of documents that hold them.
+Meanwhile a block waits as compressed word numbers, so the corpus never travels word by word.
 """
 
+import json
+from base64 import b64encode
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +19,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from registerflow.llm.arrays import byte_rows, from_byte_rows, sized_batches
-from registerflow.llm.expressions import whole_text
+from registerflow.llm.expressions import let, whole_text
 from registerflow.llm.piece_lattice import SPACE_MARK, PieceModel, segment
 from registerflow.sources.scratch import materialize
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 MAX_WORD_BYTES = 4096
 MAX_COMMON_WORD_BYTES = 32
 
@@ -44,14 +45,16 @@ def encode(documents: DataFrame, model: PieceModel, common_words: int = 500_000)
     context = texts.sparkSession.sparkContext
     rules = context.broadcast((model.proto, _joinable_bytes(model)))
     counts = texts.select("text").mapInArrow(lambda part: _count_words(part, *rules.value), "word STRING, count BIGINT")
-    common = segment(_commonest(counts, common_words), model).toArrow().sort_by([("count", "descending")])
+    commonest = _commonest(counts, common_words)
+    common = segment(commonest, model).join(commonest, "word").toArrow().sort_by([("count", "descending")])
     common = context.broadcast((common["word"].combine_chunks(), common["ids"].combine_chunks()))
 
     blocks = texts.mapInArrow(
         lambda part: _fold_blocks(part, *rules.value, common.value[0]), "rows BINARY, rare ARRAY<STRING>"
     )
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    rare = segment(blocks.select("block", F.posexplode("rare").alias("number", "word")), model)
+    rare = blocks.select("block", F.posexplode("rare").alias("number", "word"))
+    rare = rare.join(segment(rare, model).hint("merge"), "word")
     rare = rare.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("number", "ids")))["ids"].alias("rare"))
     resolved = blocks.select("block", "rows").join(materialize(rare), "block", "left")
     schema = StructType([*texts.drop("text").schema]).add("ids", ArrayType(IntegerType()))
@@ -65,20 +68,13 @@ def decode(ids: Column, model: PieceModel) -> Column:
     bytes that are not valid UTF-8 as U+FFFD. A space mark in the original text comes back as a space.
     """
     processor = model.processor
-    surfaces = [_surface(processor, number) for number in range(len(processor))]
-    unknown, adds_space = processor.unk_id(), processor.normalize("a").startswith(SPACE_MARK)
-    surfaces = pa.array(surfaces, pa.binary())
-
-    @F.arrow_udf("binary")
-    def concatenate(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(unknown).to_numpy()
-        known = (numbers >= 0) & (numbers < len(surfaces))
-        data, offsets = byte_rows(surfaces.take(np.where(known, numbers, unknown)))
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.if_else(lists.is_valid(), from_byte_rows(data, offsets[np.append(0, ends)], pa.binary()), None)
-
-    text = F.make_valid_utf8(concatenate(ids).cast("string"))
-    return F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text) if adds_space else text
+    encoded = [b64encode(_surface(processor, number)).decode() for number in range(len(processor))]
+    surfaces = F.from_json(F.lit(json.dumps(encoded)), "ARRAY<BINARY>").cast("ARRAY<STRING>")
+    pieces = F.transform(ids, lambda number: F.get(surfaces, number))
+    text = F.make_valid_utf8(F.array_join(pieces, "", null_replacement=processor.decode([processor.unk_id()])))
+    if not processor.normalize("a").startswith(SPACE_MARK):
+        return text
+    return let(text, lambda spaced: F.when(spaced.startswith(" "), F.substr(spaced, F.lit(2))).otherwise(spaced))
 
 
 def _surface(processor: SentencePieceProcessor, number: int) -> bytes:
@@ -116,11 +112,14 @@ def _split_blocks(
         cuts = np.flatnonzero(is_cut)
         words = from_byte_rows(data, cuts, pa.string())
         yield block, pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), words)
+        pa.default_memory_pool().release_unused()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], proto: bytes, joinable: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Per block, the words that recur in it. No other can be common."""
     for _, words in _split_blocks(batches, proto, joinable):
-        yield pa.record_batch(words.values.value_counts().flatten(), names=["word", "count"])
+        counts = pa.record_batch(words.values.value_counts().flatten(), names=["word", "count"])
+        yield counts.filter(counts["count"].to_numpy() > 1)
 
 
 def _commonest(counts: DataFrame, limit: int) -> DataFrame:
@@ -138,8 +137,9 @@ def _fold_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Per block, its `rare` words, and its `rows` with words numbered through the common and then the rare ones."""
     for block, words in _split_blocks(batches, proto, joinable):
-        coded = pa.concat_arrays([common, words.values]).dictionary_encode()
-        numbers = pa.ListArray.from_arrays(words.offsets, coded.indices[len(common) :])
+        own = words.values.dictionary_encode()
+        coded = pa.concat_arrays([common, own.dictionary]).dictionary_encode()
+        numbers = pa.ListArray.from_arrays(words.offsets, coded.indices[len(common) :].take(own.indices))
         rows = pa.BufferOutputStream()
         pq.write_table(
             pa.table(block.append_column("ids", numbers).drop_columns("text")),

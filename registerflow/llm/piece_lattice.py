@@ -71,28 +71,35 @@ class PieceModel:
 
 
 def segment(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the `ids` of each `word`. Rows must be distinct, and words normalised and of 1 to 65,536 characters.
+    """Each distinct `word` with its `ids`. Words must be normalised, and have 1 to 65,536 characters.
 
     A character that is no piece becomes its UTF-8 bytes if the model has byte pieces, and the unknown
     piece if not. The piece table is broadcast, as the vocabulary bounds its size. Words are dealt
     out before they explode, so their edges are grouped where they arise and never shuffled.
     """
-    longest = max(map(len, model.scores))
-    pieces = F.broadcast(words.sparkSession.createDataFrame(model.piece_table))
+    spark, longest = words.sparkSession, max(map(len, model.scores))
     substrings = (
-        words.select(F.struct("*").alias("row"))
-        .repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row")
-        .withColumn("end", F.expr("explode(sequence(1, length(row.word)))"))
+        words.select("word")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "word")
+        .distinct()
+        .withColumn("end", F.expr("explode(sequence(1, length(word)))"))
         .withColumn("size", F.expr(f"explode(sequence(1, least(end, {longest})))"))
-        .withColumn("piece", F.expr("substring(row.word, end - size + 1, size)"))
+        .withColumn("piece", F.expr("substring(word, end - size + 1, size)"))
     )
-    edges = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR size = 1")
-    lattices = edges.groupBy("row").agg(F.collect_list(F.struct("end", "size", "id", "cost")).alias("edges"))
-    return lattices.select("row.*", _viterbi(F.col("row.word"), F.sort_array("edges"), model, longest).alias("ids"))
+    edges = substrings.join(F.broadcast(spark.createDataFrame(model.piece_table)), "piece", "left")
+    # Until its path is chosen, an unknown character stands as its negated position.
+    edge = F.struct("end", "size", F.coalesce("id", -F.col("end")).alias("id"), "cost")
+    lattices = edges.where("id IS NOT NULL OR size = 1").groupBy("word").agg(F.collect_list(edge).alias("edges"))
 
+    def spelt_out(number: Column) -> Column:
+        return F.when(number < 0, _fallback(F.substring("word", -number, 1), model)).otherwise(F.array(number))
 
-def _viterbi(word: Column, edges: Column, model: PieceModel, longest: int) -> Column:
-    """Fold edges, ordered by end and size, into the best paths to the latest positions, latest first."""
+    path = _viterbi(F.sort_array("edges"), model, longest)
+    return lattices.select("word", F.flatten(F.transform(path, spelt_out)).alias("ids"))
+
+
+def _viterbi(edges: Column, model: PieceModel, longest: int) -> Column:
+    """Fold edges, ordered by end and size, into the `best` path so far and those to the positions `behind` it."""
 
     def extended(path: Column, edge: Column) -> Column:
         if model.is_unigram:
@@ -101,19 +108,20 @@ def _viterbi(word: Column, edges: Column, model: PieceModel, longest: int) -> Co
         else:
             merges = F.transform(edge.cost, lambda merge: merge + (edge.end - edge.size))
             cost = F.when(edge.size > 1, F.sort_array(F.concat(path.cost, merges))).otherwise(path.cost)
-        ids = F.when(F.isnull(edge.id), _fallback(F.substring(word, edge.end, 1), model)).otherwise(F.array(edge.id))
-        return F.struct(cost.alias("cost"), (-edge.size).alias("tie"), F.concat(path.ids, ids).alias("ids"))
+        return F.struct(cost.alias("cost"), (-edge.size).alias("tie"), F.array_append(path.ids, edge.id).alias("ids"))
 
-    def step(paths: Column, edge: Column) -> Column:
+    def step(state: Column, edge: Column) -> Column:
         # Every position is first reached by a single character; longer edges then compete with that path.
-        reached = F.concat(F.array(extended(paths[0], edge)), F.slice(paths, 1, longest))
-        improved = F.concat(F.array(F.least(paths[0], extended(paths[edge.size], edge))), F.slice(paths, 2, longest))
-        return F.when(edge.size == 1, reached).otherwise(improved)
+        behind = F.concat(F.array(state.best), F.slice(state.behind, 1, longest - 1))
+        reached = F.struct(extended(state.best, edge).alias("best"), behind.alias("behind"))
+        better = F.least(state.best, extended(state.behind[edge.size - 1], edge))
+        return F.when(edge.size == 1, reached).otherwise(F.struct(better.alias("best"), state.behind.alias("behind")))
 
     # A list of merges ends in infinity, so that one more merge is better than none.
     no_cost = F.array(F.lit(0.0 if model.is_unigram else float("inf")))
-    origin = F.struct(no_cost, F.lit(0), F.array()).cast("STRUCT<cost: ARRAY<DOUBLE>, tie: INT, ids: ARRAY<INT>>")
-    return F.aggregate(edges, F.array(origin), step, lambda paths: paths[0].ids)
+    path = "STRUCT<cost: ARRAY<DOUBLE>, tie: INT, ids: ARRAY<INT>>"
+    origin = F.struct(F.struct(no_cost, F.lit(0), F.array()), F.array())
+    return F.aggregate(edges, origin.cast(f"STRUCT<best: {path}, behind: ARRAY<{path}>>"), step).best.ids
 
 
 def _fallback(character: Column, model: PieceModel) -> Column:
