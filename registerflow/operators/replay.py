@@ -111,8 +111,8 @@ def _walk(steps: Iterable[dict]) -> Iterator[dict]:
 def replay_outcomes(runs: DataFrame, links: DataFrame, saves: DataFrame) -> DataFrame:
     """Each run's `outcome` and `files_saved`, given the `links` and `saves` of `replay_saves`.
 
-    A save that was not `written` makes its run an error.
     `runs` tells whether a run was `gated` from the start, and its `link_count`, which is null if its page failed.
+    `saves` also tells whether each file was `written`; one that was not makes its run an error.
     """
     place = F.struct(*LINK_ORDER)
     stopped = (

@@ -1,6 +1,6 @@
 """Streaming jobs that keep warehouse tables current.
 
 Rows may arrive months late or twice and must still count exactly once, so no job drops rows behind
-a watermark. What a job has to remember lives in tables rather than in executor memory, and every
-batch can be applied again without effect. That is what makes a restart safe.
+a watermark. Spark's own state holds only weekly counts; all else that a job has to remember lives in
+tables. Every batch can be applied again without effect, and that is what makes a restart safe.
 """
