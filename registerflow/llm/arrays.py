@@ -40,3 +40,10 @@ def sized_batches(batches: Iterable[pa.RecordBatch], column: str, size: int) ->
         starts = np.flatnonzero(changes((np.cumsum(lengths) - lengths) // size))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would else stay as large as their largest task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

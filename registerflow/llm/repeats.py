@@ -39,7 +39,7 @@ _BYTE_HASHES = np.random.default_rng(0).integers(0, 1 << 64, 256, np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 200, group_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_bytes: int = 200, group_bytes: int = 1 << 19) -> DataFrame:
     """Remove each byte that lies in a string of `min_bytes` bytes which also starts anywhere else.
 
     Adds, or replaces, three columns:

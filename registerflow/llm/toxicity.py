@@ -9,9 +9,9 @@ of the texts first nominate the features that go with their labels. Reduced to t
 are short, and large shards of them are trained in parallel and averaged.
 """
 
+from array import array
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import compress
 from math import ceil, tanh
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registerflow.llm.arrays import changes, list_rows
+from registerflow.llm.arrays import changes, list_rows, release_memory
 from registerflow.llm.expressions import whole_text
 from registerflow.sources.scratch import materialize
 
@@ -114,7 +114,7 @@ def drop_toxic(documents: DataFrame, model: Model, threshold: float = 0.5) -> Da
 
 def features(words: np.ndarray) -> np.ndarray:
     """The distinct feature hashes of a sequence of word hashes, ascending. Every text has the bias feature."""
-    parts = [np.array([_BIAS])]
+    words, parts = words.astype(np.int64), [np.array([_BIAS])]
     for number, shape in enumerate(SHAPES):
         count = max(len(words) - shape[-1], 0)
         hashes = words[:count] + number
@@ -139,9 +139,13 @@ def _sharded(rows: DataFrame, size: Column, shard_bytes: int) -> tuple[DataFrame
 
 def _summed(shards: DataFrame, measure: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Per `feature`, the total `value` that `measure` gives it in all shards."""
-    measured = shards.groupBy("shard").applyInArrow(
-        lambda shard: pa.table(measure(shard), names=["feature", "value"]), "feature BIGINT, value DOUBLE"
-    )
+
+    def measure_shard(shard: pa.Table) -> pa.Table:
+        values = pa.table(measure(shard), names=["feature", "value"])
+        release_memory()
+        return values
+
+    measured = shards.groupBy("shard").applyInArrow(measure_shard, "feature BIGINT, value DOUBLE")
     return measured.groupBy("feature").agg(F.sum("value").alias("value"))
 
 
@@ -160,9 +164,11 @@ def _nominees(texts: DataFrame, settings: Training) -> np.ndarray:
 
 def _significant(examples: Iterable[np.ndarray], labels: list[bool], least: float) -> tuple[np.ndarray, np.ndarray]:
     """The features of two or more examples whose G statistic against the labels reaches `least`, and that statistic."""
-    examples, none = list(examples), np.empty(0, np.int64)
-    in_toxic = np.sort(np.concatenate([none, *compress(examples, labels)]))
-    in_all = np.concatenate([none, *examples])
+    in_all, in_toxic = array("q"), array("q")
+    for example, label in zip(examples, labels):
+        for gathered in (in_all, in_toxic) if label else (in_all,):
+            gathered.frombytes(example.tobytes())
+    in_all, in_toxic = np.asarray(in_all), np.sort(in_toxic)
     in_all.sort()
     repeated, further = np.unique(in_all[~changes(in_all)], return_counts=True)
 
@@ -183,7 +189,7 @@ def _places(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _word_hashes(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda word: F.xxhash64(word))
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda word: F.hash(word))
 
 
 def _probability(documents: DataFrame, model: Model) -> Column:
