@@ -55,7 +55,7 @@ def encode(documents: DataFrame, model: PieceModel, common_words: int = 500_000)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
     rare = blocks.select("block", F.posexplode("rare").alias("number", "word"))
     rare = rare.join(segment(rare, model).hint("merge"), "word")
-    rare = rare.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("number", "ids")))["ids"].alias("rare"))
+    rare = rare.drop("word").groupBy("block").applyInArrow(_fold_rare_ids, "block BIGINT, rare BINARY")
     resolved = blocks.select("block", "rows").join(materialize(rare), "block", "left")
     schema = StructType([*texts.drop("text").schema]).add("ids", ArrayType(IntegerType()))
     return resolved.mapInArrow(lambda part: _unfold_blocks(part, common.value[1]), schema).toDF(*carried, "ids")
@@ -112,7 +112,6 @@ def _split_blocks(
         cuts = np.flatnonzero(is_cut)
         words = from_byte_rows(data, cuts, pa.string())
         yield block, pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), words)
-        pa.default_memory_pool().release_unused()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], proto: bytes, joinable: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -140,26 +139,31 @@ def _fold_blocks(
         own = words.values.dictionary_encode()
         coded = pa.concat_arrays([common, own.dictionary]).dictionary_encode()
         numbers = pa.ListArray.from_arrays(words.offsets, coded.indices[len(common) :].take(own.indices))
-        rows = pa.BufferOutputStream()
-        pq.write_table(
-            pa.table(block.append_column("ids", numbers).drop_columns("text")),
-            rows,
-            compression="zstd",
-            use_dictionary=False,
-            use_byte_stream_split=["ids.list.element"],
-        )
+        rows = _compressed(pa.table(block.append_column("ids", numbers).drop_columns("text")))
         rare = coded.dictionary[len(common) :]
-        yield pa.record_batch(
-            {"rows": [rows.getvalue().to_pybytes()], "rare": pa.ListArray.from_arrays([0, len(rare)], rare)}
-        )
+        yield pa.record_batch({"rows": [rows], "rare": pa.ListArray.from_arrays([0, len(rare)], rare)})
+
+
+def _fold_rare_ids(words: pa.Table) -> pa.Table:
+    return pa.table({"block": words["block"][:1], "rare": [_compressed(words.sort_by("number").select(["ids"]))]})
 
 
 def _unfold_blocks(batches: Iterator[pa.RecordBatch], common: pa.ListArray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for stored, rare in zip(batch["rows"], batch["rare"]):
-            rows = pq.ParquetFile(pa.BufferReader(stored.as_buffer())).read(use_threads=False)
-            numbers = rows["ids"].combine_chunks()
-            known = pa.concat_arrays([common, rare.values.cast(common.type)]) if rare.is_valid else common
-            words = known.take(numbers.values)
-            ids = pa.ListArray.from_arrays(words.offsets.take(numbers.offsets), words.values)
-            yield from rows.set_column(rows.num_columns - 1, "ids", ids).to_batches()
+    for batch in sized_batches(batches, "rows", 1):
+        rows, rare = _expanded(batch["rows"][0]), batch["rare"][0]
+        known = [common, *(_expanded(rare)["ids"].cast(common.type).chunks if rare.is_valid else [])]
+        numbers = rows["ids"].combine_chunks()
+        words = pa.concat_arrays(known).take(numbers.values)
+        ids = pa.ListArray.from_arrays(words.offsets.take(numbers.offsets), words.values)
+        yield from rows.set_column(rows.num_columns - 1, "ids", ids).to_batches()
+
+
+def _compressed(table: pa.Table) -> bytes:
+    """A table with a list column `ids` as Parquet bytes, which are far smaller than its rows in a shuffle."""
+    sink = pa.BufferOutputStream()
+    pq.write_table(table, sink, compression="zstd", use_dictionary=False, use_byte_stream_split=["ids.list.element"])
+    return sink.getvalue().to_pybytes()
+
+
+def _expanded(stored: pa.BinaryScalar) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(stored.as_buffer())).read(use_threads=False)

@@ -84,44 +84,44 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
         .distinct()
         .withColumn("end", F.expr("explode(sequence(1, length(word)))"))
         .withColumn("size", F.expr(f"explode(sequence(1, least(end, {longest})))"))
-        .withColumn("piece", F.expr("substring(word, end - size + 1, size)"))
+        .withColumn("start", F.expr("end - size"))
+        .withColumn("piece", F.expr("substring(word, start + 1, size)"))
     )
     edges = substrings.join(F.broadcast(spark.createDataFrame(model.piece_table)), "piece", "left")
     # Until its path is chosen, an unknown character stands as its negated position.
-    edge = F.struct("end", "size", F.coalesce("id", -F.col("end")).alias("id"), "cost")
+    edge = F.struct("end", "size", "start", F.coalesce("id", -F.col("end")).alias("id"), "cost")
     lattices = edges.where("id IS NOT NULL OR size = 1").groupBy("word").agg(F.collect_list(edge).alias("edges"))
 
     def spelt_out(number: Column) -> Column:
         return F.when(number < 0, _fallback(F.substring("word", -number, 1), model)).otherwise(F.array(number))
 
-    path = _viterbi(F.sort_array("edges"), model, longest)
+    path = _viterbi(F.sort_array("edges"), model)
     return lattices.select("word", F.flatten(F.transform(path, spelt_out)).alias("ids"))
 
 
-def _viterbi(edges: Column, model: PieceModel, longest: int) -> Column:
-    """Fold edges, ordered by end and size, into the `best` path so far and those to the positions `behind` it."""
+def _viterbi(edges: Column, model: PieceModel) -> Column:
+    """Fold edges, ordered by end and size, into the `best` path so far and the `settled` ones to earlier positions."""
 
-    def extended(path: Column, edge: Column) -> Column:
+    def extended(path: Column, edge: Column, is_character: bool) -> Column:
+        cost = path.cost
         if model.is_unigram:
-            unknown = UNKNOWN_PENALTY - min(model.scores.values())
-            cost = F.array(path.cost[0] + F.coalesce(edge.cost[0], F.lit(unknown)))
-        else:
-            merges = F.transform(edge.cost, lambda merge: merge + (edge.end - edge.size))
-            cost = F.when(edge.size > 1, F.sort_array(F.concat(path.cost, merges))).otherwise(path.cost)
-        return F.struct(cost.alias("cost"), (-edge.size).alias("tie"), F.array_append(path.ids, edge.id).alias("ids"))
+            cost = F.array(cost[0] + F.coalesce(edge.cost[0], F.lit(UNKNOWN_PENALTY - min(model.scores.values()))))
+        elif not is_character:
+            cost = F.sort_array(F.concat(cost, F.transform(edge.cost, lambda merge: merge + edge.start)))
+        return F.struct(cost.alias("cost"), edge.start.alias("tie"), F.array_append(path.ids, edge.id).alias("ids"))
 
     def step(state: Column, edge: Column) -> Column:
         # Every position is first reached by a single character; longer edges then compete with that path.
-        behind = F.concat(F.array(state.best), F.slice(state.behind, 1, longest - 1))
-        reached = F.struct(extended(state.best, edge).alias("best"), behind.alias("behind"))
-        better = F.least(state.best, extended(state.behind[edge.size - 1], edge))
-        return F.when(edge.size == 1, reached).otherwise(F.struct(better.alias("best"), state.behind.alias("behind")))
+        first, settled = extended(state.best, edge, True), F.array_append(state.settled, state.best)
+        better = F.least(state.best, extended(state.settled[edge.start], edge, False))
+        reached = F.struct(first.alias("best"), settled.alias("settled"))
+        return F.when(edge.size == 1, reached).otherwise(F.struct(better.alias("best"), state.settled.alias("settled")))
 
     # A list of merges ends in infinity, so that one more merge is better than none.
     no_cost = F.array(F.lit(0.0 if model.is_unigram else float("inf")))
     path = "STRUCT<cost: ARRAY<DOUBLE>, tie: INT, ids: ARRAY<INT>>"
     origin = F.struct(F.struct(no_cost, F.lit(0), F.array()), F.array())
-    return F.aggregate(edges, origin.cast(f"STRUCT<best: {path}, behind: ARRAY<{path}>>"), step).best.ids
+    return F.aggregate(edges, origin.cast(f"STRUCT<best: {path}, settled: ARRAY<{path}>>"), step).best.ids
 
 
 def _fallback(character: Column, model: PieceModel) -> Column:
