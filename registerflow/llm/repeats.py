@@ -29,7 +29,6 @@ from registerflow.operators.joins import attach, matching, missing_from
 from registerflow.sources.scratch import materialize
 
 ANCHOR_BYTES = 32
-SEGMENT_WINDOWS = 1 << 10
 TILE_WINDOWS = 1 << 18
 SHARDS_PER_GROUP = 8
 BATCH_BYTES = 4 << 20
@@ -55,8 +54,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, group_bytes: int
     """
     rows = packed(documents, data=whole_text().cast("binary")).withColumn("key", content_key(F.col("data")))
     texts = rows.select("key", "data", F.lit(1).alias("copies"))
-    found = _repeated_runs(texts, min_bytes, min(ANCHOR_BYTES, ceil(min_bytes / 2)), group_bytes)
-    spans = materialize(found.groupBy("key").agg(_united(F.collect_list(F.struct("start", "end"))).alias("spans")))
+    spans = _repeated_spans(texts, min_bytes, min(ANCHOR_BYTES, ceil(min_bytes / 2)), group_bytes)
 
     data, removed = F.col("data"), F.coalesce("spans", F.array().cast(_SPANS))
     return unpacked(
@@ -67,8 +65,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, group_bytes: int
     )
 
 
-def _repeated_runs(texts: DataFrame, window: int, anchor_bytes: int, group_bytes: int) -> DataFrame:
-    """`key`, `start` and `end` of the runs of repeated windows in texts given as `key`, `data` and `copies`."""
+def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, group_bytes: int) -> DataFrame:
+    """Per `key`, the `spans` that repeated windows cover, for texts given as `key`, `data` and `copies`."""
     segments = materialize(_shared_segments(texts, window, anchor_bytes))
     sizes = segments.select("key", "anchor", "size").distinct().groupBy("anchor").agg(F.sum("size").alias("size"))
     sizes = materialize(sizes)
@@ -77,7 +75,7 @@ def _repeated_runs(texts: DataFrame, window: int, anchor_bytes: int, group_bytes
     crowded = sizes.where(is_crowded)
 
     distinct = segments.groupBy("key", "anchor").agg(F.first("data").alias("data"), F.sum("copies").alias("copies"))
-    runs = (
+    runs = materialize(
         missing_from(distinct, crowded, ["anchor"], unique=True)
         .withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(total // group_bytes + 1)))
         .groupBy("group")
@@ -85,9 +83,11 @@ def _repeated_runs(texts: DataFrame, window: int, anchor_bytes: int, group_bytes
     )
     if crowded_count:
         crowd = materialize(matching(distinct, crowded, ["anchor"], unique=True).drop("anchor"))
-        runs = runs.union(_repeated_runs(crowd, window, window - (window - anchor_bytes) // 4, group_bytes))
-    placed = attach(segments.select("key", "owner", "offset"), materialize(runs), ["key"])
-    return placed.selectExpr("owner AS key", "offset + start AS start", "offset + end AS end")
+        finer = _repeated_spans(crowd, window, window - (window - anchor_bytes) // 4, group_bytes)
+        runs = runs.union(finer.select("key", F.inline("spans")))
+    placed = attach(segments.select("key", "owner", "offset"), runs, ["key"])
+    placed = placed.selectExpr("owner AS key", "struct(offset + start AS start, offset + end AS end) AS run")
+    return materialize(placed.groupBy("key").agg(_united(F.collect_list("run")).alias("spans")))
 
 
 def _shared_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -132,11 +132,14 @@ def _outline_batches(batches: Iterator[pa.RecordBatch], window: int, anchor_byte
 def _outline(text: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     """Each segment's start, size and anchor, and whether the anchor recurs within it, as in a periodic text."""
     hashes = _slide(_BYTE_HASHES.take(text), anchor_bytes, lambda a, b: (a ^ a >> 29) * _GOLDEN_RATIO + b)
-    anchors = _slide(hashes, window - anchor_bytes + 1, np.minimum)
+    reach = window - anchor_bytes + 1
+    anchors = _slide(hashes, reach, np.minimum)
     opens = changes(anchors)
-    recurs = (hashes[window - anchor_bytes :] == anchors) & ~opens
+    recurs = (hashes[reach - 1 :] == anchors) & ~opens
     if recurs.any():
-        opens[::SEGMENT_WINDOWS] = True  # only a recurring anchor can hold on for longer than a window
+        # Cut to the length that one occurrence can reach, the inner parts of a periodic run become equal segments.
+        places = np.arange(len(opens))
+        opens = (places - np.maximum.accumulate(places * opens)) % reach == 0
     starts = np.flatnonzero(opens)
     sizes = np.diff(starts, append=len(anchors)) + window - 1
     return starts, sizes, anchors[starts], np.logical_or.reduceat(recurs, starts)

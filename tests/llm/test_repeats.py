@@ -92,6 +92,7 @@ def test_a_crowded_anchor_is_split_into_bounded_groups(spark, monkeypatch):
 
     monkeypatch.setattr(repeats, "_search_group", bounded)
     rows = [(seed, f"{prose(seed, 3, 30)} a line that all share {prose(-seed - 1000, 3, 30)}") for seed in range(400)]
+    rows += [(seed, f"{prose(seed, 2)} {'on and ' * (seed % 20)}{prose(-seed - 1, 2)}") for seed in range(400, 500)]
     assert_like_brute_force(spark, rows, 30, group_bytes=1000)
 
 
