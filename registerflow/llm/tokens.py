@@ -16,9 +16,9 @@ from registerflow.llm.arrays import from_byte_rows, sized_batches
 BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 ID_TYPE = np.dtype("<u4")
-BATCH_BYTES = 2 << 20
-REMEMBERED_WORDS = 1 << 20
-TEXTS_PER_CALL = 1 << 8
+BATCH_BYTES = 4 << 20
+REMEMBERED_BYTES = 32 << 20
+WORDS_PER_CALL = 256
 
 _SPACING_PROBE = " One, two  three\n4\t5\r\nsix's\x0b\x0c7 "
 
@@ -34,11 +34,12 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
 
 def batch_tokenizer(spark: SparkSession, tokenizer_path: str, end_id: int) -> BatchStep:
     """`tokenize` as a step within a task. The vocabulary file is read where the job starts, and broadcast."""
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        encoder = _Encoder(Tokenizer.from_str(definition.value))
+        # A worker keeps its copy of a broadcast between tasks, and with it the words that it has encoded.
+        encoder = shared.value.pop("encoder", None) or _Encoder(shared.value["definition"])
         for batch in sized_batches(batches, "text", BATCH_BYTES):
             tokens = encoder.encode(batch["text"].fill_null(""))
             offsets = tokens.offsets.to_numpy()
@@ -46,6 +47,7 @@ def batch_tokenizer(spark: SparkSession, tokenizer_path: str, end_id: int) -> Ba
             bounds = (offsets + np.arange(len(offsets))) * ID_TYPE.itemsize
             doc_ids = batch["doc_id"].cast(pa.int64())
             yield pa.record_batch({"doc_id": doc_ids, "ids": from_byte_rows(ids, bounds, pa.binary())})
+        shared.value["encoder"] = encoder
 
     return encode
 
@@ -53,34 +55,45 @@ def batch_tokenizer(spark: SparkSession, tokenizer_path: str, end_id: int) -> Ba
 class _Encoder:
     """Encodes batches of texts. If the tokenizer drops white space, it sees each distinct word only once."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        whole, *words = self._encode_each(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()])).to_pylist()
-        self._drops_spaces = whole == list(chain.from_iterable(words))
-        self._forget()
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        expected = self._ids_of(_SPACING_PROBE)
+        # Words are encoded many to a call. A token of its own keeps them apart, and shows where each one ends.
+        self._tokenizer.add_special_tokens(["\n"])
+        self._separator = self._tokenizer.token_to_id("\n")
+        self._drops_spaces = self._encode_words(pa.array(_SPACING_PROBE.split())).values.to_pylist() == expected
+        self._words = pa.array([], pa.string())
+        self._ids = self._encode_words(self._words)
+        if not self._drops_spaces:
+            self._tokenizer = Tokenizer.from_str(definition)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         if not self._drops_spaces:
-            return self._encode_each(texts)
+            return pa.array(map(self._ids_of, texts.to_pylist()), pa.list_(pa.uint32()))
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
     def _look_up(self, words: pa.StringArray) -> pa.ListArray:
-        if len(self._words) > REMEMBERED_WORDS:
-            self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(self._words[known:])])
-        return self._ids.take(coded.indices[known:])
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = self._encode_each(self._words)
-
-    def _encode_each(self, texts: pa.StringArray) -> pa.ListArray:
-        calls = (texts[at : at + TEXTS_PER_CALL].to_pylist() for at in range(0, len(texts), TEXTS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in calls)
-        return pa.array((encoding.ids for encoding in chain.from_iterable(encoded)), pa.list_(pa.uint32()))
+        """The ids of distinct words. Those that come first are remembered, and tend to be the common ones."""
+        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        if self._words.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        calls = (words[at : at + WORDS_PER_CALL].to_pylist() for at in range(0, len(words), WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(self._ids_of("\n".join([*part, ""])) for part in calls), np.uint32)
+        ends = np.flatnonzero(ids == self._separator)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -48,7 +48,7 @@ def test_lengths_that_never_fit_together_are_cut_to_bound_the_padding(spark):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_tokenizer(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "BATCH_BYTES", 500)
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 70)
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 2000)
     rows = [*odd_rows(), (1, "It's a<|endoftext|>b é ́ ΟΔΟΣ 3.14\x1c\x85!")]
     tokenizer = Tokenizer.from_file(vocabulary(name))
     found = tokens.tokenize(documents(spark, rows, partitions=1), vocabulary(name), 2).collect()
