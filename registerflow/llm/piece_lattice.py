@@ -6,11 +6,13 @@ encoding. For a unigram model, costs are negated scores, and they add up.
 For a BPE model, the cost of a piece is the list of the merges that build it, each as its rank and
 position. Along a path these lists unite, and paths compare by their sorted lists. BPE always
 takes the best-ranked, leftmost merge that it can, so its result is the path whose list comes first.
+
+Spark interprets the fold, so a path is kept flat: one array of numbers, with its cost first and then a
+mark for each piece. Marks outrank every merge, so that one more merge is better than none.
 """
 
 from dataclasses import dataclass
 from functools import cached_property
-from math import log2
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,11 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from registerflow.functions.evaluation import once
+
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
-# A merge is its rank times this, plus its position in the word.
-_POSITIONS = 1 << 16
+# From the high bits down, a merge holds its rank, position and precedence; a mark its flag, position and id.
+_MARK, _RANK, _POSITION = 1 << 62, 1 << 40, 1 << 24
+_UNKNOWN = _POSITION - 1
+_UNITS_PER_SCORE = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -59,69 +65,78 @@ class PieceModel:
 
     @cached_property
     def piece_table(self) -> pa.Table:
-        """`piece`, `id` and `cost` of every piece that an encoding can hold."""
+        """Every `piece` that an encoding can hold, with the `path` that consists of it alone."""
         if self.is_unigram:
-            costs = {piece: [-score] for piece, score in self.scores.items()}
+            costs = {piece: _unigram_cost(score, len(piece)) for piece, score in self.scores.items()}
         else:
-            order = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
-            ranks = {piece: order[score] for piece, score in self.scores.items()}
-            costs = {piece: merges for piece in ranks if (merges := _merges(piece, ranks)) is not None}
-        ids = pa.array(self.processor.piece_to_id(list(costs)), pa.int32())
-        return pa.table({"piece": list(costs), "id": ids, "cost": pa.array(costs.values(), pa.list_(pa.float64()))})
+            costs = _bpe_costs(self.scores)
+        paths = [[*cost, _MARK + self.processor.piece_to_id(piece)] for piece, cost in costs.items()]
+        return pa.table({"piece": list(costs), "path": pa.array(paths, pa.list_(pa.int64()))})
+
+    @property
+    def unknown_path(self) -> list[int]:
+        """The path over a character that is no piece."""
+        cost = _unigram_cost(min(self.scores.values()) - UNKNOWN_PENALTY, 1) if self.is_unigram else []
+        return [*cost, _MARK + _UNKNOWN]
 
 
 def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     """Each distinct `word` with its `ids`. Words must be normalised, and have 1 to 65,536 characters.
 
     A character that is no piece becomes its UTF-8 bytes if the model has byte pieces, and the unknown
-    piece if not. The piece table is broadcast, as the vocabulary bounds its size. Words are dealt
-    out before they explode, so their edges are grouped where they arise and never shuffled.
+    piece if not. The piece table is broadcast, as the vocabulary bounds its size. Words are dealt out
+    and sorted before they explode, so their edges are never shuffled and reach the grouping in order.
     """
     spark, longest = words.sparkSession, max(map(len, model.scores))
     substrings = (
         words.select("word")
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "word")
         .distinct()
+        .sortWithinPartitions("word")
         .withColumn("end", F.expr("explode(sequence(1, length(word)))"))
         .withColumn("size", F.expr(f"explode(sequence(1, least(end, {longest})))"))
         .withColumn("piece", F.expr("substring(word, end - size + 1, size)"))
     )
-    edges = substrings.join(F.broadcast(spark.createDataFrame(model.piece_table)), "piece", "left")
-    # Until its path is chosen, an unknown character stands as its negated position.
-    edge = F.struct("end", "size", F.coalesce("id", -F.col("end")).alias("id"), "cost")
-    lattices = edges.where("id IS NOT NULL OR size = 1").groupBy("word").agg(F.collect_list(edge).alias("edges"))
-
-    def spelt_out(number: Column) -> Column:
-        return F.when(number < 0, _fallback(F.substring("word", -number, 1), model)).otherwise(F.array(number))
-
-    path = _viterbi(F.sort_array("edges"), model, longest)
-    return lattices.select("word", F.flatten(F.transform(path, spelt_out)).alias("ids"))
+    matches = substrings.join(F.broadcast(spark.createDataFrame(model.piece_table)), "piece", "left")
+    shift = (F.col("end") - F.col("size")).cast("long") * _POSITION
+    edge = F.struct("end", "size", shift.alias("shift"), F.coalesce("path", F.lit(model.unknown_path)).alias("path"))
+    edges = matches.where("path IS NOT NULL OR size = 1").select("word", once(edge).alias("edge"))
+    lattices = edges.groupBy("word").agg(F.collect_list("edge").alias("edges"), F.max("edge.size").alias("reach"))
+    return lattices.select("word", _ids(_viterbi(F.sort_array("edges"), F.col("reach"), model), model).alias("ids"))
 
 
-def _viterbi(edges: Column, model: PieceModel, longest: int) -> Column:
-    """Fold edges, ordered by end and size, into the `best` path so far and those to the positions `behind` it."""
-
-    def extended(path: Column, edge: Column) -> Column:
-        if model.is_unigram:
-            unknown = UNKNOWN_PENALTY - min(model.scores.values())
-            cost = F.array(path.cost[0] + F.coalesce(edge.cost[0], F.lit(unknown)))
-        else:
-            merges = F.transform(edge.cost, lambda merge: merge + (edge.end - edge.size))
-            cost = F.when(edge.size > 1, F.sort_array(F.concat(path.cost, merges))).otherwise(path.cost)
-        return F.struct(cost.alias("cost"), (-edge.size).alias("tie"), F.array_append(path.ids, edge.id).alias("ids"))
+def _viterbi(edges: Column, reach: Column, model: PieceModel) -> Column:
+    """Fold edges, ordered by end and size, into the `best` path so far and those up to `reach` places `behind` it."""
+    extended = _with_score if model.is_unigram else _with_merges
 
     def step(state: Column, edge: Column) -> Column:
         # Every position is first reached by a single character; longer edges then compete with that path.
-        behind = F.concat(F.array(state.best), F.slice(state.behind, 1, longest - 1))
+        behind = F.array_prepend(F.slice(state.behind, 1, reach - 1), state.best)
         reached = F.struct(extended(state.best, edge).alias("best"), behind.alias("behind"))
-        better = F.least(state.best, extended(state.behind[edge.size - 1], edge))
+        better = F.least(state.best, extended(F.element_at(state.behind, edge.size), edge))
         return F.when(edge.size == 1, reached).otherwise(F.struct(better.alias("best"), state.behind.alias("behind")))
 
-    # A list of merges ends in infinity, so that one more merge is better than none.
-    no_cost = F.array(F.lit(0.0 if model.is_unigram else float("inf")))
-    path = "STRUCT<cost: ARRAY<DOUBLE>, tie: INT, ids: ARRAY<INT>>"
-    origin = F.struct(F.struct(no_cost, F.lit(0), F.array()), F.array())
-    return F.aggregate(edges, origin.cast(f"STRUCT<best: {path}, behind: ARRAY<{path}>>"), step).best.ids
+    origin = F.struct(F.lit(_unigram_cost(0, 0) if model.is_unigram else []), F.array())
+    return F.aggregate(edges, origin.cast("STRUCT<best: ARRAY<BIGINT>, behind: ARRAY<ARRAY<BIGINT>>>"), step).best
+
+
+def _with_score(path: Column, edge: Column) -> Column:
+    cost = F.array(path[0] + edge.path[0], edge.path[1])
+    return F.concat(cost, F.slice(path, 3, F.size(path)), F.array(edge.path[2] + edge.shift))
+
+
+def _with_merges(path: Column, edge: Column) -> Column:
+    united = F.sort_array(F.flatten(F.array(path, F.transform(edge.path, lambda entry: entry + edge.shift))))
+    return F.when(edge.size > 1, united).otherwise(F.array_append(path, edge.path[0] + edge.shift))
+
+
+def _ids(path: Column, model: PieceModel) -> Column:
+    def spelt_out(mark: Column) -> Column:
+        number = mark.bitwiseAND(_POSITION - 1).cast("int")
+        character = F.substring("word", (mark % _RANK / _POSITION).cast("int") + 1, 1)
+        return F.when(number == _UNKNOWN, _fallback(character, model)).otherwise(F.array(number))
+
+    return F.flatten(F.transform(F.filter(path, lambda entry: entry >= _MARK), spelt_out))
 
 
 def _fallback(character: Column, model: PieceModel) -> Column:
@@ -132,8 +147,23 @@ def _fallback(character: Column, model: PieceModel) -> Column:
     return F.transform(octets, lambda octet: F.conv(octet, 16, 10).cast("int") + first_byte)
 
 
-def _merges(piece: str, ranks: dict[str, int]) -> list[float] | None:
-    """The merges by which BPE builds a piece from its characters, or None if it never does."""
+def _unigram_cost(score: float, size: int) -> list[int]:
+    """The negated score in fixed point. Between equal totals, the longer last piece wins."""
+    return [round(-score * _UNITS_PER_SCORE), -size]
+
+
+def _bpe_costs(scores: dict[str, float]) -> dict[str, list[int]]:
+    """The sorted merges of each piece that BPE can build."""
+    order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+    ranks = {piece: order[score] for piece, score in scores.items()}
+    built = {piece: merges for piece in ranks if (merges := _merges(piece, ranks)) is not None}
+    delays = sorted({delay for merges in built.values() for _, delay in merges}, reverse=True)
+    precedence = {delay: place for place, delay in enumerate(delays)}
+    return {piece: sorted(turn + precedence[delay] for turn, delay in merges) for piece, merges in built.items()}
+
+
+def _merges(piece: str, ranks: dict[str, int]) -> list[tuple[int, int]] | None:
+    """The turn and delay of each merge by which BPE builds a piece from its characters, or None if it never does."""
     cuts, merges, turn = list(range(len(piece) + 1)), [], 0
     while len(cuts) > 2:
         spans = zip(cuts, cuts[1:], cuts[2:])
@@ -143,7 +173,7 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[float] | None:
         rank, start, cut = min(possible)
         cuts.remove(cut)
         # A merge that had to wait for its parts happens at their turn, and the more overdue it is the sooner.
-        due = rank * _POSITIONS + start
+        due = rank * _RANK + start * _POSITION
         turn = max(turn, due)
-        merges.append(turn - log2(1 + turn - due) / 64)
+        merges.append((turn, turn - due))
     return merges
