@@ -32,6 +32,19 @@ def from_byte_rows(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) ->
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, *map(pa.py_buffer, (offsets.astype(np.int32), data))])
 
 
+def numbered_after(known: pa.StringArray, words: pa.StringArray) -> tuple[np.ndarray, pa.StringArray]:
+    """The places of distinct words among the `known` ones followed by the new ones, and those new ones.
+
+    Only `words` go into a hash table, as they are usually far fewer.
+    """
+    wanted_at = pc.index_in(known, words).fill_null(-1).to_numpy()
+    places = np.full(len(words), -1, np.int32)
+    places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+    new = words.filter(places < 0)
+    places[places < 0] = len(known) + np.arange(len(new))
+    return places, new
+
+
 def sized_batches(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that `column` holds at most `size` bytes or list elements in each, plus one row's."""
     for batch in batches:

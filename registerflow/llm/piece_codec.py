@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from registerflow.llm.arrays import byte_rows, from_byte_rows, sized_batches
+from registerflow.llm.arrays import byte_rows, from_byte_rows, numbered_after, sized_batches
 from registerflow.llm.expressions import let, whole_text
 from registerflow.llm.piece_lattice import SPACE_MARK, PieceModel, segment
 from registerflow.sources.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
+BYTES_PER_STEP = 1 << 16
 MAX_WORD_BYTES = 4096
 MAX_COMMON_WORD_BYTES = 32
 
@@ -101,9 +102,12 @@ def _split_blocks(
     """Blocks of rows, each with the words of its normalised texts."""
     processor = SentencePieceProcessor(model_proto=proto)
     for block in sized_batches(batches, "text", BLOCK_BYTES):
-        data, offsets = byte_rows(pa.array(map(processor.normalize, block["text"].to_pylist()), pa.string()))
+        texts = block["text"].cast(pa.binary()).to_pylist()
+        data, offsets = byte_rows(pa.array(map(processor.normalize, texts), pa.binary()))
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~joinable[data[:-1], data[1:]]
+        for start in range(0, len(data), BYTES_PER_STEP):
+            part = data[start : start + BYTES_PER_STEP + 1].astype(np.uint16)
+            is_cut[start + 1 : start + len(part)] = ~joinable.take(part[:-1] << 8 | part[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         for word in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
@@ -135,10 +139,9 @@ def _fold_blocks(
     """Per block, its `rare` words, and its `rows` with words numbered through the common and then the rare ones."""
     for block, words in _split_blocks(batches, proto, joinable):
         own = words.values.dictionary_encode()
-        coded = pa.concat_arrays([common, own.dictionary]).dictionary_encode()
-        numbers = pa.ListArray.from_arrays(words.offsets, coded.indices[len(common) :].take(own.indices))
+        places, rare = numbered_after(common, own.dictionary)
+        numbers = pa.ListArray.from_arrays(words.offsets, pa.array(places).take(own.indices))
         rows = _compressed(pa.table(block.append_column("ids", numbers).drop_columns("text")))
-        rare = coded.dictionary[len(common) :]
         yield pa.record_batch({"rows": [rows], "rare": pa.ListArray.from_arrays([0, len(rare)], rare)})
 
 

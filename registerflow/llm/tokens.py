@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from registerflow.llm.arrays import from_byte_rows, sized_batches
+from registerflow.llm.arrays import from_byte_rows, numbered_after, sized_batches
 
 BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -77,12 +77,7 @@ class _Encoder:
 
     def _look_up(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of distinct words. Those that come first are remembered, and tend to be the common ones."""
-        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
+        places, new = numbered_after(self._words, words)
         ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         if self._words.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
