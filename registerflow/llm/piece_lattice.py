@@ -7,12 +7,15 @@ For a BPE model, the cost of a piece is the list of the merges that build it, ea
 position. Along a path these lists unite, and paths compare by their sorted lists. BPE always
 takes the best-ranked, leftmost merge that it can, so its result is the path whose list comes first.
 
-Spark interprets the fold, so a path is kept flat: one array of numbers, with its cost first and then a
-mark for each piece. Marks outrank every merge, so that one more merge is better than none.
+Spark interprets the fold, so it is kept small. Costs are relative to spelling a word out, so single
+characters need no edges, and only fill the gaps of the chosen path. A path is one array of numbers: its
+cost, and then a mark for each piece. Marks sort after every merge, so one more merge is better than none.
 """
 
+import json
 from dataclasses import dataclass
 from functools import cached_property
+from math import frexp
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,10 +28,12 @@ from registerflow.functions.evaluation import once
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
-# From the high bits down, a merge holds its rank, position and precedence; a mark its flag, position and id.
+# From the high bits down, a merge holds its rank, position and precedence; a mark its flag, size, position and id.
 _MARK, _RANK, _POSITION = 1 << 62, 1 << 40, 1 << 24
-_UNKNOWN = _POSITION - 1
-_UNITS_PER_SCORE = 1 << 32
+_SIZE = _RANK
+
+# With scores of this many bits, even the longest word's total stays below a mark.
+_SCORE_BITS = 44
 
 
 @dataclass(frozen=True)
@@ -65,19 +70,16 @@ class PieceModel:
 
     @cached_property
     def piece_table(self) -> pa.Table:
-        """Every `piece` that an encoding can hold, with the `path` that consists of it alone."""
-        if self.is_unigram:
-            costs = {piece: _unigram_cost(score, len(piece)) for piece, score in self.scores.items()}
-        else:
-            costs = _bpe_costs(self.scores)
-        paths = [[*cost, _MARK + self.processor.piece_to_id(piece)] for piece, cost in costs.items()]
-        return pa.table({"piece": list(costs), "path": pa.array(paths, pa.list_(pa.int64()))})
+        """Every `piece` of several characters that an encoding can hold, with the `path` of that piece alone."""
+        costs = (_unigram_costs if self.is_unigram else _bpe_costs)(self.scores)
+        pieces = [piece for piece in costs if len(piece) > 1]
+        paths = [[*costs[piece], _MARK + len(piece) * _SIZE + self.processor.piece_to_id(piece)] for piece in pieces]
+        return pa.table({"piece": pa.array(pieces, pa.string()), "path": pa.array(paths, pa.list_(pa.int64()))})
 
-    @property
-    def unknown_path(self) -> list[int]:
-        """The path over a character that is no piece."""
-        cost = _unigram_cost(min(self.scores.values()) - UNKNOWN_PENALTY, 1) if self.is_unigram else []
-        return [*cost, _MARK + _UNKNOWN]
+    @cached_property
+    def characters(self) -> dict[str, list[int]]:
+        """The encoding of every character that is a piece, the commonest first."""
+        return {piece: [self.processor.piece_to_id(piece)] for piece in self.scores if len(piece) == 1}
 
 
 def segment(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -93,50 +95,75 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "word")
         .distinct()
         .sortWithinPartitions("word")
-        .withColumn("end", F.expr("explode(sequence(1, length(word)))"))
-        .withColumn("size", F.expr(f"explode(sequence(1, least(end, {longest})))"))
-        .withColumn("piece", F.expr("substring(word, end - size + 1, size)"))
+        .withColumn("end", F.expr("explode(sequence(2, greatest(length(word), 2)))"))
+        .withColumn("size", F.expr(f"explode(sequence(2, least(end, {longest})))"))
+        .selectExpr("*", "end - size AS start", "substring(word, end - size + 1, size) AS piece")
     )
+    # A word's first substring stays even if it is no piece, so that a word without edges keeps a row.
     matches = substrings.join(F.broadcast(spark.createDataFrame(model.piece_table)), "piece", "left")
-    shift = (F.col("end") - F.col("size")).cast("long") * _POSITION
-    edge = F.struct("end", "size", shift.alias("shift"), F.coalesce("path", F.lit(model.unknown_path)).alias("path"))
-    edges = matches.where("path IS NOT NULL OR size = 1").select("word", once(edge).alias("edge"))
+    shift = F.col("start").cast("long") * _POSITION
+    edge = F.when(F.isnotnull("path"), F.struct("end", "size", "start", shift.alias("shift"), "path"))
+    edges = matches.where("path IS NOT NULL OR end = 2").select("word", once(edge).alias("edge"))
     lattices = edges.groupBy("word").agg(F.collect_list("edge").alias("edges"), F.max("edge.size").alias("reach"))
-    return lattices.select("word", _ids(_viterbi(F.sort_array("edges"), F.col("reach"), model), model).alias("ids"))
+    chosen = lattices.select("word", _pieces(_viterbi(F.sort_array("edges"), F.col("reach"), model)).alias("pieces"))
+    return chosen.select("word", _ids(F.col("word"), F.col("pieces"), model).alias("ids"))
 
 
 def _viterbi(edges: Column, reach: Column, model: PieceModel) -> Column:
-    """Fold edges, ordered by end and size, into the `best` path so far and those up to `reach` places `behind` it."""
+    """Fold edges, ordered by end, into the `best` path to that `end` and those up to `reach` places `behind` it."""
     extended = _with_score if model.is_unigram else _with_merges
 
     def step(state: Column, edge: Column) -> Column:
-        # Every position is first reached by a single character; longer edges then compete with that path.
-        behind = F.array_prepend(F.slice(state.behind, 1, reach - 1), state.best)
-        reached = F.struct(extended(state.best, edge).alias("best"), behind.alias("behind"))
-        better = F.least(state.best, extended(F.element_at(state.behind, edge.size), edge))
-        return F.when(edge.size == 1, reached).otherwise(F.struct(better.alias("best"), state.behind.alias("behind")))
+        overlap = state.end - edge.start
+        before = F.when(overlap > 0, F.element_at(state.behind, overlap)).otherwise(state.best)
+        moved = F.slice(F.flatten(F.array(F.array_repeat(state.best, edge.end - state.end), state.behind)), 1, reach)
+        return F.struct(
+            edge.end.alias("end"),
+            F.least(state.best, extended(before, edge)).alias("best"),
+            F.when(edge.end > state.end, moved).otherwise(state.behind).alias("behind"),
+        )
 
-    origin = F.struct(F.lit(_unigram_cost(0, 0) if model.is_unigram else []), F.array())
-    return F.aggregate(edges, origin.cast("STRUCT<best: ARRAY<BIGINT>, behind: ARRAY<ARRAY<BIGINT>>>"), step).best
+    origin = F.struct(F.lit(0), F.lit([0, 0] if model.is_unigram else [_MARK]), F.array())
+    origin = origin.cast("STRUCT<end: INT, best: ARRAY<BIGINT>, behind: ARRAY<ARRAY<BIGINT>>>")
+    return F.aggregate(edges, origin, step).best
 
 
 def _with_score(path: Column, edge: Column) -> Column:
-    cost = F.array(path[0] + edge.path[0], edge.path[1])
+    cost = F.array(path[0] + edge.path[0], edge.path[1] - edge.shift)
     return F.concat(cost, F.slice(path, 3, F.size(path)), F.array(edge.path[2] + edge.shift))
 
 
 def _with_merges(path: Column, edge: Column) -> Column:
-    united = F.sort_array(F.flatten(F.array(path, F.transform(edge.path, lambda entry: entry + edge.shift))))
-    return F.when(edge.size > 1, united).otherwise(F.array_append(path, edge.path[0] + edge.shift))
+    return F.sort_array(F.flatten(F.array(path, F.transform(edge.path, lambda entry: entry + edge.shift))))
+
+
+def _pieces(path: Column) -> Column:
+    """The `start`, `end` and `id` of each piece that a path marks, from left to right."""
+
+    def piece(mark: Column) -> Column:
+        start, size = (mark % _SIZE / _POSITION).cast("int"), (mark % _MARK / _SIZE).cast("int")
+        return F.struct(start.alias("start"), (start + size).alias("end"), (mark % _POSITION).cast("int").alias("id"))
+
+    return F.sort_array(F.transform(F.filter(path, lambda entry: entry > _MARK), piece))
+
+
+def _ids(word: Column, pieces: Column, model: PieceModel) -> Column:
+    """The ids of the pieces, and of the single characters around them."""
+    known = F.from_json(F.lit(json.dumps(model.characters)), "MAP<STRING, ARRAY<INT>>")
+
+    def character_at(position: Column) -> Column:
+        character = F.substring(word, position, 1)
+        return F.coalesce(known[character], _fallback(character, model))
 
+    def spelt_out(start: Column, end: Column) -> Column:
+        characters = F.transform(F.sequence(start + 1, end), character_at)
+        return F.when(start < end, F.flatten(characters)).otherwise(F.array())
 
-def _ids(path: Column, model: PieceModel) -> Column:
-    def spelt_out(mark: Column) -> Column:
-        number = mark.bitwiseAND(_POSITION - 1).cast("int")
-        character = F.substring("word", (mark % _RANK / _POSITION).cast("int") + 1, 1)
-        return F.when(number == _UNKNOWN, _fallback(character, model)).otherwise(F.array(number))
+    def closed(gap: Column, number: Column) -> Column:
+        return F.when(F.isnull(number), gap).otherwise(F.array_append(gap, number))
 
-    return F.flatten(F.transform(F.filter(path, lambda entry: entry >= _MARK), spelt_out))
+    gaps = F.zip_with(F.array_prepend(pieces.end, 0), F.array_append(pieces.start, F.length(word)), spelt_out)
+    return F.flatten(F.zip_with(gaps, pieces.id, closed))
 
 
 def _fallback(character: Column, model: PieceModel) -> Column:
@@ -147,9 +174,15 @@ def _fallback(character: Column, model: PieceModel) -> Column:
     return F.transform(octets, lambda octet: F.conv(octet, 16, 10).cast("int") + first_byte)
 
 
-def _unigram_cost(score: float, size: int) -> list[int]:
-    """The negated score in fixed point. Between equal totals, the longer last piece wins."""
-    return [round(-score * _UNITS_PER_SCORE), -size]
+def _unigram_costs(scores: dict[str, float]) -> dict[str, list[int]]:
+    """What each piece costs beyond its characters, in fixed point. In a tie, the later and longer last piece wins."""
+    scale = 2.0 ** (_SCORE_BITS - frexp(max(map(abs, scores.values())) + UNKNOWN_PENALTY)[1])
+    units = {piece: round(score * scale) for piece, score in scores.items()}
+    unknown = min(units.values()) - round(UNKNOWN_PENALTY * scale)
+    return {
+        piece: [sum(units.get(character, unknown) for character in piece) - own, -len(piece) * (_POSITION + 1)]
+        for piece, own in units.items()
+    }
 
 
 def _bpe_costs(scores: dict[str, float]) -> dict[str, list[int]]:
