@@ -9,26 +9,39 @@ Meanwhile a block waits as compressed word numbers, so the corpus never travels
 import json
 from base64 import b64encode
 from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from registerflow.llm.arrays import byte_rows, from_byte_rows, numbered_after, sized_batches
+from registerflow.llm.arrays import byte_rows, from_byte_rows, sized_batches
 from registerflow.llm.expressions import let, whole_text
 from registerflow.llm.piece_lattice import SPACE_MARK, PieceModel, segment
 from registerflow.sources.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
+BLOCKS_PER_LOOK_UP = 4
 BYTES_PER_STEP = 1 << 16
 MAX_WORD_BYTES = 4096
 MAX_COMMON_WORD_BYTES = 32
 
 
+class Joinable(NamedTuple):
+    """The runs of bytes that must not be cut."""
+
+    pairs: np.ndarray
+    """For every two bytes, whether they are a whole piece or lie within a character."""
+    triples: np.ndarray
+    """For every three bytes, a bit that says whether they occur within a piece."""
+
+
 def encode(documents: DataFrame, model: PieceModel, common_words: int = 500_000) -> DataFrame:
     """Replace each row's `text`, and a column `ids` if there is one, by the text's `ids`.
 
@@ -87,27 +100,39 @@ def _surface(processor: SentencePieceProcessor, number: int) -> bytes:
     return piece.replace(SPACE_MARK, " ").encode()
 
 
-def _joinable_bytes(model: PieceModel) -> np.ndarray:
-    """For each pair of bytes, whether it can occur within a piece or a character."""
-    joinable = np.zeros((256, 256), bool)
-    joinable[:, 0x80:0xC0] = True
+def _joinable_bytes(model: PieceModel) -> Joinable:
+    pairs, triples = np.zeros((256, 256), bool), np.zeros((256, 256, 256), bool)
+    pairs[:, 0x80:0xC0] = True
     for piece in map(str.encode, model.scores):
-        joinable[list(piece[:-1]), list(piece[1:])] = True
-    return joinable
+        if len(piece) == 2:
+            pairs[piece[0], piece[1]] = True
+        triples[list(piece[:-2]), list(piece[1:-1]), list(piece[2:])] = True
+    return Joinable(pairs.ravel(), np.packbits(triples, bitorder="little"))
+
+
+def _safe_cuts(data: np.ndarray, joinable: Joinable) -> np.ndarray:
+    """For each place before, between and after the bytes, whether no piece or character can reach across it."""
+    joined = np.zeros(len(data) + 1, bool)
+    for start in range(0, len(data), BYTES_PER_STEP):
+        part = data[start : start + BYTES_PER_STEP + 2]
+        pairs = part[:-1].astype(np.int32) << 8 | part[1:]
+        in_piece = joinable.triples.take(pairs[:-1] << 5 | part[2:] >> 3) >> (part[2:] & 7) & 1 > 0
+        between = joined[start + 1 : start + len(part)]
+        between |= joinable.pairs.take(pairs)
+        between[:-1] |= in_piece
+        between[1:] |= in_piece
+    return ~joined
 
 
 def _split_blocks(
-    batches: Iterator[pa.RecordBatch], proto: bytes, joinable: np.ndarray
+    batches: Iterator[pa.RecordBatch], proto: bytes, joinable: Joinable
 ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
     """Blocks of rows, each with the words of its normalised texts."""
     processor = SentencePieceProcessor(model_proto=proto)
     for block in sized_batches(batches, "text", BLOCK_BYTES):
         texts = block["text"].cast(pa.binary()).to_pylist()
         data, offsets = byte_rows(pa.array(map(processor.normalize, texts), pa.binary()))
-        is_cut = np.ones(len(data) + 1, bool)
-        for start in range(0, len(data), BYTES_PER_STEP):
-            part = data[start : start + BYTES_PER_STEP + 1].astype(np.uint16)
-            is_cut[start + 1 : start + len(part)] = ~joinable.take(part[:-1] << 8 | part[1:])
+        is_cut = _safe_cuts(data, joinable)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         for word in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
@@ -118,7 +143,7 @@ def _split_blocks(
         yield block, pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), words)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch], proto: bytes, joinable: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch], proto: bytes, joinable: Joinable) -> Iterator[pa.RecordBatch]:
     for _, words in _split_blocks(batches, proto, joinable):
         yield pa.record_batch(words.values.value_counts().flatten(), names=["word", "count"])
 
@@ -134,15 +159,21 @@ def _commonest(counts: DataFrame, limit: int) -> DataFrame:
 
 
 def _fold_blocks(
-    batches: Iterator[pa.RecordBatch], proto: bytes, joinable: np.ndarray, common: pa.StringArray
+    batches: Iterator[pa.RecordBatch], proto: bytes, joinable: Joinable, common: pa.StringArray
 ) -> Iterator[pa.RecordBatch]:
     """Per block, its `rare` words, and its `rows` with words numbered through the common and then the rare ones."""
-    for block, words in _split_blocks(batches, proto, joinable):
-        own = words.values.dictionary_encode()
-        places, rare = numbered_after(common, own.dictionary)
-        numbers = pa.ListArray.from_arrays(words.offsets, pa.array(places).take(own.indices))
-        rows = _compressed(pa.table(block.append_column("ids", numbers).drop_columns("text")))
-        yield pa.record_batch({"rows": [rows], "rare": pa.ListArray.from_arrays([0, len(rare)], rare)})
+    blocks = _split_blocks(batches, proto, joinable)
+    coded = ((block.drop_columns("text"), words.offsets, words.values.dictionary_encode()) for block, words in blocks)
+    # Each look-up hashes all common words anew, so several blocks share one.
+    while group := list(islice(coded, BLOCKS_PER_LOOK_UP)):
+        found = pc.index_in(pa.concat_arrays([own.dictionary for *_, own in group]), common).fill_null(-1).to_numpy()
+        for block, offsets, own in group:
+            places, found = found[: len(own.dictionary)].copy(), found[len(own.dictionary) :]
+            rare = own.dictionary.filter(places < 0)
+            places[places < 0] = len(common) + np.arange(len(rare))
+            numbers = pa.ListArray.from_arrays(offsets, pa.array(places).take(own.indices))
+            rows = _compressed(pa.table([*block.columns, numbers], names=[*block.column_names, "ids"]))
+            yield pa.record_batch({"rows": [rows], "rare": pa.ListArray.from_arrays([0, len(rare)], rare)})
 
 
 def _fold_rare_ids(words: pa.Table) -> pa.Table:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +34,16 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, monkeypatch,
     assert in_any_order(found) == in_any_order(expected)
 
 
+def test_no_piece_reaches_across_a_cut(monkeypatch, model):
+    monkeypatch.setattr(piece_codec, "BYTES_PER_STEP", 7)
+    data = model.processor.normalize("".join(text for _, text in jumbles(model, 90))).encode()
+    cuts = piece_codec._safe_cuts(np.frombuffer(data, np.uint8), piece_codec._joinable_bytes(model))
+    pieces = set(map(str.encode, model.scores))
+    sizes = range(2, max(map(len, pieces)) + 1)
+    spans = [(at, at + size) for size in sizes for at in range(len(data) - size + 1) if data[at : at + size] in pieces]
+    assert cuts.sum() > len(data) / 10 and not any(cuts[start + 1 : end].any() for start, end in spans)
+
+
 def test_a_very_long_word_still_decodes_exactly(spark, model):
     text = "a" * 30_000 + "я" * 10_000
     encoded = piece_codec.encode(documents(spark, [(1, text)]), model)
