@@ -5,7 +5,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registerflow.llm import neighbours, packing, piece_codec, pii, repeats, sharding, simhash, tokens, toxicity, warc
+from registerflow.llm import (
+    fill_in_middle,
+    neighbours,
+    packing,
+    piece_codec,
+    pii,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    tokens,
+    toxicity,
+    warc,
+)
 from registerflow.llm.expressions import whole_text
 from registerflow.llm.piece_lattice import PieceModel
 from registerflow.sources.scratch import scratch_path
@@ -18,6 +31,7 @@ PACKING_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 QUERY_STRIDE = 50
 FOLDS = 5
+QUALITY_FOLDS, QUALITY_HELD_OUT = 4, 2
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -30,9 +44,9 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def is_held_out() -> Column:
+def is_held_out(folds: int = FOLDS, held_out: int = 0) -> Column:
     """Whether a row is in the fold whose labels are never learnt from. A row without an id is not."""
-    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(held_out)
 
 
 def train_toxicity(documents: DataFrame, data_dir: str) -> toxicity.Model:
@@ -137,3 +151,20 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     """Archive all pages, by default in the shared scratch folder, and describe each record as it is read back."""
     archives = warc.write_archives(read_corpus(spark, data_dir, "pages"), archive_dir or scratch_path(spark, "warc"))
     return warc.resolve_revisits(warc.read_archives(archives))
+
+
+def infill_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the output and of the text restored from it."""
+    rearranged = fill_in_middle.rearrange(read_corpus(spark, data_dir).select("doc_id", "text")).drop("text")
+    return fill_in_middle.restore(rearranged).select(
+        *["doc_id", "n", "form", "prefix_chars", "middle_chars"],
+        *(F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, from a classifier that never saw the held-out quarter of the labels."""
+    documents, held_out = read_corpus(spark, data_dir), is_held_out(QUALITY_FOLDS, QUALITY_HELD_OUT)
+    model = quality.train(documents, read_corpus(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted")
+    return quality.score(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
