@@ -48,11 +48,16 @@ def named_date(year: Column, month_name: Column, day: Column) -> Column:
     return F.when(day.between(1, F.day(F.last_day(first))), F.date_add(first, day - 1))
 
 
-def to_utc(instant: Column) -> Column:
+def to_utc(instant: Column | str) -> Column:
     """An instant as a zone-less UTC timestamp."""
     return F.lit("1970-01-01").cast("timestamp_ntz") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
 
 
+def to_instant(moment: Column) -> Column:
+    """The inverse of `to_utc`. Watermarks need instants."""
+    return F.timestamp_seconds(seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), moment))
+
+
 def utc_now() -> Column:
     """The time of this call as a constant, so that a task that is run again stamps the same value."""
     return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

@@ -69,6 +69,6 @@ def _load_saved(warehouse: Warehouse, held: DataFrame, extract: Extractor) -> Da
     done = held.select("file_name").union(loaded.read().select("file_name"))
     files = missing_from(manifest(warehouse).read().select("file_name"), done, ["file_name"])
     rows = extract(read_files(files.withColumn("folder", F.lit(warehouse.path(DOWNLOADS)))), ["file_name"])
-    append_missing(warehouse.register(), first_listings(rows.drop("status")), files)
+    append_missing(warehouse, first_listings(rows.drop("status")), files)
     loaded.append(rows.select("file_name", "status").distinct())
     return loaded.read()

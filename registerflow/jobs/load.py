@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerflow.functions.dates import utc_now
+from registerflow.jobs.keys import KeyIndex
 from registerflow.operators.changes import as_register_rows
 from registerflow.operators.files import documents
 from registerflow.operators.joins import matching
@@ -17,7 +18,7 @@ from registerflow.operators.rows import EDITION_ORDER, checked_rows, document_ro
 from registerflow.sources.folders import list_folder, read_files
 from registerflow.sources.scratch import materialize
 from registerflow.sources.tables import POSITION, REGISTER_KEY
-from registerflow.sources.warehouse import Table, Warehouse
+from registerflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +81,7 @@ def append_documents(warehouse: Warehouse, docs: DataFrame) -> DataFrame:
     quarantined = warehouse.table("rejected_document_rows", rejected.schema)
     quarantined.insert_missing(rejected, ["doc_id", *POSITION], within=docs.select("doc_id"))
 
-    added = append_missing(warehouse.register(), first_listings(rows, [*EDITION_ORDER, *POSITION]), docs)
+    added = append_missing(warehouse, first_listings(rows, [*EDITION_ORDER, *POSITION]), docs)
     _report(warehouse, added)
     return added
 
@@ -90,9 +91,8 @@ def resume(warehouse: Warehouse, held: DataFrame, rows: DataFrame) -> DataFrame:
 
     The register itself shows what is missing, so the job is right wherever an earlier one stopped.
     """
-    files, register = documents(held), warehouse.register()
-    stored = register.read()
-    added = append_missing(register, first_listings(matching(rows, files, ["file_name"], unique=True)), files)
+    files, stored = documents(held), warehouse.register().read()
+    added = append_missing(warehouse, first_listings(matching(rows, files, ["file_name"], unique=True)), files)
 
     counts = (
         stored.selectExpr("source_file AS file_name", "false AS is_new")
@@ -107,12 +107,13 @@ def resume(warehouse: Warehouse, held: DataFrame, rows: DataFrame) -> DataFrame:
     return warehouse.publish("load_progress", progress.selectExpr("*", "rows_before + rows_added AS rows_after", state))
 
 
-def append_missing(register: Table, listings: DataFrame, files: DataFrame) -> DataFrame:
-    """Date and add those `listings` of some `files` that the register lacks, and return them as written."""
-    # Listings come sorted by their key out of the de-duplication, which a merge join can reuse.
-    stored = register.read_groups(files.selectExpr("file_name AS source_file"))
-    missing = listings.join(stored.hint("merge"), REGISTER_KEY, "left_anti")
-    return register.append(as_register_rows(with_period(missing, files), utc_now()))
+def append_missing(warehouse: Warehouse, listings: DataFrame, files: DataFrame) -> DataFrame:
+    """Date and add those `listings` of some `files` that the register lacks, and return them as written.
+
+    They are looked up in the register's bucketed keys, so nothing that is stored has to be shuffled.
+    """
+    missing = KeyIndex(warehouse).lacking(listings, files)
+    return warehouse.register().append(as_register_rows(with_period(missing, files), utc_now()))
 
 
 def _report(warehouse: Warehouse, loaded: DataFrame) -> None:

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from registerflow.operators.harvest import file_publishers
+from registerflow.sources.registers import served_listings
 from registerflow.sources.tables import read_table
-from registerflow.sources.warehouse import Warehouse
+from registerflow.sources.warehouse import REGISTER, Warehouse, exists
 
 
 def read_register(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The register as the jobs have left it in the warehouse. Until they write one, it is the data folder's."""
-    stored = warehouse_dir and Warehouse(spark, warehouse_dir).served_register()
-    return stored.read().drop("url") if stored else read_table(spark, data_dir, "decision_register")
+    """All listings that jobs have stored in the warehouse. Its shared register starts out as the data folder's."""
+    if warehouse_dir:
+        given = read_register(spark, data_dir) if exists(spark, f"{data_dir}/{REGISTER}.parquet") else None
+        if (served := served_listings(Warehouse(spark, warehouse_dir), given)) is not None:
+            return served
+    return read_table(spark, data_dir, REGISTER)
 
 
 def register_and_origins(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> tuple[DataFrame, DataFrame]:

@@ -15,6 +15,9 @@ SCHEMAS = {
         requested_at TIMESTAMP_NTZ, logged_at TIMESTAMP_NTZ""",
     "run_log": """run_id BIGINT, url STRING, started_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ,
         download_code INT, parse_code INT""",
+    "table_versions": "version_id BIGINT, table_name STRING, committed_at TIMESTAMP_NTZ, operation STRING",
+    "version_files": "version_id BIGINT, file_id BIGINT",
+    "data_files": "file_id BIGINT, path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ",
 }
 
 # Column groups that recur throughout the library.
@@ -34,11 +37,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Read an input table as a stream of its files: those present now and those that arrive later."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = 10_000) -> DataFrame:
+    """Read an input table as a stream of its files: those present now and those that arrive later.
+
+    Without `files_per_batch`, all waiting files form one batch, so their order cannot matter to a watermark.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # The file source accepts a single file only if the path is a glob, hence the braces.
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/{{{name}}}.parquet")
-    )
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{data_dir}/{{{name}}}.parquet")

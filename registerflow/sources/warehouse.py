@@ -18,6 +18,7 @@ from registerflow.sources.pruning import bloom_filter, covering
 from registerflow.sources.scratch import materialize, scratch_path
 from registerflow.sources.tables import POSITION, SCHEMAS
 
+REGISTER = "decision_register"
 # A Parquet file without rows is smaller than this.
 FOOTER_BYTES = 4096
 # New ids count each task's rows above this many bits, which hold the number of the task.
@@ -30,6 +31,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -135,12 +142,11 @@ class Table:
         """
         return matching(self.read_near(groups, groups.columns[0]), groups, groups.columns)
 
-    def groups_changed_since(self, version: int, key: list[str]) -> DataFrame:
-        """The values of `key` for which a row has come, gone or changed. Only files that came or went are read."""
+    def changes_since(self, version: int) -> DataFrame:
+        """The rows of the data files that have come, with a `change` of 1, and of those that have gone, with -1."""
         before, now = (set(state.get("files", [])) for state in (self._versions.read(version), self._versions.latest()))
-        # A row that was merely copied to a new file is there twice, and cancels out.
-        difference = F.bit_xor(F.xxhash64(*self.schema.names)).alias("difference")
-        return self._scan(sorted(before ^ now)).groupBy(*key).agg(difference).where("difference != 0").select(*key)
+        came, went = self._scan(sorted(now - before)), self._scan(sorted(before - now))
+        return came.withColumn("change", F.lit(1)).union(went.withColumn("change", F.lit(-1)))
 
     def overwrite(self, rows: DataFrame, **notes) -> DataFrame:
         """Replace the whole table, and return the rows as written."""
@@ -148,11 +154,11 @@ class Table:
         self._commit(self._versions.latest(), written, notes)
         return self._scan(written)
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, **notes) -> DataFrame:
         """Add rows without touching the stored ones, and return them as written."""
         current = self._versions.latest()
         written = self._unless_empty(self._write(self._conform(rows)))
-        self._commit(current, current.get("files", []) + written, {})
+        self._commit(current, current.get("files", []) + written, notes)
         return self._scan(written)
 
     def insert_missing(self, rows: DataFrame, key: list[str], within: DataFrame | None = None) -> DataFrame:
@@ -275,19 +281,11 @@ class Warehouse:
 
     def register(self, initial: DataFrame | None = None) -> Register:
         """The decision register. If it has never been written, it starts as a copy of `initial`."""
-        register = Register(self.spark, self.path("decision_register"))
+        register = Register(self.spark, self.path(REGISTER))
         if initial is not None and not register.exists():
             register.overwrite(initial)
         return register
 
-    def publisher_registers(self) -> Register:
-        """The registers that the weekly refresh keeps apart, told by each publisher's `url`."""
-        return Register(self.spark, self.path("publisher_registers"), f"url STRING, {SCHEMAS['decision_register']}")
-
-    def served_register(self) -> Register | None:
-        """What reports and searches read: the register, or else all publishers' registers, if either was written."""
-        return next((table for table in (self.register(), self.publisher_registers()) if table.exists()), None)
-
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of the table `name`, and return them as written."""
         return Table(self.spark, self.path(name), rows.schema).overwrite(rows)

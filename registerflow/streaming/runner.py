@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from registerflow.session import temporary_settings
-from registerflow.sources.warehouse import Warehouse
+from registerflow.sources.warehouse import Table, Warehouse
 
 
 def catch_up(
@@ -21,10 +21,22 @@ def catch_up(
     Progress is kept in the warehouse beside the tables that it describes. `settings` apply to
     this stream alone, which copies the session when it starts.
     """
+    catch_up_numbered(warehouse, name, stream, lambda batch, _: apply_batch(batch), output_mode, settings)
+
+
+def catch_up_numbered(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
+    settings: dict[str, str] | None = None,
+) -> None:
+    """Like `catch_up`, and tell each batch's number. A batch that is applied again has the same one."""
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, _: apply_batch(batch))
-        .option("checkpointLocation", warehouse.path(f"streams/{name}"))
+        .foreachBatch(apply_batch)
+        .option("checkpointLocation", checkpoint_path(warehouse, name))
         .trigger(availableNow=True)
     )
     with temporary_settings(stream.sparkSession, settings or {}):
@@ -33,3 +45,14 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def checkpoint_path(warehouse: Warehouse, name: str) -> str:
+    """Where the job `name` keeps its offsets and its state."""
+    return warehouse.path(f"streams/{name}")
+
+
+def append_once(table: Table, rows: DataFrame, batch_number: int, **notes) -> None:
+    """Append a batch's rows unless the table has them already. The number is committed together with the rows."""
+    if table.notes().get("batch", -1) < batch_number:
+        table.append(rows, batch=batch_number, **notes)

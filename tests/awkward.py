@@ -109,4 +109,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "decision_register": draw.sample(register, len(register)),
         "search_requests": with_repeats([request(index) for index in range(700)]),
         "run_log": with_repeats([run(index * 31 % 97) for index in range(80)]),
+        "table_versions": [(n * 7, pick("aaabAc"), moment() - timedelta(pick([0, 7])), None) for n in range(40)],
+        "version_files": with_repeats([(draw.randrange(45) * 7, draw.randrange(90)) for _ in range(120)]),
+        "data_files": [(index, "same/path", pick([0, None]), pick([moment()] * 5 + [None])) for index in range(5, 100)],
     }

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from registerflow.plans import sql
 from registerflow.sources.tables import SCHEMAS, read_table
-from registerflow.sources.warehouse import Table
+from registerflow.sources.warehouse import Table, Warehouse
+from registerflow.streaming.runner import checkpoint_path
 
 
 def day(text: str) -> date:
@@ -111,5 +112,16 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(leaves.apply(index).metrics().apply("numOutputRows").value() for index in range(leaves.size()))
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it turns out when the rows are computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def state_rows(warehouse: Warehouse, stream: str, operator: int = 0) -> DataFrame:
+    """The `key` and `value` of everything that one stateful operator of a stream remembers."""
+    return warehouse.spark.read.load(checkpoint_path(warehouse, stream), "statestore", operatorId=operator)
+
+
 def local(path: str) -> Path:
     return Path(path.removeprefix("file:"))
