@@ -12,10 +12,11 @@ from registerflow.operators.joins import attach, matching, missing_from
 from registerflow.operators.ordering import first_per_key
 from registerflow.operators.pdf_tables import grid_table_rows
 from registerflow.operators.periods import with_period
-from registerflow.operators.replay import OWN_FILE, replay_outcomes, replay_saves
+from registerflow.operators.replay import OWN_FILE, replay_outcomes, replay_saves, with_failed_writes
 from registerflow.operators.rows import valid_rows
 from registerflow.operators.runs import WEEK, run_ledger
 from registerflow.sources.folders import read_files, save_files
+from registerflow.sources.registers import publisher_registers
 from registerflow.sources.scratch import materialize
 from registerflow.sources.tables import POSITION, REGISTER_KEY
 from registerflow.sources.warehouse import Warehouse
@@ -28,8 +29,8 @@ class WeeklyRefresh:
     records its work only when it is done, and the ledger comes last. So after a stop the job redoes
     the unrecorded runs, keeps the files that are there, and loads those that are not loaded yet.
 
-    A file that cannot be written makes its run an error, and the next refresh tries it again. One that
-    vanishes before its load counts as unreadable. Neither holds up any other file.
+    A file that cannot be written makes its run an error, which leaves the week open for the next run. One
+    that vanishes before its load counts as unreadable. Neither holds up any other file.
     """
 
     def __init__(self, warehouse: Warehouse, extract: Extractor = grid_table_rows):
@@ -38,7 +39,7 @@ class WeeklyRefresh:
         self.saved = warehouse.table(
             "saved_files", "url STRING, file_name STRING, page_id BIGINT, size_bytes BIGINT, sha256 STRING"
         )
-        self.registers = warehouse.publisher_registers()
+        self.registers = publisher_registers(warehouse)
         self.loaded = warehouse.table("loaded_files", "url STRING, file_name STRING, status STRING")
         self.flags = warehouse.table("closed_weeks", "url STRING, week_key STRING, page_id BIGINT")
         self.ledger = warehouse.table(
@@ -51,12 +52,8 @@ class WeeklyRefresh:
         The names in `held` count as present in every folder, and the loads in `run_log` close their weeks.
         """
         runs = materialize(self._harvest(self._gate(pages, run_log)))
-        links = materialize(self._links_to_absent_files(runs, responses, held))
-        saves = replay_saves(links)
-        self._download(saves, responses)
+        links, saves = self._download(materialize(self._links_to_absent_files(runs, responses, held)), responses)
         self._load()
-        written = self.saved.read().select(*OWN_FILE, F.lit(True).alias("written"))
-        saves = attach(saves, written, OWN_FILE, "left").fillna(False, ["written"])
         outcomes = materialize(replay_outcomes(runs.withColumn("link_count", F.array_size("hrefs")), links, saves))
         self.flags.insert_missing(outcomes.where("outcome = 'loaded'"), ["page_id"])
         self.ledger.append(outcomes)
@@ -88,12 +85,24 @@ class WeeklyRefresh:
         """What finished runs left behind. The traces of a stopped run must not change its own outcome."""
         return traces.join(self.ledger.read(), "page_id", "left_semi")
 
-    def _download(self, saves: DataFrame, responses: DataFrame) -> None:
+    def _download(self, links: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Save and record what the runs save. Returns the links as they turned out, and those that were saved.
+
+        A failed write changes what later runs do, so they are replayed with it until all their writes succeed.
+        """
+        while True:
+            saves = replay_saves(links)
+            files = materialize(self._write_files(saves, responses))
+            if (failed := files.where("sha256 IS NULL")).isEmpty():
+                self.saved.append(files)
+                return links, saves
+            links = materialize(with_failed_writes(links, failed))
+
+    def _write_files(self, saves: DataFrame, responses: DataFrame) -> DataFrame:
         unsaved = saves.join(self.saved.read(), OWN_FILE, "left_anti")
         wanted = matching(responses.withColumnRenamed("url", "abs_url"), unsaved, ["abs_url"])
         files = attach(unsaved, first_good_bodies(wanted, "abs_url").hint("merge"), ["abs_url"])
-        folder = self.folder(F.col("url")).alias("folder")
-        self.saved.append(save_files(files.select(*OWN_FILE, "page_id", folder, "content")).dropna(subset="sha256"))
+        return save_files(files.select(*OWN_FILE, "page_id", self.folder(F.col("url")).alias("folder"), "content"))
 
     def _load(self) -> None:
         files = self.saved.read().join(self.loaded.read(), OWN_FILE, "left_anti").select(*OWN_FILE)

@@ -25,6 +25,8 @@ from registerflow.sources.scratch import materialize
 OWN_FILE = ["url", "file_name"]
 STEP = ["page_id", "gate", "bundle"]
 STEPS_PER_BATCH = 10_000
+# No page has this many links.
+BEYOND_PAGE = 1 << 32
 
 
 def replay_saves(links: DataFrame) -> DataFrame:
@@ -40,6 +42,14 @@ def replay_saves(links: DataFrame) -> DataFrame:
     return materialize(attach(bundled, saving, STEP).select(*links.columns, "closes_week"))
 
 
+def with_failed_writes(links: DataFrame, failed: DataFrame) -> DataFrame:
+    """The links, given some files that cannot be written. A run saves its other files, and then stops at these."""
+    marked = attach(links, failed.select(*OWN_FILE, F.lit(True).alias("failed")), OWN_FILE, "left")
+    fails = F.expr("fetchable AND failed IS TRUE")
+    pos = F.col("pos") + F.when(fails, BEYOND_PAGE).otherwise(0)
+    return marked.withColumns({"pos": pos, "fetchable": F.col("fetchable") & ~fails}).drop("failed")
+
+
 def bundled_links(links: DataFrame) -> DataFrame:
     """The links that can change what gets saved, each with its `gate` and its file's `bundle`.
 
@@ -112,7 +122,6 @@ def replay_outcomes(runs: DataFrame, links: DataFrame, saves: DataFrame) -> Data
     """Each run's `outcome` and `files_saved`, given the `links` and `saves` of `replay_saves`.
 
     `runs` tells whether a run was `gated` from the start, and its `link_count`, which is null if its page failed.
-    `saves` also tells whether each file was `written`; one that was not makes its run an error.
     """
     place = F.struct(*LINK_ORDER)
     stopped = (
@@ -121,7 +130,7 @@ def replay_outcomes(runs: DataFrame, links: DataFrame, saves: DataFrame) -> Data
         .selectExpr("page_id", "true AS stopped")
     )
     walks = (
-        stopped.union(saves.selectExpr("page_id", "NOT written"))
+        stopped.union(saves.selectExpr("page_id", "false"))
         .groupBy("page_id")
         .agg(F.bool_or("stopped").alias("stopped"), F.expr("count_if(NOT stopped) AS files_saved"))
     )

@@ -74,6 +74,27 @@ def test_from_listing_page_to_dashboard_with_a_stop_and_a_second_run(spark, data
     assert reporting.last_update(spark, data.path, warehouse.root).first().last_processed > THEN
 
 
+def test_reports_show_old_and_refreshed_listings_before_and_after_a_merge(spark, data, warehouse):
+    def run(query, **options):
+        return query(spark, data.path, warehouse_dir=warehouse.root, **options)
+
+    def shown() -> tuple[list, list]:
+        figures = run(reporting.weekly_stats).select("date_range_start", "total_applications", "refused_count")
+        listings = run(searching.lookup_one, application_number=1).select("source_file", "decision")
+        return unordered(figures), unordered(listings)
+
+    site, may, june = "https://office.example/", MAY_PERIOD[0], JUNE_PERIOD[0]
+    data.add("decision_register", [(1, 1, "Refused", MAY, *MAY_PERIOD, THEN)])
+    data.add("listing_pages", [(1, site, THEN, 200, listing_page(JUNE))])
+    data.add("file_responses", [(1, site + JUNE, THEN, 200, decision_list((1, "Refused"), (2, "Refused")))])
+    run(harvesting.weekly_refresh)
+    assert shown() == ([(may, 1, 1), (june, 2, 2)], [(JUNE, "Refused"), (MAY, "Refused")])
+
+    data.add("extracted_docs", [(1, JUNE, THEN, [[[["1", "Approved"], ["2", "Refused"]]]], None)])
+    run(maintenance.merge_corrected_files)
+    assert shown() == ([(may, 1, 1), (june, 2, 1)], [(JUNE, "Approved"), (MAY, "Refused")])
+
+
 def test_the_index_splits_a_hot_number_and_serves_lookups_until_the_register_changes(spark, data, warehouse):
     def lookup(number: int):
         return searching.lookup_one(spark, data.path, number, warehouse.root)

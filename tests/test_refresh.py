@@ -116,6 +116,21 @@ def test_stale_blocked_and_vanished_files_affect_only_themselves(spark, data, wa
     assert unordered(read_register(spark, data.path, warehouse.root).select("application_number")) == [(0,), (3,)]
 
 
+def test_a_failed_write_leaves_its_week_open_for_the_next_run(spark, data, warehouse):
+    site, names = "https://one.example/", ["blocked.pdf", "second.pdf", "third.pdf"]
+    fetches = [(n, site, at("2025-01-13", days=n), 200, listing_page(name)) for n, name in enumerate(names)]
+    bodies = [(n, site + name, at("2025-01-01"), 200, decision_list((n, "Refused"))) for n, name in enumerate(names)]
+    data.add("listing_pages", fetches)
+    data.add("file_responses", bodies)
+    folder = local(warehouse.path("publisher_downloads")) / hashlib.sha256(site.encode()).hexdigest()
+    (folder / "blocked.pdf").mkdir(parents=True)
+
+    job, ledger = WeeklyRefresh(warehouse), weekly_refresh(spark, data.path, warehouse.root)
+    assert unordered(ledger.drop("url", "week_key")) == [(0, "error", 0), (1, "loaded", 1), (2, "skipped", 0)]
+    assert unordered(job.flags.read()) == [(site, "2025-02", 1)]
+    assert unordered(job.registers.read().select("source_file")) == [("second.pdf",)]
+
+
 @pytest.mark.parametrize("stopped_at", ["publisher_registers", "refresh_ledger"])
 def test_a_stopped_refresh_is_finished_without_saving_twice(spark, data, warehouse, stopped_at):
     one, two, name = "https://one.example/", "https://two.example/", "6_to_12_January_2025.pdf"
