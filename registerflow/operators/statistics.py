@@ -23,6 +23,7 @@ from registerflow.functions.decisions import (
     to_decimals,
 )
 from registerflow.operators.applications import dated
+from registerflow.operators.joins import attach
 from registerflow.sources.tables import PERIOD
 
 
@@ -42,6 +43,22 @@ def period_statistics(register: DataFrame) -> DataFrame:
     )
 
 
+def most_refused_periods(register: DataFrame, count: int) -> DataFrame:
+    """The `count` periods with both dates that have most refusals. Ties go to the earlier start, then end."""
+    counts = register.dropna(subset=PERIOD).groupBy(*PERIOD).agg(*refusal_counts())
+    return counts.orderBy(F.desc("refused_count"), *PERIOD).limit(count).select(*PERIOD)
+
+
+def list_breakdown(register: DataFrame) -> DataFrame:
+    """Per period and list: its figures, and its share of the period's refusals, which is null if there are none."""
+    lists = register.groupBy(*PERIOD, "source_file").agg(*refusal_counts())
+    periods = lists.groupBy(*PERIOD).agg(F.sum("refused_count").alias("period_refusals"))
+    share = F.try_divide("refused_count", "period_refusals")
+    return attach(lists, periods, PERIOD).select(
+        *lists.columns, shown_rate("refused_count").alias("refusal_rate"), share.alias("refusal_share")
+    )
+
+
 def label_series(register: DataFrame) -> DataFrame:
     """The chart's points: one per period label and start date, with `last_end`, their latest end date.
 

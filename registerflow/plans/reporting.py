@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registerflow.jobs import periods
 from registerflow.jobs.publish import publish_dashboard
 from registerflow.operators import applications, duplicates, publishers, statistics
 from registerflow.plans.inputs import read_register, register_and_origins
+from registerflow.sources.scratch import materialize
 from registerflow.sources.warehouse import Warehouse
 
+DRILLDOWN_PERIODS = 5
+
 
 def dashboard_payload(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the dashboard's JSON document: chart series, headline figures and the dates covered."""
@@ -23,6 +27,17 @@ def weekly_stats_latest_editions(spark: SparkSession, data_dir: str, warehouse_d
     return statistics.period_statistics(duplicates.without_superseded(read_register(spark, data_dir, warehouse_dir)))
 
 
+def period_drilldown(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, chosen: DataFrame | None = None
+) -> DataFrame:
+    """Store the register by month, and break periods down into their lists: by default, the five most refused."""
+    warehouse, register = Warehouse(spark, warehouse_dir), read_register(spark, data_dir, warehouse_dir)
+    periods.arrange(warehouse, register)
+    if chosen is None:
+        chosen = materialize(statistics.most_refused_periods(register, DRILLDOWN_PERIODS))
+    return statistics.list_breakdown(periods.read_periods(warehouse, chosen))
+
+
 def weekly_by_label(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The chart's series: figures per yearless period label, repeated for each of its start dates."""
     return statistics.label_series(read_register(spark, data_dir, warehouse_dir)).drop("last_end")
