@@ -6,8 +6,8 @@ from registerflow.jobs import cycle
 from registerflow.jobs.download import download
 from registerflow.jobs.fetch import land_new_files
 from registerflow.jobs.refresh import WeeklyRefresh
-from registerflow.operators import files, harvest, runs, schedule
-from registerflow.plans.inputs import read_register
+from registerflow.operators import files, harvest, outages, runs, schedule
+from registerflow.plans.inputs import read_register, register_and_origins
 from registerflow.sources.tables import read_table, read_tables
 from registerflow.sources.warehouse import Warehouse
 from registerflow.sources.web import Fetcher
@@ -94,6 +94,11 @@ def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.outages(_ledger(spark, data_dir))
 
 
+def outage_affected_lists(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The stored lists whose reporting periods each outage of their publisher overlapped, and for how long."""
+    return outages.affected_lists(_ledger(spark, data_dir), *register_and_origins(spark, data_dir, warehouse_dir))
+
+
 def schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per publisher and month, the hourly checks that were due, those that never started, and how long runs took."""
     return schedule.monthly_audit(read_table(spark, data_dir, "run_log"))
