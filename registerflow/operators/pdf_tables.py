@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from registerflow.functions.text import strip
 from registerflow.operators.joins import missing_from
 from registerflow.session import task_count
-from registerflow.sources.pdf import pdf_pages
+from registerflow.sources.pdf import UNKNOWN, pdf_pages
 from registerflow.sources.scratch import materialize
 from registerflow.sources.tables import POSITION
 
@@ -20,6 +20,8 @@ TOUCHING = 0.05
 SAME_RULE = 3.0
 RULE_BREAK = 5.0
 SAME_LINE = 1.0
+# A form object that is both wider and taller than this is no logo, letterhead or margin note.
+LARGEST_EMBLEM = 144.0
 
 BOX = ["x0", "y0", "x1", "y1"]
 
@@ -28,14 +30,14 @@ def grid_table_rows(documents: DataFrame, key: list[str]) -> DataFrame:
     """The table rows of each PDF `content` whose tables are full grids of drawn rectangles.
 
     A row has the document's `key`, its position, status 'ok' and its `cells`. A document without
-    any gives one row at position 0 whose status is 'unreadable' or 'no_tables'.
+    any gives one row at position 0 whose status is 'unreadable' or 'no_tables'. Content that cannot be
+    decoded makes a document unreadable only if it lies in a cell or could hide a table.
     """
     page = [*key, "page_no", "readable"]
-    cells = _cells_with_text(_by_page(pdf_pages(documents, key), page), page)
+    cells = _cells_with_text(_by_page(_judged(pdf_pages(documents, key)), page), page)
     strips = _with_run_start(cells, [*page, "y0"], "x0", "x1", TOUCHING, "table_x")
     tables = _with_run_start(strips, [*page, "table_x"], "y0", "y1", TOUCHING, "table_y")
-    rows = materialize(_numbered_rows(tables, page))
-    return _with_status(rows, rows, key)
+    return _with_status(materialize(_numbered_rows(tables, page)), key)
 
 
 def ruled_table_rows(documents: DataFrame, key: list[str]) -> DataFrame:
@@ -47,15 +49,26 @@ def ruled_table_rows(documents: DataFrame, key: list[str]) -> DataFrame:
     pages = materialize(pdf_pages(documents, key))
     boxes = _enclosed_areas(_ruling_lines(pages, page), page)
     areas = boxes.groupBy(*page).agg(F.collect_list(F.struct(*BOX, F.expr("string(NULL) AS text"))).alias("areas"))
-    redrawn = _by_page(pages, page).join(areas.hint("merge"), page)
-    areas_and_texts = F.expr("concat(areas, filter(marks, mark -> mark.text IS NOT NULL))")
-    cells = _cells_with_text(redrawn.withColumn("marks", areas_and_texts), page)
+    redrawn = _by_page(pages, page).join(areas.hint("merge"), page, "left")
+    areas_and_texts = F.expr("concat(coalesce(areas, array()), filter(marks, mark -> mark.text IS NOT NULL))")
+    page = [*page, "readable"]
+    cells = _cells_with_text(_judged(redrawn.withColumn("marks", areas_and_texts)), page)
     # Cutting the page along empty stripes, across and down in turn, leaves its tables.
     region = []
     for name, axis in (("band_y", "y"), ("band_x", "x"), ("table_y", "y"), ("table_x", "x")):
         cells = _with_run_start(cells, [*page, *region], f"{axis}0", f"{axis}1", TOUCHING, name)
         region.append(name)
-    return _with_status(materialize(_numbered_rows(cells, page)), pages, key)
+    return _with_status(materialize(_numbered_rows(cells, page)), key)
+
+
+def _judged(pages: DataFrame) -> DataFrame:
+    """A page stays `readable` unless something unknown lies in a cell, or is large enough to hide a table."""
+    unknown = f"filter(marks, mark -> contains(mark.text, '{UNKNOWN}'))"
+    is_large = f"least(mark.x1 - mark.x0, mark.y1 - mark.y0) > {LARGEST_EMBLEM}"
+    in_cell = """exists(marks, cell -> cell.text IS NULL AND cell.x0 < cell.x1 AND cell.y0 < cell.y1
+        AND mark.x0 < cell.x1 AND mark.x1 >= cell.x0 AND mark.y0 <= cell.y1 AND mark.y1 > cell.y0)"""
+    is_spoilt = F.expr(f"exists({unknown}, mark -> {is_large} OR {in_cell}) IS TRUE")
+    return pages.withColumn("readable", F.col("readable") & ~is_spoilt)
 
 
 def _by_page(rows: DataFrame, page: list[str]) -> DataFrame:
@@ -80,7 +93,7 @@ def _cells_with_text(pages: DataFrame, page: list[str]) -> DataFrame:
     cells = (
         pages.selectExpr(
             *page,
-            "filter(marks, mark -> mark.x0 < mark.x1 AND mark.y0 < mark.y1) AS boxes",
+            "filter(marks, mark -> mark.text IS NULL AND mark.x0 < mark.x1 AND mark.y0 < mark.y1) AS boxes",
             "filter(marks, mark -> mark.text IS NOT NULL) AS texts",
         )
         .selectExpr("*", heights)
@@ -140,14 +153,14 @@ def _numbered_rows(cells: DataFrame, page: list[str]) -> DataFrame:
     )
 
 
-def _with_status(rows: DataFrame, pages: DataFrame, key: list[str]) -> DataFrame:
+def _with_status(rows: DataFrame, key: list[str]) -> DataFrame:
     """Keep the rows of wholly readable documents, and say of every other document why it has none."""
     found = rows.where("row_no IS NOT NULL")
-    traces = pages.selectExpr(*key, "readable", "false AS has_row").union(found.selectExpr(*key, "true", "true"))
+    traces = rows.selectExpr(*key, "readable", "false AS has_row").union(found.selectExpr(*key, "true", "true"))
     status = "CASE WHEN NOT bool_and(readable) THEN 'unreadable' WHEN NOT bool_or(has_row) THEN 'no_tables' END"
     empty = traces.groupBy(*key).agg(F.expr(status).alias("status")).where("status IS NOT NULL")
     return (
-        missing_from(found, pages.where("NOT readable"), key)
+        missing_from(found, rows.where("NOT readable"), key)
         .selectExpr(*key, *POSITION, "'ok' AS status", "cells")
         .union(empty.selectExpr(*key, "0", "0", "0", "status", "NULL"))
     )

@@ -2,8 +2,8 @@
 
 This is all that Python does with a PDF; Spark finds the cells, rows and tables among the marks.
 Streams may be raw or Flate-compressed, and are taken in chunks, so their size does not matter. Text
-is read through its font's ToUnicode map or a standard encoding, and is never guessed: a file is
-unreadable if it shows text in any other font, draws a form object or is encrypted. Images are passed over.
+is read through its font's ToUnicode map or a standard encoding, and is never guessed: any other glyph
+is UNKNOWN, as is the box of a form object that may show text. Images are passed over.
 """
 
 import re
@@ -21,10 +21,12 @@ from pyspark.sql.types import DataType
 from registerflow.session import task_count
 
 Matrix = Sequence[float]
+UNKNOWN = "\ufffd"
 
 _STREAM = "STRUCT<data: BINARY, deflated: BOOLEAN>"
 _FONT = f"STRUCT<unicode_map: {_STREAM}, codec: STRING, widths: MAP<INT, DOUBLE>>"
-_PAGES = f"ARRAY<STRUCT<streams: ARRAY<{_STREAM}>, rotation: INT, fonts: MAP<STRING, {_FONT}>, images: ARRAY<STRING>>>"
+_FORMS = f"MAP<STRING, STRUCT<stream: {_STREAM}, BBox: ARRAY<DOUBLE>, Matrix: ARRAY<DOUBLE>>>"
+_PAGES = f"ARRAY<STRUCT<streams: ARRAY<{_STREAM}>, rotation: INT, fonts: MAP<STRING, {_FONT}>, forms: {_FORMS}>>"
 _MARKS = "ARRAY<STRUCT<x0: DOUBLE, y0: DOUBLE, x1: DOUBLE, y1: DOUBLE, text: STRING>>"
 
 _TOKEN = re.compile(
@@ -81,14 +83,11 @@ def _null_on_failure(decode: Callable, result_type: str) -> Callable[[str], Colu
         except _DAMAGE:
             return pa.nulls(1, arrow_type)
 
-    def decode_batch(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([attempt(value) for value in values])
-
-    return F.arrow_udf(decode_batch, spark_type)
+    return F.arrow_udf(lambda values: pa.concat_arrays([attempt(value) for value in values]), spark_type)
 
 
 def split_pages(data: bytes) -> Iterator[dict]:
-    """Each page's drawing instructions, still compressed, with its rotation, its fonts and the names of its images."""
+    """Each page's drawing instructions, still compressed, with its rotation, its fonts and its form objects."""
     if not data.startswith(b"%PDF-") or not data.rstrip(_BLANKS).endswith(b"%%EOF"):
         raise ValueError("not a complete PDF")
     objects, trailer = _read_objects(data)
@@ -112,11 +111,12 @@ def split_pages(data: bytes) -> Iterator[dict]:
         streams = map(follow, contents) if isinstance(contents, list) else [contents]
         resources = follow(node.get("Resources", {}))
         fonts, embedded = (follow(resources.get(kind, {})).items() for kind in ("Font", "XObject"))
+        forms = [(name, follow(link)) for name, link in embedded if follow(link).get("Subtype") != "Image"]
         yield {
             "streams": [stream["stream"] for stream in streams],
             "rotation": int(follow(node.get("Rotate", 0))) % 360,
             "fonts": [(name, _describe_font(follow(font), follow)) for name, font in fonts],
-            "images": [name for name, link in embedded if follow(link).get("Subtype") == "Image"],
+            "forms": [(name, tuple(map(follow, map(form.get, ("stream", "BBox", "Matrix"))))) for name, form in forms],
         }
 
 
@@ -158,10 +158,11 @@ def _steps(page: dict) -> Iterator[tuple]:
             state["font"], state["size"] = fonts.get(operands[0], _PLAIN_FONT), operands[1]
         elif keyword in (b"Tc", b"Tw", b"Tz", b"TL"):
             state[keyword] = operands[0]
-        elif keyword == b"Do" and operands[0] not in page["images"]:
-            raise ValueError("a form object may hold anything")
-        else:
+        elif keyword != b"Do":
             yield keyword, operands, state
+        elif form := dict(page["forms"]).get(operands[0]):
+            if any(inner in (b"BT", b"Do") for inner, _ in _stream_instructions([form["stream"]])):
+                yield keyword, form["BBox"], {"view": _combine(form["Matrix"] or _IDENTITY, state["view"])}
 
 
 def _without_shapes(steps: Iterable[tuple], shapes: list[tuple]) -> Iterator[tuple]:
@@ -178,11 +179,12 @@ def _without_shapes(steps: Iterable[tuple], shapes: list[tuple]) -> Iterator[tup
             previous, pen = pen, _place(view, *operands) if operands else start
             if previous[0] == pen[0] or previous[1] == pen[1]:
                 path.append(previous + pen)
-        elif keyword in _PAINTING:
-            shapes += ((min(x0, x1), min(y0, y1), max(x0, x1), max(y0, y1), None) for x0, y0, x1, y1 in path)
-            path = []
-        elif keyword == b"n":
-            path = []
+        elif keyword in _PAINTING or keyword == b"n":
+            painted, path = path if keyword in _PAINTING else [], []
+            shapes += ((min(x0, x1), min(y0, y1), max(x0, x1), max(y0, y1), None) for x0, y0, x1, y1 in painted)
+        elif keyword == b"Do":
+            across, down = zip(*(_place(view, x, y) for x in operands[::2] for y in operands[1::2]))
+            shapes.append((min(across), min(down), max(across), max(down), UNKNOWN))
         else:
             yield keyword, operands, state
 
@@ -229,11 +231,9 @@ def _show(shown: bytes, state: dict) -> tuple[str, float]:
     if font["alphabet"]:
         size = len(next(iter(font["alphabet"])))
         parts = [shown[at : at + size] for at in range(0, len(shown), size)]
-        text, codes = "".join(font["alphabet"][part] for part in parts), list(map(int.from_bytes, parts))
-    elif font["codec"]:
-        text = shown.decode(font["codec"], "replace")
+        text, codes = "".join(font["alphabet"].get(part, UNKNOWN) for part in parts), list(map(int.from_bytes, parts))
     else:
-        raise ValueError("the font does not say which characters it shows")
+        text = shown.decode(font["codec"], "replace") if font["codec"] else UNKNOWN * len(shown)
     glyphs = sum(map(font["widths"].get, codes, [_USUAL_WIDTH] * len(codes))) * state["size"] / 1000
     return text, glyphs + len(codes) * state.get(b"Tc", 0) + codes.count(ord(" ")) * state.get(b"Tw", 0)
 

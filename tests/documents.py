@@ -50,9 +50,11 @@ def pdf(
         2: b"<< /Type /Pages /Kids [%s] /Rotate %d /Resources 5 0 R >>" % (kids, rotation),
         3: b"<< /Type /Font %s >>" % (b"/ToUnicode 4 0 R" if unicode_map else font),
         4: stream(unicode_map, compress),
-        5: b"<< /Font << /F1 3 0 R >> /XObject << /Logo 6 0 R /Inset 7 0 R >> >>",
+        5: b"<< /Font << /F1 3 0 R /Signs 9 0 R >> /XObject << /Logo 6 0 R /Inset 7 0 R /Shade 8 0 R >> >>",
         6: stream(b"", entries=b"/Subtype /Image"),
-        7: stream(b"", entries=b"/Subtype /Form"),
+        7: stream(show_text(5, 5, "Office"), entries=b"/Subtype /Form /BBox [0 0 40 20] /Matrix [2 0 0 2 0 0]"),
+        8: stream(b"0 0 600 850 re f", entries=b"/Subtype /Form /BBox [0 0 600 850]"),
+        9: b"<< /Type /Font /BaseFont /Symbol >>",
     }
     for number, page in zip(numbers, pages):
         objects[number] = b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (number + 1)
