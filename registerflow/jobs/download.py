@@ -1,5 +1,6 @@
 """Putting fetched lists into the download folder."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +10,13 @@ from registerflow.operators.files import first_good_bodies
 from registerflow.operators.harvest import is_good_response, new_links, page_links, with_address
 from registerflow.operators.joins import matching
 from registerflow.session import task_count
-from registerflow.sources.folders import create_folder, save_files
+from registerflow.sources.folders import create_folder, create_subfolder, save_files
 from registerflow.sources.scratch import materialize
 from registerflow.sources.tables import SCHEMAS
 from registerflow.sources.warehouse import Table, Warehouse
 
 DOWNLOADS = "downloads"
+MIRROR = "mirrored_folders"
 
 
 def manifest(warehouse: Warehouse) -> Table:
@@ -52,6 +54,26 @@ def unpack_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     return _save(warehouse, bodies).select("folder", "file_name")
 
 
+def mirror_responses(warehouse: Warehouse, responses: DataFrame) -> str:
+    """Restore the publishers' own folders from archived responses, side by side in the root that is returned.
+
+    Each address with a good response becomes one file with the earliest such body. Its folder is named
+    after all of the address that precedes the file's name.
+    """
+    root = warehouse.path(MIRROR)
+
+    @F.arrow_udf("string")
+    def location(folders: pa.Array) -> pa.Array:
+        encoded = folders.dictionary_encode()
+        return pa.array([create_subfolder(root, name) for name in encoded.dictionary.to_pylist()]).take(encoded.indices)
+
+    bodies = first_good_bodies(responses.where(is_good_response("content")), "url")
+    named = bodies.repartition(task_count(warehouse.spark), "url").withColumn("file_name", base_name("url"))
+    folder = location(F.expr("left(url, length(url) - length(file_name))")).alias("folder")
+    save_files(named.select(folder, "file_name", "content")).write.format("noop").mode("append").save()
+    return root
+
+
 def _save(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     create_folder(warehouse.path(DOWNLOADS))
     return materialize(save_files(files.withColumn("folder", F.lit(warehouse.path(DOWNLOADS)))))

@@ -30,17 +30,25 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     folder = qualified(spark, folder)
 
     def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = locate(folder)
-        found = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        for start in range(0, len(found), NAMES_PER_BATCH):
-            part = found[start : start + NAMES_PER_BATCH]
-            names = (_real_name(folder, info.base_name) for info in part if info.is_file)
-            yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+        return (pa.record_batch({"file_name": names}) for names in file_names(folder))
 
     names = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name STRING")
     return materialize(names).withColumn("folder", F.lit(folder))
 
 
+def entries(folder: str) -> list[fs.FileInfo]:
+    """The files and folders directly in a folder that is given with its scheme; none if it is missing."""
+    file_system, path = locate(folder)
+    return file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+
+
+def file_names(folder: str) -> Iterator[pa.StringArray]:
+    """The real names of the files among a folder's `entries`, in batches."""
+    stored = [entry.base_name for entry in entries(folder) if entry.is_file]
+    for start in range(0, len(stored), NAMES_PER_BATCH):
+        yield pa.array((real_name(folder, name) for name in stored[start : start + NAMES_PER_BATCH]), pa.string())
+
+
 def read_files(files: DataFrame, files_per_batch: int = 64) -> DataFrame:
     """Add the `content` of each row's `file_name` in its `folder`; null if no such file is there."""
 
@@ -93,6 +101,12 @@ def create_folder(folder: str) -> None:
     file_system.create_dir(path)
 
 
+def create_subfolder(folder: str, name: str) -> str:
+    """Create a folder of any name within another, unless it exists, and return its address."""
+    create_folder(address := f"{folder}/{_reserve_name(folder, name)}")
+    return address
+
+
 def read_file(folder: str, name: str) -> bytes | None:
     """The bytes of one file in a folder that is given with its scheme, or None if no such file is there."""
     file_system, path = locate(folder)
@@ -109,9 +123,7 @@ def write_file(folder: str, name: str, content: bytes) -> None:
     """Write one file so that it appears whole or not at all. The folder is created if it is missing."""
     create_folder(folder)
     file_system, path = locate(folder)
-    if (stored_name := _stored_name(name)) != name:
-        write_file(folder, f"{stored_name}.name", name.encode())
-    draft = f"{path}/.{uuid4().hex}.draft"
+    stored_name, draft = _reserve_name(folder, name), f"{path}/.{uuid4().hex}.draft"
     with file_system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     file_system.move(draft, f"{path}/{stored_name}")
@@ -128,7 +140,16 @@ def _stored_name(name: str) -> str:
     return name
 
 
-def _real_name(folder: str, stored_name: str) -> str:
+def _reserve_name(folder: str, name: str) -> str:
+    """The name to store a new entry under. If that is an alias, the file that holds the real name is written first."""
+    stored_name = _stored_name(name)
+    if stored_name != name and _kind(folder, f"{stored_name}.name") != fs.FileType.File:
+        write_file(folder, f"{stored_name}.name", name.encode())
+    return stored_name
+
+
+def real_name(folder: str, stored_name: str) -> str:
+    """The name that an entry of a folder stands for."""
     name = read_file(folder, f"{stored_name}.name") if _ALIAS.fullmatch(stored_name) else None
     return stored_name if name is None else name.decode()
 
