@@ -1,6 +1,6 @@
 """Whether the scheduler started the checks that were due, and how long the runs took."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerflow.functions.dates import hour_start, month_start, seconds_between, week_key
@@ -10,6 +10,15 @@ from registerflow.operators.runs import WEEK, closed_weeks, run_ledger
 CHECK_HOURS = range(2, 9)
 
 
+def next_check(moment: Column) -> Column:
+    """The first scheduled check strictly after `moment`."""
+    day, hour = moment.cast("date"), F.hour(moment) + 1
+    is_today = (F.weekday(day) < 5) & (hour <= CHECK_HOURS[-1])
+    next_workday = F.when(F.weekday(day) < 4, F.date_add(day, 1)).otherwise(F.next_day(day, "Monday"))
+    clock = F.make_dt_interval(hours=F.greatest(F.when(is_today, hour), F.lit(CHECK_HOURS[0])))
+    return F.when(is_today, day).otherwise(next_workday).cast("timestamp_ntz") + clock
+
+
 def due_checks(run_log: DataFrame) -> DataFrame:
     """Each `url` and `hour` at which a check was due, and whether any run `started` in that hour.
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from registerflow.jobs.download import mirror_responses
 from registerflow.operators.harvest import file_publishers
 from registerflow.plans.inputs import read_register, warehouse_with_register
 from registerflow.sources.tables import LISTING, REGISTER_KEY, read_table, stream_table
 from registerflow.sources.warehouse import Warehouse
-from registerflow.streaming import alerts, register, runs, search
+from registerflow.streaming import alerts, bursts, folders, register, retries, runs, search, weeks
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -15,6 +16,13 @@ def stream_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return register.ingest_rows(Warehouse(spark, warehouse_dir), rows).select(*LISTING)
 
 
+def stream_pdf_folders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Restore the publishers' folders from the responses, and load each PDF that lands in any of them, once."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    root = mirror_responses(warehouse, read_table(spark, data_dir, "file_responses"))
+    return folders.load_landed_files(warehouse, root)
+
+
 def stream_merge_editions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the register in step with a stream of new and corrected documents."""
     warehouse = warehouse_with_register(spark, data_dir, warehouse_dir)
@@ -28,6 +36,14 @@ def stream_weekly_stats(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return register.track_weekly_figures(Warehouse(spark, warehouse_dir), listings)
 
 
+def stream_closed_weeks(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, wait_days: int = weeks.WAIT_DAYS
+) -> DataFrame:
+    """Publish each week's final figures once, when its waiting time ends, and set aside the rows that come later."""
+    listings = stream_table(spark, data_dir, "decision_register", files_per_batch=None)
+    return weeks.publish_closed_weeks(Warehouse(spark, warehouse_dir), listings, wait_days)
+
+
 def stream_refusal_rate_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Raise, revise and withdraw refusal-rate alerts while register rows arrive; gives the standing alerts."""
     origins = file_publishers(read_table(spark, data_dir, "listing_pages"))
@@ -42,6 +58,14 @@ def stream_new_files(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return queue.selectExpr("file_name", "page_id", "abs_url", "fetched_at AS first_seen")
 
 
+def stream_retry_queue(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, patience_hours: int = retries.PATIENCE_HOURS
+) -> DataFrame:
+    """Keep a queue of failed downloads: when each is due again, and when it recovered or was given up."""
+    responses = stream_table(spark, data_dir, "file_responses")
+    return retries.track_retries(Warehouse(spark, warehouse_dir), responses, patience_hours)
+
+
 def stream_weekly_gate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Maintain each publisher's weekly done flag from the stream of runs."""
     return runs.track_week_flags(Warehouse(spark, warehouse_dir), stream_table(spark, data_dir, "run_log"))
@@ -64,6 +88,19 @@ def stream_search_health(spark: SparkSession, data_dir: str, warehouse_dir: str
     return search.track_search_health(Warehouse(spark, warehouse_dir), requests, listings)
 
 
+def stream_search_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    window_minutes: int = bursts.WINDOW_MINUTES,
+    step_minutes: int = bursts.STEP_MINUTES,
+    threshold: int = bursts.THRESHOLD,
+) -> DataFrame:
+    """Record, while searches arrive, each sliding window in which one visitor floods the search service."""
+    requests = stream_table(spark, data_dir, "search_requests", files_per_batch=None)
+    return bursts.track_bursts(Warehouse(spark, warehouse_dir), requests, window_minutes, step_minutes, threshold)
+
+
 def stream_decision_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Queue a notice when a decision arrives for a number that a visitor searched for in the thirty days before."""
     requests, listings = (stream_table(spark, data_dir, name) for name in ("search_requests", "decision_register"))

@@ -1,6 +1,6 @@
 """Streaming jobs that keep warehouse tables current.
 
-Rows may arrive months late or twice and must still count exactly once, so no job drops rows behind
-a watermark. Spark's own state holds only weekly counts; all else that a job has to remember lives in
-tables. Every batch can be applied again without effect, and that is what makes a restart safe.
+Rows may arrive months late or twice, and most jobs must still count them exactly once; what these have to
+remember lives in tables. The jobs in `weeks`, `bursts` and `retries` act when a time has passed, and so keep
+Spark state under a watermark. Every batch can be applied again without effect, which makes a restart safe.
 """

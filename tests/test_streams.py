@@ -15,6 +15,7 @@ STREAMS = {
     "stream_weekly_stats": (["decision_register"], "weekly_figures"),
     "stream_refusal_rate_alerts": (["decision_register"], "refusal_alerts"),
     "stream_new_files": (["listing_pages"], "download_queue"),
+    "stream_retry_queue": (["file_responses"], "retry_queue"),
     "stream_weekly_gate": (["run_log"], "week_flags"),
     "stream_stale_sources": (["run_log"], "silence_alerts"),
     "stream_lookup": (["search_requests"], "search_answers"),
