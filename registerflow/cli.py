@@ -7,17 +7,22 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from registerflow import sql_functions
 from registerflow.jobs.fetch import refresh_live
 from registerflow.jobs.load import load_folder
+from registerflow.jobs.maintain import list_own_removable_files
 from registerflow.jobs.publish import DASHBOARD_FILE, JSON_DIALECT, as_served, publish_dashboard
 from registerflow.jobs.refresh import WeeklyRefresh
 from registerflow.operators.pdf_tables import grid_table_rows, ruled_table_rows
+from registerflow.operators.retention import RETENTION_HOURS
 from registerflow.operators.search import responses
 from registerflow.operators.statistics import decision_counts, freshness
 from registerflow.plans.catalog import named_queries
 from registerflow.session import build_session
+from registerflow.sources.registers import publisher_registers, served_listings
 from registerflow.sources.warehouse import Warehouse
 from registerflow.sources.web import Fetcher
+from registerflow.streaming.folders import load_landed_files
 
 EXTRACTORS = {"ruled": ruled_table_rows, "grid": grid_table_rows}
 
@@ -42,10 +47,7 @@ def run_query(options: Namespace) -> None:
     if options.warehouse and "warehouse_dir" not in inspect.signature(query).parameters:
         raise SystemExit(f"{options.query} reads only input tables, and has no use for --warehouse.")
     result = query(build_session(), options.data, **({"warehouse_dir": options.warehouse} if options.warehouse else {}))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    _deliver(result, options.output)
 
 
 def refresh(options: Namespace) -> int:
@@ -64,6 +66,26 @@ def load(options: Namespace) -> None:
     decision_counts(register).orderBy("records", ascending=False).show(truncate=60)
 
 
+def watch(options: Namespace) -> None:
+    """Load the PDFs that have landed since the last call in any of the folders within a root folder."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    files = load_landed_files(warehouse, options.root, EXTRACTORS[options.tables])
+    files.groupBy("status").agg(F.count("*").alias("files"), F.sum("records").alias("records")).show()
+
+
+def run_sql(options: Namespace) -> None:
+    """Run a SQL query on the view `register`, with the library's SQL functions."""
+    spark = build_session()
+    sql_functions.install(spark, _register(Warehouse(spark, options.warehouse), options.publisher))
+    _deliver(spark.sql(options.statement), options.output)
+
+
+def expire(options: Namespace) -> None:
+    """List the warehouse's data files that no kept version names, in its table `removable_files`."""
+    files = list_own_removable_files(Warehouse(build_session(), options.warehouse), options.hours)
+    files.groupBy("reason").agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes")).show()
+
+
 def dashboard(options: Namespace) -> None:
     """Write the dashboard's JSON document."""
     warehouse = Warehouse(build_session(), options.warehouse)
@@ -81,11 +103,19 @@ def search(options: Namespace) -> None:
         print(line)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
+
+
 def _register(warehouse: Warehouse, publisher: str | None) -> DataFrame:
-    register = warehouse.publisher_registers() if publisher else warehouse.served_register()
-    if not register or not register.exists():
-        raise SystemExit(f"There is no such register in {warehouse.root}.")
-    return register.read().where(F.col("url") == publisher) if publisher else register.read()
+    if publisher and (registers := publisher_registers(warehouse)).exists():
+        return registers.read().where(F.col("url") == publisher)
+    if not publisher and (served := served_listings(warehouse)) is not None:
+        return served
+    raise SystemExit(f"There is no such register in {warehouse.root}.")
 
 
 def _parser() -> ArgumentParser:
@@ -97,8 +127,11 @@ def _parser() -> ArgumentParser:
         ("run", run_query),
         ("refresh", refresh),
         ("load", load),
+        ("watch", watch),
         ("dashboard", dashboard),
         ("search", search),
+        ("sql", run_sql),
+        ("expire", expire),
     ]:
         commands[name] = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         commands[name].set_defaults(command=command)
@@ -106,14 +139,18 @@ def _parser() -> ArgumentParser:
     commands["run"].add_argument("query", choices=named_queries(), metavar="QUERY")
     commands["run"].add_argument("--data", required=True, help="the folder of input tables")
     commands["run"].add_argument("--warehouse", help="where jobs keep their tables (default: a new scratch folder)")
-    commands["run"].add_argument("--output", help="a new folder for the result as Parquet (default: show 20 rows)")
     commands["refresh"].add_argument("urls", nargs="+", metavar="URL", help="a publisher's listing page")
     commands["load"].add_argument("folder", help="the folder of PDFs")
     commands["search"].add_argument("numbers", nargs="+", metavar="NUMBER")
-    for name in ("refresh", "load", "dashboard", "search"):
+    commands["watch"].add_argument("root", help="the folder that holds the download folders")
+    commands["sql"].add_argument("statement", help="a query, such as 'SELECT * FROM lookup(20481357)'")
+    commands["expire"].add_argument("--hours", type=int, default=RETENTION_HOURS, help="how long versions are kept")
+    for name in ("run", "sql"):
+        commands[name].add_argument("--output", help="a new folder for the result as Parquet (default: show 20 rows)")
+    for name in ("refresh", "load", "watch", "dashboard", "search", "sql", "expire"):
         commands[name].add_argument("--warehouse", required=True, help="the folder that holds the register")
-    for name in ("refresh", "load"):
+    for name in ("refresh", "load", "watch"):
         commands[name].add_argument("--tables", choices=EXTRACTORS, default="ruled", help="how tables are drawn")
-    for name in ("dashboard", "search"):
+    for name in ("dashboard", "search", "sql"):
         commands[name].add_argument("--publisher", metavar="URL", help="use only what refresh has loaded from URL")
     return parser

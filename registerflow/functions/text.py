@@ -12,7 +12,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_ONLY_ASCII_DIGITS = r"\A[0-9]++\z"
+ONLY_ASCII_DIGITS = r"\A[0-9]++\z"
 
 
 def strip(text: Column) -> Column:
@@ -22,12 +22,12 @@ def strip(text: Column) -> Column:
 
 def ascii_digits(text: Column) -> Column:
     """The stripped text in ASCII digits, or null unless it is a run of decimal digits of any script."""
-    folded = F.translate(strip(text), *_digit_alphabets())
-    return F.when(text.rlike(_ONLY_ASCII_DIGITS), text).otherwise(F.regexp_substr(folded, F.lit(_ONLY_ASCII_DIGITS)))
+    folded = F.translate(strip(text), *digit_alphabets())
+    return F.when(text.rlike(ONLY_ASCII_DIGITS), text).otherwise(F.regexp_substr(folded, F.lit(ONLY_ASCII_DIGITS)))
 
 
 @cache
-def _digit_alphabets() -> tuple[str, str]:
+def digit_alphabets() -> tuple[str, str]:
     """Every decimal digit outside ASCII, and the ASCII digits of the same values."""
     digits = "".join(filter(str.isdecimal, map(chr, range(128, sys.maxunicode + 1))))
     return digits, "".join(str(int(digit)) for digit in digits)

@@ -5,14 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from registerflow.plans import estimating, harvesting, loading, maintenance, reporting, searching, streams
+from registerflow.plans import analysing, estimating, harvesting, loading, maintenance, reporting, searching, streams
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules, by name."""
     return {
         name: function
-        for module in (harvesting, loading, reporting, searching, maintenance, streams, estimating)
+        for module in (harvesting, loading, reporting, searching, maintenance, streams, estimating, analysing)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -20,6 +20,16 @@ def test_load_then_publish_then_search(spark, tmp_path, capsys):
     assert malformed == {"request_id": 2, "success": False, "message": "申请号应为数字"}
 
 
+def test_watch_then_ask_in_sql_then_expire(spark, tmp_path, capsys):
+    (tmp_path / "downloads/north").mkdir(parents=True)
+    (tmp_path / "downloads/north/1_to_7_May_2024.pdf").write_bytes(decision_list((7, "Refused")))
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    assert main(["watch", str(tmp_path / "downloads"), *warehouse, "--tables", "grid"]) == 0
+    main(["sql", "SELECT week, decision_text(decision) FROM lookup(7)", *warehouse])
+    assert "5月1日-7日" in capsys.readouterr().out
+    assert main(["expire", *warehouse]) == 0
+
+
 def test_a_named_query_is_listed_and_can_be_written(spark, data_root, tmp_path, capsys):
     main(["list"])
     assert "kpi_summary" in capsys.readouterr().out

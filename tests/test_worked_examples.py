@@ -229,3 +229,57 @@ def test_an_append_keeps_stored_rows_that_share_a_key(data, expect):
     data.add("extracted_docs", [(n, "a.pdf", at(NOON), [[[["1", "N/A"], ["2", f"v{n}"]]]], None) for n in (1, 2)])
     rows = [(1, "Approved", False), (1, "Refused", False), (2, "v1", True)]
     expect("append_register", *rows, columns="application_number decision is_new")
+
+
+def test_the_pivot_and_the_covered_dates(data, expect):
+    expect("date_coverage", (None, None, "暂无数据", "暂无数据"), columns="min_date max_date start_date end_date")
+    data.add("decision_register", [listing(1, "N/A", start="2025-01-06")])
+    expect("date_coverage", ("数据解析中", "数据解析中"), columns="start_date end_date")
+    decisions = ["Approved", "Approved", "Refused", "refused", "", ""]
+    data.add("decision_register", [listing(2, text, start="2025-03-03", end="2025-03-09") for text in decisions])
+    shown = "2025年01月06日", "2025年03月09日"
+    expect("date_coverage", (day("2025-01-06"), day("2025-03-09"), *shown, " 至 ".join(shown)))
+    expect(
+        "decision_pivot",
+        (day("2025-01-06"), None, 0, 0, 1, []),
+        (day("2025-03-03"), day("2025-03-09"), 2, 1, 0, [("", 2), ("refused", 1)]),
+    )
+
+
+def test_a_load_takes_the_oldest_period_first_and_undated_files_last(data, expect):
+    in_order = ["z_30_December_to_5_January_2024.pdf", "B_6_to_12_January_2025.pdf", "a_6_to_7_January_2025.pdf"]
+    in_order += [".hidden.pdf", "1_to_7_Jan_2020.pdf"]
+    ignored = ["1_to_7_May_2020.PDF", "old/1_to_7_May_2020.pdf", "notes.txt"]
+    data.add("held_files", [(name, 1, at(NOON)) for name in sorted(in_order + ignored)])
+    expect("list_documents", *enumerate(in_order, 1), columns="load_order file_name")
+
+
+def test_retries_count_the_failures_before_the_first_success(data, expect):
+    answers = [("a", 200, b""), ("a", 500, b"x"), ("b", None, None), ("b", 200, None), ("b", 399, b"x")]
+    answers += [("b", 200, b"y"), ("b", 200, b"x"), ("c", 400, b"x")]
+    data.add("file_responses", [(n, url, at(NOON), *answer) for n, (url, *answer) in enumerate(answers)])
+    expect(
+        "download_retries",
+        ("a", 2, 0, at(NOON), "first_try", 1),
+        ("b", 5, 2, at(NOON), "recovered", 2),
+        ("c", 1, 1, None, "needs_retry", 0),
+    )
+
+
+def test_the_reports_in_sql(data, expect):
+    data.add("decision_register", [listing(7, start="2025-03-03", end="2025-03-09"), listing(7, "N/A", "b.pdf")])
+    data.add("search_requests", [request(1, " 07"), request(1, " 07"), request(2, "08"), request(3, "x")])
+    expect(
+        "search_page_lines",
+        (1, "a.pdf", "3月3日-9日", "✅ 申请获批"),
+        (1, "b.pdf", "None 至 None", "❌ 申请被拒"),
+        (2, None, None, "未找到申请号 08 的记录"),
+        (3, None, None, "申请号应为数字"),
+    )
+    name, cells = "3_to_9_March_2025.pdf", [["1", "Refused"], ["01", "Approved"], ["2", None], ["3", "Approved"]]
+    data.add("extracted_rows", [(name, 1, 1, n, row) for n, row in enumerate(cells)] + [("b.pdf", 1, 1, 1, ["1"])])
+    expect(
+        "pending_list_figures",
+        (name, day("2025-03-03"), day("2025-03-09"), "3月3日-9日", 3, 1, 33.33),
+        ("b.pdf", None, None, "None 至 None", 0, 0, None),
+    )
