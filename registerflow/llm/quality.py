@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from registerflow.llm.arrays import byte_rows, changes, release_memory, sized_batches
 from registerflow.llm.expressions import whole_text
+from registerflow.llm.sharing import share
 from registerflow.sources.scratch import materialize
 
 THRESHOLD = 0.7
@@ -201,7 +202,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_labels: int) -> DataF
 
 def _mixed_round(examples: DataFrame, shard_count: int, leader: Leader) -> Leader:
     """Let every shard go on from `leader`, and take the mean of where they arrive."""
-    shared = examples.sparkSession.sparkContext.broadcast(leader)
+    shared = share(examples.sparkSession, leader)
 
     def train_shard(shard: pa.Table) -> pa.Table:
         start, shard = shared.value, shard.sort_by("turn")
@@ -230,7 +231,7 @@ def _mixed_round(examples: DataFrame, shard_count: int, leader: Leader) -> Leade
 
 
 def _probability(documents: DataFrame, model: Model) -> Column:
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
