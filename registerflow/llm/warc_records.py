@@ -7,7 +7,6 @@ from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 
 CHUNK_BYTES = 1 << 14
-MAX_HEADER_BYTES = 1 << 26
 
 _GZIP = zlib.MAX_WBITS | 16
 _BLANK_LINE = b"\r\n\r\n"
@@ -92,7 +91,7 @@ class _Members:
 
 def _read_record(member: _Members, offset: int) -> Record:
     data, searched = bytearray(), 0
-    while (end := data.find(_BLANK_LINE, searched)) < 0 and len(data) < MAX_HEADER_BYTES and (more := member.read()):
+    while (end := data.find(_BLANK_LINE, searched)) < 0 and b"WARC/".startswith(data[:5]) and (more := member.read()):
         searched = max(len(data) - len(_BLANK_LINE), 0)
         data += more
     headers = _parse_headers(data[:end]) if end >= 0 and data.startswith(b"WARC/") else {}

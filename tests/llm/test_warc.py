@@ -49,6 +49,13 @@ def test_framing_follows_the_length_whatever_the_block_holds(monkeypatch, chunk)
     assert [record.offset for record in records] == [sum(map(len, members[:count])) for count in range(5)]
 
 
+def test_a_header_of_any_size_is_read_back():
+    address = "https://example.org/" + "a" * (65 << 20)
+    member = warc_records.compress_record({"WARC-Target-URI": address}, b"x", 1)
+    (record,) = warc_records.read_records(io.BytesIO(member))
+    assert (record.problem, record.payload, len(record.headers["warc-target-uri"])) == (None, b"x", len(address))
+
+
 def test_a_damaged_record_is_reported_and_reading_goes_on():
     damaged = [
         altered(b"hello", b"hello", b"jello"),
