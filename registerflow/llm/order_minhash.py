@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from registerflow.llm.expressions import let, whole_text
 
-WORDS = r"\S+"
+# A word of up to 24 characters, or else a piece of a longer run. A piece ends at an 'a' or 'e', at a character outside
+# ASCII, or after eight, so each ideograph is one, and the cuts fall into step again soon after an edit.
+WORDS = r"(?<!\S)\S{1,24}+(?!\S)|[!-~&&[^aeAE]]{1,7}+\S?|\S"
 CHARACTERS = r"(?s)."
 
 # A sort key is a 32-bit hash above a 32-bit position.
@@ -40,7 +42,11 @@ def fingerprint(text: Column, k: int = 2, tuple_size: int = 2, slots: int = 64,
 
 
 def with_fingerprints(documents: DataFrame, **settings) -> DataFrame:
-    """Add, or replace, each row's `fingerprint`. Only `text` is read, so equal texts get equal fingerprints."""
+    """Add, or replace, each row's `fingerprint`, and keep all other columns.
+
+    Only `text` is read, so ids may be null or tie, and equal texts get equal fingerprints. A null text is
+    empty. Texts of any length are taken whole, with or without spaces. An empty table gives an empty result.
+    """
     return documents.withColumn("fingerprint", fingerprint(whole_text(), **settings))
 
 

@@ -54,6 +54,14 @@ def test_character_kmers_serve_texts_without_spaces(spark):
     assert 0.9 < likenesses(spark, [(text, text[:900] + "漢字" + text[900:])], k=8, unit=CHARACTERS)[0] < 1
 
 
+@pytest.mark.parametrize("alphabet", ["".join(map(chr, range(0x4E00, 0x5600))), "abcdefghijklmnopqrstuvwxyz"], ids=len)
+def test_by_default_one_edit_of_a_text_without_spaces_changes_little(spark, alphabet):
+    text, other = ("".join(random.Random(seed).choices(alphabet, k=3000)) for seed in range(2))
+    edits = [text[:1500] + "x" + text[1501:], text[:9] + "x" + text[9:], text[1:]]
+    *edited, unrelated = likenesses(spark, [(text, changed) for changed in [*edits, other]])
+    assert min(edited) > 0.9 and unrelated < 0.05
+
+
 def test_odd_rows_without_python_or_a_shuffle(spark):
     result = with_fingerprints(documents(spark, odd_rows())).select("text", as_hex(F.col("fingerprint")).alias("hex"))
     rows = result.collect()
