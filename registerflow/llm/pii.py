@@ -38,16 +38,17 @@ _SPANS = "ARRAY<STRUCT<start: INT, end: INT, kind: STRING, replacement: STRING,
 _ROUNDING_SLACK = 1e-9
 
 
-def truncate(term: Column) -> Column:
-    """The default generalisation: the first two characters stand for all terms that begin with them."""
-    return F.concat(F.substring(term, 1, 2), F.lit("*"))
+def word_class(word: Column) -> Column:
+    """The default generalisation: whether a word is written like a number, like a name, or like neither."""
+    initial = F.substring(word, 1, 1)
+    return F.when(initial.between("0", "9"), "[number]").when(initial != F.lower(initial), "[name]").otherwise("[word]")
 
 
 def sanitise(
     documents: DataFrame,
     strictness: float = 1.1,
-    min_support: int = 1,
-    generalise: Callable[[Column], Column] = truncate,
+    min_support: int = 2,
+    generalise: Callable[[Column], Column] = word_class,
 ) -> DataFrame:
     """Add, or replace, each row's `pii_spans` and `sanitised_text`.
 
@@ -57,8 +58,9 @@ def sanitise(
     they disclose, so a document without personal data stays as it is.
 
     At a `strictness` of 1 a term must never occur without the entity; higher values flag looser ties.
-    The two must meet in `min_support` different texts: at 1, a name that stands nowhere but beside an
-    address is enough. `generalise` maps a lower-case term to a broader one, or to null if there is none.
+    The two must meet in `min_support` different texts, since a single meeting says no more of a term than
+    that it is rare. `generalise` maps a word as it is written to a broader term, or to null if there is none.
+    Terms ignore case, and each takes the generalisation that most of its flagged occurrences in the corpus have.
 
     A null text is empty. Only texts are read, so ids may be null or tie, and repeated rows all count
     and get equal results. Texts of any length are taken whole. An empty table gives an empty result.
@@ -133,8 +135,11 @@ def _located(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
 
 def _distinct_terms(text: Column, generalise: Callable[[Column], Column]) -> Column:
     """The lower-case terms of a text and their generalisations, each once."""
-    words = F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)), lambda w: F.lower(w))
-    return let(words, lambda terms: F.array_union(terms, F.array_compact(F.transform(terms, generalise))))
+
+    def with_broader(words: Column) -> Column:
+        return F.array_union(F.transform(words, lambda w: F.lower(w)), F.array_compact(F.transform(words, generalise)))
+
+    return let(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)), with_broader)
 
 
 def _subjects(entities: DataFrame, min_support: int) -> DataFrame:
@@ -172,12 +177,14 @@ def _disclosing(mentions: DataFrame, subjects: DataFrame, total: int, strictness
 
 def _term_spans(holders: DataFrame, disclosing: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
     """Every occurrence of a disclosing term, to be replaced by its generalisation if that is safe."""
+    words = _located(matching(holders, disclosing, ["key"]), {"term": TERM_PATTERN})
+    terms = words.withColumn("term", F.lower("value"))
+    flagged = materialize(matching(terms, disclosing, ["key", "term"], unique=True))
+    classes = flagged.groupBy("term").agg(F.mode(generalise(F.col("value")), deterministic=True).alias("broader"))
     unsafe = disclosing.select("key", F.col("term").alias("broader"), F.lit(True).alias("unsafe"))
-    choices = attach(disclosing.withColumn("broader", generalise(F.col("term"))), unsafe, ["key", "broader"], "left")
+    choices = attach(attach(flagged, classes, ["term"]), unsafe, ["key", "broader"], "left")
     replacement = F.coalesce(F.when(F.isnull("unsafe"), F.col("broader")), F.lit(""))
-    words = _located(matching(holders, disclosing, ["key"]), {"term": TERM_PATTERN})
-    flagged = attach(words.withColumn("term", F.lower("value")), choices, ["key", "term"])
-    return flagged.select("key", "start", "end", "kind", replacement.alias("replacement"))
+    return choices.select("key", "start", "end", "kind", replacement.alias("replacement"))
 
 
 def _gathered(spans: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
         (5, "Nested 10.0.0.1@example.org and x10.0.0.2"),
         *((number, f"the market of town {number} to write office") for number in range(10, 40)),
     ]
-    found = {row.doc_id: row.sanitised_text for row in pii.sanitise(documents(spark, rows), min_support=2).collect()}
+    result = pii.sanitise(documents(spark, rows), generalise=lambda word: F.concat(F.lower(word)[1:2], F.lit("*")))
+    found = {row.doc_id: row.sanitised_text for row in result.collect()}
     assert found == dict(rows) | {
         1: " the baker of ma*: [email]",
         2: "Write to [email], the ma* office of .",
@@ -72,6 +73,23 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     }
 
 
+def test_names_that_keep_an_address_company_go_and_other_rare_words_stay(spark):
+    rows = [
+        (1, "Our photosynthesis handbook from 1987 is ready, write to ann@example.org"),
+        (2, "Ask Zygmunt in room 4711 about xylophones: zk@example.org"),
+        (3, "zk@example.org is Zygmunt, who repairs harpsichords in 4711"),
+        (4, "for marzipan write to zygmunt, zk@example.org"),
+        *((number, f"Ask in room {number}, who is to write") for number in range(10, 60)),
+    ]
+    found = {row.doc_id: row.sanitised_text for row in pii.sanitise(documents(spark, rows)).collect()}
+    assert found == dict(rows) | {
+        1: "Our photosynthesis handbook from 1987 is ready, write to [email]",
+        2: "Ask [name] in room [number] about xylophones: [email]",
+        3: "[email] is [name], who repairs harpsichords in [number]",
+        4: "for marzipan write to [name], [email]",
+    }
+
+
 @pytest.mark.parametrize("support", [1, 2])
 def test_flagged_terms_equal_a_count_over_all_documents(spark, support):
     chance, texts = random.Random(1), []
