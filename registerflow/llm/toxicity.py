@@ -4,13 +4,12 @@ It is trained by FTRL-proximal (McMahan et al., "Ad Click Prediction: a View fro
 Every feature has its own learning rate, and the L1 penalty holds most weights at exactly zero, so the
 model is small enough to broadcast.
 
-Nearly all of a text's thousands of features are noise that the learner would memorise. So small shards
-of the texts first nominate the features that go with their labels. Reduced to these, the examples
-are short, and large shards of them are trained in parallel and averaged.
+Nearly all of a text's thousands of features are noise that the learner would memorise. So only those are
+admitted whose counts over all labelled texts go with the labels. All of these are hashed to a fixed number
+of coordinates. Reduced to them, the examples are short, and large shards are trained in parallel and averaged.
 """
 
-from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, tanh
 
@@ -19,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registerflow.llm.arrays import changes, list_rows, release_memory
+from registerflow.llm.arrays import changes, list_rows, release_memory, sized_batches
 from registerflow.llm.expressions import whole_text
+from registerflow.llm.sharing import share
 from registerflow.sources.scratch import materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -28,11 +28,15 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # The word positions that make up a feature: unigrams, bigrams, trigrams, and pairs that skip one or two words.
 SHAPES = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
 
-# The G statistics with which a feature is nominated, and then admitted: significance at 1% and at 0.1%.
-NOMINATION, ADMISSION = 6.63, 10.83
+# The G statistic with which a feature is admitted: significance at 0.1%.
+ADMISSION = 10.83
+BATCH_WORDS = 1 << 18
 
 _BIAS = 0
 _MULTIPLIER = 0x2545F4914F6CDD1D
+# A sieve has 2^25 bits. A feature sets the two that its hash names from these bits upwards.
+_SIEVE_BITS = 1 << 25
+_SIEVE_SHIFTS = (39, 14)
 
 
 @dataclass(frozen=True)
@@ -41,10 +45,10 @@ class Training:
 
     max_labels: int = 50_000
     """At most so many labelled ids are learnt from, chosen by a hash of the id."""
-    max_weights: int = 1 << 18
-    """At most so many features can get a weight, those with most evidence. This bounds the model's broadcast."""
+    max_weights: int = 1 << 22
+    """The admitted features are hashed to so many coordinates. This bounds the model's broadcast."""
     shard_bytes: int = 12 << 20
-    """The size of a shard's texts, or of its reduced examples."""
+    """The size of the reduced examples that one task trains on."""
     epochs: int = 10
     alpha: float = 2.0
     beta: float = 1.0
@@ -55,18 +59,55 @@ class Training:
     """The chance that a penalised feature is hidden from an update, so that one insult cannot lean on the next."""
 
 
+@dataclass(frozen=True)
+class Sieve:
+    """A Bloom filter of fixed size. It passes all features of a set, however many they are, and hardly any other."""
+
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Sieve":
+        """The sieve for the column `feature`. At most one row for each 64 of its bits reaches the driver."""
+        places = F.array(*(F.shiftright("feature", shift).bitwiseAND(_SIEVE_BITS - 1) for shift in _SIEVE_SHIFTS))
+        cells = rows.select(F.explode(places).alias("place")).groupBy(F.expr("place DIV 64"))
+        filled = materialize(cells.agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))")).toDF("cell", "bits")).toArrow()
+        bits = np.zeros(_SIEVE_BITS // 64, np.int64)
+        bits[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(bits)
+
+    def passing(self, hashes: np.ndarray) -> np.ndarray:
+        """Those of some feature hashes that pass."""
+        for shift in _SIEVE_SHIFTS:
+            places = hashes >> shift & _SIEVE_BITS - 1
+            hashes = hashes[self.bits[places >> 6] >> (places & 63) & 1 == 1]
+        return hashes
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """The admitted features, and the number of coordinates that they are hashed to."""
+
+    admitted: Sieve
+    dimensions: int
+
+    def coordinates(self, words: np.ndarray) -> np.ndarray:
+        """The ascending coordinates at which a text with these word hashes is 1. The bias is always among them."""
+        return np.union1d(1 + self.admitted.passing(features(words)) % (self.dimensions - 1), [_BIAS])
+
+
 @dataclass(frozen=True)
 class Model:
-    """Feature hashes in ascending order, and their weights."""
+    """An encoding, the ascending coordinates whose weight is not zero, and their weights."""
 
-    features: np.ndarray
+    encoding: Encoding
+    coordinates: np.ndarray
     weights: np.ndarray
 
     def probability(self, words: np.ndarray) -> float:
         """The chance that a text with these word hashes is toxic. A model that has learnt nothing says 0."""
-        if not len(self.features):
+        if not len(self.coordinates):
             return 0.0
-        return _sigmoid(self.weights[_places(self.features, features(words))].sum())
+        return _sigmoid(self.weights[_places(self.coordinates, self.encoding.coordinates(words))].sum())
 
 
 def train(documents: DataFrame, labels: DataFrame, settings: Training = Training()) -> Model:
@@ -85,43 +126,51 @@ def train(documents: DataFrame, labels: DataFrame, settings: Training = Training
         .groupBy("text")
         .agg((F.avg("toxic") >= 0.5).alias("toxic"), F.xxhash64("text").alias("turn"))
     )
-    nominees = _nominees(texts, settings)
-    shared = documents.sparkSession.sparkContext.broadcast(nominees)
+    texts = texts.select("turn", "toxic", _word_hashes(F.col("text")).alias("words"))
+    encoding = Encoding(Sieve.of(_admitted(texts)), settings.max_weights)
+    shared = share(documents.sparkSession, encoding)
 
     @F.arrow_udf("array<bigint>")
-    def nominated(words: pa.Array) -> pa.Array:
-        found = (shared.value[_places(shared.value, features(row))] for row in list_rows(words))
-        return pa.array(found, pa.list_(pa.int64()))
-
-    examples = materialize(texts.select("turn", "toxic", nominated(_word_hashes(F.col("text"))).alias("features")))
-    shards, count = _sharded(examples, F.size("features") * nominees.itemsize, settings.shard_bytes)
-    weights = _summed(shards, lambda shard: _train_shard(shard, settings)).toArrow().sort_by("feature")
-    return Model(weights["feature"].to_numpy(), weights["value"].to_numpy() / count)
+    def encoded(words: pa.Array) -> pa.Array:
+        return pa.array(map(shared.value.coordinates, list_rows(words)), pa.list_(pa.int64()))
+
+    examples = materialize(texts.select("turn", "toxic", encoded("words").alias("coordinates")))
+    size = examples.agg(F.zeroifnull(F.sum(F.size("coordinates") * np.int64().itemsize))).first()[0]
+    shard_count = max(1, ceil(size / settings.shard_bytes))
+    weights = (
+        examples.withColumn("shard", F.pmod("turn", F.lit(shard_count)))
+        .groupBy("shard")
+        .applyInArrow(lambda shard: _train_shard(shard, settings), "coordinate BIGINT, weight DOUBLE")
+        .groupBy("coordinate")
+        .agg((F.sum("weight") / shard_count).alias("weight"))
+    )
+    return Model(encoding, *(column.to_numpy() for column in weights.toArrow().sort_by("coordinate").columns))
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
     """Add, or replace, `score`: the chance from 0 to 1 that the whole text is toxic, however long it is.
 
     Only the text counts, so equal texts get equal scores. A null text is empty and gets the model's prior.
+    Other columns stay, and an empty table stays empty.
     """
     return documents.withColumn("score", _probability(documents, model))
 
 
 def drop_toxic(documents: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose `score` would be below `threshold`."""
+    """The rows, unchanged, whose `score` would be below `threshold`. Odd rows and tables are treated as there."""
     return documents.where(_probability(documents, model) < threshold)
 
 
 def features(words: np.ndarray) -> np.ndarray:
-    """The distinct feature hashes of a sequence of word hashes, ascending. Every text has the bias feature."""
-    words, parts = words.astype(np.int64), [np.array([_BIAS])]
+    """The distinct feature hashes of a sequence of word hashes, ascending."""
+    words, parts = words.astype(np.int64), []
     for number, shape in enumerate(SHAPES):
         count = max(len(words) - shape[-1], 0)
         hashes = words[:count] + number
         for position in shape[1:]:
             hashes = hashes * _MULTIPLIER + words[position : position + count]
         parts.append(hashes)
-    hashes = np.sort(np.concatenate(parts))
+    hashes = np.sort(np.concatenate(parts) * _MULTIPLIER)
     return hashes[changes(hashes)]
 
 
@@ -131,55 +180,38 @@ def _bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     return rows.where(draw <= (2 * limit + 100) / max(rows.count(), 1)).orderBy(draw, "doc_id").limit(limit)
 
 
-def _sharded(rows: DataFrame, size: Column, shard_bytes: int) -> tuple[DataFrame, int]:
-    """The rows, each dealt to its `shard`, and the number of shards."""
-    count = max(1, ceil(rows.agg(F.zeroifnull(F.sum(size))).first()[0] / shard_bytes))
-    return rows.withColumn("shard", F.pmod("turn", F.lit(count))).repartition("shard"), count
-
-
-def _summed(shards: DataFrame, measure: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Per `feature`, the total `value` that `measure` gives it in all shards."""
-
-    def measure_shard(shard: pa.Table) -> pa.Table:
-        values = pa.table(measure(shard), names=["feature", "value"])
-        release_memory()
-        return values
-
-    measured = shards.groupBy("shard").applyInArrow(measure_shard, "feature BIGINT, value DOUBLE")
-    return measured.groupBy("feature").agg(F.sum("value").alias("value"))
-
+def _admitted(texts: DataFrame) -> DataFrame:
+    """Each `feature` of two or more toxic texts whose G statistic against the labels of all texts is significant.
 
-def _nominees(texts: DataFrame, settings: Training) -> np.ndarray:
-    """The bias, and the features that go with the labels of some shard, ascending."""
-
-    def nominate(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        examples = map(features, list_rows(shard["words"].combine_chunks()))
-        return _significant(examples, shard["toxic"].to_pylist(), NOMINATION)
-
-    shards, _ = _sharded(texts, F.octet_length("text"), settings.shard_bytes)
-    evidence = _summed(shards.select("shard", "toxic", _word_hashes(F.col("text")).alias("words")), nominate)
-    strongest = evidence.orderBy(F.desc("value"), "feature").limit(settings.max_weights - 1)
-    return np.union1d(strongest.toArrow()["feature"].to_numpy(), [_BIAS])
-
-
-def _significant(examples: Iterable[np.ndarray], labels: list[bool], least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The features of two or more examples whose G statistic against the labels reaches `least`, and that statistic."""
-    in_all, in_toxic = array("q"), array("q")
-    for example, label in zip(examples, labels):
-        for gathered in (in_all, in_toxic) if label else (in_all,):
-            gathered.frombytes(example.tobytes())
-    in_all, in_toxic = np.asarray(in_all), np.sort(in_toxic)
-    in_all.sort()
-    repeated, further = np.unique(in_all[~changes(in_all)], return_counts=True)
-
-    holding = further + 1
-    toxic = np.searchsorted(in_toxic, repeated, "right") - np.searchsorted(in_toxic, repeated)
-    by_label = np.array([[sum(labels)], [len(labels) - sum(labels)]])
-    observed = np.array([[toxic, holding - toxic], by_label - [toxic, holding - toxic]])
-    expected = observed.sum(axis=1, keepdims=True) * by_label / len(labels)
-    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    statistic = 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
-    return repeated[statistic >= least], statistic[statistic >= least]
+    The few toxic texts are counted first. A sieve of what recurs in them spares the shuffle most other features.
+    """
+    total, toxic = texts.agg(F.count("*"), F.count_if("toxic")).first()
+    recurring = Sieve.of(_feature_counts(texts.where("toxic")).where("in_toxic >= 2"))
+    in_toxic, in_all = F.col("in_toxic"), F.col("in_all")
+    cells = [
+        (observed, margin * float(labelled) / total)
+        for holding, labelled in ((in_toxic, toxic), (in_all - in_toxic, total - toxic))
+        for observed, margin in ((holding, in_all), (labelled - holding, total - in_all))
+    ]
+    statistic = 2 * sum(F.zeroifnull(seen * F.log(F.try_divide(seen, expected))) for seen, expected in cells)
+    return _feature_counts(texts, recurring).where((in_toxic >= 2) & (statistic >= ADMISSION))
+
+
+def _feature_counts(texts: DataFrame, sieve: Sieve | None = None) -> DataFrame:
+    """For each `feature` that passes the sieve, the number of texts that hold it: `in_all`, and `in_toxic`."""
+    shared = share(texts.sparkSession, sieve)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized_batches(batches, "words", BATCH_WORDS):
+            held = [features(words) for words in list_rows(batch["words"])]
+            held = held if shared.value is None else list(map(shared.value.passing, held))
+            distinct, numbers, in_all = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+            is_toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), list(map(len, held)))
+            in_toxic = np.bincount(numbers[is_toxic], minlength=len(distinct))
+            yield pa.record_batch({"feature": distinct, "in_all": in_all, "in_toxic": in_toxic})
+
+    counts = texts.select("toxic", "words").mapInArrow(count, "feature BIGINT, in_all BIGINT, in_toxic BIGINT")
+    return counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("in_all", "in_toxic")))
 
 
 def _places(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -193,11 +225,11 @@ def _word_hashes(text: Column) -> Column:
 
 
 def _probability(documents: DataFrame, model: Model) -> Column:
-    shared = documents.sparkSession.sparkContext.broadcast((model.features, model.weights))
+    shared = share(documents.sparkSession, model)
 
     @F.arrow_udf("double")
     def probability(words: pa.Array) -> pa.Array:
-        return pa.array(map(Model(*shared.value).probability, list_rows(words)), pa.float64())
+        return pa.array(map(shared.value.probability, list_rows(words)), pa.float64())
 
     return probability(_word_hashes(whole_text()))
 
@@ -206,14 +238,15 @@ def _sigmoid(margin: float) -> float:
     return (1 + tanh(margin / 2)) / 2
 
 
-def _train_shard(shard: pa.Table, settings: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The admitted features that end up with a weight, and their weights."""
+def _train_shard(shard: pa.Table, settings: Training) -> pa.Table:
+    """The coordinates that end up with a weight, and their weights."""
     shard = shard.sort_by("turn")
-    examples, labels = list(list_rows(shard["features"].combine_chunks())), shard["toxic"].to_pylist()
-    admitted = np.union1d(_significant(examples, labels, ADMISSION)[0], [_BIAS])
-    penalties = np.where(admitted == _BIAS, 0.0, settings.l1)
-    weights = ftrl([_places(admitted, example) for example in examples], labels, penalties, settings)
-    return admitted[weights != 0], weights[weights != 0]
+    examples = list(list_rows(shard["coordinates"].combine_chunks()))
+    used = np.unique(np.concatenate(examples))
+    penalties = np.where(used == _BIAS, 0.0, settings.l1)
+    weights = ftrl([_places(used, example) for example in examples], shard["toxic"].to_pylist(), penalties, settings)
+    release_memory()
+    return pa.table({"coordinate": used[weights != 0], "weight": weights[weights != 0]})
 
 
 def ftrl(examples: list[np.ndarray], labels: list[bool], penalties: np.ndarray, settings: Training) -> np.ndarray:

@@ -1,5 +1,7 @@
 """The FTRL classifier. The rude sentences are made up for the tests."""
 
+import math
+import random
 import shutil
 import zlib
 
@@ -26,6 +28,37 @@ def test_ftrl_follows_the_published_update():
     assert list(weights) == pytest.approx([(0.5 - 0.1) * 0.5 / 1.5, 0, 0])
 
 
+def test_ftrl_equals_a_plain_version_over_many_updates():
+    settings = toxicity.Training(epochs=3, alpha=0.7, beta=0.5, l1=0.2, l2=0.1, dropout=0.0)
+    chance = random.Random(0)
+    examples = [chance.sample(range(12), 4) for _ in range(40)]
+    labels = [0 in example or 1 in example for example in examples]
+    pulls, squares = [0.0] * 12, [0.0] * 12
+
+    def weight(at: int, l1: float) -> float:
+        rate = settings.alpha / (settings.beta + math.sqrt(squares[at]))
+        return 0.0 if abs(pulls[at]) <= l1 else (math.copysign(l1, pulls[at]) - pulls[at]) / (1 / rate + settings.l2)
+
+    for epoch in (1, 2, 3):
+        for example, label in zip(examples, labels):
+            weights = {at: weight(at, epoch * settings.l1) for at in example}
+            gradient = 1 / (1 + math.exp(-sum(weights.values()))) - label
+            for at in example:
+                step = (math.sqrt(squares[at] + gradient**2) - math.sqrt(squares[at])) / settings.alpha
+                pulls[at] += gradient - step * weights[at]
+                squares[at] += gradient**2
+    found = toxicity.ftrl(list(map(np.array, examples)), labels, np.full(12, settings.l1), settings)
+    assert list(found) == pytest.approx([weight(at, 3 * settings.l1) for at in range(12)])
+
+
+def test_a_rare_insult_gets_a_weight_however_many_shards_there_are(spark):
+    rows = [(n, f"{prose(n, 9, 10**6)} {f'insult{n // 30}' * (n % 10 == 0)}") for n in range(600)]
+    table = documents(spark, rows)
+    labels = table.selectExpr("doc_id", "int(doc_id % 10 = 0) AS toxic")
+    one, many = (toxicity.train(table, labels, toxicity.Training(shard_bytes=size)) for size in (1 << 20, 200))
+    assert list(one.coordinates) == list(many.coordinates) and (one.weights > 0).sum() == (many.weights > 0).sum() == 20
+
+
 def test_a_skip_gram_is_learnt_across_shards_with_few_weights(spark):
     table = documents(spark, list(map(remark, range(900))))
     labels = documents(spark, [(number, int(number % 3 == 0)) for number in range(600)], LABELS)
