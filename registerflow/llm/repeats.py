@@ -52,13 +52,16 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 200, group_bytes: int
     row is a copy like any other. Texts of any length are taken whole. An empty table gives an
     empty result. `group_bytes` bounds the memory of a task, and has no effect on the result.
     """
-    rows = packed(documents, data=whole_text().cast("binary")).withColumn("key", content_key(F.col("data")))
-    texts = rows.select("key", "data", F.lit(1).alias("copies"))
+    data = whole_text("row.text").cast("binary")
+    rows = packed(documents).withColumn("key", content_key(data))
+    texts = rows.select("key", data.alias("data"), F.lit(1).alias("copies"))
     spans = _repeated_spans(texts, min_bytes, min(ANCHOR_BYTES, ceil(min_bytes / 2)), group_bytes)
 
+    # The spans grow with the corpus, so they are never broadcast. Each text crosses the shuffle once, in its row.
+    joined = attach(rows, spans.hint("merge"), ["key"], "left").withColumn("data", data)
     data, removed = F.col("data"), F.coalesce("spans", F.array().cast(_SPANS))
     return unpacked(
-        attach(rows, spans, ["key"], "left"),
+        joined,
         removed_spans=removed,
         kept_bytes=_without(data, removed).cast("binary"),
         kept_text=_without(data, F.transform(removed, lambda span: _whole_characters(data, span))),
