@@ -8,6 +8,8 @@ from registerflow.operators.joins import attach
 from registerflow.sources.scratch import materialize
 from registerflow.sources.warehouse import REGISTER, Warehouse
 
+# Where writes put their files. Nothing else counts as a data file, such as a download that is named "data".
+_DATA_FILE = "^[^/]+/data/[0-9a-f]{32}/"
 _VERSION = "version BIGINT, files ARRAY<STRING>, folder STRING, notes STRUCT<register_version: BIGINT>"
 
 
@@ -24,8 +26,8 @@ def inventory(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
             _within(warehouse, "path").alias("file_id"),
             "path",
             F.col("length").alias("size_bytes"),
-            to_utc(F.col("modificationTime")).alias("modified_at"),
-        )
+            to_utc("modificationTime").alias("modified_at"),
+        ).where(F.col("file_id").rlike(_DATA_FILE))
     )
     table_name = F.url_decode(F.regexp_replace(_within(warehouse, "_metadata.file_path", 1), r"\+", "%2B"))
     versions = materialize(

@@ -63,6 +63,13 @@ def test_arguments_of_table_functions_reach_the_scan(spark, tables):
     assert "GreaterThanOrEqual(date_range_start,2024-01-01)" in final_plan(figures)
 
 
+def test_a_table_function_may_take_a_scalar_function_of_the_outer_row(spark, tables):
+    requests = tables.read("search_requests")
+    query = "SELECT request_id, source_file FROM {requests} LEFT JOIN LATERAL lookup(typed_number(app_number))"
+    joined = search.classify_requests(requests).join(tables.read("decision_register"), "application_number", "left")
+    assert unordered(spark.sql(query, requests=requests)) == unordered(joined.select("request_id", "source_file"))
+
+
 def test_a_lateral_lookup_is_one_equi_join_without_python(spark, tables):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(search_page_lines(spark, tables.path)).partition("== Initial Plan ==")[0]

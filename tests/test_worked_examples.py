@@ -283,3 +283,46 @@ def test_the_reports_in_sql(data, expect):
         (name, day("2025-03-03"), day("2025-03-09"), "3月3日-9日", 3, 1, 33.33),
         ("b.pdf", None, None, "None 至 None", 0, 0, None),
     )
+
+
+def test_the_trend_fills_empty_weeks(data, expect):
+    starts = [("Refused", "2025-03-03"), ("Approved", "2025-03-09"), *[("Refused", "2025-03-17")] * 3]
+    data.add("decision_register", [listing(1, decision, start=start) for decision, start in starts])
+    expect(
+        "refusal_trend",
+        (day("2025-03-03"), 2, 1, 50.0, 50.0, None),
+        (day("2025-03-10"), 0, 0, None, 50.0, -2),
+        (day("2025-03-17"), 3, 3, 100.0, 80.0, 3),
+    )
+
+
+def test_a_band_counts_each_number_at_its_first_listing(data, expect):
+    days = [(1000, 1), (1000, 9), (1001, 2), (1500, 3), (1999, 4), (-1, 5)]
+    data.add("decision_register", [listing(number, start=f"2025-03-0{nth}") for number, nth in days] + [listing(2000)])
+    first, half, last, other = (day(f"2025-03-0{nth}") for nth in (1, 2, 4, 5))
+    expect("number_band_progress", (1, 4, first, half, last, last), (-1, 1, *[other] * 4))
+
+
+def test_where_each_file_is_stuck_and_who_published_it(data, expect):
+    pages = [(SITE, ["a.pdf", "linked.pdf"]), ("https://mirror.example/", ["a.pdf"])]
+    data.add("listing_pages", [(n, url, at(NOON), 200, listing_page(*names)) for n, (url, names) in enumerate(pages)])
+    data.add("held_files", [(name, 1, at(NOON)) for name in ("a.pdf", "held.pdf", "notes.txt")])
+    cells = [("a.pdf", "1", "Refused"), ("a.pdf", "2", "Refused"), ("a.pdf", "3", ""), ("new.pdf", "1", "Refused")]
+    data.add("extracted_rows", [(name, 1, 1, n, row) for n, (name, *row) in enumerate(cells)])
+    data.add("decision_register", [listing(1, "Refused", start="2025-03-03"), listing(2), listing(2, file="lost.pdf")])
+    states = {"a": "ok", "lost": "source_lost", "new": "not_loaded", "held": "not_extracted"}
+    states["linked"] = "not_downloaded"
+    expect("reconcile_files", *((f"{name}.pdf", state) for name, state in states.items()), columns="file_name state")
+    expect("publisher_stats", (SITE, 1, 2, 1, 50.0, day("2025-03-03"), None), (None, 1, 1, 0, 0.0, None, None))
+    expect("rebuild_diff", ("a.pdf", 1, 0, 1, 1), ("new.pdf", 1, 0, 0, 0), ("lost.pdf", 0, 1, 0, 0))
+
+
+def test_broken_rules_and_misspelt_decisions(data, expect):
+    rows = [(1, "Approved", "a.pdf", "2025-01-01", "2025-02-01"), (1, "APROVED!", "b.pdf", "2025-01-01", "2025-02-01")]
+    rows += [(2, "", "a.pdf", "2025-01-01", "2025-03-04"), (3, "Refusal", "a.pdf", "2025-03-04", "2025-03-03")]
+    data.add("decision_register", [listing(*row) for row in [*rows, (4, "N/A", "a.pdf", "2025-01-01")]])
+    broken_once = [(rule, 1, 1) for rule in ("undated", "reversed_period", "long_period", "future_period")]
+    broken_twice = [("missing_decision", 2, 1), ("unknown_decision", 2, 2), ("contradicted", 2, 2)]
+    expect("validate_register", *broken_once, *broken_twice)
+    misspelt = [("APROVED!", 1, 1, "Approved", 1), ("Refusal", 1, 1, "Refused", 2), ("", 1, 1, None, None)]
+    expect("decision_spellings", *misspelt)
