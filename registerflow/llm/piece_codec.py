@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from registerflow.llm.arrays import byte_rows, from_byte_rows, sized_batches
+from registerflow.llm.arrays import byte_rows, changes, from_byte_rows, sized_batches
 from registerflow.llm.expressions import let, whole_text
 from registerflow.llm.piece_lattice import SPACE_MARK, PieceModel, segment
 from registerflow.sources.scratch import materialize
@@ -29,7 +29,8 @@ from registerflow.sources.scratch import materialize
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_LOOK_UP = 4
 BYTES_PER_STEP = 1 << 16
-MAX_WORD_BYTES = 4096
+# The fold's work grows with the square of a word's length, so longer words go through it in parts of this size.
+PART_BYTES = 512
 MAX_COMMON_WORD_BYTES = 32
 
 
@@ -47,9 +48,8 @@ def encode(documents: DataFrame, model: PieceModel, common_words: int = 500_000)
 
     A null text is empty and has no ids. Rows are encoded independently, so ties, repeated rows and nulls
     in other columns pass through; an empty table gives an empty result. The ids are those of the
-    SentencePiece library, with two exceptions. A word that offers no cut within `MAX_WORD_BYTES`, such
-    as a long run of one letter, is cut there, and still decodes exactly. Without byte pieces, each
-    unknown character gets an unknown piece of its own.
+    SentencePiece library, for texts and words of any length. The one exception is a model without byte
+    pieces, where each unknown character gets an unknown piece of its own.
 
     At most `common_words` words of `MAX_COMMON_WORD_BYTES` are broadcast, with no effect on the result.
     """
@@ -135,14 +135,26 @@ def _split_blocks(
         is_cut = _safe_cuts(data, joinable)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        for word in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
-            characters = np.flatnonzero(data[cuts[word] : cuts[word + 1]] & 0xC0 != 0x80)
-            is_cut[cuts[word] + characters[1:][np.diff(characters // MAX_WORD_BYTES) > 0]] = True
+        for row in np.unique(np.searchsorted(offsets, cuts[:-1][np.diff(cuts) > PART_BYTES], side="right") - 1):
+            is_cut[offsets[row] + _part_starts(processor, texts[row])] = True
         cuts = np.flatnonzero(is_cut)
         words = from_byte_rows(data, cuts, pa.string())
         yield block, pa.ListArray.from_arrays(np.searchsorted(cuts, offsets).astype(np.int32), words)
 
 
+def _part_starts(processor: SentencePieceProcessor, text: bytes) -> np.ndarray:
+    """Where to cut a text that holds a very long word, such as a run of one letter, without changing its ids.
+
+    The library tells where pieces begin, and one such place in every `PART_BYTES` is taken. Any stretch of
+    a best path is a best path itself, so the lattice finds the same pieces between these places.
+    """
+    pieces = processor.encode_as_pieces(text.decode(errors="replace"))
+    as_bytes = {piece: bytes.fromhex(piece[3:5]) for piece in set(pieces) if processor.is_byte(processor[piece])}
+    data, offsets = byte_rows(pa.array([as_bytes.get(piece, piece) for piece in pieces], pa.binary()))
+    starts = offsets[:-1][data[offsets[:-1]] & 0xC0 != 0x80]
+    return starts[changes(starts // PART_BYTES)]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch], proto: bytes, joinable: Joinable) -> Iterator[pa.RecordBatch]:
     for _, words in _split_blocks(batches, proto, joinable):
         yield pa.record_batch(words.values.value_counts().flatten(), names=["word", "count"])

@@ -49,7 +49,7 @@ class PieceModel:
 
     @cached_property
     def processor(self) -> SentencePieceProcessor:
-        """Gives the vocabulary and the text normalisation. It is never asked to segment a document."""
+        """Gives the vocabulary and the text normalisation. A document's ids never come from it."""
         return SentencePieceProcessor(model_proto=self.proto)
 
     @cached_property

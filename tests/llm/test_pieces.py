@@ -50,6 +50,14 @@ def test_a_very_long_word_still_decodes_exactly(spark, model):
     assert encoded.select(piece_codec.decode(F.col("ids"), model)).first()[0] == text
 
 
+def test_very_long_words_get_the_ids_of_the_library(spark, model):
+    tangle = "".join(random.Random(1).choices(["a", "aa", "l", "la"], k=9000))
+    texts = ["a" * 30_000, "=" * 9001, f"\U0001f9ff <0x41> {'-' * 5000}\n" * 3, " " * 5000]
+    texts += ["x" + "я" * 3001, tangle, "ok"]
+    encoded = piece_codec.encode(documents(spark, list(enumerate(texts))), model)
+    assert dict(encoded.select("doc_id", "ids").collect()) == dict(enumerate(map(model.processor.encode, texts)))
+
+
 def test_a_unigram_model_gets_the_path_with_the_best_score(spark, model):
     # The same vocabulary, with the model type in its header switched from BPE to unigram.
     unigram = PieceModel(model.proto.replace(b"tok_v0\x18\x02", b"tok_v0\x18\x01"))
