@@ -93,7 +93,11 @@ def pack(
 
 
 def sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
-    """Assemble the output of `pack`: per `sequence_id`, its `ids` padded to `capacity`, and its pieces' `lengths`."""
+    """Assemble the output of `pack`: per `sequence_id`, its `ids` padded to `capacity`, and its pieces' `lengths`.
+
+    Only places and ids are read, so pieces of repeated rows or of rows without an id count like any others, and
+    other columns are ignored. A long document spans several sequences. An empty table gives an empty result.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     padding = F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little"))

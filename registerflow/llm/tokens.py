@@ -26,7 +26,9 @@ _SPACING_PROBE = " One, two  three\n4\t5\r\nsix's\x0b\x0c7 "
 def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Each document's `doc_id` and `ids`: its tokens and then `end_id`, as little-endian unsigned 32-bit numbers.
 
-    A null text is empty, and gives `end_id` alone. No special tokens are added.
+    A null text is empty, and gives `end_id` alone. No special tokens are added. Texts of any length are taken
+    whole. Every row gives one, also a repeated one or one without an id. Other columns are left out, and an
+    empty table gives an empty result.
     """
     encode = batch_tokenizer(documents.sparkSession, tokenizer_path, end_id)
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id BIGINT, ids BINARY")

@@ -1,5 +1,6 @@
 """Tokenising, and bounded-space best-fit packing."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, chain, starmap
@@ -34,6 +35,26 @@ def test_best_fit_takes_the_tightest_window_and_emits_the_fullest():
     assert windows == [([10], False), ([7, 2], False), ([6, 4], False), ([5, 1], True)]
 
 
+@pytest.mark.parametrize("open_windows", [1, 3, 16])
+def test_best_fit_equals_a_search_through_all_open_windows(open_windows):
+    lengths, windows, emitted = random.Random(0).choices(range(1, 101), k=2000), [], []
+    for length in lengths:
+        if len(windows) == open_windows and length < 100 and all(sum(window) + length > 100 for window in windows):
+            fullest = windows.pop(windows.index(max(windows, key=sum)))
+            room = 100 - sum(fullest)
+            emitted.append(fullest + [room] * (room > 2))
+            length -= room * (room > 2)
+        fitting = [window for window in windows if sum(window) + length <= 100]
+        chosen = [*(windows.pop(windows.index(max(fitting, key=sum))) if fitting else []), length]
+        if sum(chosen) == 100:
+            emitted.append(chosen)
+        else:
+            windows.insert(0, chosen)
+    found = packing.best_fit([packing.Piece(None, 0, n, n, bytes(4 * n)) for n in lengths], 100, open_windows, 2)
+    emitted += sorted(windows, key=sum, reverse=True)
+    assert [[piece.length for piece in window] for window, _ in found] == emitted
+
+
 def test_lengths_that_never_fit_together_are_cut_to_bound_the_padding(spark):
     rows = [(doc_id, np.arange(51, dtype="<u4").tobytes()) for doc_id in range(200)]
     found = packing.pack(documents(spark, rows, "doc_id BIGINT, ids BINARY"), capacity=100, open_windows=8).collect()
@@ -80,7 +101,8 @@ def test_leftovers_of_several_partitions_share_a_sequence(spark):
 
 
 def test_empty_table(spark):
-    assert queries.pack_documents(documents(spark, [])).collect() == []
+    pieces = queries.pack_documents(documents(spark, []))
+    assert pieces.collect() == packing.sequences(pieces).collect() == []
 
 
 def test_sample_documents(spark, sample_dir, sample_texts):

@@ -1,7 +1,9 @@
 """Shards as the leaves of a k-d tree."""
 
+import random
 import zlib
 from collections import defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,8 +49,32 @@ def test_written_shards_hold_every_odd_row(spark, tmp_path):
     assert set(by_shard(written)) == {0, 1} and {row["dotted.name"] for row in written} == {"extra"}
 
 
-def test_empty_table_and_missing_target(spark):
+def test_shards_are_the_leaves_of_a_plain_recursive_tree(spark):
+    chance = random.Random(0)
+    points = [(chance.random() ** 3, chance.gauss(0, 50), chance.randrange(1, 100)) for _ in range(400)]
+
+    def spread(node: list[tuple], axis: int) -> float:
+        return max(point[axis] for point in node) - min(point[axis] for point in node)
+
+    def leaves(node: list[tuple], count: int) -> list[list[tuple]]:
+        if count == 1:
+            return [node]
+        widest = max(range(2), key=lambda axis: spread(node, axis) / spread(points, axis))
+        node = sorted(node, key=lambda point: point[widest])
+        totals = list(accumulate(point[2] for point in node))
+        cut = sum(total - point[2] / 2 < totals[-1] * (count // 2 / count) for total, point in zip(totals, node))
+        return leaves(node[:cut], count // 2) + leaves(node[cut:], count - count // 2)
+
+    table = spark.createDataFrame(points, "x DOUBLE, y DOUBLE, size INT")
+    found = assign_shards(table, ["x", "y"], F.col("size"), shard_count=7).drop("slot").collect()
+    expected = [(*point, shard) for shard, leaf in enumerate(leaves(points, 7)) for point in leaf]
+    assert in_any_order(found) == in_any_order(expected)
+
+
+def test_empty_table_and_missing_target(spark, tmp_path):
     empty = documents(spark, [])
+    write_shards(empty, str(tmp_path / "shards"), ["doc_id"], target_bytes=100)
+    assert not list(tmp_path.glob("shards/shard=*"))
     assert assign_shards(empty, ["doc_id"], document_size(), shard_count=2).collect() == []
     with pytest.raises(ValueError):
         assign_shards(empty, ["doc_id"], document_size())
