@@ -63,11 +63,13 @@ def test_arguments_of_table_functions_reach_the_scan(spark, tables):
     assert "GreaterThanOrEqual(date_range_start,2024-01-01)" in final_plan(figures)
 
 
-def test_a_table_function_may_take_a_scalar_function_of_the_outer_row(spark, tables):
+def test_scalar_and_table_functions_work_together(spark, tables):
     requests = tables.read("search_requests")
-    query = "SELECT request_id, source_file FROM {requests} LEFT JOIN LATERAL lookup(typed_number(app_number))"
-    joined = search.classify_requests(requests).join(tables.read("decision_register"), "application_number", "left")
-    assert unordered(spark.sql(query, requests=requests)) == unordered(joined.select("request_id", "source_file"))
+    query = """WITH asked AS (SELECT request_id, typed_number(app_number) AS number FROM {requests})
+        SELECT request_id, week, decision_text(decision) FROM asked JOIN LATERAL lookup(number)"""
+    joined = search.classify_requests(requests).join(tables.read("decision_register"), "application_number")
+    expected = joined.select("request_id", display.period_label(), display.decision_text(F.col("decision")))
+    assert unordered(spark.sql(query, requests=requests)) == unordered(expected)
 
 
 def test_a_lateral_lookup_is_one_equi_join_without_python(spark, tables):
