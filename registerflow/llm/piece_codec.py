@@ -24,6 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from registerflow.llm.arrays import byte_rows, changes, from_byte_rows, sized_batches
 from registerflow.llm.expressions import let, whole_text
 from registerflow.llm.piece_lattice import SPACE_MARK, PieceModel, segment
+from registerflow.llm.sharing import share
 from registerflow.sources.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
@@ -56,12 +57,11 @@ def encode(documents: DataFrame, model: PieceModel, common_words: int = 500_000)
     texts = documents.drop("ids").withColumn("text", whole_text())
     carried = [name for name in texts.columns if name != "text"]
     texts = texts.toDF(*(name if name == "text" else f"carried_{at}" for at, name in enumerate(texts.columns)))
-    context = texts.sparkSession.sparkContext
-    rules = context.broadcast((model.proto, _joinable_bytes(model)))
+    rules = share(texts.sparkSession, (model.proto, _joinable_bytes(model)))
     counts = texts.select("text").mapInArrow(lambda part: _count_words(part, *rules.value), "word STRING, count BIGINT")
     commonest = _commonest(counts, common_words)
     common = segment(commonest, model).join(commonest, "word").toArrow().sort_by([("count", "descending")])
-    common = context.broadcast((common["word"].combine_chunks(), common["ids"].combine_chunks()))
+    common = texts.sparkSession.sparkContext.broadcast([common[name].combine_chunks() for name in ("word", "ids")])
 
     blocks = texts.mapInArrow(
         lambda part: _fold_blocks(part, *rules.value, common.value[0]), "rows BINARY, rare ARRAY<STRING>"
