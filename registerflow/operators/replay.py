@@ -5,7 +5,8 @@ at the first that cannot be fetched. A run that saves something without stopping
 and the later runs of that week are skipped. What a run does thus depends on all runs before it.
 
 Only that dependence is replayed in order. Aggregates first settle whatever does not hinge on it, and
-merge the files that must share their fate, so a page with a million new links is a single step.
+merge the files that must share their fate, so a page with a million new links is a single step. Each
+history is then cut into chains of weeks that cannot affect each other, and the chains are replayed in parallel.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,7 +14,7 @@ from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registerflow.operators.harvest import LINK_ORDER, PAGE_ORDER
@@ -24,6 +25,7 @@ from registerflow.sources.scratch import materialize
 
 OWN_FILE = ["url", "file_name"]
 STEP = ["page_id", "gate", "bundle"]
+CHAIN = ["url", "chain"]
 STEPS_PER_BATCH = 10_000
 # No page has this many links.
 BEYOND_PAGE = 1 << 32
@@ -36,8 +38,7 @@ def replay_saves(links: DataFrame) -> DataFrame:
     are `fetchable`. They are read a fixed number of times, however long a publisher's history is.
     """
     bundled = bundled_links(links)
-    steps = bundled.select(*WEEK, "fetched_at", *STEP, "fetchable").distinct()
-    in_order = steps.repartition("url").sortWithinPartitions("url", *PAGE_ORDER, "gate")
+    in_order = chained_steps(bundled).repartition(*CHAIN).sortWithinPartitions(*CHAIN, *PAGE_ORDER, "gate")
     saving = in_order.mapInArrow(_walk_batches, "page_id BIGINT, gate BIGINT, bundle STRING, closes_week BOOLEAN")
     return materialize(attach(bundled, saving, STEP).select(*links.columns, "closes_week"))
 
@@ -71,6 +72,26 @@ def bundled_links(links: DataFrame) -> DataFrame:
     return attach(chances, chances.groupBy(*OWN_FILE).agg(F.concat_ws(" ", *halves).alias("bundle")), OWN_FILE)
 
 
+def chained_steps(bundled: DataFrame) -> DataFrame:
+    """The distinct steps of `bundled_links`, each with the number of its `chain` in its publisher's history.
+
+    One week affects a later one only through a bundle that it may save and that the later one links too.
+    A chain ends where no such bundle reaches further. A link that stays dead for years ties nothing together.
+    """
+    steps = materialize(bundled.select(*WEEK, "fetched_at", *STEP, "fetchable").distinct())
+    run, bundle = F.struct(*PAGE_ORDER), ["url", "bundle"]
+    weeks = (
+        attach(steps, steps.groupBy(*bundle).agg(F.max(run).alias("last_run")), bundle)
+        .groupBy(*WEEK)
+        .agg(F.min(run).alias("first_run"), F.expr("max(last_run) FILTER (WHERE fetchable) AS reach"))
+    )
+    # The window sees one row per calendar week, however many runs and links a publisher has.
+    history = Window.partitionBy("url").orderBy("first_run")
+    is_reached = F.max("reach").over(history.rowsBetween(Window.unboundedPreceding, -1)) >= F.col("first_run")
+    begun = weeks.withColumn("begins", ~is_reached.eqNullSafe(True))
+    return attach(steps, begun.select(*WEEK, F.count_if("begins").over(history).alias("chain")), WEEK)
+
+
 def _undecided(links: DataFrame) -> DataFrame:
     """The links up to the one by which their file is certainly saved, with their `gate`.
 
@@ -94,13 +115,13 @@ def _undecided(links: DataFrame) -> DataFrame:
 
 def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     steps = chain.from_iterable(batch.to_pylist() for batch in batches)
-    saving = chain.from_iterable(_walk(own) for _, own in groupby(steps, itemgetter("url")))
+    saving = chain.from_iterable(_walk(own) for _, own in groupby(steps, itemgetter(*CHAIN)))
     while part := list(islice(saving, STEPS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(part)
 
 
 def _walk(steps: Iterable[dict]) -> Iterator[dict]:
-    """Go through one publisher's steps in order, and yield those that save their bundle."""
+    """Go through one chain's steps in order, and yield those that save their bundle."""
     saved, closed_week = set(), None
     for (_, week), run in groupby(steps, itemgetter("page_id", "week_key")):
         if week == closed_week:

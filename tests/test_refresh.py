@@ -6,7 +6,7 @@ import random
 import pytest
 
 from registerflow.jobs.refresh import WeeklyRefresh
-from registerflow.operators.replay import STEP, bundled_links, replay_saves
+from registerflow.operators.replay import STEP, bundled_links, chained_steps, replay_saves
 from registerflow.plans import sql
 from registerflow.plans.harvesting import weekly_refresh
 from registerflow.plans.inputs import read_register
@@ -97,6 +97,26 @@ def test_a_huge_growing_page_is_one_step_per_run(spark):
     assert [step["count"] for step in steps] == [500] * 20
 
 
+def test_one_publisher_with_a_dead_link_falls_into_a_chain_per_week(spark):
+    links = [
+        ("hot", str(page // 2), at("2025-01-01"), page, *link)
+        for page in range(400)
+        for link in [(0, f"new {page}", True), (1, "dead", False)]
+    ]
+    chains = chained_steps(bundled_links(frame(spark, links, LINKS))).select("week_key", "chain").distinct()
+    assert unordered(chains) == unordered([(str(week), week + 1) for week in range(200)])
+
+
+def test_weeks_stay_in_one_chain_while_a_save_is_in_doubt(spark):
+    # Whether run 1 saves `b` depends on run 0, so run 3 has to wait for both.
+    runs = [("w1", "a"), ("w1", "b"), ("w2", "c"), ("w3", "b"), ("w4", "d")]
+    rows = [("one", week, at("2025-01-01"), page, 0, name, True) for page, (week, name) in enumerate(runs)]
+    links = frame(spark, rows, LINKS)
+    chains = chained_steps(bundled_links(links)).select("page_id", "chain")
+    assert unordered(chains) == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 2)]
+    assert unordered(replay_saves(links).select("page_id", "file_name")) == [(0, "a"), (2, "c"), (3, "b"), (4, "d")]
+
+
 def test_stale_blocked_and_vanished_files_affect_only_themselves(spark, data, warehouse):
     site, names = "https://one.example/", ["stale.pdf", "blocked.pdf", "gone.pdf", "good.pdf"]
     data.add("listing_pages", [(1, site, at("2025-01-13"), 200, listing_page(*names))])
