@@ -5,7 +5,8 @@ Two files are similar if the numbers in both are at least half of those in eithe
 "Efficient Similarity Joins for Near Duplicate Detection", 2008): two files can share no more than
 what either has left from their rarest common number on. So only a file's rarer numbers propose
 partners, and a number that stands in very many unrelated files proposes none. Files that no
-other file could tell apart are twins, and only one of them takes part in the search.
+other file could tell apart are twins, and only one of them takes part in the search. Where even
+the rarer numbers are common, files meet by `signatures` of several numbers.
 
 Files that meet in a prefix are then compared by bitmaps, in which each number flips one bit (Sandes
 et al., "Bitmap Filter", 2020). Bitmaps cannot differ in more bits than the files do in numbers, which
@@ -15,6 +16,7 @@ rules out nearly all unrelated pairs on the spot, before any of them is shuffled
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from registerflow.operators import signatures
 from registerflow.operators.components import component_roots
 from registerflow.operators.joins import attach, attach_salted, fan_out, matching, missing_from
 from registerflow.operators.search import NUMBER
@@ -64,7 +66,8 @@ def similar_files(register: DataFrame) -> DataFrame:
     among_twins = twins.where("source_file = leader AND twins > 1 AND 3 * numbers >= 2 * size").selectExpr(
         "leader", "leader", "numbers", "numbers / (2 * size - numbers)", "0"
     )
-    pairs = _verify(_candidates(_prefix_entries(shared, twins)), shared).union(among_twins)
+    ranked = _ranked(shared, twins)
+    pairs = _verify(_candidates(_prefix_entries(ranked, twins), ranked), shared).union(among_twins)
 
     ones = attach(twins.selectExpr("leader AS file_a", "source_file AS one"), pairs, ["file_a"])
     others = twins.selectExpr("leader AS file_b", "source_file AS other", "twins")
@@ -85,13 +88,14 @@ def edition_families(register: DataFrame) -> DataFrame:
     """
     shared = _shared_listings(register)
     twins = _twins(register, shared)
-    entries = _prefix_entries(shared, twins)
+    ranked = _ranked(shared, twins)
+    entries = _prefix_entries(ranked, twins)
 
     def edges(candidates: DataFrame) -> DataFrame:
         return _verify(candidates, shared).select("file_a", "file_b")
 
     roots = component_roots(edges(_hub_candidates(entries)))
-    links = materialize(edges(_candidates_across(entries, roots)).union(roots))
+    links = materialize(edges(_candidates_across(entries, ranked, roots)).union(roots))
 
     # Twins belong together if they are similar to each other, or else through any partner of their leader.
     partnered = matching(twins, links.selectExpr("explode(array(file_a, file_b)) AS leader"), ["leader"])
@@ -158,22 +162,23 @@ def _twins(register: DataFrame, shared: DataFrame) -> DataFrame:
     return materialize(attach(files, groups, ["digest", "size"]).drop("digest"))
 
 
-def _prefix_entries(shared: DataFrame, twins: DataFrame) -> DataFrame:
+def _ranked(shared: DataFrame, twins: DataFrame) -> DataFrame:
+    """The leaders' shared numbers, each with how many of its file's are `remaining`, that is at least as common."""
+    listings = matching(shared, twins.where("source_file = leader"), FILE, unique=True)
+    # The window sees one row per distinct frequency, which stays few however long the file is.
+    from_commonest = Window.partitionBy(*FILE).orderBy(F.desc("listings"))
+    remaining = listings.groupBy(*FILE, "listings").agg(F.sum(F.count("*")).over(from_commonest).alias("remaining"))
+    return attach(shared.select(*FILE, *NUMBER, "listings"), remaining, [*FILE, "listings"])
+
+
+def _prefix_entries(ranked: DataFrame, twins: DataFrame) -> DataFrame:
     """The numbers that may be the rarest one that a leader shares with a similar file.
 
-    `entry` holds the file, its size and how many of its numbers are `remaining`, that is at least as
-    common as this one. If the entry `anchors`, enough remain for a partner as large as the file itself.
+    `entry` describes the file. If the entry `anchors`, enough numbers remain for a partner as large as the file itself.
     """
-    listings = attach(shared, twins.where("source_file = leader").select(*FILE, "size"), FILE)
-    # The window sees one row per distinct frequency, which stays few however long the file is.
-    from_commonest = Window.partitionBy(*FILE).orderBy(F.desc("listings"))
-    prefixes = (
-        listings.groupBy(*FILE, "size", "listings")
-        .agg(F.sum(F.count("*")).over(from_commonest).alias("remaining"))
-        .where("2 * remaining >= size")
-    )
+    described = attach(ranked, twins.select(*FILE, "size", "numbers", "bitmap"), FILE)
     return materialize(
-        attach(shared, prefixes.join(twins.select(*FILE, "numbers", "bitmap"), FILE), [*FILE, "listings"]).selectExpr(
+        described.where("2 * remaining >= size").selectExpr(
             *NUMBER,
             "listings",
             "struct(size, source_file AS file, remaining, numbers, bitmap) AS entry",
@@ -182,10 +187,9 @@ def _prefix_entries(shared: DataFrame, twins: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(entries: DataFrame) -> DataFrame:
+def _candidates(entries: DataFrame, ranked: DataFrame) -> DataFrame:
     """Pairs of a smaller and a larger file that may be similar. Every similar pair is among them."""
-    anchors = entries.where("anchors").selectExpr(*NUMBER, "listings", "entry AS anchor")
-    return _as_pairs(fan_out(entries, anchors, NUMBER, crowd="listings").where("anchor < entry"))
+    return _as_pairs(signatures.meetings(entries.where("anchors"), entries, NUMBER, ranked).where("anchor < entry"))
 
 
 def _hub_candidates(entries: DataFrame) -> DataFrame:
@@ -195,18 +199,16 @@ def _hub_candidates(entries: DataFrame) -> DataFrame:
     return _as_pairs(attach(entries, hubs, NUMBER).withColumn("anchor", F.explode("hubs")).where("anchor != entry"))
 
 
-def _candidates_across(entries: DataFrame, roots: DataFrame) -> DataFrame:
+def _candidates_across(entries: DataFrame, ranked: DataFrame, roots: DataFrame) -> DataFrame:
     """Those of `_candidates` whose files lie in different families. A number's largest family never meets itself."""
     labelled = materialize(_with_family(entries, "entry.file", roots))
     sizes = labelled.where("anchors").groupBy(*NUMBER, "family").count()
     largest = sizes.groupBy(*NUMBER).agg(F.max_by("family", F.struct("count", "family")).alias("largest"))
-    placed = attach(labelled, largest, NUMBER)
-    anchors = placed.where("anchors").selectExpr(
-        *NUMBER, "listings", "family = largest AS in_largest", "family AS other_family", "entry AS anchor"
-    )
+    placed = attach(labelled, largest, NUMBER).withColumn("entry", F.col("entry").withField("family", F.col("family")))
+    anchors = placed.where("anchors").withColumn("in_largest", F.expr("family = largest"))
     probes = placed.withColumn("in_largest", F.expr("explode(if(family = largest, array(false), array(false, true)))"))
-    meetings = fan_out(probes, anchors, [*NUMBER, "in_largest"], crowd="listings")
-    return _as_pairs(meetings.where("family != other_family AND anchor < entry"))
+    meetings = signatures.meetings(anchors, probes, [*NUMBER, "in_largest"], ranked)
+    return _as_pairs(meetings.where("anchor.family != entry.family AND anchor < entry"))
 
 
 def _as_pairs(meetings: DataFrame) -> DataFrame:

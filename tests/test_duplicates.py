@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from registerflow.operators import duplicates
+from registerflow.operators import duplicates, signatures
 from registerflow.operators.components import component_roots
 from registerflow.session import temporary_settings
 from tests.support import at, frame, unordered
@@ -73,6 +73,38 @@ def test_unrelated_files_over_common_numbers_are_hardly_ever_verified(data, comp
     assert compared and sum(compared) < count / 10
 
 
+@pytest.fixture
+def met(monkeypatch) -> list[int]:
+    """How many pairs of files meet inside each candidate join."""
+    counts, meetings = [], signatures.meetings
+
+    def counting(*arguments):
+        pairs = meetings(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(signatures, "meetings", counting)
+    return counts
+
+
+def test_doubling_unrelated_files_does_not_even_triple_their_meetings(data, met):
+    draw = random.Random(8)
+    register = register_of(data, {f"f{index:04}": draw.sample(range(100), 8) for index in range(8000)})
+    duplicates.similar_files(register.where("source_file < 'f2000'"))
+    duplicates.similar_files(register)
+    assert met[1] < 3**2 * met[0]
+
+
+def test_no_pair_is_lost_when_even_small_buckets_are_split(data, monkeypatch):
+    lengths, extended = [], signatures._extended
+    monkeypatch.setattr(signatures, "FEW_MEETINGS", 0)
+    monkeypatch.setattr(signatures, "_extended", lambda *given: lengths.append(given[-1]) or extended(*given))
+    draw = random.Random(9)
+    files = {f"f{index:04}": draw.sample(range(40), draw.randrange(1, 8)) for index in range(2000)}
+    assert unordered(duplicates.similar_files(register_of(data, files))) == unordered(similar_pairs(files))
+    assert max(lengths) >= 2
+
+
 def test_equal_content_ignores_order_and_repeats(data):
     files = {"a": list(range(50)), "b": [7, *reversed(range(50))]}
     files |= {f"without {gap}": [number for number in range(50) if number != gap] for gap in range(5)}
