@@ -4,53 +4,71 @@ The codes are those of Gao and Long, "RaBitQ" (2024). A unit vector, less the me
 at random, and only the signs are kept. With three scalars, these bits give an unbiased estimate of
 any inner product, and a bound on its error. The bound decides which vectors are worth an exact score.
 
-Queries meet the index in tiles of bounded size, so neither side is broadcast or collected.
+Codes and vectors lie in separate blocks of bounded size, and neither is ever replicated. Queries stream past
+the blocks of codes, and then visit only those blocks of vectors in which they want an exact score. Nothing
+is broadcast or collected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import ceil
+from hashlib import sha256
+from itertools import groupby
+from math import ceil, hypot
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registerflow.llm.arrays import byte_rows, changes, from_byte_rows
+from registerflow.llm.arrays import byte_rows, changes, from_byte_rows, list_rows
 from registerflow.operators.ordering import first_per_key
+from registerflow.session import task_count
 from registerflow.sources.scratch import materialize
 
 WORD_BITS = 64
 QUERIES_PER_STEP = 64
-PAIRS_PER_STEP = 1 << 12
+ROWS_PER_STEP = 1 << 10
 ROUNDING_SLACK = 1e-9
+# One block holds the codes of up to this many blocks of vectors.
+CODE_BLOCK_SPAN = 16
+
+# The eight signs that each byte of a code stands for.
+_BYTE_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
+_REQUESTS = "block INT, vec_id BIGINT, embedding ARRAY<DOUBLE>, wanted ARRAY<BIGINT>"
+_SCORES = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+
+# What a block does with a batch of its visitors.
+Host = Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
 class Quantizer:
-    """The centre that codes are relative to, and the seed of their rotation."""
+    """The centre that codes are relative to, the seed of their rotation, and their least length."""
 
     centre: np.ndarray
     seed: int
+    least_bits: int
 
     def rotation(self) -> np.ndarray:
         """A random map that keeps lengths and angles, into as many dimensions as a code has bits."""
-        bits = WORD_BITS * ceil(len(self.centre) / WORD_BITS)
+        bits = WORD_BITS * ceil(max(len(self.centre), self.least_bits) / WORD_BITS)
         basis, triangle = np.linalg.qr(np.random.default_rng(self.seed).standard_normal((bits, len(self.centre))))
         return (basis * np.sign(np.diag(triangle))).T
 
 
 @dataclass(frozen=True)
 class Index:
-    """Every usable vector with its code: `vec_id`, `embedding`, `code`, `gain`, `spread` and `shift`."""
+    """Every usable vector with its code: `vec_id`, `embedding`, its `digest`, `code`, `gain`, `spread` and `shift`."""
 
     rows: DataFrame
     quantizer: Quantizer
 
 
-def build_index(vectors: DataFrame, seed: int = 0) -> Index:
+def build_index(vectors: DataFrame, seed: int = 0, least_bits: int = 512) -> Index:
     """Encode all rows of a table with `vec_id` and `embedding`. Nothing is sampled.
 
+    A code has a bit per dimension, but at least `least_bits`: its error falls with the root of its length.
+
     Rows without an id take no part, nor do vectors that are null, empty or zero, or that hold null or
     non-finite components. A repeated id counts once, with its least vector. Vectors shorter than
     the longest are padded with zeros. Other columns are ignored, and an empty table gives an empty index.
@@ -66,8 +84,9 @@ def build_index(vectors: DataFrame, seed: int = 0) -> Index:
     centre = np.zeros(dimensions)
     for axis, total in usable.mapInArrow(add_up, "axis BIGINT, total DOUBLE").groupBy("axis").sum("total").collect():
         centre[axis] = total / size
-    quantizer = Quantizer(centre, seed)
-    schema = "vec_id BIGINT, embedding ARRAY<DOUBLE>, code BINARY, gain DOUBLE, spread DOUBLE, shift DOUBLE"
+    quantizer = Quantizer(centre, seed, least_bits)
+    schema = """vec_id BIGINT, embedding ARRAY<DOUBLE>, digest BINARY,
+        code BINARY, gain DOUBLE, spread DOUBLE, shift DOUBLE"""
     return Index(materialize(usable.mapInArrow(lambda batches: _encode(batches, quantizer), schema)), quantizer)
 
 
@@ -77,34 +96,67 @@ def search(
     """Each query's `count` nearest rows: `query_id`, `rank` from 1, `vec_id`, and the exact cosine as `score`.
 
     Queries have `vec_id` and `embedding`, and follow the rules of `build_index`. A query never finds
-    the row with its own id. Equal scores go to the smaller id. A vector is scored exactly if its
-    estimate is within `confidence` standard errors of the best found so far. A block of either side
-    holds about `block_values` components, which bounds the memory of a task.
+    the row with its own id. Equal scores go to the smaller id. A block of vectors holds about
+    `block_values` components, which bounds the memory of a task.
+
+    A first pass scores the rows with the best estimates, and the `count`-th best score sets a bar.
+    A second pass scores every row whose estimate is within `confidence` standard errors of that bar.
     """
-    queries = materialize(_usable(queries))
-    quantizer = index.quantizer
-    block_rows = max(1, block_values // len(quantizer.centre))
-    query_blocks, index_blocks = (rows.count() // block_rows + 1 for rows in (queries, index.rows))
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    tile = ["query_block", "index_block"]
-    asking = queries.withColumn("query_block", own(query_blocks)).withColumn("index_block", every(index_blocks))
-    stored = index.rows.withColumn("index_block", own(index_blocks)).withColumn("query_block", every(query_blocks))
-    found = (
-        asking.groupBy(*tile)
-        .cogroup(stored.groupBy(*tile))
-        .applyInArrow(
-            lambda asked, rows: _search_tile(asked, rows, quantizer, count, confidence),
-            "query_id BIGINT, vec_id BIGINT, score DOUBLE",
-        )
-    )
+    queries, quantizer = materialize(_usable(queries)), index.quantizer
+    dimensions = len(quantizer.centre)
+    vector_blocks = index.rows.count() // max(1, block_values // dimensions) + 1
+    code_blocks = min(vector_blocks, max(task_count(queries.sparkSession), ceil(vector_blocks / CODE_BLOCK_SPAN)))
+    home = F.pmod(F.xxhash64("vec_id"), F.lit(vector_blocks)).cast("int")
+    vectors = index.rows.select(home.alias("block"), "vec_id", "embedding")
+    codes = materialize(_contenders(index, count).withColumns({"home": home, "block": home % code_blocks}))
+
+    def nearest(asking: DataFrame) -> DataFrame:
+        touring = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(code_blocks - 1))))
+        requests = _visit(codes, touring, lambda rows: _Codes(rows, quantizer, count, confidence).requests, _REQUESTS)
+        return _visit(vectors, requests, lambda rows: _Vectors(rows, dimensions, count).best, _SCORES)
+
+    first = materialize(_ranked(nearest(queries.withColumn("bar", F.lit(None).cast("double"))), count))
+    # A query without a bar has fewer candidates than it wants, and has scored them all.
+    bars = first.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score AS bar")
+    second = nearest(queries.join(bars.hint("merge"), "vec_id"))
+    return _ranked(second.union(first.drop("rank")).distinct(), count)
+
+
+def _contenders(index: Index, count: int) -> DataFrame:
+    """The codes that can be among the nearest. Of equal vectors only the first ids can, as they win all ties."""
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+    # Spark applies this limit before the shuffle too, so a much repeated vector is no hot key.
+    return index.rows.withColumn("place", place).where(F.col("place") <= count + 1).drop("embedding", "digest", "place")
+
+
+def _ranked(scores: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
+    return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
+
+
+def _visit(residents: DataFrame, visitors: DataFrame, settle: Callable[[pa.Table], Host], schema: str) -> DataFrame:
+    """Load the residents of each `block`, and let any number of visitors stream past them."""
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in _uniform_parts(batch))
+        loaded = None
+        for (block, visits), own in groupby(parts, lambda part: (part["block"][0].as_py(), part["visits"][0].as_py())):
+            if not visits:
+                loaded, host = block, settle(pa.Table.from_batches(own).sort_by("vec_id"))
+            elif block == loaded:
+                for part in own:
+                    for start in range(0, part.num_rows, QUERIES_PER_STEP):
+                        yield from host(part.slice(start, QUERIES_PER_STEP))
+
+    residents, visitors = residents.withColumn("visits", F.lit(0)), visitors.withColumn("visits", F.lit(1))
+    rows = residents.unionByName(visitors, allowMissingColumns=True)
+    dealt = rows.repartition(task_count(rows.sparkSession), "block")
+    return dealt.sortWithinPartitions("block", "visits").mapInArrow(serve, schema)
+
+
+def _uniform_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    starts = np.flatnonzero(changes(batch["block"].to_numpy()) | changes(batch["visits"].to_numpy()))
+    return (batch.slice(start, end - start) for start, end in zip(starts, [*starts[1:], batch.num_rows]))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -134,7 +186,8 @@ def _encode(batches: Iterator[pa.RecordBatch], quantizer: Quantizer) -> Iterator
     rotation = quantizer.rotation()
     dimensions, bits = rotation.shape
     for batch in batches:
-        residuals = _unit(_matrix(batch["embedding"], dimensions)) - quantizer.centre
+        vectors = _matrix(batch["embedding"], dimensions)
+        residuals = _unit(vectors) - quantizer.centre
         rotated = residuals @ rotation
         squares = np.square(rotated).sum(axis=1)
         gain = squares / np.maximum(np.abs(rotated).sum(axis=1), np.finfo(float).tiny)
@@ -143,6 +196,7 @@ def _encode(batches: Iterator[pa.RecordBatch], quantizer: Quantizer) -> Iterator
             {
                 "vec_id": batch["vec_id"],
                 "embedding": batch["embedding"],
+                "digest": pa.array([sha256(vector).digest() for vector in vectors], pa.binary()),
                 "code": from_byte_rows(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1], pa.binary()),
                 "gain": gain,
                 "spread": np.sqrt(np.maximum(bits * gain**2 - squares, 0) / (bits - 1)),
@@ -151,62 +205,69 @@ def _encode(batches: Iterator[pa.RecordBatch], quantizer: Quantizer) -> Iterator
         )
 
 
-def _search_tile(queries: pa.Table, rows: pa.Table, quantizer: Quantizer, count: int, confidence: float) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if queries.num_rows and rows.num_rows:
-        block = _Block(rows.sort_by("vec_id"), quantizer)
-        for step in queries.to_batches(QUERIES_PER_STEP):
-            found.append(block.nearest(step, count, confidence))
-    return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
-
+class _Codes:
+    """A block of codes. They stay packed: each byte looks up its share of an inner product in the query's table."""
 
-class _Block:
-    """Some rows of the index, laid out for searching."""
-
-    def __init__(self, rows: pa.Table, quantizer: Quantizer):
+    def __init__(self, rows: pa.Table, quantizer: Quantizer, count: int, confidence: float):
         self.centre, self.rotation = quantizer.centre, quantizer.rotation()
-        self.ids, self.gain, self.spread, self.shift = (
-            rows[name].to_numpy() for name in ("vec_id", "gain", "spread", "shift")
+        self.count, self.confidence = count, confidence
+        self.ids, self.homes, self.gain, self.spread, self.shift = (
+            rows[name].to_numpy() for name in ("vec_id", "home", "gain", "spread", "shift")
         )
-        codes, _ = byte_rows(rows["code"].combine_chunks())
-        self.signs = np.unpackbits(codes).reshape(rows.num_rows, -1) * 2.0 - 1
-        self.vectors = _matrix(rows["embedding"].combine_chunks(), len(self.centre))
+        self.codes = byte_rows(rows["code"].combine_chunks())[0].reshape(rows.num_rows, -1)
+
+    def requests(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Each query once for every `block` of vectors in which it has `wanted` rows."""
+        estimated = self.estimates(queries["embedding"])
+        for place, (bar, (estimates, errors)) in enumerate(zip(queries["bar"].to_pylist(), estimated)):
+            if bar is None:
+                tried = min(2 * self.count + 1, len(estimates))
+                rows = np.argpartition(estimates, -tried)[-tried:]
+            else:
+                rows = np.flatnonzero(estimates + self.confidence * errors >= bar - ROUNDING_SLACK)
+            rows = rows[np.argsort(self.homes[rows], kind="stable")]
+            starts = np.flatnonzero(changes(self.homes[rows]))
+            if len(starts):
+                asking = queries.select(["vec_id", "embedding"]).take(np.full(len(starts), place))
+                wanted = pa.ListArray.from_arrays(np.append(starts, len(rows)), self.ids[rows])
+                yield asking.add_column(0, "block", self.homes[rows[starts]]).append_column("wanted", wanted)
+
+    def estimates(self, queries: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per query, its estimated cosines with all rows, and their standard errors."""
+        units = _unit(_matrix(queries, len(self.centre)))[:, : len(self.centre)]
+        rotated = (units - self.centre) @ self.rotation
+        # Queries are rounded to steps so small that any sum of them just fits into 16 bits.
+        steps = np.maximum(np.abs(rotated).sum(axis=1), ROUNDING_SLACK) / (2**15 - 1 - rotated.shape[1] // 2)
+        rounded = np.rint(rotated / steps[:, None])
+        norms, rounding = (np.linalg.norm(part, axis=1) for part in (rotated, rotated - rounded * steps[:, None]))
+        for sums, step, offset, norm, slip in zip(self._sums(rounded), steps, units @ self.centre, norms, rounding):
+            yield sums * step * self.gain + self.shift + offset, norm * self.spread + slip * self.gain
+
+    def _sums(self, rounded: np.ndarray) -> np.ndarray:
+        """The inner products of whole-numbered queries with the signs of all codes."""
+        tables = (_BYTE_SIGNS @ rounded.T.reshape(-1, 8, len(rounded))).astype(np.int16)
+        sums = np.empty((len(rounded), len(self.codes)), np.int16)
+        for start in range(0, len(self.codes), ROWS_PER_STEP):
+            rows = slice(start, start + ROWS_PER_STEP)
+            sums[:, rows] = sum(table.take(byte, axis=0) for table, byte in zip(tables, self.codes[rows].T)).T
+        return sums
+
+
+class _Vectors:
+    """A block of original vectors, ascending by id."""
+
+    def __init__(self, rows: pa.Table, dimensions: int, count: int):
+        self.ids, self.dimensions, self.count = rows["vec_id"].to_numpy(), dimensions, count
+        self.vectors = _matrix(rows["embedding"].combine_chunks(), dimensions)
         self.norms = np.linalg.norm(self.vectors, axis=1)
 
-    def nearest(self, queries: pa.RecordBatch, count: int, confidence: float) -> tuple[np.ndarray, ...]:
-        """Query ids, row ids and exact scores of each query's best rows."""
-        query_ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries["embedding"], len(self.centre))
-        estimates, errors = self._estimate(_unit(vectors)[:, : len(self.centre)])
-        is_other = query_ids[:, None] != self.ids
-
-        # The rows with the best estimates set a bar; only rows whose upper bound reaches it are scored.
-        tried = min(4 * count, len(self.ids))
-        asking = np.repeat(np.arange(len(vectors)), tried)
-        rows = np.argpartition(estimates, -tried, axis=1)[:, -tried:].ravel()
-        scores = np.where(is_other[asking, rows], self._cosines(vectors, asking, rows), -np.inf)
-        bar = np.sort(scores.reshape(-1, tried), axis=1)[:, -min(count, tried)]
-        chosen = is_other & (estimates + confidence * errors + ROUNDING_SLACK >= bar[:, None])
-        chosen[asking, rows] = False
-        further = np.nonzero(chosen)
-        asking, rows = np.hstack([(asking, rows), further])
-        scores = np.append(scores, self._cosines(vectors, *further))
-
-        order = np.flatnonzero(np.isfinite(scores) & (scores >= bar[asking]))
-        order = order[np.lexsort((rows[order], -scores[order], asking[order]))]
-        places = np.arange(len(order))
-        best = order[places - np.maximum.accumulate(places * changes(asking[order])) < count]
-        return query_ids[asking[best]], self.ids[rows[best]], scores[best]
-
-    def _estimate(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Estimated cosines of all queries with all rows, from the codes alone, and their standard errors."""
-        rotated = (units - self.centre) @ self.rotation
-        estimates = rotated @ self.signs.T * self.gain + self.shift + (units @ self.centre)[:, None]
-        return estimates, np.outer(np.linalg.norm(rotated, axis=1), self.spread)
-
-    def _cosines(self, vectors: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Exact scores of pairs. Each is summed on its own, so equal vectors tie exactly."""
-        products = np.empty(len(rows))
-        for start in range(0, len(rows), PAIRS_PER_STEP):
-            step = slice(start, start + PAIRS_PER_STEP)
-            products[step] = (vectors[asking[step], : len(self.centre)] * self.vectors[rows[step]]).sum(axis=1)
-        return products / (np.linalg.norm(vectors, axis=1)[asking] * self.norms[rows])
+    def best(self, requests: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The best of each query's wanted rows. Each pair is summed on its own, so equal vectors tie exactly."""
+        found, queries = [], _matrix(requests["embedding"], self.dimensions)
+        for query_id, query, wanted in zip(requests["vec_id"].to_numpy(), queries, list_rows(requests["wanted"])):
+            rows = np.searchsorted(self.ids, wanted[wanted != query_id])
+            products = (self.vectors[rows] * query[: self.dimensions]).sum(axis=1)
+            scores = products / (hypot(*query[query != 0]) * self.norms[rows])
+            best = np.lexsort((rows, -scores))[: self.count]
+            found.append((np.full(len(best), query_id), self.ids[rows[best]], scores[best]))
+        yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])

@@ -24,28 +24,38 @@ def recall(rows, vectors: dict[int, list[float]], query_ids: list[int]) -> float
     return hits / len(rows)
 
 
-def test_recall_over_many_tiles_of_off_centre_vectors(spark):
+def test_recall_over_many_blocks_of_off_centre_vectors(spark):
     vectors = dict(enumerate((np.random.default_rng(1).standard_normal((1500, 100)) + 1).tolist()))
     table = documents(spark, list(vectors.items()), VECTORS)
     rows = neighbours.search(neighbours.build_index(table), table.where("vec_id % 3 = 0"), block_values=40_000)
     assert recall(rows.collect(), vectors, list(range(0, 1500, 3))) >= 0.98
 
 
-def test_estimates_are_unbiased_and_the_bounds_spare_most_exact_scores(spark, monkeypatch):
+@pytest.mark.parametrize(("bits", "scored_share"), [(128, 0.3), (512, 0.05)])
+def test_estimates_are_unbiased_and_the_bounds_spare_most_exact_scores(spark, bits, scored_share):
     vectors = np.random.default_rng(2).standard_normal((2000, 128))
-    index = neighbours.build_index(spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS))
-    rows = index.rows.toArrow().sort_by("vec_id")
-    assert {len(code) for code in rows["code"].to_pylist()} == {16}
-
-    block, units = neighbours._Block(rows, index.quantizer), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    estimates, errors = block._estimate(units[:50])
-    deviations = (estimates - units[:50] @ units.T) / errors
+    index = neighbours.build_index(spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS), least_bits=bits)
+    rows = index.rows.selectExpr("*", "0 AS home").toArrow().sort_by("vec_id")
+    assert {len(code) for code in rows["code"].to_pylist()} == {bits // 8}
+
+    codes = neighbours._Codes(rows.drop_columns("embedding"), index.quantizer, 5, 2.5)
+    asking, units = rows[:50].combine_chunks().to_batches()[0], vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    estimates, errors = map(np.array, zip(*codes.estimates(asking["embedding"])))
+    cosines = units[:50] @ units.T
+    deviations = (estimates - cosines) / errors
     assert abs(deviations.mean()) < 0.02 and 0.9 < deviations.std() < 1.05
 
-    scored, cosines = [], block._cosines
-    monkeypatch.setattr(block, "_cosines", lambda *pairs: scored.append(len(pairs[1])) or cosines(*pairs))
-    block.nearest(rows[:50].combine_chunks().to_batches()[0], 5, 2.5)
-    assert sum(scored) < 0.3 * 50 * 2000
+    requests = codes.requests(asking.append_column("bar", np.sort(cosines)[:, -6]))
+    assert sum(len(request["wanted"].flatten()) for request in requests) < scored_share * 50 * 2000
+
+
+def test_a_vector_in_a_third_of_the_rows_contends_with_its_first_ids_only(spark):
+    vectors = np.random.default_rng(3).standard_normal((900, 8))
+    vectors[::3] = vectors[0]
+    index = neighbours.build_index(spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS))
+    contenders = neighbours._contenders(index, 5)
+    assert "embedding" not in contenders.columns
+    assert {row.vec_id for row in contenders.collect()} == {row for row in range(900) if row % 3 or row < 18}
 
 
 def test_odd_vectors_and_ties(spark):
