@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registerflow.llm.arrays import byte_rows, changes, release_memory, sized_batches
@@ -90,6 +90,22 @@ class Model:
         parts = _vector_batches(texts, len(self.weights), self.longest_ngram)
         return _sigmoid(np.concatenate([np.empty(0), *(part.dot(self.weights) for part in parts)]))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the non-zero weights to a new folder. The shape comes last, so a stopped write cannot be loaded."""
+        used = np.flatnonzero(self.weights)
+        weights = pa.table({"coordinate": used, "weight": self.weights[used]})
+        spark.createDataFrame(weights).coalesce(1).write.parquet(f"{folder}/weights")
+        shape = [F.lit(len(self.weights)).alias("dimensions"), F.lit(self.longest_ngram).alias("longest_ngram")]
+        spark.range(1, numPartitions=1).select(*shape).write.parquet(f"{folder}/shape")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Model":
+        """The model that `save` has written, for scoring later crawls by the same measure."""
+        dimensions, longest_ngram = spark.read.parquet(f"{folder}/shape").first()
+        stored, weights = spark.read.parquet(f"{folder}/weights").toArrow(), np.zeros(dimensions)
+        weights[stored["coordinate"].to_numpy()] = stored["weight"].to_numpy()
+        return cls(weights, longest_ngram)
+
 
 @dataclass(frozen=True)
 class Leader:

@@ -150,3 +150,16 @@ def test_held_out_labels_have_no_effect(spark, sample_dir, tmp_path):
     pq.write_table(texts, tmp_path / "documents.parquet")
     scores = [in_any_order(queries.quality_scores(spark, folder).collect()) for folder in (sample_dir, str(tmp_path))]
     assert scores[0] == scores[1]
+
+
+@pytest.mark.parametrize("examples", [0, 40])
+def test_a_saved_model_scores_as_before(spark, tmp_path, examples):
+    table = documents(spark, [(seed, prose(seed, 60) if seed % 2 else junk(seed)) for seed in range(40)] + odd_rows())
+    labels = spark.createDataFrame([(seed, seed % 2) for seed in range(examples)], LABELS)
+    model = quality.train(table, labels, Training(bits=12, longest_ngram=3))
+    model.save(spark, str(tmp_path / "model"))
+    loaded = quality.Model.load(spark, str(tmp_path / "model"))
+
+    assert pq.read_table(tmp_path / "model" / "weights").num_rows == np.count_nonzero(model.weights)
+    before, after = (quality.score(table, one).select("doc_id", "score").collect() for one in (model, loaded))
+    assert in_any_order(after) == in_any_order(before)
