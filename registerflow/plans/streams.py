@@ -44,6 +44,15 @@ def stream_closed_weeks(
     return weeks.publish_closed_weeks(Warehouse(spark, warehouse_dir), listings, wait_days)
 
 
+def stream_restated_weeks(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, wait_days: int = weeks.WAIT_DAYS
+) -> DataFrame:
+    """Close the weeks that are due, and show how their figures would change if the late rows counted."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    stream_closed_weeks(spark, data_dir, warehouse.root, wait_days)
+    return weeks.restate(warehouse)
+
+
 def stream_refusal_rate_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Raise, revise and withdraw refusal-rate alerts while register rows arrive; gives the standing alerts."""
     origins = file_publishers(read_table(spark, data_dir, "listing_pages"))

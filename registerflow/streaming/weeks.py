@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerflow.functions.dates import to_instant, to_utc, week_start
-from registerflow.functions.decisions import REFUSED, shown_rate
+from registerflow.functions.decisions import REFUSED, count_decision, shown_rate
 from registerflow.sources.scratch import materialize
 from registerflow.sources.tables import SCHEMAS
 from registerflow.sources.warehouse import Warehouse
@@ -65,6 +65,33 @@ def publish_closed_weeks(warehouse: Warehouse, listings: DataFrame, wait_days: i
     )
 
 
+def restate(warehouse: Warehouse) -> DataFrame:
+    """Write and return `restated_weekly_figures`: what each closed week would show if its late rows counted.
+
+    There is a row for each week that has late rows. It tells how many lists they came in, and the least
+    `days_to_wait` after its Monday with which all of them would have been processed in time. The
+    published figures stay as they are, and the register is not read.
+    """
+    late = warehouse.table("set_aside_listings", SET_ASIDE).read().where("reason != 'undated'")
+    weeks = late.groupBy(week_start("date_range_start").alias("week_start")).agg(
+        F.count_distinct("source_file").alias("late_lists"),
+        F.count("*").alias("late_rows"),
+        count_decision(REFUSED).alias("late_refusals"),
+        F.max("processed_date").alias("complete_at"),
+    )
+    published = warehouse.table("final_weekly_figures", FINAL_FIGURES).read()
+    both = weeks.join(published, "week_start", "left").selectExpr(
+        "week_start",
+        "zeroifnull(total_applications) AS published_total",
+        "refusal_rate AS published_rate",
+        "late_lists",
+        "bigint(datediff(date(complete_at), week_start) + 1) AS days_to_wait",
+        "zeroifnull(total_applications) + late_rows AS total_applications",
+        "zeroifnull(refused_count) + late_refusals AS refused_count",
+    )
+    return warehouse.publish("restated_weekly_figures", both.withColumn("refusal_rate", shown_rate("refused_count")))
+
+
 def closed_weeks(listings: DataFrame, wait_days: int = WAIT_DAYS) -> DataFrame:
     """An append stream that gives a week's on-time counts once, when it closes. Spark then drops its state.
 

@@ -50,6 +50,20 @@ def test_a_week_is_published_once_at_its_closing_time_and_then_forgotten(spark,
         streams.stream_closed_weeks(spark, data.path, warehouse.root, wait_days=3)
 
 
+def test_a_restatement_counts_late_rows_and_leaves_the_published_figures(spark, data, warehouse):
+    loads = [("Approved", "a.pdf", 5), ("Refused", "b.pdf", 21), ("Refused", "b.pdf", 21), ("Refused", "c.pdf", 30)]
+    rows = [(next(IDS), 1, text, name, day(MONDAY), None, at(MONDAY, days=days)) for text, name, days in loads]
+    only_late = (next(IDS), 1, "Approved", "d.pdf", day("2025-02-25"), None, at(MONDAY, days=20, hours=23))
+    undated = (next(IDS), 1, "Refused", "e.pdf", None, None, at(MONDAY, days=40))
+    data.add("decision_register", [*rows, only_late, undated])
+    assert unordered(streams.stream_restated_weeks(spark, data.path, warehouse.root)) == [
+        (day("2025-02-24"), 0, None, 1, 28, 1, 0, 0.0),
+        (day(MONDAY), 1, 0.0, 2, 31, 4, 3, 75.0),
+    ]
+    assert unordered(warehouse.table("final_weekly_figures").read()) == [(day(MONDAY), at(MONDAY, days=21), 1, 0, 0.0)]
+    assert streams.stream_restated_weeks(spark, data.path, wait_days=31).isEmpty()
+
+
 def test_a_wait_may_end_within_the_week(spark, data):
     data.add("decision_register", [(n, 1, "Refused", "a.pdf", day(MONDAY), None, at(MONDAY, days=n)) for n in range(4)])
     weeks = streams.stream_closed_weeks(spark, data.path, wait_days=3)
