@@ -11,6 +11,7 @@ is broadcast or collected.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 from itertools import groupby
 from math import ceil, hypot
@@ -99,8 +100,8 @@ def search(
     the row with its own id. Equal scores go to the smaller id. A block of vectors holds about
     `block_values` components, which bounds the memory of a task.
 
-    A first pass scores the rows with the best estimates, and the `count`-th best score sets a bar.
-    A second pass scores every row whose estimate is within `confidence` standard errors of that bar.
+    A cosine is taken to lie within `confidence` standard errors of its estimate. A first pass over the codes
+    finds the `count`-th greatest lower bound, and only the rows whose upper bound reaches it are scored.
     """
     queries, quantizer = materialize(_usable(queries)), index.quantizer
     dimensions = len(quantizer.centre)
@@ -110,16 +111,16 @@ def search(
     vectors = index.rows.select(home.alias("block"), "vec_id", "embedding")
     codes = materialize(_contenders(index, count).withColumns({"home": home, "block": home % code_blocks}))
 
-    def nearest(asking: DataFrame) -> DataFrame:
+    def tour(asking: DataFrame, task: Callable, schema: str) -> DataFrame:
         touring = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(code_blocks - 1))))
-        requests = _visit(codes, touring, lambda rows: _Codes(rows, quantizer, count, confidence).requests, _REQUESTS)
-        return _visit(vectors, requests, lambda rows: _Vectors(rows, dimensions, count).best, _SCORES)
+        return _visit(codes, touring, lambda rows: partial(task, _Codes(rows, quantizer, count, confidence)), schema)
 
-    first = materialize(_ranked(nearest(queries.withColumn("bar", F.lit(None).cast("double"))), count))
-    # A query without a bar has fewer candidates than it wants, and has scored them all.
-    bars = first.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score AS bar")
-    second = nearest(queries.join(bars.hint("merge"), "vec_id"))
-    return _ranked(second.union(first.drop("rank")).distinct(), count)
+    assured = _ranked(tour(queries, _Codes.lower_bounds, _SCORES), count)
+    bars = materialize(assured.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score AS bar"))
+    # A query without a bar has fewer candidates than it wants, so it scores them all.
+    asking = queries.join(bars.hint("merge"), "vec_id", "left").fillna(-np.inf, ["bar"])
+    requests = tour(asking, _Codes.requests, _REQUESTS)
+    return _ranked(_visit(vectors, requests, lambda rows: _Vectors(rows, dimensions, count).best, _SCORES), count)
 
 
 def _contenders(index: Index, count: int) -> DataFrame:
@@ -216,15 +217,21 @@ class _Codes:
         )
         self.codes = byte_rows(rows["code"].combine_chunks())[0].reshape(rows.num_rows, -1)
 
+    def lower_bounds(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Each query's greatest lower bounds, as `score`, among the rows other than its own."""
+        found, tried = [], min(self.count + 1, len(self.ids))
+        for query_id, (estimates, errors) in zip(queries["vec_id"].to_numpy(), self.estimates(queries["embedding"])):
+            bounds = estimates - self.confidence * errors
+            rows = np.argpartition(bounds, -tried)[-tried:]
+            rows = rows[self.ids[rows] != query_id]
+            found.append((np.full(len(rows), query_id), self.ids[rows], bounds[rows]))
+        yield _score_batch(found)
+
     def requests(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Each query once for every `block` of vectors in which it has `wanted` rows."""
         estimated = self.estimates(queries["embedding"])
         for place, (bar, (estimates, errors)) in enumerate(zip(queries["bar"].to_pylist(), estimated)):
-            if bar is None:
-                tried = min(2 * self.count + 1, len(estimates))
-                rows = np.argpartition(estimates, -tried)[-tried:]
-            else:
-                rows = np.flatnonzero(estimates + self.confidence * errors >= bar - ROUNDING_SLACK)
+            rows = np.flatnonzero(estimates + self.confidence * errors >= bar - ROUNDING_SLACK)
             rows = rows[np.argsort(self.homes[rows], kind="stable")]
             starts = np.flatnonzero(changes(self.homes[rows]))
             if len(starts):
@@ -270,4 +277,8 @@ class _Vectors:
             scores = products / (hypot(*query[query != 0]) * self.norms[rows])
             best = np.lexsort((rows, -scores))[: self.count]
             found.append((np.full(len(best), query_id), self.ids[rows[best]], scores[best]))
-        yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
+        yield _score_batch(found)
+
+
+def _score_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    return pa.record_batch(list(map(np.concatenate, zip(*parts))), names=["query_id", "vec_id", "score"])

@@ -49,6 +49,16 @@ def test_estimates_are_unbiased_and_the_bounds_spare_most_exact_scores(spark, bi
     assert sum(len(request["wanted"].flatten()) for request in requests) < scored_share * 50 * 2000
 
 
+def test_lower_bounds_alone_set_a_bar_that_spares_most_exact_scores(spark):
+    vectors = np.random.default_rng(4).standard_normal((5000, 64))
+    index = neighbours.build_index(spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS))
+    rows = index.rows.selectExpr("*", "0 AS home").toArrow()
+    codes, asking = neighbours._Codes(rows, index.quantizer, 5, 2.5), rows[:50].combine_chunks().to_batches()[0]
+    bounds = next(codes.lower_bounds(asking)).to_pandas().groupby("query_id", sort=False)["score"]
+    requests = codes.requests(asking.append_column("bar", [sorted(own)[-5] for _, own in bounds]))
+    assert sum(len(request["wanted"].flatten()) for request in requests) < 0.1 * 50 * 5000
+
+
 def test_a_vector_in_a_third_of_the_rows_contends_with_its_first_ids_only(spark):
     vectors = np.random.default_rng(3).standard_normal((900, 8))
     vectors[::3] = vectors[0]
