@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from registerflow.functions.dates import to_instant, to_utc
 from registerflow.operators.search import classify_requests
 from registerflow.sources.warehouse import Warehouse
+from registerflow.streaming.backlog import ROWS_PER_TASK, feed_in_order
 from registerflow.streaming.runner import catch_up
 from registerflow.streaming.state import large_state, pin_parameters, with_clock
 
@@ -21,20 +22,25 @@ def track_bursts(
     window_minutes: int = WINDOW_MINUTES,
     step_minutes: int = STEP_MINUTES,
     threshold: int = THRESHOLD,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Keep `search_bursts` at the windows that hold `threshold` requests of one visitor or more, and return it.
 
     A burst is written by the batch in which it reaches the threshold, and later batches correct its counts
-    in place. Nothing is sent from here. Batches must follow each other in the order of `logged_at`.
+    in place. Nothing is sent from here. Waiting requests are taken in the order of `logged_at`, in batches that
+    give a task about `rows_per_task`. Those of a later call must not have been logged before them.
     """
     pin_parameters(warehouse, "search_bursts", length=window_minutes, step=step_minutes, threshold=threshold)
     table = warehouse.table("search_bursts", BURSTS, arranged_by="window_start")
-    bursts = window_counts(requests, window_minutes, step_minutes).where(F.col("requests") >= threshold)
 
     def apply_batch(changed: DataFrame) -> None:
         table.upsert(changed, ["window_start", "visitor_id"])
 
-    catch_up(warehouse, "search_bursts", bursts, apply_batch, "update", large_state(warehouse.spark))
+    def take(rows: DataFrame) -> None:
+        bursts = window_counts(rows, window_minutes, step_minutes).where(F.col("requests") >= threshold)
+        catch_up(warehouse, "search_bursts", bursts, apply_batch, "update", large_state(warehouse.spark))
+
+    feed_in_order(warehouse, "search_bursts", requests, "logged_at", take, rows_per_task)
     return table.read()
 
 

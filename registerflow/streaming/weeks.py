@@ -8,6 +8,7 @@ from registerflow.functions.decisions import REFUSED, count_decision, shown_rate
 from registerflow.sources.scratch import materialize
 from registerflow.sources.tables import SCHEMAS
 from registerflow.sources.warehouse import Warehouse
+from registerflow.streaming.backlog import ROWS_PER_TASK, feed_in_order
 from registerflow.streaming.runner import append_once, catch_up_numbered
 from registerflow.streaming.state import pin_parameters, with_clock
 
@@ -21,7 +22,9 @@ _DAYS_TO_MONDAY = 4
 _CLOSED_AT_FIRST = "1969-12-22"
 
 
-def publish_closed_weeks(warehouse: Warehouse, listings: DataFrame, wait_days: int = WAIT_DAYS) -> DataFrame:
+def publish_closed_weeks(
+    warehouse: Warehouse, listings: DataFrame, wait_days: int = WAIT_DAYS, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Append each week of a stream of register rows to `final_weekly_figures` when it closes.
 
     A week closes as soon as any row is processed `wait_days` after its Monday, or later. Every row is either
@@ -31,6 +34,7 @@ def publish_closed_weeks(warehouse: Warehouse, listings: DataFrame, wait_days: i
     - 'late': it was processed when its week had closed;
     - 'overtaken': it was processed in time, but reached the stream only after its week was closed.
 
+    Waiting rows are taken in the order of `processed_date`, in batches that give a task about `rows_per_task`.
     Returns each closed week that holds any row, with its figures and the number of its `late_rows` of both kinds.
     """
     pin_parameters(warehouse, "final_weekly_figures", wait_days=wait_days)
@@ -50,11 +54,14 @@ def publish_closed_weeks(warehouse: Warehouse, listings: DataFrame, wait_days: i
         )
         append_once(figures, published, number, last_closed=now_closed)
 
-    # One query carries both the weeks and the rows, so that both tables agree on what each batch held.
-    weeks = closed_weeks(listings, wait_days).select(F.struct("*").alias("week"))
-    events = weeks.unionByName(listings, allowMissingColumns=True)
-    few_stores = {"spark.sql.shuffle.partitions": "4"}
-    catch_up_numbered(warehouse, "final_weekly_figures", events, apply_batch, settings=few_stores)
+    def take(rows: DataFrame) -> None:
+        # One query carries both the weeks and the rows, so that both tables agree on what each batch held.
+        weeks = closed_weeks(rows, wait_days).select(F.struct("*").alias("week"))
+        events = weeks.unionByName(rows, allowMissingColumns=True)
+        few_stores = {"spark.sql.shuffle.partitions": "4"}
+        catch_up_numbered(warehouse, "final_weekly_figures", events, apply_batch, settings=few_stores)
+
+    feed_in_order(warehouse, "final_weekly_figures", listings, "processed_date", take, rows_per_task)
 
     late = set_aside.read().where("reason != 'undated'").groupBy(week_start("date_range_start").alias("week_start"))
     return (
