@@ -1,11 +1,15 @@
 """What lets a Parquet scan skip row groups: Bloom filters when writing, and conditions on constants when reading."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from registerflow.session import temporary_settings
+
 # A filter for the scan is made of at most this many ranges, which together cover all wanted values.
 SCAN_RANGES = 256
+# Only the newer of Spark's two Parquet sources can answer an aggregate from the statistics of row groups.
+FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 def bloom_filter(column: str) -> dict[str, str]:
@@ -13,6 +17,12 @@ def bloom_filter(column: str) -> dict[str, str]:
     return {f"parquet.bloom.filter.enabled#{column}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
+def largest_stored(spark: SparkSession, paths: list[str], column: str) -> int | None:
+    """The maximum of a BIGINT column without nulls, from the footers of Parquet files alone. None without rows."""
+    with temporary_settings(spark, FROM_FOOTERS):
+        return spark.read.schema(f"{column} BIGINT").parquet(*paths).agg(F.max(column)).collect()[0][0]
+
+
 def covering(value: Column, kind: DataType, ranges: DataFrame) -> Column:
     """A condition on constants that holds within all `ranges`. Few ranges stay apart, and many run together."""
     low, high = F.col("low"), F.col("high")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from registerflow.operators.joins import matching, missing_from
-from registerflow.sources.pruning import bloom_filter, covering
+from registerflow.sources.pruning import bloom_filter, covering, largest_stored
 from registerflow.sources.scratch import materialize, scratch_path
 from registerflow.sources.tables import POSITION, SCHEMAS
 
@@ -250,8 +250,8 @@ class Register(Table):
 
     def _commit(self, previous: dict, files: list[str], notes: dict) -> None:
         if added := set(files) - set(previous.get("files", [])):
-            last_id = F.greatest(F.max("id"), F.lit(previous.get("notes", {}).get("last_id", 0)))
-            notes = notes | {"last_id": self._scan(sorted(added)).agg(last_id).first()[0]}
+            largest = largest_stored(self.spark, [f"{self.path}/{file}" for file in added], "id")
+            notes = notes | {"last_id": max(largest or 0, previous.get("notes", {}).get("last_id", 0))}
         super()._commit(previous, files, notes)
 
 
