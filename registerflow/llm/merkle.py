@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from registerflow.operators.joins import attach, missing_from
+from registerflow.operators.joins import attach, matching, missing_from
 from registerflow.operators.ordering import with_row_number
 from registerflow.sources.scratch import materialize
 
@@ -42,6 +42,20 @@ _CLIMB = f"""
     SELECT claim, siblings, folded FROM (SELECT * FROM climb LIMIT ALL) WHERE link IS NULL
 """
 
+# In a certificate, this stands between the siblings for the hash that comes up from the level below.
+GAP = "*"
+_TRACE = f"""
+    WITH RECURSIVE climb (doc_id, lane, link, slot, runs) AS (
+        SELECT doc_id, lane, parent, slot, '' FROM {{leaves}}
+        UNION ALL
+        SELECT /*+ MERGE(parent) */ climb.doc_id, climb.lane, parent.parent, parent.slot,
+            concat(climb.runs, ' ', hex({_BEFORE}), '{GAP}', hex({_AFTER}))
+        FROM climb JOIN {{ancestors}} AS parent ON climb.link = parent.node AND climb.lane = parent.lane
+    )
+    SELECT doc_id, array_remove(split(lower(runs), ' '), '') AS certificate
+    FROM (SELECT * FROM climb LIMIT ALL) WHERE link IS NULL
+"""
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -134,8 +148,7 @@ def verify(documents: DataFrame, manifest: Manifest) -> DataFrame:
     fields are read, in full. An empty table gives an empty result.
     """
     claims = materialize(_claims(documents, manifest))
-    lanes = F.expr(f"explode(sequence(first_leaf DIV {LEAVES_PER_LANE}, last_leaf DIV {LEAVES_PER_LANE})) AS lane")
-    ancestors = manifest.nodes.where("node.level > 0").select("node", "parent", "slot", "children", lanes)
+    ancestors = _ancestors(manifest)
     climbed = documents.sparkSession.sql(_CLIMB, claims=claims.where("leaf IS NOT NULL"), ancestors=ancestors)
 
     # With the gatherer's own leaf put back in, its siblings hold the proof of each leaf of its run.
@@ -164,6 +177,37 @@ def missing_documents(documents: DataFrame, manifest: Manifest) -> DataFrame:
     return missing_from(manifest.leaves(), documents, ["doc_id"]).select("doc_id", _hex("digest").alias("leaf"))
 
 
+def certificates(documents: DataFrame, manifest: Manifest) -> DataFrame:
+    """The `doc_id` and a `certificate` of each leaf whose id, null or not, is among the documents.
+
+    Whoever is handed a document with its certificate needs only the root to check it, and learns nothing but
+    digests of the other documents. A certificate holds a text for each level: the siblings in hex, with `GAP`
+    in the place of the leaf or its ancestor. That of the only leaf is empty.
+
+    Only ids are read, and a repeated one counts once. An unknown id gives no row, an id with several leaves
+    gives a row for each, and an empty table gives an empty result.
+    """
+    lane = F.expr(f"first_leaf DIV {LEAVES_PER_LANE} AS lane")
+    leaves = materialize(matching(manifest.leaves(), documents, ["doc_id"]).select("doc_id", lane, "parent", "slot"))
+    return materialize(documents.sparkSession.sql(_TRACE, leaves=leaves, ancestors=_ancestors(manifest)))
+
+
+def is_certified(root: str, certificate: Column | str = "certificate", fields: Sequence[str] = FIELDS) -> Column:
+    """Whether a row's whole fields, null or not, fold with its certificate to `root`. A null certificate fails."""
+
+    def fold(below: Column, run: Column) -> Column:
+        # A run without a gap would lead to the root whatever the document is.
+        return F.when(run.contains(GAP), F.sha2(F.replace(run, F.lit(GAP), below), 256))
+
+    return F.coalesce(F.aggregate(certificate, _hex(leaf_digest(fields)), fold) == root, F.lit(False))
+
+
+def _ancestors(manifest: Manifest) -> DataFrame:
+    """The nodes above the leaves, each once for every `lane` that it spans."""
+    lanes = F.expr(f"explode(sequence(first_leaf DIV {LEAVES_PER_LANE}, last_leaf DIV {LEAVES_PER_LANE})) AS lane")
+    return manifest.nodes.where("node.level > 0").select("node", "parent", "slot", "children", lanes)
+
+
 def _linked(nodes: DataFrame, fan_out: int, source_count: int) -> DataFrame:
     """Add `parent` and `slot` to nodes that know the `width` of their level. The root has no parent."""
     link = f"""CASE

@@ -79,3 +79,24 @@ def test_a_saved_manifest_tells_changed_unknown_and_missing_documents(spark, tmp
     assert in_any_order(missing.collect()) == in_any_order((row[0], leaf(row)) for row in rows[:5])
     assert any("UnionLoop" in plan for plan in written_plans)
     assert not any("EvalPython" in plan or "InArrow" in plan for plan in written_plans)
+
+
+def test_a_certificate_and_the_root_suffice_to_check_a_document(spark, monkeypatch):
+    monkeypatch.setattr(merkle, "LEAVES_PER_LANE", 3)
+    rows = [*rows_of({"a": 7}), (None, None, None, None, None)]
+    manifest = merkle.build_manifest(documents(spark, rows, SCHEMA), fan_out=3)
+    asked = documents(spark, [*rows[1:], rows[1], (10**9, *rows[0][1:])], SCHEMA)
+    found = merkle.certificates(asked, manifest).collect()
+    proofs = [(entry[0], entry[4]) for entry in entries(rows, 3) if entry[0] != rows[0][0]]
+    siblings = [(doc_id, "".join(runs).replace(merkle.GAP, "")) for doc_id, runs in found]
+    assert in_any_order(siblings) == in_any_order(proofs)
+    assert merkle.certificates(asked.limit(0), manifest).isEmpty()
+
+    # Forgeries made up for the test: a changed text, another's certificate, none, and a run without a gap.
+    issued, (doc_id, *fields) = dict(found), rows[1]
+    closed = [issued[doc_id][0].replace(merkle.GAP, leaf(rows[1])), *issued[doc_id][1:]]
+    forged = [(*rows[1], runs) for runs in (issued[rows[2][0]], None, [], closed)]
+    forged.append((doc_id, *fields[:3], "Changed", issued[doc_id]))
+    cases = [*((*row, issued[row[0]], True) for row in rows[1:]), *((*row, False) for row in forged)]
+    handed = documents(spark, cases, f"{SCHEMA}, certificate ARRAY<STRING>, genuine BOOLEAN")
+    assert handed.where(~merkle.is_certified(manifest.root).eqNullSafe(F.col("genuine"))).collect() == []
