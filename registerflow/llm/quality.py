@@ -15,12 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registerflow.llm.arrays import byte_rows, changes, release_memory, sized_batches
 from registerflow.llm.expressions import whole_text
 from registerflow.llm.sharing import share
+from registerflow.operators.joins import attach
 from registerflow.sources.scratch import materialize
 
 THRESHOLD = 0.7
@@ -157,6 +158,35 @@ def keep_good(documents: DataFrame, model: Model, threshold: float = THRESHOLD)
     return documents.where(_probability(documents, model) >= threshold)
 
 
+def threshold_report(scored: DataFrame, labels: DataFrame, steps: int = 20) -> DataFrame:
+    """What `keep_good` would do at each `threshold` of 0, 1 / `steps`, ... 1, given the result of `score`.
+
+    `kept_documents` and `kept_bytes` count all rows, repeated ones too, and whole texts; a null text is empty.
+    `precision` and `recall` count the labelled rows, and are null where they would divide by 0. Pass labels that
+    the model has not learnt from. An id's labels count by their mean, and those with a null are ignored.
+    Rows without a score are never kept, and other columns are ignored. An empty table keeps 0 at every threshold.
+    """
+    thresholds = F.lit([step / steps for step in range(steps + 1)])
+    reached = F.array_max(F.filter(thresholds, lambda threshold: threshold <= F.col("score")))
+    rows = scored.select("doc_id", reached.alias("threshold"), F.octet_length(whole_text()).alias("size"))
+    sums = {"rows": F.count("*"), "size": F.sum("size"), "labelled": F.count("label"), "good": F.sum("label")}
+    bands = attach(rows, _mean_labels(labels), ["doc_id"], "left").groupBy("threshold")
+    bands = bands.agg(*(total.alias(name) for name, total in sums.items()))
+    marks = scored.sparkSession.range(1).select(F.explode(thresholds).alias("threshold"), F.lit(True).alias("is_mark"))
+
+    # These windows see two rows per threshold, and one for the rows that reach none.
+    kept = {name: F.zeroifnull(F.sum(name).over(Window.orderBy(F.desc("threshold")))) for name in sums}
+    report = bands.unionByName(marks, allowMissingColumns=True).select(
+        "is_mark",
+        "threshold",
+        kept["rows"].alias("kept_documents"),
+        kept["size"].alias("kept_bytes"),
+        F.try_divide(kept["good"], kept["labelled"]).alias("precision"),
+        F.try_divide(kept["good"], F.sum("good").over(Window.partitionBy())).alias("recall"),
+    )
+    return report.where("is_mark").drop("is_mark")
+
+
 def vectors(texts: pa.StringArray, dimensions: int, longest_ngram: int) -> SparseRows:
     """For texts without nulls: 1 at two intercepts, and at any other coordinate the root of its n-grams' share."""
     words, owners = _hashed_words(texts)
@@ -199,10 +229,14 @@ def _vector_batches(texts: pa.StringArray, dimensions: int, longest_ngram: int)
         yield vectors(batch["text"], dimensions, longest_ngram)
 
 
+def _mean_labels(labels: DataFrame) -> DataFrame:
+    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
+    return known.agg(F.avg(F.col("quality").cast("int")).alias("label"))
+
+
 def _examples(documents: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
     """The distinct labelled texts, each with its `label`, its `size` and a hash that gives its `turn`."""
-    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
-    known = materialize(known.agg(F.avg(F.col("quality").cast("int")).alias("label")))
+    known = materialize(_mean_labels(labels))
     # The filter leaves about twice as many rows as are wanted, so that the sort has little to do.
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     likely = known.where(draw * known.count() <= 2 * max_labels + 100)

@@ -163,3 +163,20 @@ def test_a_saved_model_scores_as_before(spark, tmp_path, examples):
     assert pq.read_table(tmp_path / "model" / "weights").num_rows == np.count_nonzero(model.weights)
     before, after = (quality.score(table, one).select("doc_id", "score").collect() for one in (model, loaded))
     assert in_any_order(after) == in_any_order(before)
+
+
+def test_the_threshold_report_of_a_worked_example(spark):
+    schema = "doc_id BIGINT, text STRING, score DOUBLE, label STRING"
+    rows = [(1, "é", 1.0, "x"), (2, None, 0.5, "x"), (3, "abc", 0.49, "x"), (4, "abcd", None, "x")]
+    scored = documents(spark, [*rows, *[(None, "a" * 10**6, 0.75, "x")] * 2], schema)
+    marks = [(1, 1), (2, 0), (2, 1), (3, 0), (3, None), (4, 1), (None, 1)]
+    labels = documents(spark, marks, "doc_id BIGINT, quality INT")
+    assert sorted(quality.threshold_report(scored, labels, steps=4).collect()) == [
+        (0.0, 5, 2_000_005, 0.5, 0.6),
+        (0.25, 5, 2_000_005, 0.5, 0.6),
+        (0.5, 4, 2_000_002, 0.75, 0.6),
+        (0.75, 3, 2_000_002, 1.0, 0.4),
+        (1.0, 1, 2, 1.0, 0.4),
+    ]
+    nothing = quality.threshold_report(documents(spark, [], schema), labels, steps=1)
+    assert sorted(nothing.collect()) == [(0.0, 0, 0, None, None), (1.0, 0, 0, None, None)]
