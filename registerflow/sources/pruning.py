@@ -18,9 +18,10 @@ def bloom_filter(column: str) -> dict[str, str]:
 
 
 def largest_stored(spark: SparkSession, paths: list[str], column: str) -> int | None:
-    """The maximum of a BIGINT column without nulls, from the footers of Parquet files alone. None without rows."""
+    """The maximum of a column without nulls, from the footers of Parquet files of one schema. None without rows."""
     with temporary_settings(spark, FROM_FOOTERS):
-        return spark.read.schema(f"{column} BIGINT").parquet(*paths).agg(F.max(column)).collect()[0][0]
+        # Spark finds a column's statistics by its position, so the schema has to be the files' own.
+        return spark.read.parquet(*paths).agg(F.max(column)).collect()[0][0]
 
 
 def covering(value: Column, kind: DataType, ranges: DataFrame) -> Column:

@@ -5,8 +5,9 @@ from registerflow.sources.pruning import largest_stored
 
 def test_the_largest_value_comes_from_the_footers(spark, tmp_path, monkeypatch):
     full, empty = str(tmp_path / "full"), str(tmp_path / "empty")
-    spark.range(-5, 1000, numPartitions=3).write.parquet(full)
-    spark.range(0).write.parquet(empty)
+    rows = spark.range(-5, 1000, numPartitions=3).selectExpr("id * 7 AS other", "id")
+    rows.write.parquet(full)
+    rows.limit(0).write.parquet(empty)
     frame_class, plans = type(spark.range(0)), []
     collect = frame_class.collect
 
