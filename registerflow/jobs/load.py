@@ -11,13 +11,11 @@ from registerflow.jobs.keys import KeyIndex
 from registerflow.operators.changes import as_register_rows
 from registerflow.operators.files import documents
 from registerflow.operators.joins import matching
-from registerflow.operators.ordering import first_per_key
 from registerflow.operators.pdf_tables import grid_table_rows
-from registerflow.operators.periods import with_name_period, with_period
-from registerflow.operators.rows import EDITION_ORDER, checked_rows, document_rows, first_listings, invalid_rows
+from registerflow.operators.periods import with_period
+from registerflow.operators.rows import EDITION_ORDER, document_rows, first_listings, invalid_rows
 from registerflow.sources.folders import list_folder, read_files
-from registerflow.sources.scratch import materialize
-from registerflow.sources.tables import POSITION, REGISTER_KEY
+from registerflow.sources.tables import POSITION
 from registerflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,12 +37,11 @@ def rebuild(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
     Readers see the earlier register until the new one is complete. Its files are cut by period and
     sorted by number, so filters on either skip most of the data, and corrections rewrite few files.
+    `rows` is read for the quarantine, for its file names and for the listings, so it should be a stored table.
     """
-    checked = materialize(checked_rows(rows))
-    quarantine(warehouse, checked.where("application_number IS NULL").select(*rows.columns))
-    valid = checked.where("application_number IS NOT NULL").drop("cells").withColumnRenamed("file_name", "source_file")
+    quarantine(warehouse, rows)
     by_period = (
-        with_name_period(first_per_key(valid, REGISTER_KEY, POSITION), "source_file")
+        with_period(first_listings(rows), rows)
         .withColumn("block", F.expr(f"application_number DIV {NUMBERS_PER_BLOCK}"))
         .hint("rebalance", "date_range_start", "block")
     )

@@ -43,14 +43,6 @@ def with_number(rows: DataFrame) -> DataFrame:
     return rows.withColumn("application_number", once(listed_number(F.col("cells"))))
 
 
-def checked_rows(rows: DataFrame) -> DataFrame:
-    """All rows in one pass: a valid one with `application_number` and `decision`, a dropped one with its `cells`."""
-    is_valid = F.isnotnull("application_number")
-    return with_number(rows).withColumns(
-        {"decision": F.when(is_valid, _decision(F.get("cells", 1))), "cells": F.when(~is_valid, F.col("cells"))}
-    )
-
-
 def valid_rows(rows: DataFrame) -> DataFrame:
     """The valid rows, with `application_number` and `decision` in place of `cells`."""
     valid = with_number(rows).where("application_number IS NOT NULL")
