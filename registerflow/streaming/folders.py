@@ -1,5 +1,7 @@
 """Loading PDFs into a register as they land in any of many download folders."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from registerflow.operators.ordering import first_per_key
 from registerflow.operators.pdf_tables import grid_table_rows
 from registerflow.operators.periods import with_name_period, with_period
 from registerflow.operators.rows import valid_rows
-from registerflow.session import temporary_settings
+from registerflow.session import task_count, temporary_settings
 from registerflow.sources.folders import read_files
 from registerflow.sources.registers import folder_register
 from registerflow.sources.scratch import materialize
@@ -23,14 +25,20 @@ from registerflow.streaming.runner import catch_up
 
 FILE = ["folder", "file_name"]
 LEDGER = "folder STRING, file_name STRING, status STRING"
+FILES_PER_TASK = 2_000
 
 
-def load_landed_files(warehouse: Warehouse, root: str, extract: Extractor = grid_table_rows) -> DataFrame:
+def load_landed_files(
+    warehouse: Warehouse, root: str, extract: Extractor = grid_table_rows, files_per_task: int = FILES_PER_TASK
+) -> DataFrame:
     """Load each new PDF in the folders of `root` into `folder_register`, and report on all files loaded so far.
 
     One name in two folders is two files. A file enters `folder_ledger` only after its rows are stored, and is
     never opened again from then on, whatever its status. After a stop between the two steps it is read
     anew, and the rows that are stored already are ignored.
+
+    Many new files are loaded in instalments that give a task about `files_per_task`, whichever folders they
+    lie in. Each is recorded before the next begins, so a stop costs the work of one instalment at most.
     """
     register, ledger = folder_register(warehouse), warehouse.table("folder_ledger", LEDGER, arranged_by="folder")
     key = [*REGISTER_KEY, "folder"]
@@ -39,8 +47,11 @@ def load_landed_files(warehouse: Warehouse, root: str, extract: Extractor = grid
         files = materialize(documents(batch))
         if ledger.exists():
             files = materialize(files.join(ledger.read_near(files, "folder"), FILE, "left_anti"))
-        if files.isEmpty():
-            return
+        instalments = ceil(files.count() / (files_per_task * task_count(warehouse.spark)))
+        for number in range(instalments):
+            load(files.where(F.pmod(F.xxhash64(*FILE), F.lit(instalments)) == number))
+
+    def load(files: DataFrame) -> None:
         bodies = read_files(files.selectExpr("folder AS shown_as", "location AS folder", "file_name"))
         rows = extract(bodies.selectExpr("shown_as AS folder", "file_name", "content"), FILE)
         valid = valid_rows(rows.drop("status")).withColumnRenamed("file_name", "source_file")

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from registerflow.operators.pdf_tables import grid_table_rows
 from registerflow.plans import loading, reporting, streams
 from registerflow.sources.registers import folder_register
 from registerflow.sources.watch import FolderWatch, list_folders
@@ -77,6 +78,28 @@ def test_a_restart_loads_only_new_files_and_repeats_no_row(tmp_path, warehouse,
     assert len(load()) == 3 and folder_register(warehouse).version() == version
 
 
+def test_a_stop_within_a_large_batch_keeps_the_finished_instalments(tmp_path, warehouse, land, monkeypatch):
+    def extract_or_stop(documents, key):
+        opened.append({row.file_name for row in documents.collect()})
+        if len(opened) == 2:
+            raise InterruptedError("stopped on purpose")
+        return grid_table_rows(documents, key)
+
+    def load():
+        return load_landed_files(warehouse, str(tmp_path / "root"), extract_or_stop, files_per_task=5)
+
+    monkeypatch.setattr("registerflow.streaming.folders.task_count", lambda _: 1)
+    names, opened = [f"{number}.pdf" for number in range(10)], []
+    for number, name in enumerate(names):
+        land("north", name, decision_list((number, "Refused")))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        load()
+    assert unordered(load().select("file_name", "records")) == [(name, 1) for name in names]
+    first, stopped, *resumed = opened
+    assert first and stopped == set(names) - first
+    assert sorted(name for instalment in resumed for name in instalment) == sorted(stopped)
+
+
 def test_each_address_becomes_one_file_and_its_rows_reach_the_reports(spark, data, warehouse):
     site, long_name = "https://office.example/", "名" * 100 + ".pdf"
     responses = [
