@@ -79,7 +79,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     keepers = first_per_key(groups, ["group"], ["unnamed", "doc_id", "text_key"])
     keepers = materialize(keepers.select(F.struct("text_key", "doc_id").alias("key")))
     rows = packed(documents, key=F.struct(content_key(whole_text()).alias("text_key"), "doc_id"))
-    return unpacked(rows.groupBy("key").agg(F.first("row").alias("row")).join(keepers, "key"))
+    return unpacked(rows.groupBy("key").agg(F.first("row").alias("row")).join(keepers.hint("merge"), "key"))
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 512) -> DataFrame:
@@ -93,14 +93,15 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 5
     residents = halves.select("fingerprint", anchors[0].alias("anchor"))
     visitors = halves.select("fingerprint", F.explode(anchors).alias("anchor"))
 
-    crowds = residents.groupBy("anchor").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    # Spark sizes the visits by the fingerprints, which are dozens of times fewer, and would broadcast them.
+    crowds = residents.groupBy("anchor").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).hint("merge")
     tiles = (
         attach(residents, crowds, ["anchor"])
         .groupBy("anchor", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile"))
         .agg(F.collect_list("fingerprint").alias("residents"))
     )
     visits = attach(visitors, crowds, ["anchor"]).withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-    meetings = attach(visits, tiles, ["anchor", "tile"]).select("fingerprint", "residents")
+    meetings = attach(visits, tiles.hint("merge"), ["anchor", "tile"]).select("fingerprint", "residents")
     return meetings.mapInArrow(partial(_compare, max_distance=max_distance), "node BIGINT, root BIGINT")
 
 

@@ -7,7 +7,9 @@ import pytest
 import xxhash
 
 from registerflow.llm import queries, simhash
+from registerflow.sources.scratch import materialize
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
+from tests.support import written_plans
 
 
 def plain_simhash(text: str | None) -> int:
@@ -85,3 +87,14 @@ def test_sample_documents(spark, sample_dir, sample_texts):
     grouped = grouped_by_brute_force(sample_texts.items())
     expected = [(doc_id, f"{value:016x}", least) for doc_id, value, least in grouped]
     assert in_any_order(found) == in_any_order(expected)
+
+
+def broadcast_joins(plans) -> list[str]:
+    return [line for plan in plans for line in plan.toString().splitlines() if "BroadcastHashJoin" in line]
+
+
+def test_dropping_near_duplicates_broadcasts_neither_visits_nor_keepers(spark):
+    with written_plans() as plans:
+        kept = materialize(simhash.drop_near_duplicates(documents(spark, [(n, prose(n % 20, 30)) for n in range(40)])))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+    assert [join for join in broadcast_joins(plans) if "anchor#" in join or "key#" in join] == []

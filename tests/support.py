@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -118,6 +118,22 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans():
+    """Gather the final physical plan of everything that the block writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        execution = writer._df.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+        plans.append(execution.executedPlan())
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
+
+
 def state_rows(warehouse: Warehouse, stream: str, operator: int = 0) -> DataFrame:
     """The `key` and `value` of everything that one stateful operator of a stream remembers."""
     return warehouse.spark.read.load(checkpoint_path(warehouse, stream), "statestore", operatorId=operator)
