@@ -64,9 +64,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     """
     prints = materialize(simhashes(documents, shingle_words))
     links = hamming_links(materialize(prints.select("fingerprint").distinct()), max_distance)
-    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
+    roots = component_roots(links).withColumnRenamed("node", "fingerprint").hint("merge")
     grouped = attach(prints, roots, ["fingerprint"], "left").withColumn("group", F.coalesce("root", "fingerprint"))
-    return attach(grouped.drop("root"), grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")), ["group"])
+    least_ids = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return attach(grouped.drop("root"), least_ids.hint("merge"), ["group"])
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

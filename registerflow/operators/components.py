@@ -46,7 +46,8 @@ def _find_root(parents: dict, node):
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    """Each node's `least` root. It grows with the graph, so it is never broadcast."""
+    return links.groupBy("node").agg(F.min("root").alias("least")).hint("merge")
 
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:

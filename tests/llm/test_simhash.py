@@ -98,3 +98,11 @@ def test_dropping_near_duplicates_broadcasts_neither_visits_nor_keepers(spark):
         kept = materialize(simhash.drop_near_duplicates(documents(spark, [(n, prose(n % 20, 30)) for n in range(40)])))
     assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
     assert [join for join in broadcast_joins(plans) if "anchor#" in join or "key#" in join] == []
+
+
+def test_grouping_broadcasts_nothing(spark):
+    rows = [(n, f"{prose(n % 2, 400)} {n}") for n in range(20)]
+    with written_plans() as plans:
+        groups = materialize(simhash.near_duplicate_groups(documents(spark, rows)))
+    assert groups.count() == 20 and not groups.where("`group` != fingerprint").isEmpty()
+    assert broadcast_joins(plans) == []
