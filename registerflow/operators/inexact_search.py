@@ -4,15 +4,19 @@ Neither compares requests with numbers pair by pair. A number has at most 19 dig
 small, fixed set of substrings and of misspellings, and an equi-join on those finds every match.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registerflow.functions.evaluation import once
 from registerflow.operators.search import NUMBER, valid_requests
-from registerflow.session import task_count
+from registerflow.session import task_count, tasks_for
 from registerflow.sources.scratch import materialize
 
 MAX_DIGITS = 19
+# There are only 1,111,110 runs of up to this many digits, so they can be broadcast whatever was typed.
+SHORT_DIGITS = 6
 
 
 def partial_matches(requests: DataFrame, register: DataFrame, shown: int = 10) -> DataFrame:
@@ -26,22 +30,27 @@ def partial_matches(requests: DataFrame, register: DataFrame, shown: int = 10) -
         .groupBy("fragment")
         .agg(F.count_distinct("request_id").alias("requests"), F.expr(code))
     )
-    typed_widths = fragments.where("code IS NOT NULL").agg(F.collect_set(F.length("fragment"))).scalar()
-    runs = _digit_runs(_spread(register.select(*NUMBER).distinct()), typed_widths)
-    # A number that contains a fragment twice counts at the first place only. Matches are many times the
-    # register, so they are never stored: each of the two reductions below forms them anew within its tasks.
-    matches = (
-        runs.join(fragments, "code", "left_semi")
-        .withColumn("first_start", once(F.expr("instr(string(application_number), substr(string(code), 2))")))
-        .where("start = first_start")
-        .selectExpr("code", "application_number", "start = 1 AS is_prefix")
-    )
-    counts = matches.groupBy("code").agg(
-        F.count("*").alias("match_count"), F.count_if("is_prefix").alias("prefix_count")
-    )
-    # Spark applies the limit within each task before the shuffle, so a fragment like '2' stays small.
+    widths = fragments.where("code IS NOT NULL").agg(F.collect_set(F.length("fragment"))).first()[0]
+    # With a whole number of tasks per shard, all numbers of a task are of one shard, and it has one count per code.
+    shards = max(2 * shown, 1)
+    tasks = shards * ceil(tasks_for(register) / shards)
+    numbers = register.select(*NUMBER).dropna().repartition(tasks, *NUMBER).distinct()
+
+    # Short fragments have many times more matches than there are numbers. These never leave their tasks:
+    # one pass counts them, and another keeps the few that can be among the smallest.
+    short_runs = _digit_runs(numbers, [width for width in widths if width <= SHORT_DIGITS])
+    short = F.broadcast(fragments.where(F.length("fragment") <= SHORT_DIGITS).select("code"))
+    short_counts = materialize(_short_counts(_first_places(short_runs.join(short, "code", "left_semi")), shards, shown))
+    bounded = short_runs.join(F.broadcast(short_counts.select("code", "bound")), "code")
+    short_leaders = _first_places(bounded.where("bound IS NULL OR application_number <= bound"))
+
+    long_runs = _digit_runs(numbers, [width for width in widths if width > SHORT_DIGITS])
+    long_matches = materialize(_first_places(long_runs.join(fragments.hint("merge"), "code", "left_semi")))
+
+    counts = long_matches.groupBy("code").agg(*_match_counts()).union(short_counts.drop("bound"))
     smallest = (
-        matches.withColumn("place", F.row_number().over(Window.partitionBy("code").orderBy(*NUMBER)))
+        long_matches.union(short_leaders)
+        .withColumn("place", F.row_number().over(Window.partitionBy("code").orderBy(*NUMBER)))
         .where(F.col("place") <= shown)
         .groupBy("code")
         .agg(F.sort_array(F.collect_list(*NUMBER)).alias("first_matches"))
@@ -55,7 +64,35 @@ def partial_matches(requests: DataFrame, register: DataFrame, shown: int = 10) -
     )
 
 
-def _digit_runs(numbers: DataFrame, widths: Column) -> DataFrame:
+def _short_counts(matches: DataFrame, shards: int, shown: int) -> DataFrame:
+    """Per `code`: its counts, and a `bound` that its `shown` smallest matches do not exceed; null if they are few.
+
+    The least matches of that many shards are that many distinct matches, so the greatest of them is a bound.
+    """
+    parts = matches.groupBy("code", F.pmod(F.hash(*NUMBER), F.lit(shards))).agg(
+        *_match_counts(), F.min(*NUMBER).alias("least")
+    )
+    return parts.groupBy("code").agg(
+        F.sum("match_count").alias("match_count"),
+        F.sum("prefix_count").alias("prefix_count"),
+        F.get(F.sort_array(F.collect_list("least")), shown - 1).alias("bound"),
+    )
+
+
+def _match_counts() -> list[Column]:
+    return [F.count("*").alias("match_count"), F.count_if("is_prefix").alias("prefix_count")]
+
+
+def _first_places(runs: DataFrame) -> DataFrame:
+    """A number that contains a fragment twice counts at the first place only."""
+    return (
+        runs.withColumn("first_start", once(F.expr("instr(string(application_number), substr(string(code), 2))")))
+        .where("start = first_start")
+        .selectExpr("code", "application_number", "start = 1 AS is_prefix")
+    )
+
+
+def _digit_runs(numbers: DataFrame, widths: list[int]) -> DataFrame:
     """Each number's runs of digits that have one of the `widths`: their `code`, and their `start` in its text.
 
     With width 2, the number 2048 gives the codes 120, 104 and 148 at starts 1, 2 and 3.
@@ -65,7 +102,7 @@ def _digit_runs(numbers: DataFrame, widths: Column) -> DataFrame:
         {power}[width] + abs(application_number DIV {power}[size - start - width + 1] % {power}[width]))"""
     return (
         numbers.selectExpr("*", "length(string(application_number)) AS size", "int(application_number < 0) AS signed")
-        .withColumn("width", F.explode(widths))
+        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
         .where("width <= size - signed")
         .withColumn("start", F.expr("explode(sequence(signed + 1, size - width + 1))"))
         .select(*NUMBER, "start", F.expr(code).alias("code"))

@@ -134,6 +134,17 @@ def written_plans():
         yield plans
 
 
+def shuffled_rows(plan) -> int:
+    """How many rows all shuffles of a finished physical plan have moved."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_rows(children.apply(index)) for index in range(children.size()))
+
+
 def state_rows(warehouse: Warehouse, stream: str, operator: int = 0) -> DataFrame:
     """The `key` and `value` of everything that one stateful operator of a stream remembers."""
     return warehouse.spark.read.load(checkpoint_path(warehouse, stream), "statestore", operatorId=operator)
