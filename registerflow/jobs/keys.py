@@ -12,11 +12,11 @@ and records by how many rows each key has grown or shrunk.
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from registerflow.session import task_count
+from registerflow.session import ROWS_PER_TASK, task_count
 from registerflow.sources.bucketed import BucketedTable
 from registerflow.sources.pruning import covering
 from registerflow.sources.warehouse import Table, Versions, Warehouse
@@ -27,7 +27,8 @@ KEY = ["source_file", "application_number"]
 SCHEMA = "source_file STRING, application_number BIGINT, change BIGINT, step STRING"
 
 # A new index gets about this many keys per bucket, within Spark's limit, and is dealt anew at four times as many.
-KEYS_PER_BUCKET = 20_000_000
+# One task sorts a whole bucket.
+KEYS_PER_BUCKET = ROWS_PER_TASK
 MAX_BUCKETS = 100_000
 GROWTH = 4
 # Each step adds a file to every bucket. This many are folded into one.
@@ -47,13 +48,15 @@ class KeyIndex:
 
     def keys(self) -> DataFrame:
         """Each stored key with its number of `rows`, counted within the buckets."""
-        steps = self._current().read().where(F.col("step").isin(self._notes["steps"]))
-        return steps.groupBy(*KEY).agg(F.sum("change").alias("rows")).where("rows > 0")
+        return self._steps().groupBy(*KEY).agg(F.sum("change").alias("rows")).where("rows > 0")
+
+    def lists(self, files: DataFrame) -> DataFrame:
+        """As `source_file`, and with repeats, at least each `file_name` of `files` that has a stored key."""
+        return self._steps().where(_near(files)).select("source_file")
 
     def lacking(self, listings: DataFrame, files: DataFrame) -> DataFrame:
         """The `listings` whose key is not stored. `files` is any cheap table whose `file_name` covers their lists."""
-        wanted = covering(F.col("source_file"), StringType(), files.select("file_name", "file_name"))
-        return self._current().aligned(listings).join(self.keys().where(wanted).hint("merge"), KEY, "left_anti")
+        return self._current().aligned(listings).join(self.keys().where(_near(files)).hint("merge"), KEY, "left_anti")
 
     @property
     def _notes(self) -> dict:
@@ -95,6 +98,9 @@ class KeyIndex:
         self._versions.commit(self._state, folder=folder, notes=notes)
         self._state = self._versions.latest()
 
+    def _steps(self) -> DataFrame:
+        return self._current().read().where(F.col("step").isin(self._notes["steps"]))
+
     def _current(self) -> BucketedTable:
         return self._table(self._state["folder"], self._notes["buckets"])
 
@@ -102,5 +108,9 @@ class KeyIndex:
         return BucketedTable(self._warehouse.spark, self._warehouse.path(f"{INDEX}/{folder}"), SCHEMA, KEY, buckets)
 
 
+def _near(files: DataFrame) -> Column:
+    return covering(F.col("source_file"), StringType(), files.select("file_name", "file_name"))
+
+
 def _new_folder() -> str:
     return f"data/{uuid4().hex}"

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from registerflow.functions.dates import utc_now
 from registerflow.jobs.keys import KeyIndex
+from registerflow.operators.blocks import Blocks
 from registerflow.operators.changes import as_register_rows
 from registerflow.operators.files import documents
-from registerflow.operators.joins import matching
+from registerflow.operators.joins import missing_from, screen
 from registerflow.operators.pdf_tables import grid_table_rows
 from registerflow.operators.periods import with_period
 from registerflow.operators.rows import EDITION_ORDER, document_rows, first_listings, invalid_rows
 from registerflow.sources.folders import list_folder, read_files
+from registerflow.sources.scratch import materialize
 from registerflow.sources.tables import POSITION
 from registerflow.sources.warehouse import Warehouse
 
@@ -41,7 +43,7 @@ def rebuild(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """
     quarantine(warehouse, rows)
     by_period = (
-        with_period(first_listings(rows), rows)
+        with_period(first_listings(rows))
         .withColumn("block", F.expr(f"application_number DIV {NUMBERS_PER_BLOCK}"))
         .hint("rebalance", "date_range_start", "block")
     )
@@ -89,7 +91,9 @@ def resume(warehouse: Warehouse, held: DataFrame, rows: DataFrame) -> DataFrame:
     The register itself shows what is missing, so the job is right wherever an earlier one stopped.
     """
     files, stored = documents(held), warehouse.register().read()
-    added = append_missing(warehouse, first_listings(matching(rows, files, ["file_name"], unique=True)), files)
+    strays = materialize(missing_from(rows.select("file_name").distinct(), files, ["file_name"], unique=True))
+    held_rows = missing_from(rows, strays, ["file_name"], unique=True, screened=True)
+    added = append_missing(warehouse, first_listings(held_rows, blocks=Blocks(rows.select("file_name"))), files)
 
     counts = (
         stored.selectExpr("source_file AS file_name", "false AS is_new")
@@ -108,9 +112,12 @@ def append_missing(warehouse: Warehouse, listings: DataFrame, files: DataFrame)
     """Date and add those `listings` of some `files` that the register lacks, and return them as written.
 
     They are looked up in the register's bucketed keys, so nothing that is stored has to be shuffled.
+    Lists that have no key there are missing as a whole, and need not travel to the buckets.
     """
-    missing = KeyIndex(warehouse).lacking(listings, files)
-    return warehouse.register().append(as_register_rows(with_period(missing, files), utc_now()))
+    index = KeyIndex(warehouse)
+    known, new = screen(listings, index.lists(files), ["source_file"])
+    missing = with_period(new).unionByName(with_period(index.lacking(known, files)))
+    return warehouse.register().append(as_register_rows(missing, utc_now()))
 
 
 def _report(warehouse: Warehouse, loaded: DataFrame) -> None:

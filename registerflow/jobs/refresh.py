@@ -9,16 +9,15 @@ from registerflow.operators.changes import as_register_rows
 from registerflow.operators.files import first_good_bodies
 from registerflow.operators.harvest import explode_links, is_good_response, page_hrefs, with_address
 from registerflow.operators.joins import attach, matching, missing_from
-from registerflow.operators.ordering import first_per_key
 from registerflow.operators.pdf_tables import grid_table_rows
 from registerflow.operators.periods import with_period
 from registerflow.operators.replay import OWN_FILE, replay_outcomes, replay_saves, with_failed_writes
-from registerflow.operators.rows import valid_rows
+from registerflow.operators.rows import first_listings
 from registerflow.operators.runs import WEEK, run_ledger
 from registerflow.sources.folders import read_files, save_files
 from registerflow.sources.registers import publisher_registers
 from registerflow.sources.scratch import materialize
-from registerflow.sources.tables import POSITION, REGISTER_KEY
+from registerflow.sources.tables import REGISTER_KEY
 from registerflow.sources.warehouse import Warehouse
 
 
@@ -107,9 +106,8 @@ class WeeklyRefresh:
     def _load(self) -> None:
         files = self.saved.read().join(self.loaded.read(), OWN_FILE, "left_anti").select(*OWN_FILE)
         rows = self.extract(read_files(files.withColumn("folder", self.folder(F.col("url")))), OWN_FILE)
-        valid = valid_rows(rows.drop("status")).withColumnRenamed("file_name", "source_file")
-        key = [*REGISTER_KEY, "url"]
-        listings = with_period(first_per_key(valid, key, POSITION), files)
+        key, own_list = [*REGISTER_KEY, "url"], ["source_file", "url"]
+        listings = with_period(first_listings(rows.drop("status"), lists=own_list), own_list)
         lists = files.selectExpr("url", "file_name AS source_file")
         self.registers.insert_missing(as_register_rows(listings, utc_now()), key, within=lists)
         self.loaded.append(rows.select(*OWN_FILE, "status").distinct())

@@ -10,15 +10,14 @@ from registerflow.functions.decisions import REFUSED, count_decision
 from registerflow.jobs.load import Extractor
 from registerflow.operators.changes import as_register_rows
 from registerflow.operators.files import documents
-from registerflow.operators.ordering import first_per_key
 from registerflow.operators.pdf_tables import grid_table_rows
 from registerflow.operators.periods import with_name_period, with_period
-from registerflow.operators.rows import valid_rows
+from registerflow.operators.rows import first_listings
 from registerflow.session import task_count, temporary_settings
 from registerflow.sources.folders import read_files
 from registerflow.sources.registers import folder_register
 from registerflow.sources.scratch import materialize
-from registerflow.sources.tables import PERIOD, POSITION, REGISTER_KEY
+from registerflow.sources.tables import PERIOD, REGISTER_KEY
 from registerflow.sources.warehouse import Warehouse
 from registerflow.sources.watch import CATCH_UP_SETTINGS, watch_folders
 from registerflow.streaming.runner import catch_up
@@ -41,7 +40,7 @@ def load_landed_files(
     lie in. Each is recorded before the next begins, so a stop costs the work of one instalment at most.
     """
     register, ledger = folder_register(warehouse), warehouse.table("folder_ledger", LEDGER, arranged_by="folder")
-    key = [*REGISTER_KEY, "folder"]
+    key, lists = [*REGISTER_KEY, "folder"], ["source_file", "folder"]
 
     def apply_batch(batch: DataFrame) -> None:
         files = materialize(documents(batch))
@@ -54,8 +53,7 @@ def load_landed_files(
     def load(files: DataFrame) -> None:
         bodies = read_files(files.selectExpr("folder AS shown_as", "location AS folder", "file_name"))
         rows = extract(bodies.selectExpr("shown_as AS folder", "file_name", "content"), FILE)
-        valid = valid_rows(rows.drop("status")).withColumnRenamed("file_name", "source_file")
-        listings = as_register_rows(with_period(first_per_key(valid, key, POSITION), files), utc_now())
+        listings = as_register_rows(with_period(first_listings(rows.drop("status"), lists=lists), lists), utc_now())
         register.insert_missing(listings, key, within=files.selectExpr("file_name AS source_file", "folder"))
         ledger.append(rows.select(*FILE, "status").distinct())
 
