@@ -35,8 +35,8 @@ def ingest_rows(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     def apply_batch(batch: DataFrame) -> None:
         rejected.insert_missing(invalid_rows(batch), ["file_name", *POSITION], within=batch.select("file_name"))
         stored = register.read_groups(batch.selectExpr("file_name AS source_file"))
-        winners = _unbeaten(first_listings(batch), stored, REGISTER_KEY, POSITION, wins=lt)
-        register.upsert(as_register_rows(with_period(winners), utc_now()), REGISTER_KEY)
+        winners = _unbeaten(with_period(first_listings(batch)), stored, REGISTER_KEY, POSITION, wins=lt)
+        register.upsert(as_register_rows(winners, utc_now()), REGISTER_KEY)
 
     catch_up(warehouse, "ingest_rows", rows, apply_batch)
     return register.read()
