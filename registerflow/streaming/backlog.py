@@ -6,7 +6,7 @@ stream's state before any of it is dropped. So waiting rows are first cut into r
 gets one slice of consecutive ranges after the other. Its state then grows with a slice, not with the backlog.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from math import ceil
 from uuid import uuid4
 
@@ -36,6 +36,14 @@ def feed_in_order(
 
     Only rows that wait at the same time are ordered. What arrives after a call follows all of that call's rows.
     """
+    for files in slices_in_order(warehouse, name, arrivals, clock, rows_per_task):
+        take(warehouse.spark.readStream.schema(arrivals.schema).parquet(files))
+
+
+def slices_in_order(
+    warehouse: Warehouse, name: str, arrivals: DataFrame, clock: str, rows_per_task: int = ROWS_PER_TASK
+) -> Iterator[str]:
+    """The slices of `feed_in_order` as globs of Parquet files. Asking for the next marks one as finished."""
     spark, root = warehouse.spark, checkpoint_path(warehouse, f"{name}_slices")
     progress = Versions(spark, root)
 
@@ -49,7 +57,7 @@ def feed_in_order(
     catch_up_numbered(warehouse, f"{name}_arrivals", arrivals, cut_batch)
     while waiting := (state := progress.latest()).get("waiting"):
         # With a glob, the file source does not demand that the files of earlier batches lie in this folder too.
-        take(spark.readStream.schema(arrivals.schema).parquet(f"{root}/{waiting[0]}/*.parquet"))
+        yield f"{root}/{waiting[0]}/*.parquet"
         progress.commit(state, batch=state["batch"], waiting=waiting[1:])
 
 

@@ -1,19 +1,20 @@
 """Alerts on visitors who flood the search service, from sliding windows over the stream of requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registerflow.functions.dates import to_instant, to_utc
 from registerflow.operators.search import classify_requests
-from registerflow.sources.warehouse import Warehouse
-from registerflow.streaming.backlog import ROWS_PER_TASK, feed_in_order
-from registerflow.streaming.runner import catch_up
+from registerflow.sources.warehouse import Warehouse, exists
+from registerflow.streaming.backlog import ROWS_PER_TASK, slices_in_order
+from registerflow.streaming.runner import catch_up, checkpoint_path
 from registerflow.streaming.state import large_state, pin_parameters, with_clock
 
 WINDOW_MINUTES, STEP_MINUTES, THRESHOLD = 5, 1, 20
 # A request that takes longer than this to reach the log is left out.
 LOG_DELAY = "INTERVAL 1 HOUR"
 BURSTS = "visitor_id BIGINT, window_start TIMESTAMP_NTZ, requests BIGINT, distinct_numbers BIGINT"
+SPANS = "visitor_id BIGINT, span BIGINT, log_rows BIGINT, is_open BOOLEAN"
 
 
 def track_bursts(
@@ -36,15 +37,42 @@ def track_bursts(
     def apply_batch(changed: DataFrame) -> None:
         table.upsert(changed, ["window_start", "visitor_id"])
 
-    def take(rows: DataFrame) -> None:
-        bursts = window_counts(rows, window_minutes, step_minutes).where(F.col("requests") >= threshold)
-        catch_up(warehouse, "search_bursts", bursts, apply_batch, "update", large_state(warehouse.spark))
-
-    feed_in_order(warehouse, "search_bursts", requests, "logged_at", take, rows_per_task)
+    spark, spans = warehouse.spark, warehouse.table("search_burst_spans", SPANS)
+    # State that began without spans may hold anybody's windows, so it goes on getting all requests.
+    has_spans = spans.exists() or not exists(spark, checkpoint_path(warehouse, "search_bursts"))
+    for files in slices_in_order(warehouse, "search_bursts", requests, "logged_at", rows_per_task):
+        if has_spans and spans.notes().get("slice") != files:
+            waiting = spark.read.schema(requests.schema).parquet(files)
+            spans.overwrite(watched_spans(waiting, spans.read(), window_minutes, threshold), slice=files)
+        rows = spark.readStream.schema(requests.schema).parquet(files)
+        counts = window_counts(rows, window_minutes, step_minutes, spans.read() if has_spans else None)
+        bursts = counts.where(F.col("requests") >= threshold)
+        catch_up(warehouse, "search_bursts", bursts, apply_batch, "update", large_state(spark))
     return table.read()
 
 
-def window_counts(requests: DataFrame, window_minutes: int, step_minutes: int) -> DataFrame:
+def watched_spans(requests: DataFrame, earlier: DataFrame, window_minutes: int, threshold: int) -> DataFrame:
+    """The spans in which a visitor can have a burst, after a slice of `requests` and given the `earlier` slice's.
+
+    Time is cut into slots as long as a window. A span is one slot and the one before, so every window lies
+    within a span. It is watched if it has `threshold` log rows, or `is_open` to requests that are yet to come.
+    """
+    earliest_to_come = requests.agg(F.max(_slot(F.expr(f"logged_at - {LOG_DELAY}"), window_minutes))).first()[0]
+    slot = _slot(F.col("requested_at"), window_minutes)
+    return (
+        _prompt(requests)
+        .select("visitor_id", F.explode(F.array(slot, slot + 1)).alias("span"), F.lit(1).alias("log_rows"))
+        .union(earlier.where("is_open").drop("is_open"))
+        .groupBy("visitor_id", "span")
+        .agg(F.sum("log_rows").alias("log_rows"))
+        .withColumn("is_open", F.coalesce(F.col("span") >= F.lit(earliest_to_come), F.lit(True)))
+        .where(F.col("is_open") | (F.col("log_rows") >= threshold))
+    )
+
+
+def window_counts(
+    requests: DataFrame, window_minutes: int, step_minutes: int, spans: DataFrame | None = None
+) -> DataFrame:
     """An update stream of each visitor's distinct requests and numbers in every window. Unknown visitors have none.
 
     Each request leaves two marks in each of its windows: its id and its number. Marks that were seen before
@@ -53,8 +81,15 @@ def window_counts(requests: DataFrame, window_minutes: int, step_minutes: int) -
 
     The watermark trails the log's own clock by the delay that a request may have. Marks and counts go
     as soon as it passes the end of their window, which no request can enter from then on.
+
+    Given `watched_spans`, only requests within them leave marks. That spares the state most of a backlog,
+    and lowers no count but those of windows that can never reach the threshold.
     """
-    prompt = requests.where(f"visitor_id IS NOT NULL AND logged_at <= requested_at + {LOG_DELAY}")
+    prompt = _prompt(requests)
+    if spans is not None:
+        slots = spans.selectExpr("visitor_id", "explode(array(span - 1, span)) AS slot")
+        prompt = prompt.withColumn("slot", _slot(F.col("requested_at"), window_minutes))
+        prompt = prompt.join(slots, ["visitor_id", "slot"], "left_semi")
     asked = classify_requests(prompt).select(
         to_instant(F.col("requested_at")).alias("asked_at"), "visitor_id", "request_id", "application_number"
     )
@@ -69,3 +104,11 @@ def window_counts(requests: DataFrame, window_minutes: int, step_minutes: int) -
         .agg(F.count_if("is_id").alias("requests"), F.expr("count_if(NOT is_id) AS distinct_numbers"))
         .select("visitor_id", to_utc(F.col("window.start")).alias("window_start"), "requests", "distinct_numbers")
     )
+
+
+def _prompt(requests: DataFrame) -> DataFrame:
+    return requests.where(f"visitor_id IS NOT NULL AND logged_at <= requested_at + {LOG_DELAY}")
+
+
+def _slot(moment: Column, window_minutes: int) -> Column:
+    return F.floor(F.unix_seconds(to_instant(moment)) / (60 * window_minutes))

@@ -159,3 +159,23 @@ def test_bursts_take_other_windows_and_thresholds(spark, data):
     data.add("search_requests", rows := made_up_searches(600))
     found = streams.stream_search_bursts(spark, data.path, window_minutes=7, step_minutes=3, threshold=4)
     assert unordered(found) == unordered(bursts_by_brute_force(rows, 7, 3, 4))
+
+
+def test_quiet_visitors_of_a_backlog_leave_no_state_but_open_windows_still_fill(spark, data, warehouse):
+    def asked(visitor: int, ids: range, moment, logged=None) -> list[tuple]:
+        return [(request_id, str(request_id), visitor, moment, logged or moment) for request_id in ids]
+
+    noon, tomorrow = at("2024-03-10 12:00"), at("2024-03-11 12:00")
+    quiet = [row for n in range(100, 300) for row in asked(n, range(n, n + 1), at("2024-03-10", minutes=n))]
+    across_slots = asked(1, range(10), at("2024-03-10 03:04")) + asked(1, range(10, 20), at("2024-03-10 03:06"))
+    unfinished = asked(2, range(20, 21), at("2024-03-10 11:00")) + asked(3, range(21, 40), tomorrow, noon)
+    data.add("search_requests", first := quiet + across_slots + unfinished)
+    streams.stream_search_bursts(spark, data.path, warehouse.root)
+    marks = spark.read.load(warehouse.path("streams/search_bursts"), "statestore", operatorId=1, batchId=0)
+    assert {row.visitor_id for row in marks.select("key.visitor_id").collect()} == {1, 2, 3}
+
+    second = asked(2, range(40, 59), at("2024-03-10 11:00"), noon) + asked(3, range(59, 60), tomorrow)
+    data.add("search_requests", second + asked(4, range(60, 61), at("2024-03-13")))
+    expected = bursts_by_brute_force(first + second, 5, 1, 20)
+    assert {burst[0] for burst in expected} == {1, 2, 3}
+    assert unordered(streams.stream_search_bursts(spark, data.path, warehouse.root)) == unordered(expected)
