@@ -2,10 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registerflow.functions.dates import month_start, seconds_between
+from registerflow.operators.blocks import BLOCK, Blocks
 from registerflow.operators.harvest import LIST_SUFFIX, is_good_response, page_links
 from registerflow.operators.joins import attach
 from registerflow.operators.ordering import Measure, with_row_number
@@ -63,11 +64,19 @@ def in_load_order(files: DataFrame, **measures: Measure) -> DataFrame:
 
 def load_report(rows: DataFrame) -> DataFrame:
     """Per file in load order: its rows read, dropped as invalid, ignored as repeats and added, and a running total."""
-    positions = with_number(rows).select("application_number", "file_name", *POSITION).distinct()
+    # Rows without a number are dealt by their page. Sorted within a block, repeats follow what they repeat.
+    place = ["application_number", *POSITION]
+    in_order = Window.partitionBy("file_name", BLOCK).orderBy(*place)
+    positions = (
+        Blocks(rows.select("file_name"))
+        .deal(with_number(rows), ["file_name"], by=F.coalesce("application_number", "page_no"))
+        .withColumn("before", F.lag(F.struct(*place)).over(in_order))
+        .where(~F.struct(*place).eqNullSafe(F.col("before")))
+    )
     files = positions.groupBy("file_name").agg(
         F.count("*").alias("rows_read"),
         F.count("application_number").alias("rows_valid"),
-        F.count_distinct("application_number").alias("rows_added"),
+        F.count(F.nullif("application_number", "before.application_number")).alias("rows_added"),
     )
     return in_load_order(files, added_before=(F.sum, F.col("rows_added"))).selectExpr(
         "file_name",
