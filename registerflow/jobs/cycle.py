@@ -11,20 +11,21 @@ from registerflow.jobs.download import DOWNLOADS, download, manifest
 from registerflow.jobs.load import Extractor, append_missing
 from registerflow.jobs.maintain import merge_documents
 from registerflow.jobs.publish import publish_dashboard
+from registerflow.operators.blocks import Blocks
 from registerflow.operators.joins import attach, missing_from
-from registerflow.operators.ordering import first_per_key
 from registerflow.operators.pdf_tables import grid_table_rows
 from registerflow.operators.rows import first_listings
 from registerflow.operators.search import NUMBER, valid_requests
 from registerflow.operators.statistics import period_statistics
 from registerflow.sources.folders import read_files
-from registerflow.sources.tables import PERIOD, REGISTER_KEY
+from registerflow.sources.tables import PERIOD
 from registerflow.sources.warehouse import Table, Warehouse
 
 
 def start(warehouse: Warehouse, initial: DataFrame) -> None:
     """Unless the warehouse has a register, begin with the least id of each key in `initial`. Note its totals once."""
-    register, totals = warehouse.register(first_per_key(initial, REGISTER_KEY, ["id"])), _starting_totals(warehouse)
+    register = warehouse.register(Blocks(initial.select("source_file")).first_per_number(initial, ["id"]))
+    totals = _starting_totals(warehouse)
     if not totals.exists():
         totals.overwrite(register.read().groupBy(*PERIOD).agg(F.count("*").alias("total_before")))
 
