@@ -77,15 +77,17 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, group_byte
     total, crowded_count = sizes.agg(F.zeroifnull(F.sum("size")), F.count_if(is_crowded)).first()
     crowded = sizes.where(is_crowded)
 
-    distinct = segments.groupBy("key", "anchor").agg(F.first("data").alias("data"), F.sum("copies").alias("copies"))
+    # The segments are parted before they are shuffled, so that none moves for a step that it has no share in.
+    ordinary = missing_from(segments, crowded, ["anchor"], unique=True, screened=True) if crowded_count else segments
     runs = materialize(
-        missing_from(distinct, crowded, ["anchor"], unique=True)
+        _distinct_segments(ordinary)
         .withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(total // group_bytes + 1)))
         .groupBy("group")
         .applyInArrow(lambda group: _search_group(group, window), "key BINARY, start INT, end INT")
     )
     if crowded_count:
-        crowd = materialize(matching(distinct, crowded, ["anchor"], unique=True).drop("anchor"))
+        crowd = matching(segments, crowded, ["anchor"], unique=True, screened=True)
+        crowd = materialize(_distinct_segments(crowd).drop("anchor"))
         finer = _repeated_spans(crowd, window, window - (window - anchor_bytes) // 4, group_bytes)
         runs = runs.union(finer.select("key", F.inline("spans")))
     placed = attach(segments.select("key", "owner", "offset"), runs, ["key"])
@@ -93,6 +95,10 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, group_byte
     return materialize(placed.groupBy("key").agg(_united(F.collect_list("run")).alias("spans")))
 
 
+def _distinct_segments(segments: DataFrame) -> DataFrame:
+    return segments.groupBy("key", "anchor").agg(F.first("data").alias("data"), F.sum("copies").alias("copies"))
+
+
 def _shared_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """The segments whose anchor occurs more than once, with the `owner` text and their `offset` in it."""
     outlines = texts.where(F.length("data") >= window).mapInArrow(

@@ -10,7 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from registerflow.llm import burrows_wheeler, queries, repeats
+from registerflow.session import temporary_settings
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
+from tests.support import shuffled_rows, written_plans
 
 STRINGS = st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=14).map(bytes), min_size=1, max_size=4)
 
@@ -107,3 +109,15 @@ def test_sample_documents(spark, sample_dir, sample_texts):
         kept = b"".join(kept_parts(text, spans))
         expected.append((doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert in_any_order(queries.repeated_passages(spark, sample_dir).collect()) == in_any_order(expected)
+
+
+def test_a_crowded_anchor_does_not_move_the_other_segments_again(spark):
+    def moved(rows: list[tuple]) -> int:
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as plans:
+            repeats.remove_repeats(documents(spark, rows), 60, group_bytes=20_000)
+        return sum(map(shuffled_rows, plans))
+
+    twice = [(seed, prose(seed // 2, 500)) for seed in range(200)]
+    line = "one and the same line that all of these texts share"
+    crowd = [(seed, f"{prose(seed, 2)} {line} {prose(seed + 5000, 2)}") for seed in range(1000, 1200)]
+    assert moved(twice + crowd) < 1.15 * moved(twice)
