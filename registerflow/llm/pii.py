@@ -81,7 +81,7 @@ def sanitise(
     spans = materialize(_gathered(masked.union(_term_spans(holders, disclosing, generalise))))
     found = F.coalesce("spans", F.array().cast(_SPANS))
     return unpacked(
-        attach(rows, spans, ["key"], "left"),
+        attach(rows, spans, ["key"], "left", screened=True),
         pii_spans=F.transform(found, lambda span: span.dropFields("covered")),
         sanitised_text=F.when(F.isnull("spans"), F.col("text")).otherwise(_rewritten(F.col("text"), F.col("spans"))),
     )

@@ -9,7 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from registerflow.llm import pii, queries
+from registerflow.session import temporary_settings
+from registerflow.sources.scratch import materialize
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
+from tests.support import shuffled_rows, written_plans
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -137,3 +140,13 @@ def test_sample_documents(spark, sample_dir, sample_texts):
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS]
+
+
+def test_texts_without_personal_data_are_not_shuffled(spark):
+    clean = [(seed, prose(seed, 10)) for seed in range(500)]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sanitised = pii.sanitise(documents(spark, [*clean, (500, "write to ana@example.org")]))
+        with written_plans() as plans:
+            texts = materialize(sanitised.select("doc_id", "sanitised_text"))
+    assert in_any_order(texts.collect()) == in_any_order([*clean, (500, "write to [email]")])
+    assert shuffled_rows(*plans) < 20
