@@ -22,9 +22,6 @@ from registerflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# A period is stored in blocks of this many consecutive numbers, so that a huge one is written by many tasks.
-NUMBERS_PER_BLOCK = 1_000_000
-
 # A function that finds the table rows of PDF documents, given the columns that identify a document.
 Extractor = Callable[[DataFrame, list[str]], DataFrame]
 
@@ -42,11 +39,7 @@ def rebuild(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     `rows` is read for the quarantine, for its file names and for the listings, so it should be a stored table.
     """
     quarantine(warehouse, rows)
-    by_period = (
-        with_period(first_listings(rows))
-        .withColumn("block", F.expr(f"application_number DIV {NUMBERS_PER_BLOCK}"))
-        .hint("rebalance", "date_range_start", "block")
-    )
+    by_period = with_period(first_listings(rows), by_period=True)
     register = warehouse.register().overwrite(as_register_rows(by_period, utc_now()))
     _report(warehouse, register)
     return register
@@ -122,8 +115,9 @@ def append_missing(warehouse: Warehouse, listings: DataFrame, files: DataFrame)
 
 def _report(warehouse: Warehouse, loaded: DataFrame) -> None:
     """Write `load_report`: the records loaded per file, per decision and in total, told apart by `level`."""
-    level = F.expr("CASE grouping_id() WHEN 1 THEN 'file' WHEN 2 THEN 'decision' ELSE 'total' END AS level")
-    counts = loaded.groupBy("source_file", "decision").count()
-    levels = counts.groupingSets([["source_file"], ["decision"], []], "source_file", "decision")
-    warehouse.publish("load_report", levels.agg(level, F.sum("count").alias("records")))
+    files = loaded.groupBy("source_file").agg(F.lit("file").alias("level"), F.count("*").alias("records"))
+    level = F.expr("if(grouping_id() = 0, 'decision', 'total') AS level")
+    decisions = loaded.groupBy("decision").count().rollup("decision").agg(level, F.sum("count").alias("records"))
+    levels = files.unionByName(decisions, allowMissingColumns=True)
+    warehouse.publish("load_report", levels.select("source_file", "decision", "level", "records"))
     log.info("Load finished; its counts are in %s", warehouse.path("load_report"))
