@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from registerflow.functions.dates import utc_now, week_start
 from registerflow.functions.decisions import APPROVED, count_decision, refusal_counts, shown_rate
 from registerflow.jobs.maintain import apply_changes, plan_merge
+from registerflow.operators.blocks import BLOCK
 from registerflow.operators.changes import as_register_rows, is_usable_document, latest_editions
 from registerflow.operators.harvest import LINK_ORDER, new_links, page_links, with_address
 from registerflow.operators.periods import with_period
@@ -35,7 +36,7 @@ def ingest_rows(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     def apply_batch(batch: DataFrame) -> None:
         rejected.insert_missing(invalid_rows(batch), ["file_name", *POSITION], within=batch.select("file_name"))
         stored = register.read_groups(batch.selectExpr("file_name AS source_file"))
-        winners = _unbeaten(with_period(first_listings(batch)), stored, REGISTER_KEY, POSITION, wins=lt)
+        winners = _unbeaten(with_period(first_listings(batch)).drop(BLOCK), stored, REGISTER_KEY, POSITION, wins=lt)
         register.upsert(as_register_rows(winners, utc_now()), REGISTER_KEY)
 
     catch_up(warehouse, "ingest_rows", rows, apply_batch)
