@@ -35,7 +35,7 @@ def rebuild(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Replace the register by the listings in the extracted `rows`, and return it as written.
 
     Readers see the earlier register until the new one is complete. Its files are cut by period and
-    sorted by number, so filters on either skip most of the data, and corrections rewrite few files.
+    sorted by bands of numbers, so filters on either skip most of the data, and corrections rewrite few files.
     `rows` is read for the quarantine, for its file names and for the listings, so it should be a stored table.
     """
     quarantine(warehouse, rows)

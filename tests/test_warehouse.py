@@ -1,12 +1,14 @@
 """Stored tables and the scratch space."""
 
+from itertools import groupby
 from types import SimpleNamespace
 
 import pytest
 
+from registerflow.plans.maintenance import refresh_weekly_stats
 from registerflow.sources.scratch import materialize, scratch_path
 from registerflow.sources.warehouse import Versions
-from tests.support import at, frame, rows_scanned, unordered
+from tests.support import assert_matches_sql, at, frame, rows_scanned, unordered
 
 SCHEMA = "key BIGINT, value STRING"
 
@@ -53,6 +55,29 @@ def test_new_listings_get_ids_above_all_earlier_ones(spark, warehouse):
     assert 70 < min(first) and max(first) < min(second) and len({*first, *second}) == 100
 
 
+def test_a_copied_and_then_corrected_register_keeps_the_rows_of_a_list_side_by_side(spark, data, warehouse):
+    moment = at("2025-01-01")
+    data.add("decision_register", [(n, n, "Refused", f"{n % 20}.pdf", None, None, moment) for n in range(2000)])
+    data.add("extracted_docs", [(1, "0.pdf", moment, [[[["20", "Refused"]]]], None)])
+    assert_matches_sql(refresh_weekly_stats(spark, data.path, warehouse.root), data.path, "refresh_weekly_stats")
+    written = warehouse.register().changes_since(1).select("change", "source_file").collect()
+    assert len(written) == 2000 + 1901 and len(list(groupby(written))) == 2 * 20
+
+
+def test_a_lookup_skips_most_of_the_data_file_that_holds_its_number(spark, warehouse):
+    listings = spark.range(0, 200_000, 1, 1).selectExpr(
+        "id",
+        "id * 100 AS application_number",
+        "'Refused' AS decision",
+        "concat(id % 20, '.pdf') AS source_file",
+        "date(NULL) AS date_range_start",
+        "date(NULL) AS date_range_end",
+        "localtimestamp() AS processed_date",
+    )
+    found = warehouse.register(initial=listings).read().where("application_number = 7000100")
+    assert [row.id for row in found.collect()] == [70_001] and rows_scanned(found) <= 200_000 / 5
+
+
 def test_the_latest_of_many_versions_is_found(spark, warehouse):
     versions = Versions(spark, warehouse.path("things"))
     for number in range(20):
